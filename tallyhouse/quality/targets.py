@@ -1,0 +1,67 @@
+"""Check that plan versioning works and that targets cover the sales."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.money import TOTAL
+from tallyhouse.plans.marts import by_employee_month
+from tallyhouse.plans.models import Models
+from tallyhouse.plans.silver import TARGET_KEY, VERSION_ORDER, deciding_order
+from tallyhouse.sources.specs import SALES, TARGETS
+
+
+def target_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, who sold without a target, and the targets that the sales mart doesn't show."""
+    models = Models.open(spark, data_dir)
+    lines = by_employee_month(models.silver(SALES, "employee_id", "order_date"), "order_date")
+    selling = lines.select(*TARGET_KEY, F.lit(True).alias("sold")).distinct()
+    targets = models.latest_targets("target_revenue").withColumn("planned", F.lit(True))
+    sold, revenue = F.col("sold").isNotNull(), F.col("target_revenue")
+    return (
+        selling.join(targets, list(TARGET_KEY), "full")
+        .groupBy("year", "month")
+        .agg(
+            F.count_if(sold).alias("mart_rows"),
+            F.count_if(sold & revenue.isNull()).alias("missing_target"),
+            F.count_if(sold & (revenue == 0)).alias("zero_target"),
+            F.count("planned").alias("latest_targets"),
+            F.count_if(~sold).alias("targets_without_sales"),
+        )
+    )
+
+
+def top_version_counts(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """The employee-months with the most loaded plan versions."""
+    targets = Models.open(spark, data_dir).silver(TARGETS, *TARGET_KEY)
+    counts = targets.groupBy(*TARGET_KEY).agg(F.count("*").alias("version_count"))
+    return counts.orderBy(F.desc("version_count"), *TARGET_KEY).limit(top)
+
+
+def plan_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each revised revenue target moved between its first and its latest dated version.
+
+    ``ambiguous`` marks the months in which versions of the same dates as the latest disagree.
+    """
+    versions = Models.open(spark, data_dir).silver(TARGETS).where("effective_from IS NOT NULL")
+    revenue = F.col("target_revenue")
+    version = F.struct(*deciding_order(VERSION_ORDER, ["plan_version", "target_revenue"]))
+    highest, negated_lowest = (
+        F.max(F.struct("effective_from", "version_date", amount.alias("amount")))["amount"]
+        for amount in (revenue, -revenue)
+    )
+    months = versions.groupBy(*TARGET_KEY).agg(
+        F.min(version).alias("first"),
+        F.max(version).alias("latest"),
+        (F.min(revenue) < F.max(revenue)).alias("revised"),
+        (~highest.eqNullSafe(-negated_lowest)).alias("ambiguous"),
+    )
+    first, latest = F.col("first.target_revenue"), F.col("latest.target_revenue")
+    return months.where("revised").select(
+        *TARGET_KEY,
+        F.col("first.plan_version").alias("first_version"),
+        first.alias("first_target"),
+        F.col("latest.plan_version").alias("latest_version"),
+        latest.alias("latest_target"),
+        (latest - first).cast(TOTAL).alias("target_change"),
+        "ambiguous",
+    )

@@ -1,0 +1,60 @@
+"""Load files as they arrive, each exactly once."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.operators.frames import small_frame
+from tallyhouse.operators.latest import latest_per_key
+from tallyhouse.plans.bronze import Batch, load_feeds
+from tallyhouse.plans.facts import returns_fact
+from tallyhouse.plans.models import Models
+from tallyhouse.plans.rebuild import next_load_time
+from tallyhouse.plans.silver import typed_rows
+from tallyhouse.sources import feeds
+from tallyhouse.sources.specs import RETURNS, SALES
+from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.streaming.runner import StreamJob
+
+
+def stream_load_sales_files(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load and log the sales files that are new since the last run; return all rows loaded."""
+    warehouse = Warehouse(spark, warehouse_dir, data_dir)
+    job = StreamJob(warehouse, "load_sales_files")
+
+    def take_in(files: DataFrame, batch_id: str) -> None:
+        load_feeds(warehouse, files, [feeds.SALES], Batch(batch_id))
+
+    job.run(job.landing_files(), take_in)
+    return warehouse.bronze_table(SALES).read().drop("_ingested_at", "_batch_id")
+
+
+def stream_returns_to_fact(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Carry new return files through Bronze into the returns fact, and return the fact.
+
+    Files arrive in no particular order, but their names carry their date. All files of the stream
+    therefore share one load time, later than the history's, and the greatest name wins. A rebuild
+    from Bronze gives the same fact.
+    """
+    models = Models.for_update(spark, data_dir, warehouse_dir)
+    job = StreamJob(models.warehouse, "returns_to_fact")
+    if not models.is_stored("fact_returns"):
+        models.build("fact_returns")
+    load_time = job.state("load_time")
+    if not load_time.is_written():
+        first_run = {"loaded_at": next_load_time(models, [RETURNS])}
+        load_time.replace(small_frame(spark, [first_run], "loaded_at timestamp_ntz"))
+    loaded_at = load_time.read().first().loaded_at
+    streamed = job.state("returns", RETURNS.key, RETURNS.load_order)
+    fact = models.table("fact_returns")
+
+    def take_in(files: DataFrame, batch_id: str) -> None:
+        loaded = load_feeds(models.warehouse, files, [feeds.RETURNS], Batch(batch_id, loaded_at))
+        loads = typed_rows(loaded[RETURNS.name], RETURNS)
+        arrived = streamed.upsert(latest_per_key(loads, streamed.key, streamed.order), batch_id)
+        fact.upsert(returns_fact(streamed.read_matching(arrived.select(*RETURNS.key))), batch_id)
+
+    job.run(job.landing_files(), take_in)
+    return fact.read()

@@ -1,0 +1,65 @@
+"""Keep Silver sales and the employee history current from streams of Bronze rows.
+
+There is no watermark: a correction counts however late it arrives.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.history import CURRENT, END
+from tallyhouse.plans.dimensions import EMPLOYEE_HISTORY_COLUMNS, dated_versions, employee_history
+from tallyhouse.plans.models import Models
+from tallyhouse.plans.silver import silver_table
+from tallyhouse.sources.specs import EMPLOYEES, SALES
+from tallyhouse.storage.warehouse import GOLD, Warehouse
+from tallyhouse.streaming.runner import StreamJob
+
+
+def stream_upsert_sales(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Upsert new Bronze sales into Silver, and return Silver.
+
+    The table itself ranks the loads of a line, so a batch never reads what is stored, and an old
+    load that arrives late replaces nothing.
+    """
+    models = Models.for_update(spark, data_dir, warehouse_dir)
+    job = StreamJob(models.warehouse, "upsert_sales")
+    lines = models.table(SALES.silver_name)
+
+    def take_in(bronze: DataFrame, batch_id: str) -> None:
+        lines.upsert(silver_table(bronze, SALES), batch_id)
+
+    job.run(job.bronze_rows(SALES), take_in)
+    return lines.read()
+
+
+def stream_employee_history(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Fit new employee versions into ``dwh/employee_history``, and return the history.
+
+    A batch writes its own versions and those stored ones whose period it changes.
+    """
+    warehouse = Warehouse(spark, warehouse_dir, data_dir)
+    job = StreamJob(warehouse, "employee_history")
+    history = warehouse.table(GOLD, "employee_history", key=["row_id"])
+
+    def take_in(bronze: DataFrame, batch_id: str) -> None:
+        arrived = dated_versions(silver_table(bronze, EMPLOYEES)).withColumns(
+            {"row_id": F.lit(None).cast("string"), END: F.lit(None), CURRENT: F.lit(None)}
+        )
+        employees = arrived.select("employee_id").distinct()
+        known = [history.read_matching(employees)] if history.is_written() else []
+        period = F.struct(F.col(END).cast("date"), F.col(CURRENT).cast("boolean"))
+        versions = union_all([arrived, *known]).withColumn("stored_period", period)
+        changed = (
+            employee_history(versions, last_resort=("row_id",))
+            .where(period != F.col("stored_period"))
+            .withColumn("row_id", F.coalesce("row_id", F.uuid()))
+        )
+        history.upsert(changed.select(*arrived.columns), batch_id)
+
+    job.run(job.bronze_rows(EMPLOYEES), take_in)
+    return history.read().select(*EMPLOYEE_HISTORY_COLUMNS)

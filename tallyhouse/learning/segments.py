@@ -77,6 +77,6 @@ def _centres(customers: DataFrame, point: list[Column], segments: int) -> list[n
     cells = materialize(customers.groupBy(cell.alias("cell")).count().orderBy("cell"))
     if cells.isEmpty():
         return [np.zeros(len(point))]
-    k_means = KMeans(k=segments, weightCol="count", maxIter=50, tol=0.01, seed=0)
+    k_means = KMeans(k=segments, weightCol="count", solver="row", maxIter=50, tol=0.01, seed=0)
     model = k_means.fit(cells.withColumn("features", array_to_vector("cell")))
     return sorted(model.clusterCenters(), key=lambda centre: centre[-1])

@@ -105,6 +105,7 @@ def territory_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("effective_date").alias(START),
             F.coalesce("expiry_date", date_literal(OPEN_END)).alias(END),
         )
+        .where(F.col(START) <= F.col(END))
         .distinct()
     )
     # A few starts can meet many periods, so they are spread wider than their size alone suggests.

@@ -94,9 +94,10 @@ def return_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each return beside its sales line, with a verdict on whether it can be right."""
     models = Models.open(spark, data_dir)
     line = list(SALES.key)
-    returns = models.silver(
-        RETURNS, "return_id", "original_order_id", "product_id", "return_date", "return_quantity"
-    ).withColumnRenamed("original_order_id", "order_id")
+    columns = ["return_id", "original_order_id", "product_id", "return_date", "return_quantity"]
+    # No line has an empty product id, so a return without a product finds only its order.
+    returns = models.silver(RETURNS, *columns).fillna({"product_id": ""})
+    returns = returns.withColumnRenamed("original_order_id", "order_id")
     orders = models.silver(SALES, "order_id").distinct().withColumn("known_order", F.lit(True))
     returned_lines = materialize(
         returns.groupBy(*line)

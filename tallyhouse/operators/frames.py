@@ -1,4 +1,4 @@
-"""Put frames together."""
+"""Put frames together, and spread small ones over the cores."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_SMALL_INPUT_BYTES = 16 * 2**20
+_BYTES_PER_TASK = 2**18
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, with columns matched by name and null where a frame lacks one."""
@@ -20,3 +23,15 @@ def small_frame(
     """A few rows of settings as a frame. Going through Arrow starts no Python workers."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(struct)), struct)
+
+
+def spread_if_small(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle a few megabytes of Parquet by key ahead of costly work on each row.
+
+    Spark reads so little in one or two tasks, and the other cores would idle. A later window or
+    grouping by the key reuses this shuffle, and at this size no key is too hot for one task. Larger
+    inputs come in enough splits and are left alone.
+    """
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(size // _BYTES_PER_TASK, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *key) if tasks > 1 and size < _SMALL_INPUT_BYTES else rows

@@ -49,7 +49,8 @@ def load_feeds(
     """
     warehouse.set_up()
     blocks = read_feeds(landing, feeds).persist()
-    load = _Load(warehouse, blocks, batch or Batch())
+    snapshots = {feed.source for feed in feeds if feed.newest_only}
+    load = _Load(warehouse, blocks, batch or Batch(), snapshots)
     try:
         appended = {}
         sources = dict.fromkeys(feed.source for feed in feeds)
@@ -72,6 +73,7 @@ class _Load:
     warehouse: Warehouse
     blocks: DataFrame
     batch: Batch
+    snapshots: set[Source]
 
     def append_source(self, source: Source | None) -> dict[str, DataFrame]:
         return self._append_bronze(source) if source else self._append_target_plans()
@@ -97,7 +99,11 @@ class _Load:
         return self._append_numbered(INGEST_LOG, entries, ["source_name", "source_file"])
 
     def _append_bronze(self, source: Source) -> dict[str, DataFrame]:
-        rows = data_rows(self._blocks_of(source.name), list(source.columns))
+        blocks = self._blocks_of(source.name)
+        if source in self.snapshots:
+            # A snapshot is one large file, so its blocks are spread out before they become rows.
+            blocks = blocks.repartition("file_path", "sheet_index", "first_row")
+        rows = data_rows(blocks, list(source.columns))
         if source in SHEET_NAME_COLUMNS:
             rows = rows.withColumn(SHEET_NAME_COLUMNS[source], F.col("sheet_name"))
         with_lineage = rows.select(

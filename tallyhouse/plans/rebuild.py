@@ -19,7 +19,7 @@ from tallyhouse.plans.models import MODELS, Models
 from tallyhouse.plans.silver import is_unreadable
 from tallyhouse.quality.checks import CHECKS, record_checks
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.feeds import DRIVE_FEEDS, DROP_FOLDER_FEEDS
+from tallyhouse.sources.feeds import ALL_FEEDS
 from tallyhouse.sources.landing import read_landing
 from tallyhouse.sources.specs import SOURCES, Source
 
@@ -71,8 +71,7 @@ def refresh_from_files(
     """Load all waiting files on top of Bronze, rebuild everything and return the sales mart."""
     models = Models.for_rebuild(spark, data_dir, warehouse_dir)
     batch = Batch(loaded_at=next_load_time(models, SOURCES))
-    feeds = DRIVE_FEEDS + DROP_FOLDER_FEEDS
-    load_feeds(models.warehouse, read_landing(spark, data_dir), feeds, batch)
+    load_feeds(models.warehouse, read_landing(spark, data_dir), ALL_FEEDS, batch)
     build_and_check(models, WAVES)
     return models.read("mart_sales_vs_target")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import casts
 from tallyhouse.functions.logic import all_of
+from tallyhouse.operators.frames import spread_if_small
 from tallyhouse.operators.latest import flag_latest, latest_per_key
 from tallyhouse.sources.specs import TARGETS, Kind, Source
 
@@ -51,7 +52,7 @@ _TARGET_COLUMNS = (
 
 def silver_table(bronze: DataFrame, source: Source, columns: Sequence[str] = ()) -> DataFrame:
     """The Silver table of a source, or just these columns of it."""
-    rows = typed_rows(bronze, source)
+    rows = typed_rows(spread_if_small(bronze, source.key) if source.key else bronze, source)
     if source is TARGETS:
         flagged = flag_latest(rows, TARGET_KEY, VERSION_ORDER, "is_latest")
         return flagged.select(*(columns or _TARGET_COLUMNS))

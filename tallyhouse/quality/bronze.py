@@ -12,8 +12,7 @@ from tallyhouse.functions.logic import all_of, any_of
 from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.sketches import distinct_sketch
 from tallyhouse.operators.checks import repeated_keys
-from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.frames import small_frame, union_all
 from tallyhouse.plans.models import Models
 from tallyhouse.plans.silver import TARGET_KEY, is_unreadable, typed_rows
 from tallyhouse.sources.specs import EMPLOYEES, SALES, SOURCES, TARGETS, Source
@@ -74,25 +73,28 @@ def profile_bronze_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact missing counts and estimated distinct values of every payload column, in one scan."""
     models = Models.open(spark, data_dir)
-
-    def profile(source: Source) -> DataFrame:
-        values = models.bronze(source).select(
-            *[F.when(~is_missing(F.col(name)), F.col(name)).alias(name) for name in source.columns]
+    cells = union_all(
+        models.bronze(source).select(
+            F.lit(table).alias("table"), F.posexplode(F.array(*source.columns)).alias("place", "cell")
         )
-        per_column = [
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.count(name).alias("value_count"),
-                F.hll_sketch_estimate(distinct_sketch(name)).alias("distinct_values"),
-            )
-            for name in source.columns
-        ]
-        totals = values.agg(F.count("*").alias("row_count"), F.array(*per_column).alias("columns"))
-        return totals.select(F.lit(source.name).alias("table_name"), "row_count", F.inline("columns"))
-
-    missing = (F.col("row_count") - F.col("value_count")).alias("missing_rows")
-    profiles = union_all(map(profile, SOURCES))
-    return profiles.select("table_name", "column_name", "row_count", missing, "distinct_values")
+        for table, source in enumerate(SOURCES)
+    )
+    profiles = (
+        cells.withColumn("value", F.when(~is_missing(F.col("cell")), F.xxhash64("cell")))
+        .groupBy("table", "place")
+        .agg(
+            F.count("*").alias("row_count"),
+            (F.count("*") - F.count("value")).alias("missing_rows"),
+            F.hll_sketch_estimate(distinct_sketch("value")).alias("distinct_values"),
+        )
+    )
+    names = [
+        {"table": table, "place": place, "table_name": source.name, "column_name": name}
+        for table, source in enumerate(SOURCES)
+        for place, name in enumerate(source.columns)
+    ]
+    columns = small_frame(spark, names, "table int, place int, table_name string, column_name string")
+    return columns.join(profiles, ["table", "place"], "left").drop("table", "place").fillna(0)
 
 
 def quarantine_bad_values(

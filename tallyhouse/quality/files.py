@@ -10,7 +10,7 @@ from tallyhouse.sources.decode import (
     XML_WORKBOOK_SUFFIXES,
     decode_files,
 )
-from tallyhouse.sources.feeds import DATA_SHEET, preferred_sheet
+from tallyhouse.sources.feeds import ALL_FEEDS, DATA_SHEET, preferred_sheet, route_files
 from tallyhouse.sources.landing import decoding_tasks, newest_files, read_landing
 
 
@@ -35,6 +35,27 @@ def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.fillna({"is_newest": False})
 
 
+def landing_load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a refresh would do with each waiting file, found without reading any of them.
+
+    ``action`` is ``load``; ``superseded`` for an older snapshot; ``unsupported`` for a file that
+    belongs to a source but will fail for its format; or ``ignored`` for one that belongs to none.
+    """
+    landing = read_landing(spark, data_dir).drop("file_bytes")
+    routed = route_files(landing, ALL_FEEDS)
+    newest = newest_files(routed.where("newest_only"), ["feed"]).withColumn("newest", F.lit(True))
+    action = (
+        F.when(F.col("format").isNull(), "unsupported")
+        .when(F.col("newest_only") & F.col("newest").isNull(), "superseded")
+        .otherwise("load")
+    )
+    planned = routed.join(newest, "file_path", "left").select(
+        "file_path", "source_name", action.alias("action")
+    )
+    files = landing.select("file_path").join(planned, "file_path", "left")
+    return files.fillna({"action": "ignored"})
+
+
 def csv_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encoding, header and ragged records of every waiting CSV file.
 

@@ -90,6 +90,18 @@ def sales_fiscal_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("depth", *levels, *measures)
 
 
+def sales_by_calendar_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar dimension with each day's sales, to slice by week, weekday or fiscal year."""
+    models = Models.open(spark, data_dir)
+    sold = (
+        calendar_lines(models, "net_amount")
+        .groupBy(F.col("order_date").alias("date_key"))
+        .agg(F.count("*").alias("line_count"), total("net_amount").alias("net_amount"))
+    )
+    days = models.read("dim_date").join(sold, "date_key", "left")
+    return days.withColumns({name: or_zero(name) for name in ("line_count", "net_amount")})
+
+
 def daily_sales_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every calendar day of every province, with running totals and the same weekday a year ago."""
     lines = calendar_lines(Models.open(spark, data_dir), "province", "net_amount")

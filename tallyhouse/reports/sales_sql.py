@@ -42,6 +42,11 @@ SALES_FISCAL_ROLLUP = f"""
         sum(discount_amount) AS discount_amount, sum(net_amount) AS net_amount
     FROM ({CALENDAR_LINES}) GROUP BY ROLLUP (fiscal_year, region, channel) HAVING count(*) > 0"""
 
+SALES_BY_CALENDAR_DAY = f"""
+    SELECT d.*, count(order_id) AS line_count, coalesce(sum(net_amount), 0) AS net_amount
+    FROM ({DIM_DATE}) d LEFT JOIN ({STG_SALES_TRANSACTIONS}) ON order_date = date_key
+    GROUP BY ALL"""
+
 DAILY_SALES_SERIES = using(
     """
     SELECT province, date_key, line_count, net_amount,

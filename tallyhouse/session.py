@@ -21,6 +21,10 @@ def session_builder(app_name: str = "tallyhouse") -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Recording the Python call site of every expression takes longer than building it.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # A rebuild generates several hundred classes, and streams reuse theirs in every batch.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
     )
 
 

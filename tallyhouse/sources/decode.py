@@ -8,7 +8,7 @@ import sys
 import time
 from collections import Counter
 from collections.abc import Iterator
-from itertools import islice
+from itertools import accumulate, islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -106,12 +106,9 @@ def _decode_file(content: bytes, format_: str | None) -> list[pa.Array]:
     about_file = (encoding, error, time.perf_counter() - started, outlines)
     indexes, first_rows, rows = zip(*blocks)
     columns = [*([value] * len(blocks) for value in about_file), indexes, first_rows]
-    ends = [0]
-    for block in rows:
-        ends.append(ends[-1] + len(block))
     return [
         *(pa.array(values, field.type) for values, field in zip(columns, _DECODED)),
-        pa.ListArray.from_arrays(ends, pa.concat_arrays(rows)),
+        pa.ListArray.from_arrays([0, *accumulate(map(len, rows))], pa.concat_arrays(rows)),
     ]
 
 

@@ -89,6 +89,8 @@ DROP_FOLDER_FEEDS = tuple(
     for number, source in enumerate(specs.SOURCES, start=1)
 )
 
+ALL_FEEDS = DRIVE_FEEDS + DROP_FOLDER_FEEDS
+
 _ROUTE_SCHEMA = (
     "feed int, folder string, prefix string, suffixes array<string>, newest_only boolean, "
     "source_name string, known_columns array<string>, sheet string, all_sheets boolean"

@@ -65,6 +65,15 @@ class Warehouse:
     ) -> Table:
         return Table(self.spark, f"{self.root}/{layer}/{name}", key=key, order=order)
 
+    def all_tables(self) -> list[Table]:
+        """Every table folder under `root`, the streams' own included."""
+
+        def names(folder: str) -> list[str]:
+            return StoragePath(self.spark, f"{self.root}/{folder}").names()
+
+        layers = [BRONZE, SILVER, GOLD, AUDIT, *(f"{STREAMS}/{name}" for name in names(STREAMS))]
+        return [self.table(layer, name) for layer in layers for name in names(layer)]
+
     def control_table(self, name: str) -> Table:
         return self._raw_table(self.root, name, CONTROL_SCHEMAS[name])
 

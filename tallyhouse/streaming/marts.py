@@ -65,7 +65,7 @@ def stream_distributor_performance(
 ) -> DataFrame:
     """Apply new orders and delivery updates to the distributor mart, and return it.
 
-    Distributors are as they stand when the run starts.
+    A row shows its distributor as of the last run that touched it; a rebuild refreshes them all.
     """
     models = Models.for_update(spark, data_dir, warehouse_dir)
     job = StreamJob(models.warehouse, "distributor_performance")

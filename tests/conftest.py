@@ -64,3 +64,9 @@ def data_dir(tmp_path):
 @pytest.fixture
 def warehouse_dir(tmp_path):
     return str(tmp_path / "warehouse")
+
+
+@pytest.fixture
+def run(spark, data_dir, warehouse_dir):
+    """Runs jobs on the test's own data folder and warehouse."""
+    return lambda job: job(spark, data_dir, warehouse_dir)

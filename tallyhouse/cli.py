@@ -57,17 +57,21 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Run a warehouse job.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        about = inspect.getdoc(job)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            is_required = parameter.default is parameter.empty
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=_OPTION_TYPES.get(parameter.annotation, str),
-                required=is_required,
-                default=parameter.default,
-                help=_OPTION_HELP.get(parameter.name, None if is_required else "default: %(default)s"),
-            )
+            _add_option(command, parameter)
         command.add_argument("--output", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=30, help="rows to print without --output")
     return parser
+
+
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    is_required = parameter.default is parameter.empty
+    command.add_argument(
+        f"--{parameter.name.replace('_', '-')}",
+        type=_OPTION_TYPES.get(parameter.annotation, str),
+        required=is_required,
+        default=parameter.default,
+        help=_OPTION_HELP.get(parameter.name, None if is_required else "default: %(default)s"),
+    )

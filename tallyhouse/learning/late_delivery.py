@@ -27,6 +27,9 @@ _FOLDS = 5
 # A distributor's record starts as this many orders with the overall late share.
 _PRIOR_ORDERS = 15
 
+# The pull of the coefficients towards zero, which fades as orders accumulate.
+_PENALTY = 30
+
 
 def late_delivery_model(
     spark: SparkSession, data_dir: str, cutoff: date = DEFAULT_CUTOFF
@@ -45,7 +48,7 @@ def late_delivery_model(
     else:
         records = materialize(_track_records(orders.where(is_past), late_share))
         examples = _with_features(lookup(orders, records, ["distributor_id", "fold"]))
-        regression = LogisticRegression(regParam=30 / past, maxIter=30, tol=1e-5)
+        regression = LogisticRegression(regParam=_PENALTY / past, maxIter=30, tol=1e-5)
         scored = regression.fit(examples.where(is_past)).transform(examples.where(~is_past))
         chance = vector_to_array("probability")[1]
     return scored.select("order_id", "is_late", chance.alias("p_late"))
@@ -55,8 +58,8 @@ def _delivered_orders(models: Models, cutoff: date) -> DataFrame:
     """Past orders are dealt into folds; those to be scored get a fold of their own."""
     dates = ["order_date", "expected_delivery_date", "actual_delivery_date"]
     placed, promised, delivered = map(F.col, dates)
-    lead_days = F.least(F.greatest(F.datediff(promised, placed), F.lit(0)), F.lit(_LONGEST_LEAD_DAYS))
-    fold = F.when(placed < date_literal(cutoff), F.pmod(F.hash("order_id"), _FOLDS)).otherwise(_FOLDS)
+    lead_days = F.greatest(F.datediff(promised, placed), F.lit(0))
+    dealt = F.pmod(F.hash("order_id"), _FOLDS)
     return (
         models.silver(DISTRIBUTOR_ORDERS)
         .dropna(subset=dates)
@@ -65,10 +68,10 @@ def _delivered_orders(models: Models, cutoff: date) -> DataFrame:
             "order_id",
             "distributor_id",
             *_CATEGORIES,
-            lead_days.alias("lead_days"),
+            F.least(lead_days, F.lit(_LONGEST_LEAD_DAYS)).alias("lead_days"),
             F.ln("qty_ordered").alias("log_size"),
             (delivered > promised).alias("is_late"),
-            fold.alias("fold"),
+            F.when(placed < date_literal(cutoff), dealt).otherwise(_FOLDS).alias("fold"),
         )
     )
 
@@ -101,4 +104,5 @@ def _with_features(orders: DataFrame) -> DataFrame:
         outputCol="categories",
     )
     inputs = ["lead_days", "log_size", "no_size", "record", "categories"]
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(hasher.transform(filled))
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    return assembler.transform(hasher.transform(filled))

@@ -3,7 +3,7 @@
 from datetime import date
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import date_literal
 from tallyhouse.functions.money import or_zero, total
 from tallyhouse.plans.models import Models
+from tallyhouse.session import in_parallel
 from tallyhouse.sources.specs import CUSTOMERS, SALES
 from tallyhouse.storage.scratch import materialize
 
@@ -20,6 +21,9 @@ DEFAULT_CUTOFF = date(2026, 1, 1)
 # The side of a grid cell, in standard deviations.
 _CELL = 0.1
 
+# An unlucky start spends a segment on a few outliers, so the best of several is kept.
+_STARTS = 4
+
 
 def customer_segments(
     spark: SparkSession,
@@ -77,6 +81,12 @@ def _centres(customers: DataFrame, point: list[Column], segments: int) -> list[n
     cells = materialize(customers.groupBy(cell.alias("cell")).count().orderBy("cell"))
     if cells.isEmpty():
         return [np.zeros(len(point))]
-    k_means = KMeans(k=segments, weightCol="count", solver="row", maxIter=50, tol=0.01, seed=0)
-    model = k_means.fit(cells.withColumn("features", array_to_vector("cell")))
-    return sorted(model.clusterCenters(), key=lambda centre: centre[-1])
+    examples = cells.withColumn("features", array_to_vector("cell"))
+
+    def fit(seed: int) -> KMeansModel:
+        settings = {"weightCol": "count", "solver": "row", "maxIter": 30, "tol": _CELL / 5}
+        return KMeans(k=segments, seed=seed, **settings).fit(examples)
+
+    attempts = in_parallel(customers.sparkSession, fit, range(_STARTS))
+    best = min(attempts, key=lambda model: model.summary.trainingCost)
+    return sorted(best.clusterCenters(), key=lambda centre: centre[-1])

@@ -10,8 +10,8 @@ from tallyhouse.functions.logic import all_of, any_of
 # The most that is broadcast, measured on the rows themselves and not on their compressed files.
 BROADCAST_BYTES = 64 * 2**20
 
-# A hot key is cut into pieces of this fraction of a shuffle partition's fair share of rows.
-_PIECES_PER_SHARE = 4
+# A hot key is cut into pieces so small that this many make a shuffle partition's fair share.
+_PIECES_PER_SHARE = 16
 
 
 def lookup(
@@ -77,7 +77,9 @@ def _salt(facts: DataFrame, hot: DataFrame) -> DataFrame:
     key = hot.columns[:-1]
     matches_nothing = any_of(F.col(name).isNull() for name in key)
     anywhere = F.when(matches_nothing, _shuffle_partitions(facts) * _PIECES_PER_SHARE)
-    salt = F.pmod(F.xxhash64(*facts.columns), F.coalesce("_pieces", anywhere, F.lit(1)))
+    # Unlike a random salt this one survives a retried task; the partition separates exact copies.
+    row_hash = F.xxhash64(*facts.columns, F.spark_partition_id())
+    salt = F.pmod(row_hash, F.coalesce("_pieces", anywhere, F.lit(1)))
     return facts.join(hot, key, "left").select(*facts.columns, salt.alias("_salt"))
 
 

@@ -45,8 +45,8 @@ def point_in_time_join(
     holds_day = F.col(day).between(F.col(START), F.col(END))
     crowded = _crowded(periods, key)
     sliced_facts = facts.withColumn("_slice", _slice_of(F.col(day), crowded))
-    on = [key, "_slice"]
-    return lookup(sliced_facts, _slices(periods, crowded), on, how, holds_day, traffic).drop("_slice")
+    slices = _slices(periods, crowded)
+    return lookup(sliced_facts, slices, [key, "_slice"], how, holds_day, traffic).drop("_slice")
 
 
 def resolve_overlaps(periods: DataFrame, key: str, priority: Sequence[str]) -> DataFrame:
@@ -58,9 +58,11 @@ def resolve_overlaps(periods: DataFrame, key: str, priority: Sequence[str]) -> D
     payload = [name for name in periods.columns if name not in (key, START, END)]
     claim = F.struct(*priority, *[name for name in payload if name not in priority])
     crowded = _crowded(periods, key)
-    pieces = _clip(_slices(periods.select(key, START, END, claim.alias("claim")), crowded), crowded)
+    claims = periods.select(key, START, END, claim.alias("claim"))
 
-    # Only the best of the pieces with the same ends can win, so a month has at most 496 to gather.
+    # Of claims with the same ends only the best can win. That thins them out before slicing, and
+    # afterwards leaves a month at most 496 to gather.
+    pieces = _clip(_slices(latest_per_key(claims, [key, START, END], ["claim"]), crowded), crowded)
     rivals = F.col("rivals")
     gathered = (
         latest_per_key(pieces, [key, "_slice", START, END], ["claim"])

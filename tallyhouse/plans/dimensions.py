@@ -56,7 +56,7 @@ def calendar(
 ) -> DataFrame:
     """One row per day with its calendar and fiscal attributes."""
     days = spark.range(1, numPartitions=1).select(dates.calendar_days(start, end).alias("date_key"))
-    return days.select("date_key", *dates.calendar_attributes(F.col("date_key"), fiscal_start_month))
+    return days.select("*", *dates.calendar_attributes(F.col("date_key"), fiscal_start_month))
 
 
 def customer_dimension(customers: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def product_dimension(products: DataFrame) -> DataFrame:
 
 
 def distributor_dimension(distributors: DataFrame) -> DataFrame:
-    """The current values of each distributor, in type-2 shape so that joins can stay as they are."""
+    """The current values of each distributor, in the shape of a type-2 dimension."""
     keyed = _with_surrogate_key(distributors, DISTRIBUTORS, "distributor_sk")
     return snapshot_as_history(keyed, "join_date")
 

@@ -55,7 +55,8 @@ DISTRIBUTOR_HISTORY = using(
     FROM changes WINDOW w AS (PARTITION BY distributor_id ORDER BY taken_on)""",
     snapshots=f"""
     SELECT DISTINCT ON (distributor_id, _ingested_at::DATE) *, _ingested_at::DATE AS taken_on
-    FROM ({silver_sql.usable_loads(DISTRIBUTORS)}) ORDER BY {silver_sql.load_order(DISTRIBUTORS)}""",
+    FROM ({silver_sql.usable_loads(DISTRIBUTORS)})
+    ORDER BY {silver_sql.load_order(DISTRIBUTORS)}""",
     changes=f"""
     SELECT * FROM snapshots
     QUALIFY ({_TRACKED}) IS DISTINCT FROM

@@ -38,11 +38,9 @@ def merge_sales_increment(
     before = table.read() if table.is_written() else table.replace(earlier)
     arrived = table.upsert(increment)
 
-    def compared(rows: DataFrame, side: str) -> DataFrame:
-        load = F.struct("_ingested_at", "_source_file")
-        payload = F.struct(*[name for name in SALES.columns if name not in SALES.key])
-        return rows.select(*SALES.key, F.struct(load.alias("load"), payload.alias("payload")).alias(side))
-
+    # Lines compare as the table orders them: by load time, by file and then by payload.
+    payload = F.struct(*[name for name in SALES.columns if name not in SALES.key]).alias("payload")
+    line = F.struct("_ingested_at", "_source_file", payload)
     old, new = F.col("old"), F.col("new")
     action = (
         F.when(old.isNull(), "inserted")
@@ -51,8 +49,8 @@ def merge_sales_increment(
         .otherwise("updated")
     )
     return (
-        compared(before, "old")
-        .join(compared(arrived, "new"), list(SALES.key), "full")
+        before.select(*SALES.key, line.alias("old"))
+        .join(arrived.select(*SALES.key, line.alias("new")), list(SALES.key), "full")
         .withColumn("merged", F.greatest(old, new))
         .select(
             *SALES.key,
@@ -60,7 +58,7 @@ def merge_sales_increment(
             "merged.payload.employee_id",
             "merged.payload.net_amount",
             old["payload"]["net_amount"].alias("previous_net_amount"),
-            "merged.load._ingested_at",
+            "merged._ingested_at",
             action.alias("action"),
         )
     )

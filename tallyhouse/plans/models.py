@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.plans import dimensions, facts, marts, silver
 from tallyhouse.session import in_parallel
 from tallyhouse.sources import specs
@@ -65,10 +64,8 @@ class Models:
         """These columns of the latest target of each employee and month."""
         if self.is_stored(specs.TARGETS.silver_name):
             latest = self.silver(specs.TARGETS).where("is_latest")
-        else:
-            order = silver.deciding_order(silver.VERSION_ORDER, columns)
-            latest = latest_per_key(self.loads(specs.TARGETS), silver.TARGET_KEY, order)
-        return latest.select(*silver.TARGET_KEY, *columns)
+            return latest.select(*silver.TARGET_KEY, *columns)
+        return silver.latest_targets(self.bronze(specs.TARGETS), columns)
 
     def read(self, name: str) -> DataFrame:
         if name in self._built:
@@ -123,7 +120,8 @@ def _silver_model(source: specs.Source) -> Model:
 
 
 def _fact_sales(models: Models) -> DataFrame:
-    members = in_parallel(models.spark, models.read, ["dim_customers", "dim_products", "dim_employees"])
+    names = ["dim_customers", "dim_products", "dim_employees"]
+    members = in_parallel(models.spark, models.read, names)
     return facts.sales_fact(models.silver(specs.SALES), *members, models.traffic(specs.SALES))
 
 

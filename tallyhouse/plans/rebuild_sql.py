@@ -36,7 +36,8 @@ def _nulls(table: str, column: str, check: str = "null_key") -> tuple[str, str,
 def _groups(
     table: str, key: str, check: str = "repeated_key", wrong: str = "count(*) > 1"
 ) -> tuple[str, str, str]:
-    return table, check, f"SELECT count(*) FROM (SELECT 1 FROM {table} GROUP BY {key} HAVING {wrong})"
+    offenders = f"SELECT 1 FROM {table} GROUP BY {key} HAVING {wrong}"
+    return table, check, f"SELECT count(*) FROM ({offenders})"
 
 
 _CHECKS = [

@@ -62,6 +62,13 @@ def silver_table(bronze: DataFrame, source: Source, columns: Sequence[str] = ())
     return rows.select(*columns)
 
 
+def latest_targets(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The key and these columns of the latest targets, without the cost of keeping the others."""
+    versions = typed_rows(spread_if_small(bronze, ["employee_id"]), TARGETS)
+    latest = latest_per_key(versions, TARGET_KEY, deciding_order(VERSION_ORDER, columns))
+    return latest.select(*TARGET_KEY, *columns)
+
+
 def typed_rows(bronze: DataFrame, source: Source, readers: Readers = READERS) -> DataFrame:
     """Every load of every usable row: the typed payload, ``_source_file`` and ``_ingested_at``.
 
@@ -75,9 +82,8 @@ def typed_rows(bronze: DataFrame, source: Source, readers: Readers = READERS) ->
         F.col(name).isNotNull() if name in typed else casts.is_filled(F.col(name))
         for name in source.required
     )
-    return (
-        bronze.withColumns(typed).select(*source.columns, "_source_file", "_ingested_at").where(usable)
-    )
+    loads = bronze.select(*source.columns, "_source_file", "_ingested_at")
+    return loads.withColumns(typed).where(usable)
 
 
 def deciding_order(order: Sequence[str], columns: Sequence[str]) -> Sequence[str]:

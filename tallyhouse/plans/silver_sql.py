@@ -25,7 +25,8 @@ def usable_loads(source: Source, date_reader: Callable[[str], str] = as_date) ->
 
 
 def load_order(source: Source, direction: str = "DESC NULLS LAST") -> str:
-    return ", ".join(f'"{c}" {direction}' for c in ("_ingested_at", "_source_file", *source.columns))
+    names = ("_ingested_at", "_source_file", *source.columns)
+    return ", ".join(f'"{name}" {direction}' for name in names)
 
 
 def version_order(direction: str = "DESC NULLS LAST") -> str:

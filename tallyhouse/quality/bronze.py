@@ -13,6 +13,7 @@ from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.sketches import distinct_sketch
 from tallyhouse.operators.checks import repeated_keys
 from tallyhouse.operators.frames import small_frame, union_all
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.models import Models
 from tallyhouse.plans.silver import TARGET_KEY, is_unreadable, typed_rows
 from tallyhouse.sources.specs import EMPLOYEES, SALES, SOURCES, TARGETS, Source
@@ -74,9 +75,9 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact missing counts and estimated distinct values of every payload column, in one scan."""
     models = Models.open(spark, data_dir)
     cells = union_all(
-        models.bronze(source).select(
-            F.lit(table).alias("table"), F.posexplode(F.array(*source.columns)).alias("place", "cell")
-        )
+        models.bronze(source)
+        .select(F.posexplode(F.array(*source.columns)).alias("place", "cell"))
+        .withColumn("table", F.lit(table))
         for table, source in enumerate(SOURCES)
     )
     profiles = (
@@ -93,8 +94,8 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         for table, source in enumerate(SOURCES)
         for place, name in enumerate(source.columns)
     ]
-    columns = small_frame(spark, names, "table int, place int, table_name string, column_name string")
-    return columns.join(profiles, ["table", "place"], "left").drop("table", "place").fillna(0)
+    named = small_frame(spark, names, "table int, place int, table_name string, column_name string")
+    return named.join(profiles, ["table", "place"], "left").drop("table", "place").fillna(0)
 
 
 def quarantine_bad_values(
@@ -140,12 +141,13 @@ def sales_reload_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = Models.open(spark, data_dir).bronze(SALES)
     # Few lines are ever reloaded, and the ids alone tell which; only those are compared in full.
     reloaded = materialize(repeated_keys(bronze, SALES.key).select(*SALES.key))
-    loads = typed_rows(bronze.join(reloaded, list(SALES.key), "left_semi"), SALES)
+    loads = typed_rows(lookup(bronze, reloaded, SALES.key, "inner"), SALES)
 
     load = F.struct("_ingested_at", "_source_file")
     variants = loads.groupBy(*SALES.key, F.struct(*SALES.columns).alias("payload")).agg(
         F.count("*").alias("rows"), F.min(load).alias("first"), F.max(load).alias("last")
     )
+    # The latest load time has several variants exactly if its greatest and its least one differ.
     last_time = F.col("last._ingested_at")
     age = timestamp_literal(datetime.max) - last_time
     greatest_of_latest = F.max(F.struct(last_time, "payload"))["payload"]

@@ -52,6 +52,24 @@ def _unique(*key: str) -> Check:
     return Check("repeated_key", _counting(repeated_keys, key))
 
 
+def _repeats_listed_in(audit_table: str, *key: str) -> Check:
+    """For a key that is expected to repeat: the repeats are stored for a person to look at."""
+
+    def violations(rows: DataFrame, models: Models) -> DataFrame:
+        listed = models.warehouse.table(AUDIT, audit_table).replace(repeated_keys(rows, key))
+        return listed.agg(F.count("*"))
+
+    return Check("repeated_key", violations)
+
+
+def _gap_to_bronze_sales(rows: DataFrame, models: Models) -> DataFrame:
+    return _row_count_gap(rows, models.bronze(SALES))
+
+
+def _gap_to_silver_sales(rows: DataFrame, models: Models) -> DataFrame:
+    return _row_count_gap(rows, models.silver(SALES, *SALES.key))
+
+
 def _row_count_gap(rows: DataFrame, others: DataFrame) -> DataFrame:
     signs = rows.select(F.lit(1).alias("sign")).union(others.select(F.lit(-1)))
     return signs.agg(F.abs(F.coalesce(F.sum("sign"), F.lit(0))))
@@ -75,11 +93,7 @@ CHECKS: dict[str, list[Check]] = {
         _filled("order_id"),
         _filled("product_id", name="null_product", acceptance=False),
         _unique("order_id", "product_id"),
-        Check(
-            "fewer_than_bronze",
-            lambda rows, models: _row_count_gap(rows, models.bronze(SALES)),
-            acceptance=False,
-        ),
+        Check("fewer_than_bronze", _gap_to_bronze_sales, acceptance=False),
     ],
     "stg_sales_targets_versioned": [
         Check("one_latest", _counting(keys_without_one_flag, TARGET_KEY, "is_latest"))
@@ -91,8 +105,11 @@ CHECKS: dict[str, list[Check]] = {
         _filled("distributor_id", acceptance=False),
         _unique("distributor_id"),
     ],
-    "stg_employees": [_filled("employee_id"), _unique("employee_id", "version")],
-    "stg_territory_mapping": [_unique("territory_id")],
+    "stg_employees": [
+        _filled("employee_id"),
+        _repeats_listed_in("repeated_employee_versions", "employee_id", "version"),
+    ],
+    "stg_territory_mapping": [_repeats_listed_in("repeated_territories", "territory_id")],
     "stg_return_transactions": [_filled("return_id", acceptance=False), _unique("return_id")],
     "stg_promotion_program": [_filled("promotion_id", acceptance=False), _unique("promotion_id")],
     "dim_date": [Check("checkpoints", _calendar_checkpoints)],
@@ -113,15 +130,16 @@ CHECKS: dict[str, list[Check]] = {
         _filled("customer_sk", name="orphan_customer"),
         _filled("product_sk", name="orphan_product"),
         _filled("employee_sk", name="orphan_employee"),
-        Check("row_count", lambda rows, models: _row_count_gap(rows, models.silver(SALES, "order_id"))),
+        Check("row_count", _gap_to_silver_sales),
     ],
     "mart_sales_vs_target": [_filled("target_revenue", name="missing_target")],
 }
 
 
-def evaluate_checks(models: Models, table_name: str, rows: DataFrame) -> DataFrame:
-    """One verdict per check of the table, whose content is `rows`."""
-    verdicts = [
+def record_checks(models: Models, table_name: str) -> DataFrame:
+    """Check a table, append one verdict per check to ``audit/check_results`` and return them."""
+    rows = models.read(table_name)
+    verdicts = union_all(
         check.violations(rows, models)
         .toDF("violations")
         .select(
@@ -130,17 +148,11 @@ def evaluate_checks(models: Models, table_name: str, rows: DataFrame) -> DataFra
             "violations",
             (F.col("violations") == 0).alias("passed"),
             F.lit(check.acceptance).alias("acceptance"),
+            F.localtimestamp().alias("checked_at"),
         )
         for check in CHECKS[table_name]
-    ]
-    return union_all(verdicts)
-
-
-def record_checks(models: Models, table_name: str) -> DataFrame:
-    """Check a table, append the verdicts to ``audit/check_results`` and return them."""
-    verdicts = evaluate_checks(models, table_name, models.read(table_name))
-    stamped = verdicts.withColumn("checked_at", F.localtimestamp())
-    recorded = models.warehouse.table(AUDIT, "check_results").append(stamped)
+    )
+    recorded = models.warehouse.table(AUDIT, "check_results").append(verdicts)
     if _log.isEnabledFor(logging.INFO):
         for verdict in recorded.collect():
             _log.info("%s %s: %d violations", table_name, verdict.check_name, verdict.violations)

@@ -77,7 +77,9 @@ def workbook_sheet_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets of every readable .xlsx and .xlsm file, marking the one a data load prefers."""
     preferred = preferred_sheet(F.col("sheets.name"), DATA_SHEET)
     sheets = _summaries(spark, data_dir, XML_WORKBOOK_SUFFIXES).select(
-        "file_path", preferred.alias("preferred"), F.posexplode("sheets").alias("sheet_index", "sheet")
+        "file_path",
+        preferred.alias("preferred"),
+        F.posexplode("sheets").alias("sheet_index", "sheet"),
     )
     return sheets.select(
         "file_path",

@@ -1,6 +1,6 @@
 """Explain what the table checks count: repeated keys, orphans and odd histories."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.casts import is_filled
@@ -95,19 +95,7 @@ def territory_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     Two periods overlap exactly if one holds the first day of the other, so each start is looked up
     among the customer's periods and assignments that never meet are never paired.
     """
-    assignments = (
-        Models.open(spark, data_dir)
-        .silver(TERRITORIES)
-        .where(is_filled(F.col("customer_id")) & is_filled(F.col("employee_id")))
-        .select(
-            "customer_id",
-            "employee_id",
-            F.col("effective_date").alias(START),
-            F.coalesce("expiry_date", date_literal(OPEN_END)).alias(END),
-        )
-        .where(F.col(START) <= F.col(END))
-        .distinct()
-    )
+    assignments = _assignments(Models.open(spark, data_dir)).distinct()
     # A few starts can meet many periods, so they are spread wider than their size alone suggests.
     starts = assignments.toDF("customer_id", "newcomer", "overlap_from", "newcomer_until")
     starts = starts.repartition(spark.sparkContext.defaultParallelism, *starts.columns)
@@ -123,3 +111,47 @@ def territory_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .distinct()
     )
+
+
+def contested_customer_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of days in which a customer has several salespeople, and how many.
+
+    `territory_overlaps` names each pair, so its result grows with the square of a customer's
+    assignments. This one has at most a row per customer and day.
+    """
+    ends = F.stack(F.lit(2), START, F.lit(1), F.date_add(END, 1), F.lit(-1)).alias("day", "change")
+    change, day = F.col("change"), F.col("day")
+    held = F.sum(change).over(Window.partitionBy("customer_id", "employee_id").orderBy(day))
+    by_day = Window.partitionBy("customer_id").orderBy(day)
+    return (
+        _assignments(Models.open(spark, data_dir))
+        .select("customer_id", "employee_id", ends)
+        .groupBy("customer_id", "employee_id", day)
+        .agg(F.sum(change).alias("change"))
+        .withColumn("joins_or_leaves", (held > 0).cast("int") - (held > change).cast("int"))
+        .groupBy("customer_id", day)
+        .agg(F.sum("joins_or_leaves").alias("change"))
+        .where(change != 0)
+        .select(
+            "customer_id",
+            day.alias("contested_from"),
+            F.date_sub(F.lead(day).over(by_day), 1).alias("contested_to"),
+            F.sum(change).over(by_day).alias("employee_count"),
+        )
+        .where("employee_count > 1")
+    )
+
+
+def _assignments(models: Models) -> DataFrame:
+    """The periods, of at least a day, in which a customer is assigned to a salesperson."""
+    return (
+        models.silver(TERRITORIES)
+        .where(is_filled(F.col("customer_id")) & is_filled(F.col("employee_id")))
+        .select(
+            "customer_id",
+            "employee_id",
+            F.col("effective_date").alias(START),
+            F.coalesce("expiry_date", date_literal(OPEN_END)).alias(END),
+        )
+        .where(F.col(START) <= F.col(END))
+    )

@@ -45,6 +45,12 @@ MULTI_VERSION_EMPLOYEES = using(
     FROM ({DIM_EMPLOYEES})""",
 )
 
+_ASSIGNMENTS = f"""
+    SELECT customer_id, employee_id, effective_date AS first_day,
+        coalesce(expiry_date, DATE '9999-12-31') AS last_day
+    FROM ({STG_TERRITORY_MAPPING})
+    WHERE effective_date IS NOT NULL AND customer_id <> '' AND employee_id <> ''"""
+
 TERRITORY_OVERLAPS = using(
     """
     SELECT DISTINCT a.customer_id, a.employee_id AS employee_a, b.employee_id AS employee_b,
@@ -52,9 +58,22 @@ TERRITORY_OVERLAPS = using(
         least(a.last_day, b.last_day) AS overlap_to
     FROM held a JOIN held b ON a.customer_id = b.customer_id AND a.employee_id < b.employee_id
     WHERE overlap_from <= overlap_to""",
-    held=f"""
-    SELECT customer_id, employee_id, effective_date AS first_day,
-        coalesce(expiry_date, DATE '9999-12-31') AS last_day
-    FROM ({STG_TERRITORY_MAPPING})
-    WHERE effective_date IS NOT NULL AND customer_id <> '' AND employee_id <> ''""",
+    held=_ASSIGNMENTS,
+)
+
+CONTESTED_CUSTOMER_PERIODS = using(
+    """
+    SELECT customer_id, turn AS contested_from,
+        lead(turn) OVER (PARTITION BY customer_id ORDER BY turn) - 1 AS contested_to, employee_count
+    FROM changes QUALIFY employee_count > 1""",
+    held=_ASSIGNMENTS,
+    counted="""
+    SELECT t.customer_id, turn, count(DISTINCT employee_id) AS employee_count
+    FROM (SELECT DISTINCT customer_id, unnest([first_day, last_day + 1]) AS turn FROM held) t
+    LEFT JOIN held ON held.customer_id = t.customer_id AND turn BETWEEN first_day AND last_day
+    GROUP BY ALL""",
+    changes="""
+    SELECT * FROM counted
+    QUALIFY employee_count
+        <> lag(employee_count, 1, 0) OVER (PARTITION BY customer_id ORDER BY turn)""",
 )

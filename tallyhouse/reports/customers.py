@@ -45,7 +45,7 @@ def top_customers(spark: SparkSession, data_dir: str, top: int = 10) -> DataFram
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated numbers of buying customers per channel and month, and in the fiscal year so far."""
+    """Estimated buying customers per channel and month, and in the fiscal year so far."""
     lines = calendar_lines(Models.open(spark, data_dir), "channel", "customer_id")
     months = (
         lines.where(is_filled(F.col("channel")) & is_filled(F.col("customer_id")))
@@ -53,13 +53,14 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("line_count"), distinct_sketch("customer_id").alias("buyers"))
     )
     to_date = Window.partitionBy("channel", "fiscal_year").orderBy("year", "month")
+    buyers_to_date = F.hll_union_agg("buyers").over(to_date)
     return months.select(
         "channel",
         "year",
         "month",
         "line_count",
         F.hll_sketch_estimate("buyers").alias("active_customers"),
-        F.hll_sketch_estimate(F.hll_union_agg("buyers").over(to_date)).alias("fiscal_ytd_customers"),
+        F.hll_sketch_estimate(buyers_to_date).alias("fiscal_ytd_customers"),
     )
 
 
@@ -77,8 +78,10 @@ def customer_account_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("code", digits_of(F.col("code")))
     )
     # Linking each holder of a code to one of them connects as much as linking all pairs would.
-    shared = codes.groupBy("kind", "code").agg(F.min("node").alias("other"), F.count("*").alias("n"))
-    hubs = materialize(shared.where("n > 1").drop("n"))
+    per_code = codes.groupBy("kind", "code").agg(
+        F.min("node").alias("other"), F.count("*").alias("holders")
+    )
+    hubs = materialize(per_code.where("holders > 1").drop("holders"))
     links = lookup(codes, hubs, ["kind", "code"], "inner").where("node != other")
     linked = materialize(connected_components(links.select("node", "other")))
     accounts = linked.groupBy("component").agg(

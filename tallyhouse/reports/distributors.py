@@ -34,8 +34,9 @@ def delivery_by_tier_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         "distributor_id", "tier", START, END
     )
     orders, traffic = models.silver(DISTRIBUTOR_ORDERS), models.traffic(DISTRIBUTOR_ORDERS)
+    quarter = [F.year("order_date").alias("year"), F.quarter("order_date").alias("quarter")]
     return (
         point_in_time_join(orders, tiers, "distributor_id", "order_date", "inner", traffic)
-        .groupBy("tier", F.year("order_date").alias("year"), F.quarter("order_date").alias("quarter"))
+        .groupBy("tier", *quarter)
         .agg(F.count_distinct("distributor_id").alias("distributor_count"), *service_levels())
     )

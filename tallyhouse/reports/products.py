@@ -83,7 +83,8 @@ def promotion_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     models = Models.open(spark, data_dir)
     promotions = models.silver(PROMOTIONS)
-    listed = F.array_distinct(F.transform(F.split("applicable_products", "[,;]"), lambda p: F.trim(p)))
+    entries = F.split("applicable_products", "[,;]")
+    listed = F.array_distinct(F.transform(entries, lambda entry: F.trim(entry)))
     listings = F.when(F.array_contains(listed, EVERYTHING), F.lit([EVERYTHING])).otherwise(listed)
     offers = promotions.select(
         "promotion_id",
@@ -100,8 +101,9 @@ def promotion_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         return lines.withColumn("listing", F.explode(both))
 
     amounts = ["net_amount", "discount_amount"]
-    lines = models.silver(SALES, *SALES.key, "order_date", "channel", "region", "quantity", *amounts)
-    lines, traffic = under_both_listings(lines), under_both_listings(models.traffic(SALES))
+    terms = ["order_date", "channel", "region", "quantity"]
+    lines = under_both_listings(models.silver(SALES, *SALES.key, *terms, *amounts))
+    traffic = under_both_listings(models.traffic(SALES))
     minimum = F.col("min_order_quantity")
     sales = (
         point_in_time_join(lines, offers, "listing", "order_date", "inner", traffic)

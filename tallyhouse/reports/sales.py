@@ -28,8 +28,9 @@ def sales_by_team_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     teams = employee_periods(models.silver(EMPLOYEES)).select(
         "employee_id", "region", "team", START, END
     )
+    traffic = models.traffic(SALES)
     return (
-        point_in_time_join(lines, teams, "employee_id", "order_date", "inner", models.traffic(SALES))
+        point_in_time_join(lines, teams, "employee_id", "order_date", "inner", traffic)
         .groupBy("region", "team", *year_and_month("order_date"))
         .agg(
             F.count("*").alias("line_count"),
@@ -105,16 +106,15 @@ def sales_by_calendar_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_sales_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every calendar day of every province, with running totals and the same weekday a year ago."""
     lines = calendar_lines(Models.open(spark, data_dir), "province", "net_amount")
-    sold = (
+    sold = materialize(
         lines.where(is_filled(F.col("province")))
         .groupBy("province", F.col("order_date").alias("date_key"))
         .agg(F.count("*").alias("line_count"), F.sum("net_amount").alias("net_amount"))
     )
-    sold = materialize(sold)
     days = sold.select("province").distinct().withColumn("date_key", calendar_days())
     net = or_zero("net_amount").cast(TOTAL)
     by_day = Window.partitionBy("province").orderBy("date_key")
-    by_fiscal_year = Window.partitionBy("province", fiscal_year(F.col("date_key"))).orderBy("date_key")
+    by_fiscal_year = by_day.partitionBy("province", fiscal_year(F.col("date_key")))
     return days.join(sold, ["province", "date_key"], "left").select(
         "province",
         "date_key",
@@ -127,7 +127,7 @@ def daily_sales_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated quantiles of order value per channel and fiscal year; each is a real order's value."""
+    """Estimated quantiles of order value per channel and fiscal year, each a real value."""
     group = ["channel", "fiscal_year"]
     lines = calendar_lines(Models.open(spark, data_dir), "channel", "order_id", "net_amount")
     orders = materialize(

@@ -77,7 +77,7 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield pa.record_batch(repeated.columns + decoded, carried.schema.names + _DECODED.names)
 
 
-def _decode_file(content: bytes, format_: str | None) -> list[pa.Array]:
+def _decode_file(content: bytes | None, format_: str | None) -> list[pa.Array]:
     started = time.perf_counter()
     encoding = error = None
     summary = (None, None, pa.array([], _TEXTS))
@@ -85,6 +85,8 @@ def _decode_file(content: bytes, format_: str | None) -> list[pa.Array]:
     try:
         if format_ is None:
             raise ValueError("unsupported file type")
+        if content is None:
+            raise ValueError("the file is too large; deliver it in parts")
         if format_ in CSV_SUFFIXES:
             text, encoding = csv_text.decode_text(content)
             sheets = [(None, csv_text.read_records(text))]

@@ -149,8 +149,8 @@ def data_rows(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     about_file = ["file_path", "source_file", "source_platform"]
     sheet = F.get("sheets", "sheet_index")
-    places = [f"_place_{number}" for number in range(len(columns))]
-    located = blocks.where(
+    places = {f"_place_{c}": F.array_position("header", c).cast("int") - 1 for c in columns}
+    fit = blocks.where(
         F.col("error_message").isNull() & F.array_contains("chosen", F.col("sheet_index"))
     ).select(
         *about_file,
@@ -160,11 +160,11 @@ def data_rows(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
         sheet["header"].alias("header"),
         "first_row",
         "rows",
-        *[F.array_position(sheet["header"], c).cast("int").alias(p) for c, p in zip(columns, places)],
     )
-    cells = [blank_to_null(F.get("cells", F.col(place) - 1)) for place in places]
+    cells = [blank_to_null(F.get("cells", place)) for place in places]
     return (
-        located.select("*", F.posexplode("rows").alias("row_index", "cells"))
+        fit.withColumns(places)
+        .select("*", F.posexplode("rows").alias("row_index", "cells"))
         .withColumn("row_index", F.col("first_row") + F.col("row_index"))
         .withColumns(dict(zip(columns, cells)))
         .drop("first_row", "rows", *places)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.storage.paths import StoragePath
 
@@ -12,6 +13,9 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 LANDING_TABLE = "landing_files.parquet"
 LANDING_FOLDER = "landing"
 
+# A file is decoded in one task, which needs several times its size in memory.
+MAX_FILE_BYTES = 512 * 2**20
+
 
 def read_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The waiting files as ``file_path`` (relative), ``modified_at`` and ``file_bytes``.
@@ -29,16 +33,19 @@ def read_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def as_landing(binary_files: DataFrame, folder: str) -> DataFrame:
     """Give a ``binaryFile`` scan or stream of `folder` the columns of the landing area.
 
-    The path is taken from the file metadata, so that filters on it skip files unread.
+    The path is taken from the file metadata, so that filters on it skip files unread. A file that
+    is too large has null bytes, so that it fails alone and does not take its task down.
     """
     root = StoragePath(binary_files.sparkSession, folder).absolute()
     encoded = F.regexp_replace("_metadata.file_path", r"^[^:]+:(//[^/]*)?", "")
     absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return binary_files.select(
-        F.substr(absolute, F.lit(len(root) + 2)).alias("file_path"),
+    listing = [
+        F.substr(absolute, F.lit(len(root.rstrip("/")) + 2)).alias("file_path"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
+    ]
+    fits = F.col("length") <= MAX_FILE_BYTES
+    readable = binary_files.where(fits).select(*listing, F.col("content").alias("file_bytes"))
+    return union_all([readable, binary_files.where(~fits).select(*listing)])
 
 
 def newest_files(files: DataFrame, group: list[str]) -> DataFrame:

@@ -25,7 +25,7 @@ def stream_load_sales_files(
     def take_in(files: DataFrame, batch_id: str) -> None:
         load_feeds(warehouse, files, [feeds.SALES], Batch(batch_id))
 
-    job.run(job.landing_files(), take_in)
+    job.run(job.landing_files(feeds.SALES), take_in)
     return warehouse.bronze_table(SALES).read().drop("_ingested_at", "_batch_id")
 
 
@@ -56,5 +56,5 @@ def stream_returns_to_fact(
         arrived = streamed.upsert(latest_per_key(loads, streamed.key, streamed.order), batch_id)
         fact.upsert(returns_fact(streamed.read_matching(arrived.select(*RETURNS.key))), batch_id)
 
-    job.run(job.landing_files(), take_in)
+    job.run(job.landing_files(feeds.RETURNS), take_in)
     return fact.read()

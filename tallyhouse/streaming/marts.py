@@ -1,8 +1,8 @@
 """Keep the marts current from streams of Bronze rows.
 
 A streaming aggregate cannot take back a row that a correction replaces. Each stream therefore keeps
-the latest row per key and running sums per mart row. A batch adds its winners to the sums, subtracts
-the rows they displace, and rewrites only the mart rows that this touches.
+the latest row per key and running sums per mart row. A batch adds its winners to the sums,
+subtracts the rows they displace, and rewrites only the mart rows that this touches.
 """
 
 from collections.abc import Sequence
@@ -47,7 +47,10 @@ def stream_sales_vs_target(
         )
         sums = [*_sums("net_amount"), F.max("plan").alias("plan")]
         touched = _accumulate(months, changes, sums, batch_id).withColumns(
-            {"actual_sales": _sum_or_null("net_amount"), "target_revenue": F.col("plan.target_revenue")}
+            {
+                "actual_sales": _sum_or_null("net_amount"),
+                "target_revenue": F.col("plan.target_revenue"),
+            }
         )
         mart.upsert(touched.select(*marts.target_comparison(), "is_empty"), batch_id, "is_empty")
 
@@ -101,7 +104,7 @@ def _latest_rows(job: StreamJob, source: Source, columns: Sequence[str]) -> Tabl
 
 
 def _net_changes(latest: Table, loads: DataFrame, batch_id: str) -> DataFrame:
-    """Upsert loads; return the rows that now win with ``row_count`` 1, and the displaced with -1."""
+    """Upsert loads; return the new winners with ``row_count`` 1, and the displaced with -1."""
     candidates = latest_per_key(loads.select(*latest.key, *latest.order), latest.key, latest.order)
     arrived = latest.upsert(candidates, batch_id)
     before = latest.read_matching(arrived.select(*latest.key), ignoring=batch_id)

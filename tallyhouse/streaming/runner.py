@@ -4,10 +4,12 @@ import math
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
 from tallyhouse.sources import landing
+from tallyhouse.sources.feeds import Feed
 from tallyhouse.sources.specs import Source
 from tallyhouse.storage.paths import StoragePath
 from tallyhouse.storage.table import Table
@@ -38,17 +40,19 @@ class StreamJob:
         tables = self.warehouse.raw_tables(source.name, source.bronze_schema)
         paths = [self.warehouse.export_path(source.name), *(table.path for table in tables)]
         return union_all(
-            self._parquet(source.name, path, source.bronze_schema) for path in paths if path
+            self._parquet(source.name, path, source.bronze_schema, wanted=F.lit(True))
+            for path in filter(None, paths)
         )
 
-    def landing_files(self) -> DataFrame:
-        """The files of the landing area as they arrive. A changed file needs a new name."""
+    def landing_files(self, feed: Feed) -> DataFrame:
+        """The files of a feed's folder as they arrive. A changed file needs a new name."""
+        in_folder = F.col("file_path").startswith(f"{feed.folder}/")
         table = f"{self.warehouse.data_dir}/{landing.LANDING_TABLE}"
         if StoragePath(self.spark, table).exists():
-            return self._parquet("landing_files", table, landing.LANDING_SCHEMA)
+            return self._parquet("landing_files", table, landing.LANDING_SCHEMA, in_folder)
         folder = f"{self.warehouse.data_dir}/{landing.LANDING_FOLDER}"
         files = self._files(folder, "binaryFile", landing.BINARY_FILE_SCHEMA)
-        return landing.as_landing(files, folder)
+        return landing.as_landing(files, folder).where(in_folder)
 
     def run(self, rows: DataFrame, take_in: Callable[[DataFrame, str], None]) -> None:
         """Call `take_in` with each micro-batch and its id.
@@ -65,10 +69,10 @@ class StreamJob:
         writer = rows.writeStream.foreachBatch(identified).option("checkpointLocation", checkpoint)
         writer.trigger(availableNow=True).start().awaitTermination()
 
-    def _parquet(self, name: str, path: str, schema: str) -> DataFrame:
+    def _parquet(self, name: str, path: str, schema: str, wanted: Column) -> DataFrame:
         if StoragePath(self.spark, path).is_file():
-            path = self._cut_up(name, self.spark.read.schema(schema).parquet(path))
-        return self._files(path, "parquet", schema)
+            path = self._cut_up(name, self.spark.read.schema(schema).parquet(path).where(wanted))
+        return self._files(path, "parquet", schema).where(wanted)
 
     def _cut_up(self, name: str, export: DataFrame) -> str:
         """Spark streams whole files, so an export that is a single file is cut into pieces once."""

@@ -26,7 +26,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Plan small inputs like large ones: nothing is broadcast and no shuffle shrinks to one task."""
+    """Plan small inputs like large ones: no broadcasts, and no shuffle shrinks to one task."""
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

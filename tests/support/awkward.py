@@ -15,7 +15,7 @@ from tallyhouse.sources.specs import SALES, SOURCES, Kind, Source
 from tests.support.files import add_landing_files
 from tests.support.tables import add_bronze, add_part
 
-_ODD_IDS = [None, "", " ", "nan", "Ａ", "\U0001f600"]
+_ODD_IDS = [None, "", " ", "nan", "\uff21", "\U0001f600"]
 _IDS = {
     "order_id": [f"O{n}" for n in range(150)],
     "original_order_id": [f"O{n}" for n in range(170)],

@@ -17,6 +17,7 @@ def stopped_before_writing(table: str) -> Iterator[None]:
             raise RuntimeError("stopped by the test")
         write(writer, path)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(DataFrameWriter, "parquet", write_or_stop)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield

@@ -5,6 +5,7 @@ import struct
 import zipfile
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from itertools import starmap
 from pathlib import Path
 from xml.sax.saxutils import escape, quoteattr
 
@@ -31,7 +32,7 @@ def add_landing_files(
 ) -> None:
     rows = {
         "file_path": pa.array(files.keys(), pa.string()),
-        "modified_at": pa.array([datetime.fromisoformat(modified)] * len(files), pa.timestamp("us")),
+        "modified_at": pa.repeat(datetime.fromisoformat(modified), len(files)),
         "file_bytes": pa.array(files.values(), pa.binary()),
     }
     add_part(data_dir, "landing_files", pa.table(rows))
@@ -62,7 +63,7 @@ def xlsx(sheets: Sheets, properties: str = "") -> bytes:
     def part(root: str, content: str) -> str:
         return f'<{root} xmlns="{_MAIN}" xmlns:r="{_LINKS}">{content}</{root}>'
 
-    bodies = ["".join(row(*numbered) for numbered in enumerate(rows, 1)) for rows in sheets.values()]
+    bodies = ["".join(starmap(row, enumerate(rows, 1))) for rows in sheets.values()]
     names = "".join(f'<sheet name={quoteattr(name)} r:id="s{n}"/>' for n, name in enumerate(sheets))
     codes = "".join(
         f'<numFmt numFmtId="{id_}" formatCode={quoteattr(code)}/>'
@@ -103,7 +104,7 @@ def xlsb(sheets: Sheets) -> bytes:
 
     bodies = [_record(145) + sheet(rows) + _record(146) for rows in sheets.values()]
     names = [bytes(8) + wide(f"s{number}") + wide(name) for number, name in enumerate(sheets)]
-    codes = [_record(44, struct.pack("<H", id_) + wide(code)) for id_, code in _FORMAT_CODES.items()]
+    codes = [_record(44, struct.pack("<H", n) + wide(code)) for n, code in _FORMAT_CODES.items()]
     styles = [_record(47, struct.pack("<HH12x", 0, id_)) for id_ in _STYLE_FORMATS]
     return _package(
         "bin",
@@ -144,7 +145,9 @@ def _package(suffix: str, sheets: list, **parts) -> bytes:
 
 def _record(kind: int, body: bytes = b"") -> bytes:
     def varint(number: int) -> bytes:
-        return bytes([number]) if number < 128 else bytes([number & 127 | 128]) + varint(number >> 7)
+        if number < 128:
+            return bytes([number])
+        return bytes([number & 127 | 128]) + varint(number >> 7)
 
     return varint(kind) + varint(len(body)) + body
 

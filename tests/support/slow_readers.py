@@ -13,7 +13,7 @@ def decode(content: bytes) -> tuple[str, str]:
         text = content.decode(encoding, errors="ignore")
         if text.encode(encoding) == content:
             break
-    if encoding == "utf-8" and text.startswith("﻿"):
+    if encoding == "utf-8" and text.startswith("\ufeff"):
         return text[1:], "utf-8-sig"
     return unicodedata.normalize("NFC", text) if encoding == "cp1258" else text, encoding
 

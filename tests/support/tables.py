@@ -31,7 +31,9 @@ def add_part(data_dir: str | Path, name: str, rows: pa.Table) -> None:
     pq.write_table(rows, folder / f"{uuid.uuid4()}.parquet")
 
 
-def sale(order: str, day: str | None, net: str | None, loaded: str = "2025-01-01", **others) -> dict:
+def sale(
+    order: str, day: str | None, net: str | None, loaded: str = "2025-01-01", **others
+) -> dict:
     """A load of a sales line."""
     return {
         "order_id": order,

@@ -1,4 +1,4 @@
-"""The decoders that run inside tasks. All file content is made up, some of it damaged on purpose."""
+"""The decoders that run inside tasks. All files are made up, some damaged on purpose."""
 
 import struct
 from datetime import date, datetime
@@ -48,7 +48,7 @@ def test_a_csv_field_may_be_of_any_length():
 
 
 @settings(max_examples=3000, database=None, deadline=None)
-@given(st.text('a ,"\r\n\0\x85 ', max_size=14))
+@given(st.text('a ,"\r\n\0\x85\u2028', max_size=14))
 def test_csv_records_equal_those_of_a_naive_reader(text):
     try:
         records = list(csv_text.read_records(text))

@@ -52,7 +52,8 @@ def test_awkward_orders_all_get_a_chance(spark, awkward_dir):
 
 def test_without_a_past_the_chance_is_even(spark, data_dir):
     dates = ["order_date", "expected_delivery_date", "actual_delivery_date"]
-    add_bronze(data_dir, DISTRIBUTOR_ORDERS, [{"order_id": "1", **dict.fromkeys(dates, "2025-08-01")}])
+    order = {"order_id": "1", **dict.fromkeys(dates, "2025-08-01")}
+    add_bronze(data_dir, DISTRIBUTOR_ORDERS, [order])
     assert late_delivery_model(spark, data_dir).collect() == [("1", False, 0.5)]
 
 
@@ -67,7 +68,8 @@ def test_the_forecast_continues_season_and_growth_and_ignores_later_sales(spark,
     def sales(step: int) -> float:
         return 1000 * 1.01**step * (2 if step % 12 == 11 else 1)
 
-    history = [sale(f"O{n}", f"{2023 + n // 12}-{n % 12 + 1:02d}-15", str(sales(n))) for n in range(30)]
+    days = [f"{2023 + step // 12}-{step % 12 + 1:02d}-15" for step in range(30)]
+    history = [sale(day, day, str(sales(step))) for step, day in enumerate(days)]
     add_bronze(data_dir, SALES, [*history, sale("later", "2025-07-01", "1e12")])
     forecast = monthly_sales_forecast(spark, data_dir).orderBy("month").collect()
     expected = [sales(step) for step in range(30, 36)]
@@ -101,5 +103,5 @@ def test_awkward_customers_all_get_a_segment(spark, awkward_dir):
 
 def test_identical_customers_share_a_segment(spark, data_dir):
     add_bronze(data_dir, CUSTOMERS, [{"customer_id": name} for name in "abc"])
-    add_bronze(data_dir, SALES, [sale(name, "2024-01-01", "-5", customer_id=name) for name in "abc"])
+    add_bronze(data_dir, SALES, [sale(c, "2024-01-01", "-5", customer_id=c) for c in "abc"])
     assert [row.segment for row in customer_segments(spark, data_dir).collect()] == [0, 0, 0]

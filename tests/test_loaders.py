@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.plans import loaders
-from tallyhouse.sources import specs
+from tallyhouse.sources import landing, specs
 from tallyhouse.sources.decode import BLOCK_ROWS
 from tallyhouse.storage.warehouse import LONG_TARGETS, Warehouse
 from tests.support.compare import assert_same_rows
@@ -91,7 +91,8 @@ def test_only_the_newest_snapshot_counts_even_if_it_fails(spark, data_dir, wareh
 
     add_landing_files(data_dir, {f"{folder}/broken.csv": b"nonsense\n1"}, "2026-04-01")
     assert loaders.load_customer_snapshot(spark, data_dir, warehouse.root).isEmpty()
-    assert outcomes(warehouse.ingest_log()) == {"a.csv": ("SUCCESS", 1), "broken.csv": ("FAILED", 0)}
+    logged = outcomes(warehouse.ingest_log())
+    assert logged == {"a.csv": ("SUCCESS", 1), "broken.csv": ("FAILED", 0)}
 
 
 @pytest.mark.parametrize(
@@ -102,7 +103,8 @@ def test_only_the_newest_snapshot_counts_even_if_it_fails(spark, data_dir, wareh
     ],
 )
 def test_order_workbooks_load_their_first_sheet(spark, data_dir, warehouse, load, write, suffix):
-    table = [[], [""], [None, "order_date", "order_id"], [None, date(2026, 1, 2)], [], [None, None, 7]]
+    header = [None, "order_date", "order_id"]
+    table = [[], [""], header, [None, date(2026, 1, 2)], [], [None, None, 7]]
     files = {
         "good": write({"Orders": table, "Data": [["anything"], [1]]}),
         "empty": write({"Orders": []}),
@@ -120,11 +122,12 @@ def test_order_workbooks_load_their_first_sheet(spark, data_dir, warehouse, load
     assert outcomes(warehouse.ingest_log()) == dict(zip(files, expected))
 
 
-@pytest.mark.parametrize(("second_sheet", "expected"), [("Data", "second"), ("data", "first")])
-def test_products_come_from_the_data_sheet_or_else_the_first(spark, data_dir, second_sheet, expected):
-    book = xlsx({"Main": [["product_id"], ["first"]], second_sheet: [["product_id"], ["second"]]})
+@pytest.mark.parametrize(("name", "expected"), [("Data", "second"), ("data", "first")])
+def test_products_come_from_the_data_sheet_or_else_the_first(spark, data_dir, name, expected):
+    book = xlsx({"Main": [["product_id"], ["first"]], name: [["product_id"], ["second"]]})
     add_landing_files(data_dir, {"onedrive/products/p.xlsm": book})
-    assert_same_rows(loaders.load_product_workbook(spark, data_dir).select("product_id"), [[expected]])
+    loaded = loaders.load_product_workbook(spark, data_dir)
+    assert [row.product_id for row in loaded.collect()] == [expected]
 
 
 def test_target_plans_become_long_rows_without_totals(spark, data_dir):
@@ -132,7 +135,7 @@ def test_target_plans_become_long_rows_without_totals(spark, data_dir):
         ["note", "T2", "employee_code", "T1", "T1", "T13"],
         [None, None, " E1", 10, 99, 99],
         ["Total", 5, "E2"],
-        [None, 1, " TOTAL\t"],
+        [None, 1, "\u00a0TOTAL\t"],
         ["Tổng", 1, "E3"],
         [None, 1, "E4", None, None, None, "TONG"],
     ]
@@ -179,9 +182,9 @@ def test_the_drop_folder_is_routed_by_prefix(spark, data_dir, warehouse):
         "SRC10_one_bad_sheet.xlsx": xlsx({"Spring": promotions, "Notes": [["remark"]]}),
         "SRC10_d.csv": b"promotion_id\nM2",
         "SRC01_e.json": b"{}",
-        **dict.fromkeys(["SRC11_f.csv", "src01_g.csv", "SRC01.csv", "old/SRC01_h.csv"], b"order_id"),
     }
-    add_landing_files(data_dir, in_folder("local", files))
+    ignored = dict.fromkeys(["SRC11_f.csv", "src01_g.csv", "SRC01.csv", "old/SRC01_h.csv"], b"")
+    add_landing_files(data_dir, in_folder("local", files | ignored))
 
     log = loaders.load_local_folder(spark, data_dir, warehouse.root)
 
@@ -207,6 +210,16 @@ def test_a_real_folder_tree_serves_as_the_landing_area(spark, tmp_path):
     assert outcomes(log) == dict.fromkeys(["Tổng 100%+.csv", "b.csv", "new.csv"], ("SUCCESS", 1))
 
 
+def test_a_file_too_large_for_a_task_fails_alone(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(landing, "MAX_FILE_BYTES", 20)
+    folder = Path(data_dir, "landing/google_drive/sales")
+    folder.mkdir(parents=True)
+    for name, rows in {"small.csv": 1, "large.csv": 20}.items():
+        (folder / name).write_text("order_id\n" + "1\n" * rows)
+    log = loaders.ingest_all_sources(spark, data_dir, source="sales_transactions")
+    assert outcomes(log) == {"small.csv": ("SUCCESS", 1), "large.csv": ("FAILED", 0)}
+
+
 def test_one_source_can_be_chosen(spark, data_dir):
     files = {"sales/a.csv": b"order_id\n1", "returns/b.csv": b"return_id\n1"}
     add_landing_files(data_dir, in_folder("google_drive", files))

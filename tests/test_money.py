@@ -4,6 +4,7 @@ import math
 import random
 from decimal import Decimal
 from fractions import Fraction
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ def rounded(value: Fraction, places: int) -> Fraction:
     ("function", "exact"),
     [
         (money.achievement_pct, lambda a, b: rounded(100 * a / b, 1) if b else None),
-        (lambda a, b: money.percentage(a, b, 4), lambda a, b: rounded(100 * a / b, 4) if b else None),
+        (partial(money.percentage, places=4), lambda a, b: rounded(100 * a / b, 4) if b else None),
         (money.extended_price, lambda a, b: rounded(a * b, 2)),
         (money.variance_abs, lambda a, b: rounded(a - b, 2)),
     ],
@@ -59,7 +60,6 @@ def test_the_exact_value_is_rounded_once(spark, function, exact):
 def test_a_missing_target_gives_a_variance_but_no_achievement(spark):
     pairs = [(Decimal(150), None), (None, Decimal(200))]
     rows = spark.createDataFrame(pairs, f"actual {money.TOTAL}, target {money.AMOUNT}")
-    results = rows.select(
-        money.variance_abs(rows.actual, rows.target), money.achievement_pct(rows.actual, rows.target)
-    )
+    both = (rows.actual, rows.target)
+    results = rows.select(money.variance_abs(*both), money.achievement_pct(*both))
     assert results.collect() == [(150, None), (None, None)]

@@ -123,10 +123,11 @@ def test_csv_format_audit(spark, large_sample_dir, waiting):
         if (records := slow_readers.csv_records(text)) is None:
             return encoding, None, None, None, None, True
         header, *records = records or [[]]
-        gaps = [len(record) - len(header) for record in records]
-        return encoding, header, len(gaps), sum(g < 0 for g in gaps), sum(g > 0 for g in gaps), False
+        short = sum(len(record) < len(header) for record in records)
+        long = sum(len(record) > len(header) for record in records)
+        return encoding, header, len(records), short, long, False
 
-    expected = [(str(path), *audit(data)) for path, data in waiting.items() if suffix(path) == "csv"]
+    expected = [(str(path), *audit(waiting[path])) for path in waiting if suffix(path) == "csv"]
     assert_same_rows(files.csv_format_audit(spark, large_sample_dir), expected)
 
 
@@ -137,5 +138,6 @@ def test_workbook_sheet_inventory(spark, large_sample_dir, waiting):
         for index, (name, sheet) in enumerate(sheets.items()):
             header, *rows = sheet or [{}]
             is_preferred = name == "Data" if "Data" in sheets else index == 0
-            expected.append((str(path), index, name, list(header.values()), len(rows), is_preferred))
+            names = list(header.values())
+            expected.append((str(path), index, name, names, len(rows), is_preferred))
     assert_same_rows(files.workbook_sheet_inventory(spark, large_sample_dir), expected)

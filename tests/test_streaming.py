@@ -66,7 +66,8 @@ def test_the_greatest_file_name_wins_a_return_whenever_it_arrives(run, data_dir)
 
 
 def test_old_and_undated_loads_replace_no_sales_line(run, data_dir):
-    add_bronze(data_dir, specs.SALES, [sale(name, "2024-01-01", "1", "2025-02-01") for name in "abc"])
+    first = [sale(name, "2024-01-01", "1", loaded="2025-02-01") for name in "abc"]
+    add_bronze(data_dir, specs.SALES, first)
     run(stream_upsert_sales)
     later = [
         sale("a", "2024-01-01", "2", loaded="2025-01-01"),

@@ -2,12 +2,13 @@
 
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyhouse.cli import JOBS, main
-from tallyhouse.plans import marts_sql, rebuild, silver_sql, tables, upkeep
+from tallyhouse.plans import rebuild, silver_sql, tables, upkeep
 from tallyhouse.plans.merge import merge_customer_dimension, merge_sales_increment
 from tallyhouse.plans.models import Models
 from tallyhouse.plans.publish import DISTRIBUTOR_MART, publish
@@ -52,9 +53,10 @@ def test_reports_read_stored_tables_without_bronze(spark, awkward_dir, built_dir
 
 
 def test_only_replaced_content_is_listed_as_obsolete(spark, built_dir):
-    folders = [row.folder.split("/")[-2:] for row in upkeep.obsolete_folders(spark, built_dir).collect()]
-    assert {table for table, _ in folders} == {*rebuild.WAVES[0], *rebuild.WAVES[1]} - {"dim_products"}
-    assert all(name.startswith("000001-full-") for _, name in folders)
+    built_twice = {*rebuild.WAVES[0], *rebuild.WAVES[1]} - {"dim_products"}
+    folders = [Path(row.folder) for row in upkeep.obsolete_folders(spark, built_dir).collect()]
+    assert {folder.parent.name for folder in folders} == built_twice
+    assert all(folder.name.startswith("000001-full-") for folder in folders)
 
 
 def test_the_calendar(spark, data_dir):
@@ -65,13 +67,18 @@ def test_the_calendar(spark, data_dir):
 
 
 def test_a_sale_gets_the_employee_version_of_its_day(spark, run, data_dir, warehouse_dir):
-    versions = [("2023-01-01", "2023-06-30"), ("2024-03-01", "2024-06-30")]
-    add_bronze(
-        data_dir,
-        specs.EMPLOYEES,
-        [{"employee_id": "E1", "effective_date": start, "resign_date": end} for start, end in versions],
-    )
-    keys = {"2022-12-31": None, "2024-02-29": 1, "2024-03-01": 2, "2024-06-30": 2, "2024-07-01": None}
+    versions = [
+        {"employee_id": "E1", "effective_date": "2023-01-01", "resign_date": "2023-06-30"},
+        {"employee_id": "E1", "effective_date": "2024-03-01", "resign_date": "2024-06-30"},
+    ]
+    add_bronze(data_dir, specs.EMPLOYEES, versions)
+    keys = {
+        "2022-12-31": None,
+        "2024-02-29": 1,
+        "2024-03-01": 2,
+        "2024-06-30": 2,
+        "2024-07-01": None,
+    }
     add_bronze(data_dir, specs.SALES, [sale(day, day, "1") for day in keys])
 
     assert_same_rows(run(tables.fact_sales).select("order_id", "employee_sk"), keys.items())
@@ -119,7 +126,8 @@ def test_a_strict_rebuild_leaves_a_refused_table_as_it_was(spark, run, data_dir,
     run(tables.stg_customers)
     # Made-up unreadable values. The product's is in a row that Silver drops anyway.
     add_bronze(data_dir, specs.CUSTOMERS, [{"customer_id": "new", "credit_limit": "1,250"}])
-    add_bronze(data_dir, specs.PRODUCTS, [{"product_id": "P", "unit_price": "nan"}, {"unit_price": "x"}])
+    products = [{"product_id": "P", "unit_price": "nan"}, {"unit_price": "x"}]
+    add_bronze(data_dir, specs.PRODUCTS, products)
 
     report = {row.source_name: row[1:] for row in run(rebuild.rebuild_silver_strict).collect()}
 
@@ -157,8 +165,10 @@ def test_merged_customers_keep_their_keys(run, data_dir):
     add_bronze(data_dir, specs.CUSTOMERS, [{"customer_id": name, **later} for name in "zba"])
     customers = [(1, "m", None), (2, "z", "new"), (3, "a", "new"), (4, "b", "new")]
     for actions in (["unchanged", "updated", "inserted", "inserted"], ["unchanged"] * 4):
-        merged = run(merge_customer_dimension).select("customer_sk", "customer_id", "status", "action")
-        assert_same_rows(merged, [(*row, action) for row, action in zip(customers, actions)])
+        assert_same_rows(
+            run(merge_customer_dimension).select("customer_sk", "customer_id", "status", "action"),
+            [(*row, action) for row, action in zip(customers, actions)],
+        )
 
 
 def test_publishing_twice_leaves_each_row_once(spark, built_dir):

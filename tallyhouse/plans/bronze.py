@@ -52,6 +52,8 @@ def load_feeds(
     snapshots = {feed.source for feed in feeds if feed.newest_only}
     load = _Load(warehouse, blocks, batch or Batch(), snapshots)
     try:
+        # Decode now, or the writes below would each start on it at once.
+        blocks.count()
         appended = {}
         sources = dict.fromkeys(feed.source for feed in feeds)
         for tables in in_parallel(warehouse.spark, load.append_source, sources):

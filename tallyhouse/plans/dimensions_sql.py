@@ -43,8 +43,6 @@ DIM_EMPLOYEES = using(
     FROM employees WHERE effective_date IS NOT NULL""",
 )
 
-EMPLOYEE_HISTORY = f"SELECT * EXCLUDE (employee_sk) FROM ({DIM_EMPLOYEES})"
-
 _TRACKED = "tier, channel, region, credit_limit, status, assigned_supervisor_id"
 
 DISTRIBUTOR_HISTORY = using(

@@ -103,9 +103,6 @@ def merge_customer_dimension(
 
 def _split_loads(models: Models, source: Source, since: datetime) -> tuple[DataFrame, DataFrame]:
     """Silver over the loads before `since`, and Silver over the others."""
-    bronze = models.bronze(source)
-    is_earlier = F.col("_ingested_at") < timestamp_literal(since)
-    return (
-        silver_table(bronze.where(is_earlier), source),
-        silver_table(bronze.where(~is_earlier), source),
-    )
+    earlier = models.bronze(source).where(F.col("_ingested_at") < timestamp_literal(since))
+    increment = models.warehouse.bronze_since(source, since)
+    return silver_table(earlier, source), silver_table(increment, source)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import file_name_of, folder_of, suffix_of
+from tallyhouse.sources.csv_text import UnclosedQuote
 from tallyhouse.sources.decode import (
     BINARY_WORKBOOK_SUFFIXES,
     CSV_SUFFIXES,
@@ -61,7 +62,7 @@ def csv_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Of a file that ends inside a quoted field only the encoding is known.
     """
-    sheet = F.get("sheets", 0)
+    sheet, error_type = F.get("sheets", 0), F.substring_index("read_error", ":", 1)
     return _summaries(spark, data_dir, CSV_SUFFIXES).select(
         "file_path",
         "encoding",
@@ -69,7 +70,7 @@ def csv_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         sheet["row_count"].alias("record_count"),
         sheet["short_rows"].alias("short_records"),
         sheet["long_rows"].alias("long_records"),
-        F.col("read_error").isNotNull().alias("unclosed_quote"),
+        error_type.eqNullSafe(UnclosedQuote.__name__).alias("unclosed_quote"),
     )
 
 

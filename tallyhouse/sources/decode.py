@@ -60,7 +60,7 @@ def decode_files(files: DataFrame, tasks: int) -> DataFrame:
     without a join:
 
     * ``encoding`` of a CSV file, and the ``seconds`` that decoding took;
-    * ``read_error``, null unless the file is unreadable, in which case it has no blocks;
+    * ``read_error``, as ``type: message``, if the file is unreadable; it then has no blocks;
     * ``sheets``: the name, header and numbers of rows of each sheet, where short and long rows have
       fewer or more cells than the header. A CSV file has one sheet without a name.
     """

@@ -1,10 +1,13 @@
 """The folder that holds the three layers and the control tables."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import union_all
+from tallyhouse.functions.dates import timestamp_literal
+from tallyhouse.operators.frames import small_frame, union_all
 from tallyhouse.sources.specs import Source
 from tallyhouse.storage.paths import StoragePath
 from tallyhouse.storage.scratch import scratch_folder
@@ -83,11 +86,26 @@ class Warehouse:
 
     def bronze(self, source: Source) -> DataFrame:
         """All Bronze rows of a source: its history and what was loaded here."""
-        return self._with_history(source.name, source.bronze_schema)
+        return self._read_raw(source.name, source.bronze_schema)
+
+    def bronze_since(self, source: Source, since: datetime) -> DataFrame:
+        """The Bronze rows loaded at or after `since`, without reading the older files.
+
+        Parquet scans cannot skip by a timestamp without zone. A pass over that one column finds the
+        oldest file with such a row, and files can be skipped by their age.
+        """
+        is_recent = F.col("_ingested_at") >= timestamp_literal(since)
+        file_time = F.unix_micros("_metadata.file_modification_time")
+
+        def recent(rows: DataFrame) -> DataFrame:
+            oldest = rows.where(is_recent).select(F.min(file_time)).first()[0]
+            return rows.where((file_time >= oldest) & is_recent)
+
+        return self._read_raw(source.name, source.bronze_schema, recent)
 
     def ingest_log(self) -> DataFrame:
         """All log entries: those of the history and those written here."""
-        return self._with_history(INGEST_LOG, CONTROL_SCHEMAS[INGEST_LOG])
+        return self._read_raw(INGEST_LOG, CONTROL_SCHEMAS[INGEST_LOG])
 
     def export_path(self, name: str) -> str | None:
         """Where the table's export lies in `data_dir`, if there is one."""
@@ -100,11 +118,13 @@ class Warehouse:
         tables = [self._raw_table(root, name, schema) for root in roots.values()]
         return [table for table in tables if StoragePath(self.spark, table.path).exists()]
 
-    def _with_history(self, name: str, schema: str) -> DataFrame:
-        parts = [table.read() for table in self.raw_tables(name, schema)]
+    def _read_raw(
+        self, name: str, schema: str, narrow: Callable[[DataFrame], DataFrame] = lambda scan: scan
+    ) -> DataFrame:
+        scans = [table.read() for table in self.raw_tables(name, schema) if table.is_written()]
         if export := self.export_path(name):
-            parts.append(self.spark.read.schema(schema).parquet(export))
-        return union_all(parts) if parts else self._raw_table(self.root, name, schema).read()
+            scans.append(self.spark.read.schema(schema).parquet(export))
+        return union_all(map(narrow, scans)) if scans else small_frame(self.spark, [], schema)
 
     def _raw_table(self, root: str, name: str, schema: str) -> Table:
         return Table(self.spark, f"{root}/{BRONZE}/{name}", schema)

@@ -5,6 +5,7 @@ import pytest
 
 from tallyhouse.session import session_builder
 from tests.support.awkward import write_awkward_tables
+from tests.support.planning import large_input_plans
 
 
 @pytest.fixture(scope="session")
@@ -12,7 +13,7 @@ def spark(tmp_path_factory):
     os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--conf spark.driver.memory=4g pyspark-shell")
     session = (
         session_builder("tallyhouse-tests")
-        .master("local[4]")
+        .master("local[8]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.showConsoleProgress", "false")
@@ -26,16 +27,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Plan small inputs like large ones: no broadcasts, and no shuffle shrinks to one task."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with large_input_plans(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

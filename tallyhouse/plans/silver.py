@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import casts
 from tallyhouse.functions.logic import all_of
-from tallyhouse.operators.frames import spread_if_small
 from tallyhouse.operators.latest import flag_latest, latest_per_key
 from tallyhouse.sources.specs import TARGETS, Kind, Source
 
@@ -52,7 +51,7 @@ _TARGET_COLUMNS = (
 
 def silver_table(bronze: DataFrame, source: Source, columns: Sequence[str] = ()) -> DataFrame:
     """The Silver table of a source, or just these columns of it."""
-    rows = typed_rows(spread_if_small(bronze, source.key) if source.key else bronze, source)
+    rows = typed_rows(bronze, source)
     if source is TARGETS:
         flagged = flag_latest(rows, TARGET_KEY, VERSION_ORDER, "is_latest")
         return flagged.select(*(columns or _TARGET_COLUMNS))
@@ -64,7 +63,7 @@ def silver_table(bronze: DataFrame, source: Source, columns: Sequence[str] = ())
 
 def latest_targets(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The key and these columns of the latest targets, without the cost of keeping the others."""
-    versions = typed_rows(spread_if_small(bronze, ["employee_id"]), TARGETS)
+    versions = typed_rows(bronze, TARGETS)
     latest = latest_per_key(versions, TARGET_KEY, deciding_order(VERSION_ORDER, columns))
     return latest.select(*TARGET_KEY, *columns)
 

@@ -14,7 +14,7 @@ def target_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, who sold without a target, and the targets that the sales mart doesn't show."""
     models = Models.open(spark, data_dir)
     lines = by_employee_month(models.silver(SALES, "employee_id", "order_date"), "order_date")
-    selling = lines.select(*TARGET_KEY, F.lit(True).alias("sold")).distinct()
+    selling = lines.select(*TARGET_KEY).distinct().withColumn("sold", F.lit(True))
     targets = models.latest_targets("target_revenue").withColumn("planned", F.lit(True))
     sold, revenue = F.col("sold").isNotNull(), F.col("target_revenue")
     return (

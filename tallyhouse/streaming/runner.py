@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import small_frame, union_all
 from tallyhouse.sources import landing
 from tallyhouse.sources.feeds import Feed
 from tallyhouse.sources.specs import Source
@@ -68,6 +68,9 @@ class StreamJob:
         checkpoint = f"{self.warehouse.root}/{STREAMS}/{self.name}/checkpoint"
         writer = rows.writeStream.foreachBatch(identified).option("checkpointLocation", checkpoint)
         writer.trigger(availableNow=True).start().awaitTermination()
+        if not StoragePath(self.spark, f"{checkpoint}/commits").names():
+            # Nothing has ever arrived. An empty batch creates the tables, so they can be read.
+            take_in(small_frame(self.spark, [], rows.schema), "empty")
 
     def _parquet(self, name: str, path: str, schema: str, wanted: Column) -> DataFrame:
         if StoragePath(self.spark, path).is_file():
@@ -84,6 +87,6 @@ class StreamJob:
 
     def _files(self, folder: str, format_: str, schema: str) -> DataFrame:
         per_batch = max(1, int(StoragePath(self.spark, folder).size_bytes() * BATCH_SHARE))
-        return self.spark.readStream.load(
-            folder, format_, schema, recursiveFileLookup=True, maxBytesPerTrigger=per_batch
-        )
+        # By default Spark passes over files dated a week before the newest one it has seen.
+        reader = self.spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=per_batch)
+        return reader.load(folder, format_, schema, recursiveFileLookup=True)

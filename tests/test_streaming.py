@@ -1,5 +1,6 @@
 """Streams across runs: late and corrected rows, and stops in the middle of a batch."""
 
+import os
 from datetime import date, datetime
 from pathlib import Path
 
@@ -44,6 +45,20 @@ def test_files_of_a_real_folder_survive_a_stop_between_rows_and_log(
     assert_same_rows(log, [("a.csv", "SUCCESS"), ("b.csv", "FAILED"), ("c.csv", "SUCCESS")])
 
 
+def test_a_file_that_arrives_with_an_old_date_is_still_loaded(run, data_dir):
+    folder = Path(data_dir, "landing/google_drive/sales")
+    folder.mkdir(parents=True)
+    for name, modified in {"a": 1.7e9, "b": 1e9}.items():
+        (folder / f"{name}.csv").write_text(f"order_id\n{name}\n")
+        os.utime(folder / f"{name}.csv", (modified, modified))
+        loaded = run(stream_load_sales_files)
+    assert_same_rows(loaded.select("order_id"), ["a", "b"])
+
+
+def test_a_stream_without_input_yet_gives_an_empty_table(run):
+    assert run(stream_upsert_sales).isEmpty()
+
+
 def test_the_streamed_returns_fact_equals_a_rebuild(spark, sample_dir, warehouse_dir):
     streamed = stream_returns_to_fact(spark, sample_dir, warehouse_dir)
     loaded = Warehouse(spark, warehouse_dir).bronze(specs.RETURNS).drop("_ingested_at", "_batch_id")

@@ -1,7 +1,7 @@
 """The checks that run on each table once it is built.
 
 A failed check is recorded and logged but stops nothing: some, such as repeated territory ids or
-sales without a target, describe the sources and are there for a person to judge.
+sales without a target, describe the sources and are there for a person to weigh.
 """
 
 import logging

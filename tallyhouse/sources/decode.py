@@ -56,7 +56,7 @@ def decode_files(files: DataFrame, tasks: int) -> DataFrame:
 
     The files are spread over `tasks` by ``file_path``. Each gives one summary row, in which
     ``sheet_index`` is null, and one row per block of a sheet's data ``rows``. All of them keep the
-    input's other columns and tell what is known of the whole file, so that a block can be judged
+    input's other columns and tell what is known of the whole file, so that a block can be checked
     without a join:
 
     * ``encoding`` of a CSV file, and the ``seconds`` that decoding took;

@@ -120,7 +120,7 @@ def route_files(landing: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 
 def read_feeds(landing: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Decode the files that the feeds take, as `decode_files` does, and judge each as a whole.
+    """Decode the files that the feeds take, as `decode_files` does, and check each as a whole.
 
     Adds ``chosen``, the indexes of the sheets to load; ``error_message``, null if the file is fit
     to load; and ``data_rows``, the rows of the chosen sheets.

@@ -1,3 +1,5 @@
+"""Reading text as typed values. The unreadable values are made up for the tests."""
+
 from datetime import date
 from decimal import Decimal
 

@@ -1,4 +1,4 @@
-"""The models are judged on data that they did not learn from."""
+"""The models are scored on data that they did not learn from."""
 
 import numpy as np
 import pandas as pd

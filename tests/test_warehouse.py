@@ -18,10 +18,10 @@ from tallyhouse.reports import targets, targets_sql
 from tallyhouse.sources import specs
 from tallyhouse.sources.jdbc import embedded_database
 from tallyhouse.storage.warehouse import AUDIT, Warehouse
-from tests.support.compare import assert_matches_sql, assert_same_rows
+from tests.support.compare import assert_matches_sql, assert_same_rows, run_sql
 from tests.support.failures import stopped_before_writing
 from tests.support.files import add_landing_files
-from tests.support.tables import add_bronze, sale, target
+from tests.support.tables import add_bronze, add_part, sale, target
 
 
 @pytest.fixture(scope="module")
@@ -106,6 +106,7 @@ def test_a_refresh_lets_files_correct_stored_lines_and_can_be_repeated(run, data
     stored = [sale(name, "2024-01-05", "1", loaded="2999-01-01") for name in ("kept", "corrected")]
     add_bronze(data_dir, specs.SALES, stored)
     line = b"order_id,product_id,employee_id,order_date,net_amount\ncorrected,P1,E1,2024-02-05,"
+    # Made-up files; the third is damaged on purpose.
     files = {
         "google_drive/sales/a.csv": line + b"70",
         "google_drive/sales/b.csv": line + b"50",
@@ -121,6 +122,18 @@ def test_a_refresh_lets_files_correct_stored_lines_and_can_be_repeated(run, data
     )
 
 
+def test_a_refresh_gives_the_mart_of_the_enlarged_bronze(
+    spark, sample_dir, data_dir, warehouse_dir
+):
+    mart = rebuild.refresh_from_files(spark, sample_dir, warehouse_dir)
+    for source in (specs.SALES, specs.TARGETS):
+        loaded = Warehouse(spark, warehouse_dir).bronze(source).toArrow()
+        assert len(loaded["_ingested_at"].unique()) == 1
+        add_part(data_dir, source.name, loaded)
+        add_part(data_dir, source.name, run_sql(f"FROM {source.name}", sample_dir))
+    assert_matches_sql(mart, GOLD_TABLES["mart_sales_vs_target"], data_dir)
+
+
 def test_a_strict_rebuild_leaves_a_refused_table_as_it_was(spark, run, data_dir, warehouse_dir):
     add_bronze(data_dir, specs.CUSTOMERS, [{"customer_id": "old"}])
     run(tables.stg_customers)

@@ -49,8 +49,7 @@ def load_feeds(
     """
     warehouse.set_up()
     blocks = read_feeds(landing, feeds).persist()
-    snapshots = {feed.source for feed in feeds if feed.newest_only}
-    load = _Load(warehouse, blocks, batch or Batch(), snapshots)
+    load = _Load(warehouse, blocks, batch or Batch())
     try:
         # Decode now, or the writes below would each start on it at once.
         blocks.count()
@@ -72,10 +71,11 @@ def version_label(file_name: Column, sheet_name: Column, sheet_count: Column) ->
 
 @dataclass(frozen=True)
 class _Load:
+    """The appends of one batch, all made from the same decoded blocks."""
+
     warehouse: Warehouse
     blocks: DataFrame
     batch: Batch
-    snapshots: set[Source]
 
     def append_source(self, source: Source | None) -> dict[str, DataFrame]:
         return self._append_bronze(source) if source else self._append_target_plans()
@@ -101,11 +101,7 @@ class _Load:
         return self._append_numbered(INGEST_LOG, entries, ["source_name", "source_file"])
 
     def _append_bronze(self, source: Source) -> dict[str, DataFrame]:
-        blocks = self._blocks_of(source.name)
-        if source in self.snapshots:
-            # A snapshot is one large file, so its blocks are spread out before they become rows.
-            blocks = blocks.repartition("file_path", "sheet_index", "first_row")
-        rows = data_rows(blocks, list(source.columns))
+        rows = data_rows(self._blocks_of(source.name), list(source.columns))
         if source in SHEET_NAME_COLUMNS:
             rows = rows.withColumn(SHEET_NAME_COLUMNS[source], F.col("sheet_name"))
         with_lineage = rows.select(

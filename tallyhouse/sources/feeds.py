@@ -24,6 +24,8 @@ TARGET_PLAN = "sales_target_plan"
 
 DATA_SHEET = "Data"
 
+SPREAD_AFTER_ROWS = 10_000
+
 # Sources whose workbooks are read in full, with the column that takes each sheet's name.
 SHEET_NAME_COLUMNS = {specs.PROMOTIONS: "program_name"}
 
@@ -163,7 +165,8 @@ def data_rows(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     cells = [blank_to_null(F.get("cells", place)) for place in places]
     return (
-        fit.withColumns(places)
+        _spread_long_sheets(fit)
+        .withColumns(places)
         .select("*", F.posexplode("rows").alias("row_index", "cells"))
         .withColumn("row_index", F.col("first_row") + F.col("row_index"))
         .withColumns(dict(zip(columns, cells)))
@@ -171,6 +174,18 @@ def data_rows(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def preferred_sheet(names: Column, wanted: Column | str) -> Column:
+    """The index of the sheet with the wanted name, or else of the first."""
+    return F.greatest(F.array_position(names, wanted) - 1, F.lit(0)).cast("int")
+
+
+def _spread_long_sheets(blocks: DataFrame) -> DataFrame:
+    """Most files stay where they were decoded, but a large one is shared out among the tasks."""
+    stays = F.col("first_row") < SPREAD_AFTER_ROWS
+    moved = blocks.where(~stays).repartition("file_path", "sheet_index", "first_row")
+    return blocks.where(stays).union(moved)
+
+
 def _route(numbered: tuple[int, Feed]) -> dict:
     number, feed = numbered
     return {
@@ -186,11 +201,6 @@ def _route(numbered: tuple[int, Feed]) -> dict:
     }
 
 
-def preferred_sheet(names: Column, wanted: Column | str) -> Column:
-    """The index of the sheet with the wanted name, or else of the first."""
-    return F.greatest(F.array_position(names, wanted) - 1, F.lit(0)).cast("int")
-
-
 def _chosen_sheets() -> Column:
     preferred = preferred_sheet(F.col("sheets.name"), F.col("sheet"))
     indexes = F.transform("sheets", lambda _, index: index)

@@ -93,7 +93,10 @@ class Table:
         """
         settled, changes = self._live_rows(ignoring)
         rows = union_all([part for part in (changes, settled) if part is not None])
-        matching = rows.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
+        # Unlike the join, a range reaches the scan. If ids grow with time, it skips the history.
+        leading = F.col(wanted.columns[0])
+        nearby = rows.where(leading.between(*wanted.agg(F.min(leading), F.max(leading)).first()))
+        matching = nearby.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
         return matching if changes is None else self._resolve(matching)
 
     def replace(self, rows: DataFrame, **writer_options) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from tallyhouse.plans import loaders
 from tallyhouse.sources import landing, specs
 from tallyhouse.sources.decode import BLOCK_ROWS
+from tallyhouse.sources.feeds import SPREAD_AFTER_ROWS
 from tallyhouse.storage.warehouse import LONG_TARGETS, Warehouse
 from tests.support.compare import assert_same_rows
 from tests.support.files import add_landing_files, xlsb, xlsx
@@ -67,7 +68,7 @@ def test_good_csv_files_load_by_column_name_and_bad_ones_are_only_logged(
 
 
 def test_a_rerun_appends_again_under_a_new_batch(spark, data_dir, warehouse):
-    rows = 2 * BLOCK_ROWS + 1
+    rows = SPREAD_AFTER_ROWS + BLOCK_ROWS + 1
     content = "\n".join(["return_id", *map(str, range(rows))]).encode()
     add_landing_files(data_dir, {"google_drive/returns/a.csv": content})
     for _ in range(2):

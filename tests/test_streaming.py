@@ -125,6 +125,12 @@ def test_corrections_and_revisions_reach_the_sales_mart_once(run, data_dir, stop
     )
 
 
+def test_the_sales_mart_stays_right_across_compactions(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("tallyhouse.storage.table._COMPACT_AFTER_CHANGES", 1)
+    streamed = stream_sales_vs_target(spark, sample_dir)
+    assert_same_rows(streamed, tables.mart_sales_vs_target(spark, sample_dir))
+
+
 def test_a_delivery_update_can_move_an_order_to_another_distributor(run, data_dir):
     add_bronze(data_dir, specs.DISTRIBUTORS, [{"distributor_id": "D1"}, {"distributor_id": "D2"}])
     pending = {"order_id": "1", "distributor_id": "D1", "gross_amount": "10"}

@@ -99,8 +99,10 @@ def territory_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     # A few starts can meet many periods, so they are spread wider than their size alone suggests.
     starts = assignments.toDF("customer_id", "newcomer", "overlap_from", "newcomer_until")
     starts = starts.repartition(spark.sparkContext.defaultParallelism, *starts.columns)
+    # Of a salesperson's periods with the same end, the longest gives every overlap the others do.
+    longest = assignments.groupBy("customer_id", "employee_id", END).agg(F.min(START).alias(START))
     return (
-        point_in_time_join(starts, assignments, "customer_id", "overlap_from", "inner")
+        point_in_time_join(starts, longest, "customer_id", "overlap_from", "inner")
         .where("newcomer != employee_id")
         .select(
             "customer_id",

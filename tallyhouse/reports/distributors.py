@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.history import END, START
 from tallyhouse.operators.periods import point_in_time_join
-from tallyhouse.plans.dimensions import distributor_versions
 from tallyhouse.plans.marts import DISTRIBUTOR_COLUMNS, service_levels
 from tallyhouse.plans.models import Models
 from tallyhouse.sources.specs import DISTRIBUTOR_ORDERS, DISTRIBUTORS
@@ -30,9 +29,7 @@ def distributor_performance_with_idle(spark: SparkSession, data_dir: str) -> Dat
 def delivery_by_tier_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly service levels by the tier that each distributor held on the order date."""
     models = Models.open(spark, data_dir)
-    tiers = distributor_versions(models.loads(DISTRIBUTORS)).select(
-        "distributor_id", "tier", START, END
-    )
+    tiers = models.read("distributor_history").select("distributor_id", "tier", START, END)
     orders, traffic = models.silver(DISTRIBUTOR_ORDERS), models.traffic(DISTRIBUTOR_ORDERS)
     quarter = [F.year("order_date").alias("year"), F.quarter("order_date").alias("quarter")]
     return (

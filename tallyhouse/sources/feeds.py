@@ -102,7 +102,8 @@ _ROUTE_SCHEMA = (
 def route_files(landing: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The files that belong to one of the feeds, older snapshots included, with its rules."""
     path = F.col("file_path")
-    routes = small_frame(landing.sparkSession, list(map(_route, enumerate(feeds))), _ROUTE_SCHEMA)
+    rules = [_route(number, feed) for number, feed in enumerate(feeds)]
+    routes = small_frame(landing.sparkSession, rules, _ROUTE_SCHEMA)
     readable = F.array_contains("suffixes", suffix_of(path))
     taken = F.coalesce(F.col("prefix") == prefix_of(path), readable)
     # Unlike the join, this test reaches the scan and spares reading the other folders' bytes.
@@ -134,11 +135,11 @@ def read_feeds(landing: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         files = files.where(~F.col("newest_only") | newest)
     sheets = F.transform("chosen", lambda index: F.get("sheets", index))
     problem = F.get(F.array_compact(F.transform(sheets, _sheet_problem)), 0)
-    data_rows = F.aggregate(sheets, F.lit(0).cast("bigint"), lambda n, sheet: n + sheet.row_count)
+    row_total = F.aggregate(sheets, F.lit(0).cast("bigint"), lambda n, sheet: n + sheet.row_count)
     return (
         decode_files(files.drop("feed", "newest_only", "modified_at"), decoding_tasks(landing))
         .withColumn("chosen", _chosen_sheets())
-        .withColumns({"error_message": F.coalesce("read_error", problem), "data_rows": data_rows})
+        .withColumns({"error_message": F.coalesce("read_error", problem), "data_rows": row_total})
         .drop("known_columns", "sheet", "all_sheets", "read_error", "encoding", "format")
     )
 
@@ -186,8 +187,7 @@ def _spread_long_sheets(blocks: DataFrame) -> DataFrame:
     return blocks.where(stays).union(moved)
 
 
-def _route(numbered: tuple[int, Feed]) -> dict:
-    number, feed = numbered
+def _route(number: int, feed: Feed) -> dict:
     return {
         "feed": number,
         "folder": feed.folder,

@@ -3,8 +3,9 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,7 +16,23 @@ from tallyhouse.reports import customers, distributors, products, sales, targets
 from tallyhouse.session import session_builder
 from tallyhouse.streaming import arrivals, marts, upserts
 
-_JOB_MODULES = (
+Jobs = Mapping[str, Callable[..., DataFrame]]
+
+
+def jobs_of(*modules: ModuleType) -> Jobs:
+    """The public functions of the modules that take a session and a data folder."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member)
+        and member.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+    }
+
+
+JOBS = jobs_of(
     *(loaders, rebuild, tables, merge, publish, upkeep),
     *(arrivals, upserts, marts),
     *(files, bronze, reconcile, structure, versions, transactions),
@@ -23,17 +40,6 @@ _JOB_MODULES = (
     *(late_delivery, forecast, segments),
 )
 
-# A job is a public function of these modules that takes a session and a data folder.
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: member
-    for module in _JOB_MODULES
-    for name, member in vars(module).items()
-    if inspect.isfunction(member)
-    and member.__module__ == module.__name__
-    and not name.startswith("_")
-    and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
-}
-
 _OPTION_TYPES = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
 _OPTION_HELP = {
     "data_dir": "folder to read: a landing area, Bronze exports or a warehouse",
@@ -41,22 +47,22 @@ _OPTION_HELP = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
+    options = vars(_parser(jobs).parse_args(arguments))
     job, output, show = options.pop("job"), options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    result = JOBS[job](session_builder(f"tallyhouse {job}").getOrCreate(), **options)
+    result = jobs[job](session_builder(f"tallyhouse {job}").getOrCreate(), **options)
     if output:
         result.write.parquet(output)
     else:
         result.show(show, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tallyhouse", description="Run a warehouse job.")
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tallyhouse", description="Run a job.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:

@@ -3,24 +3,20 @@
 In each pass every node merges into the neighbour, or itself, with the least hash. The graph
 shrinks by a constant factor per pass, so chains of any length take a logarithmic number of passes
 and the total work is linear (Bögeholz, Brand and Todor, "In-database connected component
-analysis", ICDE 2020).
+analysis", ICDE 2020). The first pass goes by the nodes' own order instead, which settles at once
+every group that is linked through its least node.
 """
 
 from itertools import count
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.scratch import materialize
 
-# Once contraction has left no more links than this, another pass costs more than joining them up
-# directly.
-REMAINDER_LINKS = 100_000
 
-
-def connected_components(links: DataFrame, remainder_links: int = REMAINDER_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """For links ``(node, other)``, return ``(node, component)`` for every node that is in one.
 
     A component is named after an arbitrary one of its nodes.
@@ -30,24 +26,25 @@ def connected_components(links: DataFrame, remainder_links: int = REMAINDER_LINK
     for seed in count():
         merges.append(materialize(_merge_targets(links, seed)))
         links = materialize(_contract(links, merges[-1]))
-        if links.count() <= remainder_links:
+        if links.isEmpty():
             break
-    components = _join_up(links)
+    components = merges.pop()
     for merge in reversed(merges):
-        later = materialize(components.toDF("component", "final"))
-        components = lookup(merge, later, ["component"]).select(
-            "node", F.coalesce("final", "component").alias("component")
+        followed = lookup(merge, components.toDF("component", "final"), ["component"])
+        components = materialize(
+            followed.select("node", F.coalesce("final", "component").alias("component"))
         )
     return components
 
 
 def _merge_targets(links: DataFrame, seed: int) -> DataFrame:
+    def choice(end: str) -> Column:
+        priority = F.xxhash64(end, F.lit(seed)) if seed else F.lit(0)
+        return F.struct(priority.alias("priority"), F.col(end).alias("id"))
+
     both_ways = links.union(links.select("other", "node"))
-    choices = [
-        F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("id"))
-        for end in ("node", "other")
-    ]
-    return both_ways.groupBy("node").agg(F.min(F.least(*choices))["id"].alias("component"))
+    best = F.min(F.least(choice("node"), choice("other")))
+    return both_ways.groupBy("node").agg(best["id"].alias("component"))
 
 
 def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
@@ -55,25 +52,3 @@ def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
     moved = lookup(moved, merge.toDF("other", "b"), ["other"], traffic=links)
     between = moved.where("a != b")
     return between.select(F.least("a", "b"), F.greatest("a", "b")).toDF("node", "other").distinct()
-
-
-def _join_up(remainder: DataFrame) -> DataFrame:
-    """Union-find over the bounded remainder of the graph."""
-
-    def union_find(batches):
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for node, other in zip(batch["node"], batch["other"]):
-                parent[root(node)] = root(other)
-        if parent:
-            yield pd.DataFrame({"node": list(parent), "component": list(map(root, parent))})
-
-    schema = remainder.toDF("node", "component").schema
-    return remainder.coalesce(1).mapInPandas(union_find, schema)

@@ -34,10 +34,10 @@ def lookup(
         traffic: Rows whose keys are distributed like those of the facts but are cheaper to read,
             such as the facts before earlier joins. They need only some of the columns `on`.
     """
-    if _fits_broadcast(dimension):
+    if fits_broadcast(dimension):
         return _join(facts, F.broadcast(dimension), on, how, condition)
     traffic = facts if traffic is None else traffic
-    hot = _hot_keys(traffic.select(*[name for name in on if name in traffic.columns]))
+    hot = hot_keys(traffic.select(*[name for name in on if name in traffic.columns]))
     salted_facts, copies = _salt(facts, hot), _copy_per_salt(dimension, hot)
     return _join(salted_facts, copies, [*on, "_salt"], how, condition).drop("_salt")
 
@@ -53,7 +53,8 @@ def _join(
     return joined.drop(*theirs.values())
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether the rows are within `BROADCAST_BYTES`. False if broadcasts are turned off."""
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
     as_text = F.concat_ws("", *[F.col(name).cast("string") for name in rows.columns])
@@ -66,8 +67,11 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _hot_keys(keys: DataFrame) -> DataFrame:
-    """Keys with more than one piece of rows: fewer than there are pieces, so safe to broadcast."""
+def hot_keys(keys: DataFrame) -> DataFrame:
+    """The keys that hold more than one piece of the rows, with their number of ``_pieces``.
+
+    There are fewer of them than there are pieces, so they are safe to broadcast.
+    """
     piece = max(1.0, keys.count() / (_shuffle_partitions(keys) * _PIECES_PER_SHARE))
     sizes = keys.groupBy(*keys.columns).agg(F.ceil(F.count("*") / piece).alias("_pieces"))
     return F.broadcast(sizes.where("_pieces > 1"))

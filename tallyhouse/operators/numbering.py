@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
@@ -16,18 +16,27 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
     gives the global number. Range bounds come from a sample, so the sorted rows are stored before
     they are counted. Identical rows may span several ranges.
     """
-    ranges = materialize(
-        rows.withColumn("_range", F.spark_partition_id())
-        .orderBy(*order, "_range")
-        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
-    extents = sorted(ranges.groupBy("_range").agg(F.min("_id"), F.count("*")).collect())
-    shifts = [0] * (extents[-1][0] + 1 if extents else 1)
-    for index, first_id, size in extents:
+    ranges = _sorted_ranges(rows, order)
+    extents = ranges.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()
+    shifts = {}
+    for index, first_id, size in sorted(extents):
         shifts[index] = after + 1 - first_id
         after += size
-    shift = F.get(F.from_json(F.lit(str(shifts)), "array<bigint>"), "_range")
-    return ranges.select((F.col("_id") + shift).alias(name), *rows.columns)
+    return ranges.select((F.col("_id") + _by_range(shifts)).alias(name), *rows.columns)
+
+
+def total_before(rows: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
+    """Add `name`: the sum of the non-null integers `amount` over all earlier rows.
+
+    Like `number_rows`, this adds up within sorted ranges and then across them.
+    """
+    ranges = _sorted_ranges(rows, order)
+    starts, total = {}, 0
+    for index, subtotal in sorted(ranges.groupBy("_range").agg(F.sum(amount)).collect()):
+        starts[index] = total
+        total += subtotal
+    within = F.sum(amount).over(Window.partitionBy("_range").orderBy("_id")) - F.col(amount)
+    return ranges.select(*rows.columns, (_by_range(starts) + within).alias(name))
 
 
 def last_number(rows: DataFrame, name: str) -> int:
@@ -63,3 +72,16 @@ def rank_descending(
         *group, value, (above + 1).cast("int").alias(name)
     )
     return lookup(rows, ranks, [*group, value])
+
+
+def _sorted_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    return materialize(
+        rows.withColumn("_range", F.spark_partition_id())
+        .orderBy(*order, "_range")
+        .withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
+    )
+
+
+def _by_range(values: dict[int, int]) -> Column:
+    listed = [values.get(index, 0) for index in range(max(values, default=0) + 1)]
+    return F.get(F.from_json(F.lit(str(listed)), "array<bigint>"), "_range")

@@ -1,0 +1 @@
+"""Extract the main text of web pages. `main_text` has the operator; the rest are its parts."""

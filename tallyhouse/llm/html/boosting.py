@@ -1,0 +1,93 @@
+"""Gradient-boosted decision trees with logistic loss, small enough to travel with the tasks.
+
+The trees are oblivious: all nodes of a level ask the same question. Such a tree is applied with a
+few comparisons of whole columns, inside the task that parsed the page. Spark's own tree models
+would need every node as a row, and a regrouping of the rows to decode a page.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+_BINS = 24
+_LEAF_PENALTY = 2.0
+
+
+@dataclass(frozen=True)
+class BoostedTrees:
+    """Per tree, the feature and threshold of each level, and the value of each leaf."""
+
+    features: np.ndarray
+    thresholds: np.ndarray
+    leaves: np.ndarray
+
+    def log_odds(self, columns: np.ndarray) -> np.ndarray:
+        """The prediction for examples given with a row per feature."""
+        total = np.zeros(columns.shape[1])
+        for features, thresholds, values in zip(self.features, self.thresholds, self.leaves):
+            total += values[_leaf_of(columns, features, thresholds)]
+        return total
+
+
+def fit_trees(
+    columns: np.ndarray,
+    labels: np.ndarray,
+    trees: int = 160,
+    depth: int = 6,
+    rate: float = 0.3,
+    examples_per_tree: int = 4000,
+) -> BoostedTrees:
+    """Newton boosting, with the same result for the same input.
+
+    A tree chooses its questions on a sample that favours the examples predicted worst, and sets
+    its leaves on all of them.
+    """
+    quantiles = np.linspace(0, 1, _BINS, endpoint=False)[:-1]
+    edges = np.quantile(columns, quantiles, axis=1, method="lower").T
+    bins = np.array([np.searchsorted(*pair) for pair in zip(edges, columns)], np.uint8)
+    random = np.random.default_rng(0)
+    total, grown = np.zeros(len(labels)), []
+    for _ in range(trees):
+        predicted = 1 / (1 + np.exp(-total))
+        slopes, curvatures = labels - predicted, predicted * (1 - predicted)
+        need = np.abs(slopes) + 1e-4
+        chances = np.minimum(1, examples_per_tree * need / need.sum())
+        sample = np.flatnonzero(random.random(len(labels)) < chances)
+        weighted = [values[sample] / chances[sample] for values in (slopes, curvatures)]
+        features, cuts = _choose_questions(bins[:, sample], *weighted, depth)
+        leaf = _leaf_of(bins, features, cuts)
+        slope, curvature = (np.bincount(leaf, values, 2**depth) for values in (slopes, curvatures))
+        values = rate * (slope / (curvature + _LEAF_PENALTY)).clip(-3, 3)
+        total += values[leaf]
+        grown.append((features, edges[features, cuts], values))
+    return BoostedTrees(*map(np.array, zip(*grown)))
+
+
+def _choose_questions(
+    bins: np.ndarray, slopes: np.ndarray, curvatures: np.ndarray, depth: int
+) -> tuple[list[int], list[int]]:
+    """Level by level, the feature and bin whose split lowers the loss most over all leaves."""
+    count = len(bins)
+    cells = bins + _BINS * np.arange(count)[:, None]
+    repeated = [np.tile(values, count) for values in (slopes, curvatures)]
+    features, cuts = [], []
+    for level in range(depth):
+        shape = (2**level, count, _BINS)
+        places = (cells + count * _BINS * _leaf_of(bins, features, cuts).astype(int)).ravel()
+        slope, curvature = (
+            np.bincount(places, values, np.prod(shape)).reshape(shape).cumsum(axis=2)
+            for values in repeated
+        )
+        sides = [(slope, curvature), (slope[..., -1:] - slope, curvature[..., -1:] - curvature)]
+        gains = sum(g**2 / (h + _LEAF_PENALTY) for g, h in sides).sum(axis=0)
+        feature, cut = divmod(int(gains.argmax()), _BINS)
+        features.append(feature)
+        cuts.append(cut)
+    return features, cuts
+
+
+def _leaf_of(columns: np.ndarray, features: list[int], thresholds: list[float]) -> np.ndarray:
+    leaf = np.zeros(columns.shape[1], np.uint16)
+    for feature, threshold in zip(features, thresholds):
+        leaf = 2 * leaf + (columns[feature] > threshold)
+    return leaf

@@ -1,0 +1,156 @@
+"""Describe each node of a page by numbers that do not depend on its language or on other pages."""
+
+import numpy as np
+import pandas as pd
+
+from tallyhouse.llm.html.markup import HINTS
+from tallyhouse.llm.html.tree import KINDS, Forest
+
+_SENTENCE_ENDS = tuple(".!?…。\"”")
+
+
+def node_features(forest: Forest) -> np.ndarray:
+    """A row per feature and a column per node."""
+    nodes = _Nodes(forest)
+    lead, headline = nodes.lead_container(), nodes.headline()
+    in_furniture = nodes.is_furniture & ~nodes.contains(lead)
+    # The branch of a node is its highest ancestor that does not contain the lead container.
+    starts_branch = ~nodes.contains(lead) & nodes.contains(lead)[forest.parents]
+    branches = np.maximum(nodes.above(starts_branch * nodes.index), nodes.roots)
+    return np.array(
+        [
+            *nodes.is_kind.values(),
+            *nodes.has_hint.values(),
+            in_furniture,
+            nodes.above(in_furniture),
+            *(nodes.above(in_furniture & hinted) > 0 for hinted in nodes.has_hint.values()),
+            nodes.below(nodes.run_prose * (nodes.above(in_furniture) == 0)) / nodes.chars,
+            *nodes.landmarks(),
+            nodes.depths,
+            *nodes.densities(),
+            *nodes.siblings(),
+            *nodes.outline(nodes.index),
+            *nodes.outline(forest.parents),
+            *nodes.outline(branches),
+            *nodes.relation_to(lead),
+            *nodes.relation_to(headline),
+        ],
+        np.float32,
+    )
+
+
+class _Nodes:
+    """Sums over subtrees and ancestors are differences of running totals in document order."""
+
+    def __init__(self, forest: Forest):
+        self.forest = forest
+        self.index = np.arange(len(forest.texts))
+        self.pages = np.searchsorted(forest.roots, self.index, "right") - 1
+        self.roots = forest.roots[self.pages]
+        self.depths = self.above(np.ones_like(self.index))
+        self.is_kind = {kind: forest.kinds == number for number, kind in enumerate(KINDS)}
+        self.has_hint = {hint: forest.hints >> bit & 1 == 1 for bit, hint in enumerate(HINTS)}
+        self.is_furniture = np.any([v for k, v in self.has_hint.items() if k != "content"], axis=0)
+
+        run_chars = np.array([len(text) for text in forest.texts])
+        self.run_prose = run_chars - forest.link_chars
+        self.chars = self.below(run_chars).clip(min=1)
+        self.prose = self.below(self.run_prose)
+        self.runs = self.below(self.is_kind["run"])
+        self.sizes = forest.ends - self.index
+        shapes, _ = pd.factorize((forest.parents * len(KINDS) + forest.kinds) << 32 | self.sizes)
+        self.twins = np.bincount(shapes)[shapes]
+
+    def below(self, values: np.ndarray) -> np.ndarray:
+        """The sum over each node and its descendants."""
+        totals = np.append(0, np.cumsum(values))
+        return totals[self.forest.ends] - totals[:-1]
+
+    def above(self, values: np.ndarray) -> np.ndarray:
+        """The sum over each node and its ancestors."""
+        ending = np.bincount(self.forest.ends, values)[:-1].astype(np.int64)
+        return np.cumsum(values - ending)
+
+    def contains(self, others: np.ndarray) -> np.ndarray:
+        return (self.index <= others) & (others < self.forest.ends)
+
+    def best_of_page(self, merits: np.ndarray) -> np.ndarray:
+        """For each node, the first node of its page with the greatest merit."""
+        is_best = merits == np.maximum.reduceat(merits, self.forest.roots)[self.pages]
+        places = np.where(is_best, self.index, len(self.index))
+        return np.minimum.reduceat(places, self.forest.roots)[self.pages]
+
+    def lead_container(self) -> np.ndarray:
+        """The element whose own paragraphs have the most prose, allowing for what it is called."""
+        parents = self.forest.parents
+        has_only_runs = self.sizes == self.runs + 1
+        is_paragraph = has_only_runs & (self.is_kind["paragraph"] | (self.runs == 1))
+        containers = np.where(is_paragraph[parents], parents[parents], parents)
+        prose = np.bincount(containers, self.run_prose * self.promise(), len(parents))
+        has_headline = np.bincount(parents, self.is_kind["headline"], len(parents)) > 0
+        return self.best_of_page(prose * (1 + 3 * has_headline))
+
+    def headline(self) -> np.ndarray:
+        """The likeliest ``h1``, or else the root."""
+        return self.best_of_page(self.is_kind["headline"] * (1 + self.prose) * self.promise())
+
+    def promise(self) -> np.ndarray:
+        """How much the names of a node and its ancestors speak for an article."""
+        in_content = self.above(self.has_hint["content"]) > 0
+        in_article = self.above(self.is_kind["article"]) > 0
+        discount = 0.01 ** self.above(self.is_furniture).clip(max=9)
+        return discount * (1 + 2 * in_content + 9 * in_article)
+
+    def landmarks(self) -> list[np.ndarray]:
+        """How many of each telling element lie above the node, below it and in its page."""
+        marks = [self.is_kind[kind] for kind in ("article", "main", "headline")]
+        marks.append(self.has_hint["content"])
+        below = [self.below(mark) for mark in marks]
+        return [*map(self.above, marks), *below, *(counts[self.roots] for counts in below)]
+
+    def densities(self) -> list[np.ndarray]:
+        sentences = np.array([text.endswith(_SENTENCE_ENDS) for text in self.forest.texts])
+        return [
+            self.chars,
+            self.runs,
+            self.chars / self.sizes,
+            self.below(sentences) / self.runs.clip(min=1),
+            self.below(self.is_kind["paragraph"]) / self.runs.clip(min=1),
+        ]
+
+    def siblings(self) -> list[np.ndarray]:
+        parents, ends = self.forest.parents, self.forest.ends
+        return [
+            np.bincount(parents)[parents],
+            self.index == parents + 1,
+            ends == ends[parents],
+            (self.index - parents) / self.sizes[parents],
+            self.chars / self.chars[parents],
+            self.above((self.twins > 1) & (self.runs > 1)),
+        ]
+
+    def outline(self, of: np.ndarray) -> list[np.ndarray]:
+        """What the given relative of each node looks like."""
+        copyrights = np.array(["©" in text for text in self.forest.texts])
+        looks = [
+            self.forest.kinds,
+            self.twins,
+            self.prose / self.chars,
+            self.prose / self.prose[self.roots].clip(min=1),
+            self.chars / self.runs.clip(min=1),
+            self.below(self.forest.controls),
+            self.below(copyrights),
+        ]
+        return [values[of] for values in looks]
+
+    def relation_to(self, anchors: np.ndarray) -> list[np.ndarray]:
+        """Where each node lies as seen from one node of its page."""
+        common_depth = self.above(self.contains(anchors))
+        runs_before = np.append(0, np.cumsum(self.is_kind["run"]))
+        ends = self.forest.ends
+        return [
+            self.depths[anchors] - common_depth,
+            self.depths - common_depth,
+            (1 + runs_before[anchors] - runs_before[ends]).clip(min=0),
+            (1 + runs_before[:-1] - runs_before[ends[anchors]]).clip(min=0),
+        ]

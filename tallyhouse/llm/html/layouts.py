@@ -1,0 +1,223 @@
+"""Compose training pages whose main text is known, for crawls that come without labels.
+
+Each page combines the usual parts of a site at random: with or without semantic tags, with telling,
+meaningless or misleading names, around articles from one line to many sections. The words are
+random letters, since the model only sees structure.
+"""
+
+import random
+import string
+from itertools import batched
+
+# The semantic tag of each part of a page, if it has one, and names that sites give the part.
+_PARTS = {
+    "wrapper": (None, "wrapper page container row layout col-8 site has-sidebar page-top nav-open"),
+    "main": ("main", "main content main-content primary page-content"),
+    "article": ("article", "post entry story article content text hentry"),
+    "body": (None, "entry-content article-body post-text prose story-body section"),
+    "title": ("header", "entry-header article-head post-title headline"),
+    "header": ("header", "header site-header masthead topbar top"),
+    "navigation": ("nav", "nav navbar menu main-menu breadcrumbs pagination post-navigation"),
+    "footer": ("footer", "footer site-footer colophon legal bottom entry-footer"),
+    "sidebar": ("aside", "sidebar widget related related-posts recommended side right-rail"),
+    "teaser": ("article", "teaser card item post"),
+    "notice": (None, "cookie-banner consent notice alert modal disclaimer"),
+    "advert": (None, "ad ads advert ad-slot sponsored promo article-ad"),
+    "comments": (None, "comments comment-list discussion responses post-comments replies"),
+    "comment": ("article", "comment reply comment-body item post"),
+    "sharing": (None, "share social-links tags post-meta byline"),
+    "form": ("form", "newsletter search-form login subscribe"),
+}
+
+
+def composed_page(seed: int) -> tuple[str, str]:
+    """The HTML of a page, and its main text."""
+    composer = _Composer(seed)
+    return composer.page(), "\n".join(composer.main_text)
+
+
+class _Composer(random.Random):
+    def __init__(self, seed: int):
+        super().__init__(seed)
+        self.main_text: list[str] = []
+        self.tagging = self.choice([0, 0, 0.6, 1, 1])
+        self.naming = self.choice([0, 0.3, 0.8, 1])
+        self.wordiness = self.choice([5, 15, 30, 50, 80, 150])
+        self.punctuation = self.choice([0, 0.6, 1, 1, 1])
+        self.paragraph_tag = self.choice(["p"] * 8 + ["div", "br"])
+        self.richness = self.choice([0, 0, 0.15, 0.4])
+        self.clutter = self.choice([0, 0, 0.1, 0.3])
+
+    def page(self) -> str:
+        column = self.maybe(0.2, self.navigation) + self.maybe(0.3, self.advert) + self.article()
+        column += self.some(0.3, self.sharing, self.sidebar, self.advert, self.form, self.notice)
+        column += self.maybe(0.45, self.comments)
+        columns = [self.wrapped(0.5, "main", column), self.maybe(0.5, self.sidebar)]
+        self.shuffle(columns)
+        if not self.tagging and self.chance(0.15):
+            columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
+        top = self.some(0.6, self.header, self.navigation)
+        top += self.some(0.3, self.notice, self.advert)
+        bottom = self.maybe(0.85, self.footer) + self.maybe(0.2, self.notice)
+        page = top + self.wrapped(0.4, "wrapper", "".join(columns)) + bottom
+        page = self.wrapped(0.2, "wrapper", self.wrapped(0.3, "wrapper", page))
+        return self.wrapped(0.04, "form", page)
+
+    def article(self) -> str:
+        tag = self.choice(["h1"] * 8 + ["h2", None])
+        title = self.block(tag, self.words(1, 12)) if tag else ""
+        title = self.wrapped(0.2, "title", title + self.maybe(self.clutter, self.byline))
+        sections = []
+        for _ in range(self.choice([1, 1, 1, 2, 4])):
+            parts = [self.paragraph()]
+            for _ in range(self.choice([0, 1, 2, 3, 5, 8, 20])):
+                parts.append(self.maybe(self.clutter / 2, self.interruption))
+                parts.append(self.rich_block() if self.chance(self.richness) else self.paragraph())
+            sections.append("".join(parts))
+        if len(sections) > 1 or self.chance(0.3):
+            sections = [self.box("body", s) + self.maybe(0.3, self.interruption) for s in sections]
+        ending = self.maybe(self.clutter, self.interruption)
+        ending += self.maybe(self.clutter, lambda: self.comments(marked=True))
+        ending += self.maybe(self.clutter, lambda: self.footer(marked=True))
+        if self.chance(0.08):
+            return title + self.box("article", "".join(sections) + ending)
+        return self.wrapped(0.92, "article", title + "".join(sections) + ending)
+
+    def paragraph(self) -> str:
+        words = self.prose(self.wordiness).split()
+        self.main_text.append(" ".join(words))
+        if self.chance(self.richness):
+            linked = self.randint(1, max(1, len(words) * 2 // 3))
+            words[:linked] = [self.link(" ".join(words[:linked]))]
+        tag, inner = self.paragraph_tag, " ".join(words)
+        return f"{inner}<br><br>" if tag == "br" else f"<{tag}>{inner}</{tag}>"
+
+    def rich_block(self) -> str:
+        count = self.randint(2, 6)
+        match self.choice(["h2", "h2", "ul", "table", "blockquote", "pre", "figure", "div"]):
+            case "h2":
+                return self.block("h2", self.words(1, 7)) + self.paragraph()
+            case "ul":
+                return f"<ul>{''.join(self.block('li', self.prose(7)) for _ in range(count))}</ul>"
+            case "table":
+                cells = [self.block("td", self.words(1, 3)) for _ in range(3 * count)]
+                rows = map("".join, batched(cells, 3))
+                return f"<table><tr>{'<tr>'.join(rows)}</table>"
+            case "figure":
+                return f"<figure><img>{self.block('figcaption', self.prose(8))}</figure>"
+            case tag if self.chance(0.5):
+                return f"<{tag}>{self.block('p', self.prose(25))}</{tag}>"
+            case tag:
+                return self.block(tag, self.prose(25))
+
+    def interruption(self) -> str:
+        """Furniture inside an article. Unless it is all links, only its markup can give it away."""
+        part = self.choice([self.advert, self.advert, self.notice, self.sidebar, self.form])
+        return self.sharing() if self.chance(0.3) else part(marked=True)
+
+    def header(self) -> str:
+        tag, name = self.choice(["h1", "h2", "div", "p"]), self.words(1, 3)
+        brand = f"<{tag}>{self.choice([name, self.link(name)])}</{tag}>"
+        return self.box("header", brand + self.some(0.4, self.navigation, self.form, self.blurb))
+
+    def navigation(self) -> str:
+        return self.box("navigation", self.links(2))
+
+    def footer(self, marked: bool = False) -> str:
+        small_print = self.choice(["© ", "© ", ""]) + self.prose(self.choice([6, 15, 50]))
+        inner = self.choice([small_print, f"<p>{small_print}</p>"])
+        return self.box("footer", inner + self.some(0.3, self.navigation, self.blurb), marked)
+
+    def sidebar(self, marked: bool = False) -> str:
+        def teasers() -> str:
+            items = [f"<h3>{self.link(self.words(3, 9))}</h3>{self.blurb()}" for _ in range(3)]
+            return self.repeated("teaser", items)
+
+        inner = self.some(0.4, teasers, self.blurb, self.blurb, self.advert, lambda: self.links(9))
+        return self.box("sidebar", self.maybe(0.6, self.label) + (inner or self.links(9)), marked)
+
+    def notice(self, marked: bool = False) -> str:
+        action = self.choice(["", "<button>OK</button>", " " + self.link(self.words(1, 3))])
+        return self.box("notice", self.choice([self.prose(25), self.blurb()]) + action, marked)
+
+    def advert(self, marked: bool = False) -> str:
+        kinds = [self.prose(12), self.prose(30), self.blurb(), self.link(self.prose(8))]
+        return self.box("advert", self.choice(kinds), marked or self.chance(0.4))
+
+    def sharing(self) -> str:
+        return self.box("sharing", self.maybe(0.3, self.label) + self.links(self.choice([2, 8])))
+
+    def byline(self) -> str:
+        return self.box("sharing", self.words(2, 8), marked=True)
+
+    def form(self, marked: bool = False) -> str:
+        fields = f"<label>{self.words(1, 4)}</label><input><button>Go</button>"
+        return self.box("form", self.some(0.5, self.label, self.blurb) + fields, marked)
+
+    def comments(self, marked: bool = False) -> str:
+        frames = ["<div>{}</div>", "<b>{}</b> ", "<h4>{}</h4>", "<p>{}</p>", self.link("{}")]
+        author = self.choice(frames)
+        if self.chance(0.2):
+            author, marked = "", True
+        length, body = self.choice([10, 30, 80, 150]), self.choice(["<p>{}</p>", "<p>{}</p>", "{}"])
+        items = [
+            author.format(self.words(1, 4)) + body.format(self.prose(length))
+            for _ in range(self.choice([1, 2, 3, 5, 12]))
+        ]
+        thread = self.repeated("comment", items)
+        if self.chance(0.25):
+            thread = f"<ol><li>{'<li>'.join(items)}</ol>"
+        inner = self.maybe(0.6, self.label) + thread + self.maybe(0.3, self.form)
+        return self.box("comments", inner, marked)
+
+    def box(self, part: str, inner: str, marked: bool = False) -> str:
+        """Enclose a part in this page's style. A marked one has a telling tag or name for sure."""
+        semantic, names = _PARTS[part]
+        is_tagged = semantic and self.chance(self.tagging)
+        tag = semantic if is_tagged else self.choice(["div"] * 4 + ["section"])
+        is_named = self.chance(self.naming) or marked and not is_tagged
+        if is_named and "<" not in inner and self.chance(0.3):
+            tag = "p"
+        name = self.choice(names.split()) if is_named else ""
+        return f'<{tag} class="{name}">{inner}</{tag}>'
+
+    def wrapped(self, chance: float, part: str, inner: str) -> str:
+        return self.box(part, inner) if self.chance(chance) else inner
+
+    def repeated(self, part: str, items: list[str]) -> str:
+        frame = self.box(part, "<>")
+        return "".join(frame.replace("<>", item) for item in items)
+
+    def block(self, tag: str, text: str) -> str:
+        self.main_text.append(text)
+        return f"<{tag}>{text}</{tag}>"
+
+    def links(self, most_words: int) -> str:
+        links = [self.link(self.words(1, most_words)) for _ in range(self.randint(2, 8))]
+        return f"<ul><li>{'<li>'.join(links)}</ul>" if self.chance(0.6) else " | ".join(links)
+
+    def link(self, text: str) -> str:
+        return f'<a href="/">{text}</a>'
+
+    def label(self) -> str:
+        return f"<h3>{self.words(1, 4)}</h3>"
+
+    def blurb(self) -> str:
+        return f"<p>{self.prose(self.choice([8, 20, 50]))}</p>"
+
+    def prose(self, usual_words: int) -> str:
+        count = 1 + int(usual_words * self.lognormvariate(0, 0.7))
+        return self.words(count, count) + "." * self.chance(self.punctuation)
+
+    def words(self, least: int, most: int) -> str:
+        word = "".join(self.choices(string.ascii_lowercase, k=self.randint(4, 7)))
+        return " ".join([word] * self.randint(least, most))
+
+    def some(self, chance: float, *parts) -> str:
+        return "".join(self.maybe(chance, part) for part in self.sample(parts, len(parts)))
+
+    def maybe(self, chance: float, part) -> str:
+        return part() if self.chance(chance) else ""
+
+    def chance(self, probability: float) -> bool:
+        return self.random() < probability

@@ -1,0 +1,105 @@
+"""Extract the article from web pages with a boosted classifier of their nodes.
+
+Boosted trees give every element and every run of text the log-odds that it holds main text. The
+choices are then decoded together, so that nothing is kept inside an element that is dropped. A page
+is parsed, scored and decoded in the task that reads it, and nothing is shuffled.
+"""
+
+from collections.abc import Iterator
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.llm.batches import map_texts, slices, valid_text
+from tallyhouse.llm.html.boosting import BoostedTrees, fit_trees
+from tallyhouse.llm.html.features import node_features
+from tallyhouse.llm.html.layouts import composed_page
+from tallyhouse.llm.html.tree import Forest, parse_pages
+
+
+def extract_main_text(pages: DataFrame, model: BoostedTrees, html: str = "html") -> DataFrame:
+    """Add to every row, repeats included, the ``text`` of its page's article.
+
+    Character references are decoded, white space within a block becomes one space, and blocks are
+    joined in page order by line feeds; ``<br>`` ends a block. Markup may be broken, and of any
+    length or depth. The text is empty for a null or empty page and for one without an article.
+    """
+
+    def extract(sources: pa.Array) -> pa.Array:
+        return pa.array(main_texts(sources.to_pylist(), model), pa.string())
+
+    return pages.withColumn("text", map_texts(extract, html, "string"))
+
+
+def fit_extractor(
+    labelled: DataFrame, max_nodes: int = 150_000, html: str = "html", text: str = "text"
+) -> BoostedTrees:
+    """Learn from pages and their main text, which has a block per line.
+
+    Nodes are described in tasks. At most `max_nodes` different ones, chosen by a hash, are
+    collected to grow the trees. Null counts as empty, and a table without rows is refused.
+    """
+    pages = labelled.select(valid_text(html).alias("html"), valid_text(text).alias("text"))
+    nodes = pages.mapInArrow(_labelled_nodes, "features binary, label boolean").distinct()
+    sample = nodes.orderBy(F.xxhash64("features", "label")).limit(max_nodes).toArrow()
+    if not sample.num_rows:
+        raise ValueError("There are no labelled pages to learn from")
+    features = np.frombuffer(b"".join(sample["features"].to_pylist()), np.float32)
+    return fit_trees(features.reshape(sample.num_rows, -1).T.copy(), sample["label"].to_numpy())
+
+
+def composed_pages(spark: SparkSession, count: int = 2000) -> DataFrame:
+    """Made-up pages in common layouts, as ``html`` and ``text``, to fit on if none are labelled."""
+
+    def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pages = map(composed_page, batch["id"].to_pylist())
+            yield pa.record_batch([pa.array(column) for column in zip(*pages)], ["html", "text"])
+
+    return spark.range(count).mapInArrow(compose, "html string, text string")
+
+
+def main_texts(pages: list[str], model: BoostedTrees) -> list[str]:
+    """The main text of each page."""
+    forest = parse_pages(pages)
+    kept = decode_choices(forest.parents.tolist(), model.log_odds(node_features(forest)).tolist())
+    texts = [text if keep else "" for text, keep in zip(forest.texts, kept)]
+    bounds = pairwise([*forest.roots.tolist(), len(texts)])
+    return ["\n".join(filter(None, texts[first:end])) for first, end in bounds]
+
+
+def decode_choices(parents: list[int], log_odds: list[float]) -> list[bool]:
+    """The likeliest set of nodes to keep in which every node's parent is kept, as roots always are.
+
+    Upwards, a node's worth is its own log-odds plus the worth of those children that have any.
+    Downwards, a node is kept if it is worth it and its parent is kept.
+    """
+    worth = list(log_odds)
+    for node in reversed(range(len(parents))):
+        if worth[node] > 0 and parents[node] != node:
+            worth[parents[node]] += worth[node]
+    kept = []
+    for node, parent in enumerate(parents):
+        kept.append(parent == node or kept[parent] and worth[node] > 0)
+    return kept
+
+
+def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in slices(batch["html"]):
+            forest = parse_pages(batch["html"][part].to_pylist())
+            features = [column.tobytes() for column in node_features(forest).T]
+            labels = _holds_main_text(forest, batch["text"][part].to_pylist())
+            yield pa.record_batch([pa.array(features), pa.array(labels)], ["features", "label"])
+
+
+def _holds_main_text(forest: Forest, articles: list[str]) -> np.ndarray:
+    is_main = []
+    for root, article in zip(forest.roots, articles):
+        blocks = {" ".join(line.split()) for line in article.split("\n")} - {""}
+        is_main += [text in blocks for text in forest.texts[root : forest.ends[root]]]
+    before = np.append(0, np.cumsum(is_main))
+    return before[forest.ends] > before[:-1]

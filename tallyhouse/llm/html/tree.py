@@ -1,0 +1,207 @@
+"""Parse pages, however broken, into trees of block elements whose leaves are runs of text.
+
+Markup is found by one pattern, in linear time. Python's own HTML parser fails on some broken pages
+and takes quadratic time on others.
+"""
+
+import re
+from collections import defaultdict
+from collections.abc import Iterable
+from dataclasses import dataclass
+from html import unescape
+from typing import NamedTuple
+
+import numpy as np
+
+from tallyhouse.llm.html import markup
+
+KINDS = ("run", *markup.BLOCK_KINDS)
+
+_KIND_OF = {
+    tag: KINDS.index(kind) for kind, tags in markup.BLOCK_KINDS.items() for tag in tags.split()
+}
+_RUN, _DIVISION = KINDS.index("run"), KINDS.index("division")
+_VOID = frozenset(markup.VOID_TAGS.split())
+_BREAKS = frozenset(markup.BREAK_TAGS.split())
+_SILENT = frozenset(markup.SILENT_TAGS.split())
+_CONTROLS = frozenset(markup.CONTROL_TAGS.split())
+_FORMATTING = frozenset(markup.FORMATTING_TAGS.split())
+_ENDS = {tag: {"p", *ended.split()} for tag, ended in markup.IMPLIED_ENDS.items()}
+
+# The root of a page stands for these.
+_PAGE_TAGS = frozenset({"html", "head", "body"})
+
+_MARKUP = re.compile(
+    r"""<(?: !-- (?: -?> | .*? (?: --!?> | \Z ) )
+           | (?P<raw> script|style|title|textarea ) (?=[\s>]) [^>]*+ (?<!/)>
+             .*? (?: </ (?P=raw) \b [^>]*+ >? | \Z )
+           | (?P<slash> /? ) (?P<tag> [a-z] [^\s/>]*+ )
+             (?P<attributes> (?: [^>=]++ | = \s*+ (?: "[^"]*+" | '[^']*+' )? )*+ ) >?
+           | [!?/] [^>]*+ >? )""",
+    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
+_NAME_TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+
+
+@dataclass(frozen=True)
+class Forest:
+    """The nodes of some pages in document order. Elements without any text are left out.
+
+    Attributes:
+        roots: The first node of each page, which is its own parent.
+        ends: Where the nodes after each one's subtree begin.
+        kinds: Indexes into `KINDS`.
+        hints: A bit for each group of `markup.HINTS` that the node's names fall in.
+        link_chars: The characters of a run that lie in links.
+        controls: The form controls directly in an element.
+        texts: The text of a run, with single spaces and trimmed; empty for an element.
+    """
+
+    roots: np.ndarray
+    parents: np.ndarray
+    ends: np.ndarray
+    kinds: np.ndarray
+    hints: np.ndarray
+    link_chars: np.ndarray
+    controls: np.ndarray
+    texts: list[str]
+
+
+def parse_pages(pages: Iterable[str]) -> Forest:
+    """The trees of the pages. Even an empty page has a root."""
+    builder = _ForestBuilder()
+    roots = [builder.add_page(html) for html in pages]
+    columns = np.array(builder.nodes, np.int64).reshape(-1, 6).T
+    return Forest(np.array(roots), *np.ascontiguousarray(columns), builder.texts)
+
+
+class _Open(NamedTuple):
+    """An element that has not ended, and what holds for the text inside it."""
+
+    tag: str
+    block: int
+    block_level: int
+    is_silent: bool
+    in_link: bool
+    inline_hints: int
+
+
+class _ForestBuilder:
+    """A node is a list of parent, end, kind, hints, link characters and controls."""
+
+    def __init__(self):
+        self.nodes: list[list[int]] = []
+        self.texts: list[str] = []
+        self.stack: list[_Open] = []
+        self.levels: dict[str, list[int]] = defaultdict(list)
+        self.known_hints: dict[str, int] = {}
+        self.pieces: list[str] = []
+        self.link_chars, self.run_hints = 0, -1
+
+    def add_page(self, html: str) -> int:
+        root = self._add_node(len(self.nodes), _DIVISION, 0)
+        self._push(_Open("", root, 0, False, False, 0))
+        html, done = _OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")), 0
+        for found in _MARKUP.finditer(html):
+            self._add_text(html[done : found.start()])
+            done = found.end()
+            if found["tag"]:
+                tag, attributes = found["tag"].lower(), found["attributes"]
+                if not found["slash"]:
+                    self._start(tag, attributes)
+                if found["slash"] or attributes.endswith("/") and tag not in ("a", "br"):
+                    self._end(tag)
+        self._add_text(html[done:])
+        self._end_from(0)
+        return root
+
+    def _start(self, tag: str, attributes: str) -> None:
+        if tag in _CONTROLS:
+            self.nodes[self.stack[-1].block][5] += 1
+        if tag in _VOID or tag in _PAGE_TAGS:
+            if tag in _BREAKS and not self.stack[-1].is_silent:
+                self._end_run()
+            return
+        if tag in _KIND_OF:
+            self._end_implied(tag)
+        hints, is_hidden = self._read_names(tag, attributes)
+        _, block, level, is_silent, in_link, inline_hints = self.stack[-1]
+        is_silent = is_silent or is_hidden or tag in _SILENT
+        if tag in _KIND_OF or hints and "-" in tag:
+            if not is_silent:
+                self._end_run()
+            block = self._add_node(block, _KIND_OF.get(tag, _DIVISION), hints | inline_hints)
+            level, hints, inline_hints = len(self.stack), 0, 0
+        in_link = in_link or tag == "a" and "href" in attributes.lower()
+        self._push(_Open(tag, block, level, is_silent, in_link, inline_hints | hints))
+
+    def _end(self, tag: str) -> None:
+        if levels := self.levels.get(tag):
+            if tag not in _FORMATTING or levels[-1] > self.stack[-1].block_level:
+                self._end_from(levels[-1])
+        elif tag in ("p", "br") and not self.stack[-1].is_silent:
+            self._end_run()
+
+    def _add_text(self, source: str) -> None:
+        around = self.stack[-1]
+        if not source or around.is_silent:
+            return
+        data = unescape(source)
+        self.pieces.append(data)
+        if not data.isspace():
+            self.run_hints &= around.inline_hints
+            if around.in_link:
+                self.link_chars += len(data.strip())
+
+    def _read_names(self, tag: str, attributes: str) -> tuple[int, bool]:
+        """The element's hints, and whether it is hidden."""
+        names, is_hidden = tag, False
+        if attributes:
+            values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+            names = " ".join([tag, *filter(None, map(values.get, markup.NAMING_ATTRIBUTES))])
+            is_hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
+        if names not in self.known_hints:
+            tokens = " ".join(_NAME_TOKEN.findall(names)).lower()
+            found = [re.search(pattern, tokens) for pattern in markup.HINTS.values()]
+            self.known_hints[names] = sum(1 << bit for bit, match in enumerate(found) if match)
+        return self.known_hints[names], is_hidden
+
+    def _push(self, element: _Open) -> None:
+        self.levels[element.tag].append(len(self.stack))
+        self.stack.append(element)
+
+    def _end_implied(self, starting: str) -> None:
+        ended = _ENDS.get(starting, ("p",))
+        while (block := self.stack[self.stack[-1].block_level]).tag in ended:
+            if block.is_silent != self.stack[-1].is_silent:
+                break
+            self._end_from(block.block_level)
+
+    def _end_from(self, level: int) -> None:
+        """End the open element at this level of the stack, and all inside it."""
+        while len(self.stack) > level:
+            tag, block, block_level, is_silent, *_ = self.stack[-1]
+            if block_level == len(self.stack) - 1:
+                if not is_silent:
+                    self._end_run()
+                self.nodes[block][1] = len(self.nodes)
+                if block == len(self.nodes) - 1 and block_level:
+                    del self.nodes[block], self.texts[block]
+            self.stack.pop()
+            self.levels[tag].pop()
+
+    def _end_run(self) -> None:
+        if not self.pieces:
+            return
+        if text := " ".join("".join(self.pieces).split()):
+            links = min(self.link_chars, len(text))
+            self._add_node(self.stack[-1].block, _RUN, self.run_hints, links, text)
+        self.pieces, self.link_chars, self.run_hints = [], 0, -1
+
+    def _add_node(self, parent: int, kind: int, hints: int, links: int = 0, text: str = "") -> int:
+        self.nodes.append([parent, len(self.nodes) + 1, kind, hints, links, 0])
+        self.texts.append(text)
+        return len(self.nodes) - 1

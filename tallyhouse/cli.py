@@ -4,13 +4,16 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from datetime import date, datetime
+from functools import partial
 from types import ModuleType
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.learning import forecast, late_delivery, segments
-from tallyhouse.plans import loaders, merge, publish, rebuild, tables, upkeep
+from tallyhouse.plans import calendar, loaders, merge, publish, rebuild, tables, upkeep
 from tallyhouse.quality import bronze, files, reconcile, structure, transactions, versions
 from tallyhouse.reports import customers, distributors, products, sales, targets
 from tallyhouse.session import session_builder
@@ -33,14 +36,14 @@ def jobs_of(*modules: ModuleType) -> Jobs:
 
 
 JOBS = jobs_of(
-    *(loaders, rebuild, tables, merge, publish, upkeep),
+    *(loaders, rebuild, tables, calendar, merge, publish, upkeep),
     *(arrivals, upserts, marts),
     *(files, bronze, reconcile, structure, versions, transactions),
     *(sales, targets, products, customers, distributors),
     *(late_delivery, forecast, segments),
 )
 
-_OPTION_TYPES = {int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
+_OPTION_TYPES = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
 _OPTION_HELP = {
     "data_dir": "folder to read: a landing area, Bronze exports or a warehouse",
     "warehouse_dir": "warehouse to write to; without it nothing is kept after the run",
@@ -73,11 +76,23 @@ def _parser(jobs: Jobs) -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    option = f"--{parameter.name.replace('_', '-')}"
+    if parameter.annotation is bool:
+        command.add_argument(option, action="store_true")
+        return
     is_required = parameter.default is parameter.empty
     command.add_argument(
-        f"--{parameter.name.replace('_', '-')}",
-        type=_OPTION_TYPES.get(parameter.annotation, str),
+        option,
+        type=partial(_parse, get_args(parameter.annotation) or [parameter.annotation]),
         required=is_required,
         default=parameter.default,
         help=_OPTION_HELP.get(parameter.name, None if is_required else "default: %(default)s"),
     )
+
+
+def _parse(types: Sequence[type], text: str) -> object:
+    """The text as the first of a parameter's types that fits it."""
+    for parse in filter(None, map(_OPTION_TYPES.get, types)):
+        with suppress(ValueError):
+            return parse(text)
+    raise argparse.ArgumentTypeError(f"{text!r} is no {types[0].__name__}")

@@ -1,14 +1,11 @@
 """The reporting calendar and its fiscal year."""
 
+from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CALENDAR_START = date(2022, 1, 1)
-CALENDAR_END = date(2026, 12, 31)
-FISCAL_START_MONTH = 9
-
 # Stands for the end of a period that has none.
 OPEN_END = date(9999, 12, 31)
 
@@ -23,16 +20,6 @@ def timestamp_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def in_calendar(day: Column) -> Column:
-    """True for days of the reporting calendar; a filter in place of a join with it."""
-    return day.between(date_literal(CALENDAR_START), date_literal(CALENDAR_END))
-
-
-def calendar_days(start: date = CALENDAR_START, end: date = CALENDAR_END) -> Column:
-    """Generates one row per day, both ends included."""
-    return F.explode(F.sequence(date_literal(start), date_literal(end)))
-
-
 def year_and_month(day: Column | str) -> list[Column]:
     """The columns ``year`` and ``month`` of a date."""
     return [F.year(day).alias("year"), F.month(day).alias("month")]
@@ -43,32 +30,47 @@ def months_since(day: Column, origin: date) -> Column:
     return (F.year(day) - origin.year) * 12 + F.month(day) - origin.month
 
 
-def fiscal_year_of_month(
-    year: Column, month: Column, start_month: int = FISCAL_START_MONTH
-) -> Column:
-    """The fiscal year of a month, named after the calendar year in which it starts."""
-    return year - (month < start_month).cast("int")
-
-
-def fiscal_year(day: Column, start_month: int = FISCAL_START_MONTH) -> Column:
-    """The fiscal year of a date."""
-    return fiscal_year_of_month(F.year(day), F.month(day), start_month)
-
-
-def calendar_attributes(day: Column, start_month: int = FISCAL_START_MONTH) -> list[Column]:
-    """What reports group days by.
-
-    Weeks are ISO weeks, weekdays count from Sunday as 0, and the English names are padded with
-    spaces to the nine characters of the longest.
-    """
-    return [
-        F.year(day).alias("year"),
-        F.quarter(day).alias("quarter"),
-        F.month(day).alias("month"),
-        F.rpad(F.date_format(day, "MMMM"), 9, " ").alias("month_name"),
-        F.weekofyear(day).alias("week_of_year"),
-        F.dayofmonth(day).alias("day_of_month"),
-        (F.dayofweek(day) - 1).alias("day_of_week"),
-        F.rpad(F.date_format(day, "EEEE"), 9, " ").alias("day_name"),
-        fiscal_year(day, start_month).alias("fiscal_year"),
-    ]
+@dataclass(frozen=True)
+class Calendar:
+    """The days that reports cover, both ends included, and the month that starts a fiscal year."""
+
+    start: date = date(2022, 1, 1)
+    end: date = date(2026, 12, 31)
+    fiscal_start_month: int = 9
+
+    def __post_init__(self):
+        if self.start > self.end or self.fiscal_start_month not in range(1, 13):
+            raise ValueError(f"{self} has no days or no such month")
+
+    def holds(self, day: Column) -> Column:
+        """True for days of the calendar; a filter in place of a join with it."""
+        return day.between(date_literal(self.start), date_literal(self.end))
+
+    def days(self) -> Column:
+        """Generates one row per day."""
+        return F.explode(F.sequence(date_literal(self.start), date_literal(self.end)))
+
+    def fiscal_year_of_month(self, year: Column, month: Column) -> Column:
+        """The fiscal year of a month, named after the calendar year in which it starts."""
+        return year - (month < self.fiscal_start_month).cast("int")
+
+    def fiscal_year(self, day: Column) -> Column:
+        return self.fiscal_year_of_month(F.year(day), F.month(day))
+
+    def attributes(self, day: Column) -> list[Column]:
+        """What reports group days by.
+
+        Weeks are ISO weeks, weekdays count from Sunday as 0, and the English names are padded with
+        spaces to the nine characters of the longest.
+        """
+        return [
+            F.year(day).alias("year"),
+            F.quarter(day).alias("quarter"),
+            F.month(day).alias("month"),
+            F.rpad(F.date_format(day, "MMMM"), 9, " ").alias("month_name"),
+            F.weekofyear(day).alias("week_of_year"),
+            F.dayofmonth(day).alias("day_of_month"),
+            (F.dayofweek(day) - 1).alias("day_of_week"),
+            F.rpad(F.date_format(day, "EEEE"), 9, " ").alias("day_name"),
+            self.fiscal_year(day).alias("fiscal_year"),
+        ]

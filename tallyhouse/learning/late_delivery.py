@@ -19,9 +19,6 @@ DEFAULT_CUTOFF = date(2025, 7, 1)
 _CATEGORIES = ["region", "channel", "product_category", "month"]
 _HASHED_CATEGORIES = 1024
 
-# Longer promises are date errors, and would outweigh all real ones.
-_LONGEST_LEAD_DAYS = 30
-
 _FOLDS = 5
 
 # A distributor's record starts as this many orders with the overall late share.
@@ -68,7 +65,7 @@ def _delivered_orders(models: Models, cutoff: date) -> DataFrame:
             "order_id",
             "distributor_id",
             *_CATEGORIES,
-            F.least(lead_days, F.lit(_LONGEST_LEAD_DAYS)).alias("lead_days"),
+            F.log1p(lead_days).alias("log_lead"),
             F.ln("qty_ordered").alias("log_size"),
             (delivered > promised).alias("is_late"),
             F.when(placed < date_literal(cutoff), dealt).otherwise(_FOLDS).alias("fold"),
@@ -103,6 +100,6 @@ def _with_features(orders: DataFrame) -> DataFrame:
         categoricalCols=_CATEGORIES,
         outputCol="categories",
     )
-    inputs = ["lead_days", "log_size", "no_size", "record", "categories"]
+    inputs = ["log_lead", "log_size", "no_size", "record", "categories"]
     assembler = VectorAssembler(inputCols=inputs, outputCol="features")
     return assembler.transform(hasher.transform(filled))

@@ -1,11 +1,13 @@
 """Join facts to a dimension that may be of any size, on a key that may be hot."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import all_of, any_of
+from tallyhouse.storage.scratch import materialize
 
 # The most that is broadcast, measured on the rows themselves and not on their compressed files.
 BROADCAST_BYTES = 64 * 2**20
@@ -14,13 +16,34 @@ BROADCAST_BYTES = 64 * 2**20
 _PIECES_PER_SHARE = 16
 
 
+class HotIds:
+    """The hot values of several id columns, for a run of joins on one of them each.
+
+    They are found in one pass over the rows, and only if a join needs them.
+    """
+
+    def __init__(self, rows: DataFrame, columns: Sequence[str]):
+        self._ids = rows.select(*columns)
+
+    def of(self, on: Sequence[str]) -> DataFrame:
+        """What `hot_keys` gives for the one column of `on` that is among these."""
+        (column,) = set(on) & set(self._ids.columns)
+        own = self._found.where(F.col("column") == column)
+        return F.broadcast(own.select(F.col("id").alias(column), "_pieces"))
+
+    @cached_property
+    def _found(self) -> DataFrame:
+        values = self._ids.unpivot([], self._ids.columns, "column", "id")
+        return materialize(_over_one_piece(values, self._ids.count()))
+
+
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,
     on: Sequence[str],
     how: str = "left",
     condition: Column | None = None,
-    traffic: DataFrame | None = None,
+    traffic: DataFrame | HotIds | None = None,
 ) -> DataFrame:
     """Add the dimension's other columns to the facts that equal it in the columns `on`.
 
@@ -37,7 +60,10 @@ def lookup(
     if fits_broadcast(dimension):
         return _join(facts, F.broadcast(dimension), on, how, condition)
     traffic = facts if traffic is None else traffic
-    hot = hot_keys(traffic.select(*[name for name in on if name in traffic.columns]))
+    if isinstance(traffic, HotIds):
+        hot = traffic.of(on)
+    else:
+        hot = hot_keys(traffic.select(*[name for name in on if name in traffic.columns]))
     salted_facts, copies = _salt(facts, hot), _copy_per_salt(dimension, hot)
     return _join(salted_facts, copies, [*on, "_salt"], how, condition).drop("_salt")
 
@@ -72,9 +98,13 @@ def hot_keys(keys: DataFrame) -> DataFrame:
 
     There are fewer of them than there are pieces, so they are safe to broadcast.
     """
-    piece = max(1.0, keys.count() / (_shuffle_partitions(keys) * _PIECES_PER_SHARE))
+    return F.broadcast(_over_one_piece(keys, keys.count()))
+
+
+def _over_one_piece(keys: DataFrame, rows: int) -> DataFrame:
+    piece = max(1.0, rows / (_shuffle_partitions(keys) * _PIECES_PER_SHARE))
     sizes = keys.groupBy(*keys.columns).agg(F.ceil(F.count("*") / piece).alias("_pieces"))
-    return F.broadcast(sizes.where("_pieces > 1"))
+    return sizes.where("_pieces > 1")
 
 
 def _salt(facts: DataFrame, hot: DataFrame) -> DataFrame:

@@ -6,19 +6,14 @@ the work and never the result.
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import (
-    CALENDAR_END,
-    CALENDAR_START,
-    OPEN_END,
-    date_literal,
-    months_since,
-)
+from tallyhouse.functions.dates import OPEN_END, date_literal, months_since
 from tallyhouse.operators.history import END, START
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import HotIds, lookup
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.storage.scratch import materialize
 
@@ -28,25 +23,32 @@ CROWDED_PERIODS = 32
 # If more keys than this are crowded, all keys are sliced and none has to be named.
 NAMED_KEYS = 1000
 
+# Each month of the last five years and up to the end of the next is a slice. An open period or a
+# mistyped year would otherwise touch thousands.
+_SLICED_FROM, _SLICED_TO = date(date.today().year - 5, 1, 1), date(date.today().year + 1, 12, 31)
+
 
 def point_in_time_join(
     facts: DataFrame,
     periods: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     day: str,
     how: str = "left",
-    traffic: DataFrame | None = None,
+    traffic: DataFrame | HotIds | None = None,
+    all_crowded: bool = False,
 ) -> DataFrame:
     """Join each fact to the periods of its key that hold its `day`, both ends included.
 
-    An open end comes back as 9999-12-31. `how` and `traffic` are those of `lookup`.
+    An open end comes back as 9999-12-31. `how` and `traffic` are those of `lookup`. With
+    `all_crowded`, the month is part of every join key.
     """
+    key = [key] if isinstance(key, str) else key
     periods = materialize(_holding_a_day(periods))
     holds_day = F.col(day).between(F.col(START), F.col(END))
-    crowded = _crowded(periods, key)
+    crowded = F.lit(True) if all_crowded else _crowded(periods, *key)
     sliced_facts = facts.withColumn("_slice", _slice_of(F.col(day), crowded))
     slices = _slices(periods, crowded)
-    return lookup(sliced_facts, slices, [key, "_slice"], how, holds_day, traffic).drop("_slice")
+    return lookup(sliced_facts, slices, [*key, "_slice"], how, holds_day, traffic).drop("_slice")
 
 
 def resolve_overlaps(periods: DataFrame, key: str, priority: Sequence[str]) -> DataFrame:
@@ -88,19 +90,19 @@ def _holding_a_day(periods: DataFrame) -> DataFrame:
     return closed.where(F.col(START) <= F.col(END))
 
 
-def _crowded(periods: DataFrame, key: str) -> Column:
+def _crowded(periods: DataFrame, *key: str) -> Column:
     """A test for the keys whose timeline is to be sliced."""
-    sizes = periods.groupBy(F.xxhash64(key).alias("key_hash")).count()
+    sizes = periods.groupBy(F.xxhash64(*key).alias("key_hash")).count()
     named = sizes.where(F.col("count") > CROWDED_PERIODS).limit(NAMED_KEYS + 1).collect()
     if len(named) > NAMED_KEYS:
         return F.lit(True)
-    return F.xxhash64(key).isin([row.key_hash for row in named])
+    return F.xxhash64(*key).isin([row.key_hash for row in named])
 
 
 def _slice_of(day: Column, crowded: Column) -> Column:
-    """The day's month. The calendar's first and last month also take the days beyond them."""
-    nearest = F.least(F.greatest(day, date_literal(CALENDAR_START)), date_literal(CALENDAR_END))
-    return F.when(crowded, months_since(nearest, CALENDAR_START)).otherwise(0)
+    """The day's month. The first and last slice also take the days beyond them."""
+    nearest = F.least(F.greatest(day, date_literal(_SLICED_FROM)), date_literal(_SLICED_TO))
+    return F.when(crowded, months_since(nearest, _SLICED_FROM)).otherwise(0)
 
 
 def _slices(periods: DataFrame, crowded: Column) -> DataFrame:
@@ -110,7 +112,7 @@ def _slices(periods: DataFrame, crowded: Column) -> DataFrame:
 
 def _clip(slices: DataFrame, crowded: Column) -> DataFrame:
     """Shorten each period to the part that lies in its slice."""
-    month = F.add_months(F.trunc(date_literal(CALENDAR_START), "month"), F.col("_slice"))
+    month = F.add_months(F.trunc(date_literal(_SLICED_FROM), "month"), F.col("_slice"))
 
     def within(name: str, bound: Column) -> Column:
         own_slice = _slice_of(F.col(name), crowded) == F.col("_slice")

@@ -17,7 +17,14 @@ from tallyhouse.functions.money import AMOUNT, or_zero
 from tallyhouse.operators.numbering import last_number, number_rows
 from tallyhouse.operators.reshape import drop_total_rows, unpivot_present
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.feeds import SHEET_NAME_COLUMNS, TARGET_PLAN, Feed, data_rows, read_feeds
+from tallyhouse.sources.feeds import (
+    SHEET_NAME_COLUMNS,
+    TARGET_PLAN,
+    Feed,
+    data_rows,
+    fit_blocks,
+    read_feeds,
+)
 from tallyhouse.sources.specs import Source
 from tallyhouse.storage.warehouse import INGEST_LOG, LONG_TARGETS, PLAN_REGISTRY, Warehouse
 
@@ -48,18 +55,17 @@ def load_feeds(
     The log is written last, so that a success in it always stands for stored rows.
     """
     warehouse.set_up()
-    blocks = read_feeds(landing, feeds).persist()
-    load = _Load(warehouse, blocks, batch or Batch())
+    decoded = read_feeds(landing, feeds).persist()
     try:
-        # Decode now, or the writes below would each start on it at once.
-        blocks.count()
+        files = decoded.where(F.col("sheet_index").isNull())
+        load = _Load(warehouse, files, fit_blocks(decoded), batch or Batch())
         appended = {}
         sources = dict.fromkeys(feed.source for feed in feeds)
         for tables in in_parallel(warehouse.spark, load.append_source, sources):
             appended.update(tables)
         return {**appended, INGEST_LOG: load.append_log(appended.get(PLAN_REGISTRY))}
     finally:
-        blocks.unpersist()
+        decoded.unpersist()
 
 
 def version_label(file_name: Column, sheet_name: Column, sheet_count: Column) -> Column:
@@ -71,9 +77,10 @@ def version_label(file_name: Column, sheet_name: Column, sheet_count: Column) ->
 
 @dataclass(frozen=True)
 class _Load:
-    """The appends of one batch, all made from the same decoded blocks."""
+    """The appends of one batch, all made from the same file summaries and blocks."""
 
     warehouse: Warehouse
+    files: DataFrame
     blocks: DataFrame
     batch: Batch
 
@@ -81,7 +88,7 @@ class _Load:
         return self._append_bronze(source) if source else self._append_target_plans()
 
     def append_log(self, registry: DataFrame | None) -> DataFrame:
-        files, rows = self._files(), F.col("data_rows")
+        files, rows = self.files, F.col("data_rows")
         if registry is not None:
             per_file = registry.groupBy("source_file").agg(F.sum("long_rows").alias("long_rows"))
             files = files.join(per_file, "source_file", "left")
@@ -129,8 +136,7 @@ class _Load:
         )
         long = unpivot_present(wide, MONTH_COLUMNS, "header", "month_col", "target_value")
         sheets = (
-            self._files()
-            .where(F.col("source_name") == TARGET_PLAN)
+            self.files.where(F.col("source_name") == TARGET_PLAN)
             .select(
                 "source_file",
                 F.size("sheets").alias("sheet_count"),
@@ -164,9 +170,6 @@ class _Load:
     def _blocks_of(self, source_name: str) -> DataFrame:
         return self.blocks.where(F.col("source_name") == source_name)
 
-    def _files(self) -> DataFrame:
-        return self.blocks.where(F.col("sheet_index").isNull())
-
     def _stamp(self, time_column: str, batch_column: str) -> list[Column]:
         return [
             timestamp_literal(self.batch.loaded_at).alias(time_column),

@@ -4,12 +4,10 @@ Surrogate keys count from 1 in code point order of the natural key. The same inp
 same keys, but a new member can shift them, so facts are rebuilt with their dimensions.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import dates
+from tallyhouse.functions.dates import Calendar
 from tallyhouse.operators.history import (
     CURRENT,
     END,
@@ -48,15 +46,10 @@ TRACKED_DISTRIBUTOR_COLUMNS = (
 )
 
 
-def calendar(
-    spark: SparkSession,
-    start: date = dates.CALENDAR_START,
-    end: date = dates.CALENDAR_END,
-    fiscal_start_month: int = dates.FISCAL_START_MONTH,
-) -> DataFrame:
+def date_dimension(spark: SparkSession, calendar: Calendar) -> DataFrame:
     """One row per day with its calendar and fiscal attributes."""
-    days = spark.range(1, numPartitions=1).select(dates.calendar_days(start, end).alias("date_key"))
-    return days.select("*", *dates.calendar_attributes(F.col("date_key"), fiscal_start_month))
+    days = spark.range(1, numPartitions=1).select(calendar.days().alias("date_key"))
+    return days.select("*", *calendar.attributes(F.col("date_key")))
 
 
 def customer_dimension(customers: DataFrame) -> DataFrame:

@@ -4,10 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.history import END, START
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import HotIds, lookup
 from tallyhouse.operators.periods import point_in_time_join
 from tallyhouse.sources.specs import RETURNS, TARGETS
 
+# The dimensions of the sales fact, each with its natural and its surrogate key.
+SALES_DIMENSIONS = {
+    "dim_customers": ("customer_id", "customer_sk"),
+    "dim_products": ("product_id", "product_sk"),
+    "dim_employees": ("employee_id", "employee_sk"),
+}
+
 _SALES_IDS = ("order_id", "product_id", "customer_id", "employee_id")
 _SALES_KEYS = ("customer_sk", "product_sk", "employee_sk")
 _SALES_VALUES = (
@@ -38,17 +45,23 @@ def sales_fact(
     A line without a match stays, with a null key. Hot ids are looked for in `traffic`, or else in
     the lines themselves.
     """
-    traffic = lines if traffic is None else traffic
+    ids = [natural for natural, _ in SALES_DIMENSIONS.values()]
+    hot = HotIds(lines if traffic is None else traffic, ids)
     product_keys = products.select("product_id", "product_sk")
     customer_keys = customers.select("customer_id", "customer_sk")
     versions = employees.select("employee_id", "employee_sk", START, END)
-    keyed = lookup(lines, product_keys, ["product_id"], traffic=traffic)
-    keyed = lookup(keyed, customer_keys, ["customer_id"], traffic=traffic)
-    keyed = point_in_time_join(keyed, versions, "employee_id", "order_date", traffic=traffic)
+    keyed = lookup(lines, product_keys, ["product_id"], traffic=hot)
+    keyed = lookup(keyed, customer_keys, ["customer_id"], traffic=hot)
+    keyed = point_in_time_join(keyed, versions, "employee_id", "order_date", traffic=hot)
     date_key = F.col("order_date").alias("date_key")
     return keyed.select(*_SALES_IDS, date_key, *_SALES_KEYS, *_SALES_VALUES)
 
 
+def as_lines(fact: DataFrame) -> DataFrame:
+    """Rows of the sales fact without their keys, as `sales_fact` takes them."""
+    return fact.drop(*_SALES_KEYS).withColumnRenamed("date_key", "order_date")
+
+
 def targets_fact(targets: DataFrame) -> DataFrame:
     """All plan versions, with the latest flagged."""
     return targets.drop("version_date", *TARGETS.lineage)

@@ -5,12 +5,12 @@ append-only, so a rerun loads the same files again under a new batch id.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.bronze import load_feeds
 from tallyhouse.sources import feeds
-from tallyhouse.sources.landing import read_landing
 from tallyhouse.storage.warehouse import INGEST_LOG, LONG_TARGETS, PLAN_REGISTRY, Warehouse
 
 OUTCOME_COLUMNS = (
@@ -29,7 +29,7 @@ def ingest_all_sources(
     """Load all ten sources from their folders, or only `source`, and return the run's log."""
     chosen = [feed for feed in feeds.DRIVE_FEEDS if source in (None, feed.source_name)]
     if not chosen:
-        known = ", ".join(feed.source_name for feed in feeds.DRIVE_FEEDS)
+        known = ", ".join(dict.fromkeys(feed.source_name for feed in feeds.DRIVE_FEEDS))
         raise ValueError(f"Unknown source {source!r}; choose one of {known}")
     log = _load(spark, data_dir, warehouse_dir, chosen)[INGEST_LOG]
     return log.select("log_id", *OUTCOME_COLUMNS)
@@ -72,17 +72,50 @@ def load_distributor_snapshot(
 
 
 def load_distributor_order_workbooks(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    sheet: int | str = 0,
+    header_row: int | None = None,
 ) -> DataFrame:
-    """Load the first sheet of each .xlsx and .xlsm order workbook and return the loaded rows."""
-    return _loaded_rows(spark, data_dir, warehouse_dir, feeds.ORDERS)
+    """Load the .xlsx and .xlsm order workbooks and return the loaded rows.
+
+    `sheet` is an index or a name. Both it and `header_row` count from 0, and by default the header
+    is the first row with a value.
+    """
+    feed = _laid_out(feeds.ORDERS, sheet, header_row)
+    return _loaded_rows(spark, data_dir, warehouse_dir, feed)
 
 
 def load_binary_workbooks(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    sheet: int | str = 0,
+    header_row: int | None = None,
+) -> DataFrame:
+    """Load the .xlsb and .xls order workbooks and return the loaded rows.
+
+    A number becomes the shortest text that gives it back. The options are those of the XML formats.
+    """
+    feed = _laid_out(feeds.BINARY_ORDERS, sheet, header_row)
+    return _loaded_rows(spark, data_dir, warehouse_dir, feed)
+
+
+def load_titled_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    sheet: int | str = 1,
+    header_row: int = 3,
 ) -> DataFrame:
-    """Load the first sheet of each .xlsb and .xls order workbook and return the loaded rows."""
-    return _loaded_rows(spark, data_dir, warehouse_dir, feeds.BINARY_ORDERS)
+    """Load the order reports, which have a cover sheet and title rows, and return the loaded rows.
+
+    Blank rows count towards `header_row`, and all above it is ignored. A report fails if it lacks
+    the sheet, or if the sheet has values but none in the header row.
+    """
+    feed = _laid_out(feeds.ORDER_REPORTS, sheet, header_row)
+    return _loaded_rows(spark, data_dir, warehouse_dir, feed)
 
 
 def load_product_workbook(
@@ -129,10 +162,16 @@ def register_plan_versions(
     return entries.drop("ingested_at", "batch_id")
 
 
+def _laid_out(feed: feeds.Feed, sheet: int | str, header_row: int | None) -> feeds.Feed:
+    name, index = (sheet, None) if isinstance(sheet, str) else (None, sheet)
+    return replace(feed, sheet=name, sheet_index=index, header_row=header_row)
+
+
 def _load(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, chosen: Sequence[feeds.Feed]
 ) -> dict[str, DataFrame]:
-    return load_feeds(Warehouse(spark, warehouse_dir), read_landing(spark, data_dir), chosen)
+    files = feeds.waiting_files(spark, data_dir, chosen)
+    return load_feeds(Warehouse(spark, warehouse_dir), files, chosen)
 
 
 def _loaded_rows(

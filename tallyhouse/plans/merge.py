@@ -1,31 +1,71 @@
 """Jobs that fold new loads into a stored table in place of a rebuild.
 
-The increment is the Bronze rows loaded at or after `since`. If the table is not stored yet, it is
-first built from the earlier loads. Only the increment is written, and merging it again changes
-nothing.
+The increment is the Bronze rows loaded at or after `since`: by default from the last load that the
+same job has merged, and from `FIRST_SINCE` on its first run. A table that is not stored yet is
+first built from the earlier loads. Only the increment is written, and a repeat changes nothing.
 """
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import timestamp_literal
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.history import CURRENT, END, START
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import last_number, number_rows
-from tallyhouse.plans.dimensions import customer_dimension
+from tallyhouse.plans import dimensions
+from tallyhouse.plans.facts import SALES_DIMENSIONS, as_lines, sales_fact
 from tallyhouse.plans.models import Models
 from tallyhouse.plans.silver import silver_table
-from tallyhouse.sources.specs import CUSTOMERS, SALES, Source
+from tallyhouse.quality.checks import SALES_KEY_CHECKS, record_checks
+from tallyhouse.session import in_parallel
+from tallyhouse.sources.specs import CUSTOMERS, EMPLOYEES, PRODUCTS, SALES, Source
 from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.table import Table
+from tallyhouse.storage.warehouse import AUDIT
 
-DEFAULT_SINCE = datetime(2025, 7, 1)
+FIRST_SINCE = datetime(2025, 7, 1)
+
+_DIMENSIONS = {
+    "dim_customers": (CUSTOMERS, dimensions.customer_dimension),
+    "dim_products": (PRODUCTS, dimensions.product_dimension),
+    "dim_employees": (EMPLOYEES, dimensions.employee_dimension),
+}
+
+
+class _Increment:
+    """The Bronze rows that one merge job has yet to take in."""
+
+    def __init__(self, models: Models, job: str, since: datetime | None):
+        self.models = models
+        self._mark = models.warehouse.table(AUDIT, f"{job}_merged_until")
+        if since is None:
+            since = self._mark.read().first()[0] if self._mark.is_written() else FIRST_SINCE
+        self.since = since
+
+    def earlier(self, source: Source) -> DataFrame:
+        """Silver over the loads before the increment."""
+        is_earlier = F.col("_ingested_at") < timestamp_literal(self.since)
+        return silver_table(self.models.bronze(source).where(is_earlier), source)
+
+    def rows(self, source: Source) -> DataFrame:
+        """Silver over the increment."""
+        return silver_table(self.models.warehouse.bronze_since(source, self.since), source)
+
+    def finish(self, *merged: DataFrame) -> None:
+        """Note how far the loads are merged. Coming last, it lets a stopped run be repeated."""
+        times = union_all(rows.select("_ingested_at") for rows in merged)
+        latest = F.greatest(F.max("_ingested_at"), timestamp_literal(self.since))
+        self._mark.replace(times.agg(latest.alias("loaded_at")))
 
 
 def merge_sales_increment(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    since: datetime = DEFAULT_SINCE,
+    since: datetime | None = None,
 ) -> DataFrame:
     """Merge new sales into Silver, and return every line with what the merge did to it.
 
@@ -33,10 +73,11 @@ def merge_sales_increment(
     or ``untouched``.
     """
     models = Models.for_update(spark, data_dir, warehouse_dir)
-    earlier, increment = _split_loads(models, SALES, since)
+    increment = _Increment(models, "sales", since)
     table = models.table(SALES.silver_name)
-    before = table.read() if table.is_written() else table.replace(earlier)
-    arrived = table.upsert(increment)
+    before = table.read() if table.is_written() else table.replace(increment.earlier(SALES))
+    arrived = table.upsert(increment.rows(SALES))
+    increment.finish(arrived)
 
     # Lines compare as the table orders them: by load time, by file and then by payload.
     payload = F.struct(*[name for name in SALES.columns if name not in SALES.key]).alias("payload")
@@ -68,7 +109,7 @@ def merge_customer_dimension(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    since: datetime = DEFAULT_SINCE,
+    since: datetime | None = None,
 ) -> DataFrame:
     """Upsert new customer loads into the dimension without moving any surrogate key.
 
@@ -76,33 +117,137 @@ def merge_customer_dimension(
     ``unchanged``. New customers continue the keys in the order of their ids.
     """
     models = Models.for_update(spark, data_dir, warehouse_dir)
-    earlier, increment = _split_loads(models, CUSTOMERS, since)
-    table = models.table("dim_customers")
-    before = table.read() if table.is_written() else table.replace(customer_dimension(earlier))
-
-    values = F.struct(*CUSTOMERS.columns)
-    stored = before.select("customer_id", "customer_sk", values.alias("stored"))
-    changes = materialize(
-        increment.join(stored, "customer_id", "left")
-        .where(~values.eqNullSafe(F.col("stored")))
-        .select("customer_sk", *CUSTOMERS.columns)
-    )
-    is_new = F.col("customer_sk").isNull()
-    newcomers = changes.where(is_new).drop("customer_sk")
-    keyed = number_rows(newcomers, CUSTOMERS.key, "customer_sk", last_number(before, "customer_sk"))
-    table.upsert(changes.where(~is_new).unionByName(keyed))
-
-    action = F.when(is_new, "inserted").otherwise("updated")
+    increment = _Increment(models, "customers", since)
+    table = _stored_dimension(increment, "dim_customers")
+    arrived = increment.rows(CUSTOMERS)
+    members = arrived.select(*CUSTOMERS.columns)
+    actions = _upsert_members(table, members, table.read(), CUSTOMERS.key)
+    increment.finish(arrived)
     return (
         table.read()
-        .join(changes.select("customer_id", action.alias("action")), "customer_id", "left")
+        .join(actions, "customer_id", "left")
         .select("customer_sk", *CUSTOMERS.columns, "action")
         .fillna({"action": "unchanged"})
     )
 
 
-def _split_loads(models: Models, source: Source, since: datetime) -> tuple[DataFrame, DataFrame]:
-    """Silver over the loads before `since`, and Silver over the others."""
-    earlier = models.bronze(source).where(F.col("_ingested_at") < timestamp_literal(since))
-    increment = models.warehouse.bronze_since(source, since)
-    return silver_table(earlier, source), silver_table(increment, source)
+def merge_star_increment(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    since: datetime | None = None,
+) -> DataFrame:
+    """Merge new loads into the sales fact and its three dimensions without moving any key.
+
+    Old lines get the keys of members that arrived late, and follow changed employee periods.
+    Returns every line with the employee version that it points to and an ``action``: ``inserted``,
+    ``updated`` if any returned value changed, or ``unchanged``.
+    """
+    models = Models.for_update(spark, data_dir, warehouse_dir)
+    increment = _Increment(models, "star", since)
+    tables = in_parallel(spark, lambda name: _stored_dimension(increment, name), SALES_DIMENSIONS)
+    fact = models.table("fact_sales")
+    if not fact.is_written():
+        stored = [table.read() for table in tables]
+        fact.replace(sales_fact(increment.earlier(SALES), *stored, models.bronze(SALES)))
+    before = _line_outlines(models).withColumnRenamed("line", "old")
+
+    def merge(name: str) -> DataFrame:
+        source, table = _DIMENSIONS[name][0], models.table(name)
+        arrived = materialize(increment.rows(source))
+        if source is EMPLOYEES:
+            _upsert_versions(table, models.bronze(source), arrived)
+        else:
+            _upsert_members(table, arrived.select(*source.columns), table.read(), source.key)
+        return arrived
+
+    members = dict(zip(SALES_DIMENSIONS, in_parallel(spark, merge, SALES_DIMENSIONS)))
+    lines = materialize(increment.rows(SALES))
+    _upsert_lines(models, lines, members["dim_employees"])
+    record_checks(models, "fact_sales", SALES_KEY_CHECKS)
+    increment.finish(lines, *members.values())
+
+    old = F.col("old")
+    action = F.when(old.isNull(), "inserted").when(old == F.col("line"), "unchanged")
+    return (
+        _line_outlines(models)
+        .join(before, list(SALES.key), "left")
+        .select(*SALES.key, "line.*", action.otherwise("updated").alias("action"))
+    )
+
+
+def _stored_dimension(increment: _Increment, name: str) -> Table:
+    source, derive = _DIMENSIONS[name]
+    table = increment.models.table(name)
+    if not table.is_written():
+        table.replace(derive(increment.earlier(source)))
+    return table
+
+
+def _upsert_members(
+    table: Table, members: DataFrame, stored: DataFrame, identity: tuple[str, ...]
+) -> DataFrame:
+    """Write the members that differ from the `stored` ones, whose first column is their key.
+
+    New members continue the keys in the order of `identity`. Returns the ``action`` of each.
+    """
+    current = table.read()
+    key, values = stored.columns[0], F.struct(*members.columns)
+    changes = materialize(
+        members.join(stored.select(*identity, key, values.alias("stored")), list(identity), "left")
+        .where(~values.eqNullSafe(F.col("stored")))
+        .drop("stored")
+    )
+    is_new = F.col(key).isNull()
+    keyed = number_rows(changes.where(is_new).drop(key), identity, key, last_number(current, key))
+    table.upsert(changes.where(~is_new).unionByName(keyed).select(*current.columns))
+    action = F.when(is_new, "inserted").otherwise("updated")
+    return changes.select(*identity, action.alias("action"))
+
+
+def _upsert_versions(table: Table, bronze: DataFrame, arrived: DataFrame) -> None:
+    """Derive anew the history of the employees that have new rows.
+
+    The version that stands on a day keeps that day's key, even if another row takes its place.
+    """
+
+    def of_arrivals(rows: DataFrame) -> DataFrame:
+        return rows.join(arrived, "employee_id", "left_semi").select(*rows.columns)
+
+    def in_turn(versions: DataFrame) -> DataFrame:
+        stands = F.col(CURRENT) | (F.col(END) >= F.col(START))
+        same_day = Window.partitionBy("employee_id", START)
+        turn = F.row_number().over(same_day.orderBy(stands.desc(), *versions.columns))
+        return versions.withColumn("turn", turn)
+
+    dated = dimensions.dated_versions(silver_table(of_arrivals(bronze), EMPLOYEES))
+    history = dimensions.employee_history(dated).select(*dimensions.EMPLOYEE_HISTORY_COLUMNS)
+    stored = in_turn(of_arrivals(table.read()))
+    _upsert_members(table, in_turn(history), stored, ("employee_id", START, "turn"))
+
+
+def _upsert_lines(models: Models, arrived: DataFrame, employees: DataFrame) -> None:
+    """Key the new lines and the old ones whose keys may have changed; write those that differ."""
+    fact, key = models.table("fact_sales"), list(SALES.key)
+    moved = employees.select("employee_id", F.lit(True).alias("moved")).distinct()
+    doubtful = materialize(
+        lookup(fact.read(), moved, ["employee_id"])
+        .where("moved OR customer_sk IS NULL OR product_sk IS NULL")
+        .drop("moved")
+        .join(arrived, key, "left_anti")
+    )
+    lines = union_all([arrived, as_lines(doubtful)])
+    keyed = sales_fact(lines, *map(models.read, SALES_DIMENSIONS))
+    keys = F.struct(*[surrogate for _, surrogate in SALES_DIMENSIONS.values()])
+    compared = keyed.join(doubtful.select(*key, keys.alias("stored")), key, "left")
+    fact.upsert(compared.where(~keys.eqNullSafe(F.col("stored"))).select(*keyed.columns))
+
+
+def _line_outlines(models: Models) -> DataFrame:
+    """Each stored line's key, and as ``line`` what a merge reports of it."""
+    versions = models.read("dim_employees", "employee_sk", "version", START)
+    versions = versions.toDF("employee_sk", "employee_version", "employee_from")
+    own = ["customer_id", "employee_id", "date_key", "net_amount", "customer_sk", "product_sk"]
+    fact = models.read("fact_sales", *SALES.key, *own, "employee_sk")
+    lines = lookup(fact, versions, ["employee_sk"])
+    return lines.select(*SALES.key, F.struct(*own, *versions.columns[1:]).alias("line"))

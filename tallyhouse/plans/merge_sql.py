@@ -1,13 +1,22 @@
 """The results of the merge jobs in DuckDB SQL."""
 
 from tallyhouse.functions.expressions_sql import using
-from tallyhouse.plans import dimensions_sql, silver_sql
-from tallyhouse.sources.specs import CUSTOMERS, SALES, Source
+from tallyhouse.plans import dimensions_sql, facts_sql, silver_sql
+from tallyhouse.sources.specs import CUSTOMERS, EMPLOYEES, PRODUCTS, SALES, Source
 
 
-def _over_earlier_loads(query: str, source: Source) -> str:
-    earlier = f"SELECT * FROM {source.name} WHERE _ingested_at < TIMESTAMP '2025-07-01'"
-    return using(using(query, **{source.name: "SELECT * FROM earlier"}), earlier=earlier)
+def _over_earlier_loads(query: str, *sources: Source) -> str:
+    names = [source.name for source in sources]
+    earlier = "SELECT * FROM {} WHERE _ingested_at < TIMESTAMP '2025-07-01'"
+    shadowed = using(query, **{name: f"SELECT * FROM earlier_{name}" for name in names})
+    return using(shadowed, **{f"earlier_{name}": earlier.format(name) for name in names})
+
+
+def _stable_keys(dimension: str, source: Source, member: str) -> str:
+    kept = _over_earlier_loads(dimension, source)
+    return f"""
+        SELECT {member}_id, row_number() OVER (ORDER BY k.{member}_sk NULLS LAST, {member}_id) AS sk
+        FROM ({dimension}) LEFT JOIN ({kept}) k USING ({member}_id)"""
 
 
 def _differs(source: Source) -> str:
@@ -36,3 +45,29 @@ MERGED_CUSTOMERS = using(
     merged=silver_sql.STG_CUSTOMERS,
     kept=_over_earlier_loads(dimensions_sql.DIM_CUSTOMERS, CUSTOMERS),
 )
+
+_LINE = (
+    "customer_id employee_id date_key net_amount customer_sk product_sk employee_version "
+    "employee_from"
+).split()
+
+_LINES = f"""
+    SELECT order_id, product_id, customer_id, f.employee_id, date_key, net_amount, customer_sk,
+        product_sk, version AS employee_version, effective_from AS employee_from
+    FROM ({facts_sql.FACT_SALES}) f
+    LEFT JOIN ({dimensions_sql.DIM_EMPLOYEES}) USING (employee_sk)"""
+
+MERGED_STAR = using(
+    f"""
+    SELECT m.*, CASE WHEN s.order_id IS NULL THEN 'inserted'
+        WHEN {" OR ".join(f"m.{name} IS DISTINCT FROM s.{name}" for name in _LINE)} THEN 'updated'
+        ELSE 'unchanged' END AS action
+    FROM merged m LEFT JOIN kept s ON s.order_id = m.order_id AND s.product_id = m.product_id""",
+    customer_keys=_stable_keys(dimensions_sql.DIM_CUSTOMERS, CUSTOMERS, "customer"),
+    product_keys=_stable_keys(dimensions_sql.DIM_PRODUCTS, PRODUCTS, "product"),
+    merged=f"""
+    SELECT l.* REPLACE (c.sk AS customer_sk, p.sk AS product_sk) FROM ({_LINES}) l
+    LEFT JOIN customer_keys c ON c.customer_id = l.customer_id
+    LEFT JOIN product_keys p ON p.product_id = l.product_id""",
+    kept=_over_earlier_loads(_LINES, SALES, CUSTOMERS, PRODUCTS, EMPLOYEES),
+)

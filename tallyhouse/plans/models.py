@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.dates import Calendar
+from tallyhouse.operators.frames import small_frame
 from tallyhouse.plans import dimensions, facts, marts, silver
 from tallyhouse.session import in_parallel
 from tallyhouse.sources import specs
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import GOLD, SILVER, Warehouse
 
+_CALENDAR_SETTING = "calendar_setting"
+_CALENDAR_SCHEMA = "start date, end date, fiscal_start_month int"
+
 
 class Models:
     """Reads a table if it is stored and derives it from Bronze if not.
@@ -43,6 +49,19 @@ class Models:
         """Like `for_rebuild`, but carrying on from the tables that `warehouse_dir` holds."""
         return cls(Warehouse(spark, warehouse_dir, data_dir))
 
+    @cached_property
+    def calendar(self) -> Calendar:
+        """The warehouse's calendar: the one last set, or else the standard one."""
+        setting = self.warehouse.table(GOLD, _CALENDAR_SETTING)
+        return Calendar(*setting.read().first()) if setting.is_written() else Calendar()
+
+    def set_calendar(self, calendar: Calendar) -> DataFrame:
+        """Make this the calendar of all later jobs, and return the rebuilt date dimension."""
+        setting = small_frame(self.spark, [asdict(calendar)], _CALENDAR_SCHEMA)
+        self.warehouse.table(GOLD, _CALENDAR_SETTING).replace(setting)
+        self.calendar = calendar
+        return self.build("dim_date")
+
     def bronze(self, source: specs.Source) -> DataFrame:
         return self.warehouse.bronze(source)
 
@@ -53,7 +72,7 @@ class Models:
     def silver(self, source: specs.Source, *columns: str) -> DataFrame:
         """A Silver table. Naming the columns needed makes it cheaper to derive."""
         if self.is_stored(source.silver_name):
-            return self.read(source.silver_name).select(*(columns or ["*"]))
+            return self.read(source.silver_name, *columns)
         return silver.silver_table(self.bronze(source), source, columns)
 
     def traffic(self, source: specs.Source) -> DataFrame:
@@ -67,18 +86,16 @@ class Models:
             return latest.select(*silver.TARGET_KEY, *columns)
         return silver.latest_targets(self.bronze(specs.TARGETS), columns)
 
-    def read(self, name: str) -> DataFrame:
-        if name in self._built:
-            return self._built[name]
-        return self.table(name).read() if self.is_stored(name) else MODELS[name].derive(self)
+    def read(self, name: str, *columns: str) -> DataFrame:
+        """A table, or just these columns of it."""
+        if name not in self._built and self.is_stored(name):
+            return self.table(name).read(columns)
+        rows = self._built[name] if name in self._built else MODELS[name].derive(self)
+        return rows.select(*columns) if columns else rows
 
     def build(self, name: str) -> DataFrame:
         """Derive a table, replace the stored one with it and return it as stored."""
-        model = MODELS[name]
-        rows = model.derive(self)
-        if model.cluster_by:
-            rows = rows.sortWithinPartitions(model.cluster_by)
-        self._built[name] = self.table(name).replace(rows)
+        self._built[name] = self.table(name).replace(MODELS[name].derive(self))
         return self._built[name]
 
     def is_stored(self, name: str) -> bool:
@@ -86,7 +103,14 @@ class Models:
 
     def table(self, name: str) -> Table:
         model = MODELS[name]
-        return self.warehouse.table(model.layer, name, model.key, model.order)
+        return self.warehouse.table(
+            model.layer,
+            name,
+            key=model.key,
+            order=model.order,
+            bucketed=model.bucketed,
+            by_month_of=model.by_month_of,
+        )
 
     def register_views(self) -> None:
         """Make Bronze, the log and every stored table available to `spark.sql` by name."""
@@ -99,29 +123,28 @@ class Models:
 
 @dataclass(frozen=True)
 class Model:
-    """One table.
-
-    Attributes:
-        key, order: How upserts find a row and which one wins; see `Table`.
-        cluster_by: Files are sorted by this column, so that filters on it skip most of each.
-    """
+    """One table. The attributes after `derive` are those of `Table`."""
 
     layer: str
     derive: Callable[[Models], DataFrame]
     key: tuple[str, ...] = ()
     order: tuple[str, ...] = ()
-    cluster_by: str | None = None
+    bucketed: bool = False
+    by_month_of: str | None = None
 
 
 def _silver_model(source: specs.Source) -> Model:
     # A table that keeps all that orders its loads can take upserts in any order.
     order = tuple(source.load_order) if source.key and "_source_file" in source.lineage else ()
-    return Model(SILVER, lambda m: silver.silver_table(m.bronze(source), source), source.key, order)
+
+    def derive(models: Models) -> DataFrame:
+        return silver.silver_table(models.bronze(source), source)
+
+    return Model(SILVER, derive, source.key, order, bucketed=bool(order))
 
 
 def _fact_sales(models: Models) -> DataFrame:
-    names = ["dim_customers", "dim_products", "dim_employees"]
-    members = in_parallel(models.spark, models.read, names)
+    members = in_parallel(models.spark, models.read, facts.SALES_DIMENSIONS)
     return facts.sales_fact(models.silver(specs.SALES), *members, models.traffic(specs.SALES))
 
 
@@ -138,25 +161,26 @@ def _from_silver(
 
 MODELS: dict[str, Model] = {
     **{source.silver_name: _silver_model(source) for source in specs.SOURCES},
-    "dim_date": Model(GOLD, lambda models: dimensions.calendar(models.spark)),
-    "dim_employees": Model(GOLD, _from_silver(dimensions.employee_dimension, specs.EMPLOYEES)),
+    "dim_date": Model(GOLD, lambda m: dimensions.date_dimension(m.spark, m.calendar)),
+    "dim_employees": Model(
+        GOLD, _from_silver(dimensions.employee_dimension, specs.EMPLOYEES), ("employee_sk",)
+    ),
     "dim_customers": Model(
         GOLD, _from_silver(dimensions.customer_dimension, specs.CUSTOMERS), specs.CUSTOMERS.key
     ),
-    "dim_products": Model(GOLD, _from_silver(dimensions.product_dimension, specs.PRODUCTS)),
+    "dim_products": Model(
+        GOLD, _from_silver(dimensions.product_dimension, specs.PRODUCTS), specs.PRODUCTS.key
+    ),
     "dim_distributors": Model(
         GOLD, _from_silver(dimensions.distributor_dimension, specs.DISTRIBUTORS)
     ),
     "distributor_history": Model(
         GOLD, lambda models: dimensions.distributor_versions(models.loads(specs.DISTRIBUTORS))
     ),
-    "fact_sales": Model(GOLD, _fact_sales, cluster_by="date_key"),
+    "fact_sales": Model(GOLD, _fact_sales, specs.SALES.key, by_month_of="date_key"),
     "fact_targets": Model(GOLD, _from_silver(facts.targets_fact, specs.TARGETS)),
     "fact_returns": Model(
-        GOLD,
-        _from_silver(facts.returns_fact, specs.RETURNS),
-        specs.RETURNS.key,
-        cluster_by="date_key",
+        GOLD, _from_silver(facts.returns_fact, specs.RETURNS), specs.RETURNS.key, bucketed=True
     ),
     "mart_sales_vs_target": Model(GOLD, _mart_sales_vs_target, silver.TARGET_KEY),
     "mart_distributor_performance": Model(

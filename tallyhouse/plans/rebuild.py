@@ -19,8 +19,7 @@ from tallyhouse.plans.models import MODELS, Models
 from tallyhouse.plans.silver import is_unreadable
 from tallyhouse.quality.checks import CHECKS, record_checks
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.feeds import ALL_FEEDS
-from tallyhouse.sources.landing import read_landing
+from tallyhouse.sources import feeds
 from tallyhouse.sources.specs import SOURCES, Source
 
 # Each wave reads only tables of earlier waves.
@@ -37,6 +36,13 @@ WAVES = (
     ("fact_sales", "mart_sales_vs_target", "mart_distributor_performance"),
 )
 
+DISTRIBUTOR_WAVES = (
+    ("stg_distributor_orders", "stg_distributor_master"),
+    ("dim_distributors", "mart_distributor_performance"),
+)
+
+Waves = Sequence[Sequence[str]]
+
 # The amount by which each table can be reconciled with the one it is made from.
 CONTROL_AMOUNTS = {
     "stg_sales_transactions": "net_amount",
@@ -61,21 +67,35 @@ def rebuild_warehouse(
 ) -> DataFrame:
     """Rebuild and check all Silver and Gold tables, and return their counts and control totals."""
     models = Models.for_rebuild(spark, data_dir, warehouse_dir)
-    build_and_check(models, WAVES)
+    build_and_check(models, _with_stored_history(models, WAVES))
     return union_all(_control_totals(models, name) for wave in WAVES for name in wave)
 
 
 def refresh_from_files(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    binary_orders: bool = False,
 ) -> DataFrame:
-    """Load all waiting files on top of Bronze, rebuild everything and return the sales mart."""
+    """Load the waiting files on top of Bronze, rebuild everything and return the sales mart.
+
+    With `binary_orders`, the .xlsb and .xls order workbooks are loaded too.
+    """
     models = Models.for_rebuild(spark, data_dir, warehouse_dir)
-    batch = Batch(loaded_at=next_load_time(models, SOURCES))
-    load_feeds(models.warehouse, read_landing(spark, data_dir), ALL_FEEDS, batch)
-    build_and_check(models, WAVES)
+    extra = [feeds.BINARY_ORDERS] if binary_orders else []
+    _refresh(models, [*feeds.REFRESH_FEEDS, *extra], WAVES)
     return models.read("mart_sales_vs_target")
 
 
+def refresh_distributor_mart(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Load the order workbooks of all formats and the newest master, and rebuild their mart."""
+    models = Models.for_rebuild(spark, data_dir, warehouse_dir)
+    _refresh(models, [feeds.ORDERS, feeds.BINARY_ORDERS, feeds.DISTRIBUTORS], DISTRIBUTOR_WAVES)
+    return models.read("mart_distributor_performance")
+
+
 def run_warehouse_checks(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -105,7 +125,7 @@ def rebuild_silver_strict(
     return small_frame(spark, in_parallel(spark, rebuild_if_clean, SOURCES), _STRICT_REPORT_SCHEMA)
 
 
-def build_and_check(models: Models, waves: Sequence[Sequence[str]]) -> DataFrame:
+def build_and_check(models: Models, waves: Waves) -> DataFrame:
     """Build those of the tables that `models` does not take as stored, and check them all."""
     models.warehouse.set_up()
     for wave in waves:
@@ -121,6 +141,20 @@ def next_load_time(models: Models, sources: Iterable[Source]) -> datetime:
     return max(Batch().loaded_at, latest + timedelta(microseconds=1))
 
 
+def _refresh(models: Models, chosen: Sequence[feeds.Feed], waves: Waves) -> None:
+    files = feeds.waiting_files(models.spark, models.warehouse.data_dir, chosen)
+    batch = Batch(loaded_at=next_load_time(models, {feed.source for feed in chosen} - {None}))
+    load_feeds(models.warehouse, files, chosen, batch)
+    build_and_check(models, _with_stored_history(models, waves))
+
+
+def _with_stored_history(models: Models, waves: Waves) -> Waves:
+    """The distributor history is optional, but reports trust it once it is stored."""
+    if not models.table("distributor_history").is_written():
+        return waves
+    return [[*waves[0], "distributor_history"], *waves[1:]]
+
+
 def _control_totals(models: Models, name: str) -> DataFrame:
     amount = total(CONTROL_AMOUNTS[name]) if name in CONTROL_AMOUNTS else F.lit(None).cast(TOTAL)
     return models.read(name).agg(

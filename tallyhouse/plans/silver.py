@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import casts
 from tallyhouse.functions.logic import all_of
-from tallyhouse.operators.latest import flag_latest, latest_per_key
+from tallyhouse.operators.latest import deciding_order, flag_latest, latest_per_key
 from tallyhouse.sources.specs import TARGETS, Kind, Source
 
 Readers = Mapping[Kind, Callable[[Column], Column]]
@@ -74,25 +74,22 @@ def typed_rows(bronze: DataFrame, source: Source, readers: Readers = READERS) ->
     An unreadable value becomes null. Rows are filtered before any is picked, so a later load that
     lacks a required value replaces nothing.
     """
-    typed = {
-        name: readers[kind](F.col(name)) for name, kind in source.columns.items() if kind in readers
-    }
-    usable = all_of(
-        F.col(name).isNotNull() if name in typed else casts.is_filled(F.col(name))
-        for name in source.required
-    )
     loads = bronze.select(*source.columns, "_source_file", "_ingested_at")
-    return loads.withColumns(typed).where(usable)
+    return with_types(loads, source, readers).where(is_usable(source))
 
 
-def deciding_order(order: Sequence[str], columns: Sequence[str]) -> Sequence[str]:
-    """As much of an order as can affect these columns of the winner.
+def with_types(bronze: DataFrame, source: Source, readers: Readers = READERS) -> DataFrame:
+    """All rows, with each payload column read as its type."""
+    kinds = source.columns.items()
+    return bronze.withColumns({n: readers[kind](F.col(n)) for n, kind in kinds if kind in readers})
 
-    Rows that are still tied after the last wanted column agree in all wanted columns, so the
-    later ones need not be read, typed or shuffled.
-    """
-    last = max((place for place, name in enumerate(order) if name in columns), default=0)
-    return order[: last + 1]
+
+def is_usable(source: Source) -> Column:
+    """True for the typed rows that have all their required values."""
+    return all_of(
+        F.col(name).isNotNull() if source.columns[name] in READERS else casts.is_filled(F.col(name))
+        for name in source.required
+    )
 
 
 def is_unreadable(source: Source, name: str) -> Column:

@@ -1,13 +1,17 @@
 """Jobs that rebuild a single Silver or Gold table.
 
 Each derives its table from Bronze, replaces the one stored in `warehouse_dir`, runs the table's
-checks and returns the table as stored.
+checks and returns the table as stored. Rebuilding can shift surrogate keys, so the sales fact and
+its dimensions are always kept in step.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans.facts import SALES_DIMENSIONS, as_lines, sales_fact
 from tallyhouse.plans.models import Models
 from tallyhouse.quality.checks import CHECKS, record_checks
+from tallyhouse.session import in_parallel
+from tallyhouse.sources.specs import SALES
 
 
 def stg_sales_transactions(
@@ -78,11 +82,6 @@ def stg_promotion_program(
     return _rebuild("stg_promotion_program", spark, data_dir, warehouse_dir)
 
 
-def dim_date(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The calendar dimension, with a fiscal year that starts in September."""
-    return _rebuild("dim_date", spark, data_dir, warehouse_dir)
-
-
 def dim_employees(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -117,8 +116,15 @@ def distributor_history(
 
 
 def fact_sales(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The sales fact: order lines with the dimension keys valid on their order date."""
-    return _rebuild("fact_sales", spark, data_dir, warehouse_dir)
+    """The sales fact: order lines with the dimension keys valid on their order date.
+
+    Silver sales and the three dimensions are rebuilt and stored with it.
+    """
+    models = Models.for_rebuild(spark, data_dir, warehouse_dir)
+    in_parallel(spark, models.build, [SALES.silver_name, *SALES_DIMENSIONS])
+    stored = models.build("fact_sales")
+    record_checks(models, "fact_sales")
+    return stored
 
 
 def fact_targets(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -150,4 +156,12 @@ def _rebuild(name: str, spark: SparkSession, data_dir: str, warehouse_dir: str |
     stored = models.build(name)
     if name in CHECKS:
         record_checks(models, name)
+    if name in SALES_DIMENSIONS:
+        _renew_sales_keys(Models(models.warehouse))
     return stored
+
+
+def _renew_sales_keys(models: Models) -> None:
+    fact = models.table("fact_sales")
+    if fact.is_written():
+        fact.replace(sales_fact(as_lines(fact.read()), *map(models.read, SALES_DIMENSIONS)))

@@ -12,6 +12,11 @@ def ad_hoc_query(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
     return spark.sql(sql)
 
 
+def sales_of_months(spark: SparkSession, data_dir: str, first: int, last: int) -> DataFrame:
+    """Read the stored sales fact from one month to another, as in 202401, opening no others."""
+    return Models.open(spark, data_dir).table("fact_sales").read(months=(first, last))
+
+
 def obsolete_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the folders of replaced tables and abandoned writes, for a retention job to remove."""
     tables = Models.open(spark, data_dir).warehouse.all_tables()

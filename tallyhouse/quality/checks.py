@@ -5,16 +5,17 @@ sales without a target, describe the sources and are there for a person to weigh
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import CALENDAR_END, CALENDAR_START, date_literal
+from tallyhouse.functions.dates import date_literal
 from tallyhouse.operators.checks import keys_without_one_flag, null_rows, repeated_keys
 from tallyhouse.operators.frames import union_all
+from tallyhouse.plans.facts import SALES_DIMENSIONS
 from tallyhouse.plans.models import Models
 from tallyhouse.plans.silver import TARGET_KEY
 from tallyhouse.sources.specs import SALES
@@ -22,8 +23,8 @@ from tallyhouse.storage.warehouse import AUDIT
 
 _log = logging.getLogger(__name__)
 
-# Days with the fiscal year they must fall in.
-FISCAL_CHECKPOINTS = {date(2023, 10, 1): 2023, date(2024, 1, 1): 2023}
+# Days whose fiscal year is looked up, if the calendar is to hold them.
+FISCAL_CHECKPOINTS = (date(2023, 10, 1), date(2024, 1, 1))
 
 
 @dataclass(frozen=True)
@@ -75,19 +76,49 @@ def _row_count_gap(rows: DataFrame, others: DataFrame) -> DataFrame:
     return signs.agg(F.abs(F.coalesce(F.sum("sign"), F.lit(0))))
 
 
-def _calendar_checkpoints(days: DataFrame, _: Models) -> DataFrame:
-    day = F.col("date_key")
+def _calendar_checkpoints(days: DataFrame, models: Models) -> DataFrame:
+    calendar, day = models.calendar, F.col("date_key")
     holding = [
-        F.min(day).eqNullSafe(date_literal(CALENDAR_START)),
-        F.max(day).eqNullSafe(date_literal(CALENDAR_END)),
-        *(
-            F.count_if((day == date_literal(checkpoint)) & (F.col("fiscal_year") == year)) == 1
-            for checkpoint, year in FISCAL_CHECKPOINTS.items()
-        ),
+        F.min(day).eqNullSafe(date_literal(calendar.start)),
+        F.max(day).eqNullSafe(date_literal(calendar.end)),
     ]
+    for checkpoint in FISCAL_CHECKPOINTS:
+        if calendar.start <= checkpoint <= calendar.end:
+            year = checkpoint.year - (checkpoint.month < calendar.fiscal_start_month)
+            is_right = (day == date_literal(checkpoint)) & (F.col("fiscal_year") == year)
+            holding.append(F.count_if(is_right) > 0)
     return days.agg(sum((~holds).cast("bigint") for holds in holding))
 
 
+def covers_days(business: DataFrame) -> Check:
+    """That the calendar has every ``date_key`` of these rows."""
+
+    def violations(days: DataFrame, _: Models) -> DataFrame:
+        return business.join(days, "date_key", "left_anti").agg(F.count("*"))
+
+    return Check("uncovered_days", violations, acceptance=False)
+
+
+def _misdirected_keys(fact: DataFrame, models: Models) -> DataFrame:
+    """Surrogate keys on lines that do not lead to the line's own id in the stored dimension."""
+
+    def links(rows: DataFrame, *dimensions: str) -> DataFrame:
+        values = [value for name in dimensions for value in (F.lit(name), *SALES_DIMENSIONS[name])]
+        return rows.select(F.stack(F.lit(len(dimensions)), *values).alias("dimension", "id", "key"))
+
+    used = links(fact, *SALES_DIMENSIONS).where("key IS NOT NULL")
+    known = union_all(links(models.read(name), name) for name in SALES_DIMENSIONS)
+    wrong = used.groupBy(*used.columns).count().join(known, used.columns, "left_anti")
+    return wrong.agg(F.coalesce(F.sum("count"), F.lit(0)))
+
+
+SALES_KEY_CHECKS = [
+    _filled("customer_sk", name="orphan_customer"),
+    _filled("product_sk", name="orphan_product"),
+    _filled("employee_sk", name="orphan_employee"),
+    Check("misdirected_key", _misdirected_keys, acceptance=False),
+]
+
 CHECKS: dict[str, list[Check]] = {
     "stg_sales_transactions": [
         _filled("order_id"),
@@ -126,18 +157,16 @@ CHECKS: dict[str, list[Check]] = {
             acceptance=False,
         )
     ],
-    "fact_sales": [
-        _filled("customer_sk", name="orphan_customer"),
-        _filled("product_sk", name="orphan_product"),
-        _filled("employee_sk", name="orphan_employee"),
-        Check("row_count", _gap_to_silver_sales),
-    ],
+    "fact_sales": [*SALES_KEY_CHECKS, Check("row_count", _gap_to_silver_sales)],
     "mart_sales_vs_target": [_filled("target_revenue", name="missing_target")],
 }
 
 
-def record_checks(models: Models, table_name: str) -> DataFrame:
-    """Check a table, append one verdict per check to ``audit/check_results`` and return them."""
+def record_checks(models: Models, table_name: str, checks: Sequence[Check] = ()) -> DataFrame:
+    """Check a table, append one verdict per check to ``audit/check_results`` and return them.
+
+    By default these are all the checks that the table has.
+    """
     rows = models.read(table_name)
     verdicts = union_all(
         check.violations(rows, models)
@@ -150,7 +179,7 @@ def record_checks(models: Models, table_name: str) -> DataFrame:
             F.lit(check.acceptance).alias("acceptance"),
             F.localtimestamp().alias("checked_at"),
         )
-        for check in CHECKS[table_name]
+        for check in checks or CHECKS[table_name]
     )
     recorded = models.warehouse.table(AUDIT, "check_results").append(verdicts)
     if _log.isEnabledFor(logging.INFO):

@@ -11,7 +11,7 @@ from tallyhouse.sources.decode import (
     XML_WORKBOOK_SUFFIXES,
     decode_files,
 )
-from tallyhouse.sources.feeds import ALL_FEEDS, DATA_SHEET, preferred_sheet, route_files
+from tallyhouse.sources.feeds import DATA_SHEET, REFRESH_FEEDS, route_files
 from tallyhouse.sources.landing import decoding_tasks, newest_files, read_landing
 
 
@@ -28,7 +28,7 @@ def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
         folder_of(path).alias("folder"),
         file_name_of(path).alias("file_name"),
         suffix_of(path).alias("suffix"),
-        F.octet_length("file_bytes").cast("bigint").alias("size_bytes"),
+        "size_bytes",
         "modified_at",
     )
     newest = newest_files(files, ["folder", "suffix"]).withColumn("is_newest", F.lit(True))
@@ -42,8 +42,8 @@ def landing_load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     ``action`` is ``load``; ``superseded`` for an older snapshot; ``unsupported`` for a file that
     belongs to a source but will fail for its format; or ``ignored`` for one that belongs to none.
     """
-    landing = read_landing(spark, data_dir).drop("file_bytes")
-    routed = route_files(landing, ALL_FEEDS)
+    landing = read_landing(spark, data_dir).select("file_path", "modified_at")
+    routed = route_files(landing, REFRESH_FEEDS)
     newest = newest_files(routed.where("newest_only"), ["feed"]).withColumn("newest", F.lit(True))
     action = (
         F.when(F.col("format").isNull(), "unsupported")
@@ -76,7 +76,7 @@ def csv_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_sheet_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets of every readable .xlsx and .xlsm file, marking the one a data load prefers."""
-    preferred = preferred_sheet(F.col("sheets.name"), DATA_SHEET)
+    preferred = F.greatest(F.array_position("sheets.name", DATA_SHEET) - 1, F.lit(0))
     sheets = _summaries(spark, data_dir, XML_WORKBOOK_SUFFIXES).select(
         "file_path",
         preferred.alias("preferred"),
@@ -94,6 +94,7 @@ def workbook_sheet_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _summaries(spark: SparkSession, data_dir: str, suffixes: tuple[str, ...]) -> DataFrame:
     landing = read_landing(spark, data_dir)
-    files = landing.select("file_path", "file_bytes", suffix_of(F.col("file_path")).alias("format"))
+    format_ = suffix_of(F.col("file_path")).alias("format")
+    files = landing.select("file_path", "file_bytes", "location", format_)
     decoded = decode_files(files.where(F.col("format").isin(*suffixes)), decoding_tasks(landing))
     return decoded.where(F.col("sheet_index").isNull())

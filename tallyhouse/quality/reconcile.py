@@ -7,7 +7,9 @@ from tallyhouse.functions.money import or_zero, ratio
 from tallyhouse.operators.frames import small_frame, union_all
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.plans.bronze import FAILED, SUCCESS
+from tallyhouse.plans.dimensions import dated_versions
 from tallyhouse.plans.models import Models
+from tallyhouse.plans.silver import is_usable, with_types
 from tallyhouse.session import in_parallel
 from tallyhouse.sources import specs
 
@@ -78,31 +80,52 @@ def reconcile_log_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's rows in every layer, and how many Silver rejected or saw superseded."""
+    """Each source's rows in every layer, and how many Silver rejects or sees superseded.
+
+    Rejected and superseded rows are counted in Bronze, and a stored Silver or Gold table as it is.
+    Where the three do not add up to the Bronze rows, the rest have not reached Silver.
+    """
     models = Models.open(spark, data_dir)
     log = models.warehouse.ingest_log()
+    logged = log.groupBy("source_name").agg(_logged_rows().alias("logged"))
+    counts = union_all(in_parallel(spark, lambda source: _counts(models, source), specs.SOURCES))
+    silver = F.coalesce(F.sum("silver"), F.sum("winning"))
+    gold = F.when(F.max("has_gold"), F.coalesce(F.sum("gold"), silver))
+    return (
+        union_all([counts, logged])
+        .groupBy("source_name")
+        .agg(
+            or_zero(F.sum("logged")).alias("logged_rows"),
+            F.sum("bronze").alias("bronze_rows"),
+            (F.sum("bronze") - F.sum("usable")).alias("rejected_rows"),
+            (F.sum("usable") - F.sum("winning")).alias("superseded_rows"),
+            silver.alias("silver_rows"),
+            gold.alias("gold_rows"),
+        )
+        .where("bronze_rows IS NOT NULL")
+    )
+
 
-    def counts(source: specs.Source) -> DataFrame:
-        layers = {
-            "bronze": models.bronze(source),
-            "usable": models.loads(source),
-            "silver": models.silver(source, source.required[0]),
-        }
-        if source in GOLD_TABLES:
-            layers["gold"] = models.read(GOLD_TABLES[source])
-        logged = log.where(F.col("source_name") == source.name).agg(_logged_rows().alias("logged"))
-        counted = [rows.agg(F.count("*").alias(layer)) for layer, rows in layers.items()]
-        return union_all([logged, *counted]).withColumn("source_name", F.lit(source.name))
-
-    per_source = union_all(in_parallel(spark, counts, specs.SOURCES)).groupBy("source_name")
-    return per_source.agg(
-        F.sum("logged").alias("logged_rows"),
-        F.sum("bronze").alias("bronze_rows"),
-        (F.sum("bronze") - F.sum("usable")).alias("rejected_rows"),
-        (F.sum("usable") - F.sum("silver")).alias("superseded_rows"),
-        F.sum("silver").alias("silver_rows"),
-        F.sum("gold").alias("gold_rows"),
+def _counts(models: Models, source: specs.Source) -> DataFrame:
+    """One pass over Bronze, and the counts of the later layers that do not follow from it."""
+    usable = is_usable(source)
+    winning = F.count_distinct("key") if source.key else F.count("key")
+    bronze = (
+        with_types(models.bronze(source), source)
+        .select(F.when(usable, F.struct(*(source.key or source.required))).alias("key"))
+        .agg(F.count("*").alias("bronze"), F.count("key").alias("usable"), winning.alias("winning"))
+        .withColumns(dict.fromkeys(["silver", "gold"], F.lit(None).cast("bigint")))
     )
+    layers = {}
+    if models.is_stored(source.silver_name):
+        layers["silver"] = models.silver(source, source.required[0])
+    if source in GOLD_TABLES and models.is_stored(GOLD_TABLES[source]):
+        layers["gold"] = models.read(GOLD_TABLES[source])
+    elif source is specs.EMPLOYEES:
+        layers["gold"] = dated_versions(models.silver(source))
+    counted = [rows.agg(F.count("*").alias(layer)) for layer, rows in layers.items()]
+    about = {"source_name": F.lit(source.name), "has_gold": F.lit(source in GOLD_TABLES)}
+    return union_all([bronze, *counted]).withColumns(about)
 
 
 def _succeeded() -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.casts import read_spreadsheet_date
-from tallyhouse.functions.dates import CALENDAR_END, CALENDAR_START, date_literal, in_calendar
+from tallyhouse.functions.dates import date_literal
 from tallyhouse.functions.logic import any_of
 from tallyhouse.functions.money import TOTAL, or_zero, percentage, total
 from tallyhouse.operators.frames import union_all
@@ -25,7 +25,7 @@ TOLERANCE = "0.1"
 def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many transactions are undated or outside the calendar, and how many days they cover."""
     models = Models.open(spark, data_dir)
-    day = F.col("day")
+    day, calendar = F.col("day"), models.calendar
 
     def rows_where(condition: Column) -> Column:
         return or_zero(F.sum(F.when(condition, F.col("count"))))
@@ -36,11 +36,11 @@ def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(source.silver_name).alias("table_name"),
             or_zero(F.sum("count")).alias("row_count"),
             rows_where(day.isNull()).alias("undated_rows"),
-            rows_where(day < date_literal(CALENDAR_START)).alias("rows_before"),
-            rows_where(day > date_literal(CALENDAR_END)).alias("rows_after"),
+            rows_where(day < date_literal(calendar.start)).alias("rows_before"),
+            rows_where(day > date_literal(calendar.end)).alias("rows_after"),
             F.min(day).alias("first_date"),
             F.max(day).alias("last_date"),
-            F.count_if(in_calendar(day)).alias("days_covered"),
+            F.count_if(calendar.holds(day)).alias("days_covered"),
         )
 
     return union_all(map(coverage, BUSINESS_DATES))

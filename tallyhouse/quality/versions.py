@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import TOTAL
+from tallyhouse.operators.latest import deciding_order
 from tallyhouse.plans.marts import by_employee_month
 from tallyhouse.plans.models import Models
-from tallyhouse.plans.silver import TARGET_KEY, VERSION_ORDER, deciding_order
+from tallyhouse.plans.silver import TARGET_KEY, VERSION_ORDER
 from tallyhouse.sources.specs import SALES, TARGETS
 
 

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import fiscal_year, in_calendar
 from tallyhouse.plans.models import Models
 from tallyhouse.sources.specs import SALES
 
 
 def calendar_lines(models: Models, *columns: str) -> DataFrame:
     """These columns of the lines dated within the calendar, with order date and fiscal year."""
-    day = F.col("order_date")
+    day, calendar = F.col("order_date"), models.calendar
     lines = models.silver(SALES, "order_date", *columns)
-    return lines.where(in_calendar(day)).withColumn("fiscal_year", fiscal_year(day))
+    return lines.where(calendar.holds(day)).withColumn("fiscal_year", calendar.fiscal_year(day))

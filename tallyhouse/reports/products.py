@@ -79,7 +79,9 @@ def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def promotion_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that meet each promotion's terms, beside its budget and cost.
 
-    A line counts once for every promotion that it qualifies for.
+    A line counts once for every promotion that it qualifies for. It is joined by month, product,
+    channel and region, the last three each as its own value and as the wildcard, so it only meets
+    promotions that are meant for it.
     """
     models = Models.open(spark, data_dir)
     promotions = models.silver(PROMOTIONS)
@@ -96,19 +98,23 @@ def promotion_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         F.explode(listings).alias("listing"),
     ).where(F.col(END).isNotNull())
 
-    def under_both_listings(lines: DataFrame) -> DataFrame:
-        both = F.array_distinct(F.array("product_id", F.lit(EVERYTHING)))
-        return lines.withColumn("listing", F.explode(both))
+    scope = {"listing": "product_id", "target_channel": "channel", "target_region": "region"}
+
+    def with_wildcards(lines: DataFrame) -> DataFrame:
+        for term, own in scope.items():
+            both = F.array_distinct(F.array(own, F.lit(EVERYTHING)))
+            lines = lines.withColumn(term, F.explode(both))
+        return lines
 
     amounts = ["net_amount", "discount_amount"]
     terms = ["order_date", "channel", "region", "quantity"]
-    lines = under_both_listings(models.silver(SALES, *SALES.key, *terms, *amounts))
-    traffic = under_both_listings(models.traffic(SALES))
+    lines = with_wildcards(models.silver(SALES, *SALES.key, *terms, *amounts))
+    traffic = with_wildcards(models.traffic(SALES))
     minimum = F.col("min_order_quantity")
     sales = (
-        point_in_time_join(lines, offers, "listing", "order_date", "inner", traffic)
-        .where(F.col("target_channel").isin(EVERYTHING, F.col("channel")))
-        .where(F.col("target_region").isin(EVERYTHING, F.col("region")))
+        point_in_time_join(
+            lines, offers, list(scope), "order_date", "inner", traffic, all_crowded=True
+        )
         .where(minimum.isNull() | (minimum <= F.col("quantity")))
         .groupBy("promotion_id")
         .agg(

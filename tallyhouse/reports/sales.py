@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.casts import is_filled
-from tallyhouse.functions.dates import calendar_days, fiscal_year, year_and_month
+from tallyhouse.functions.dates import year_and_month
 from tallyhouse.functions.money import TOTAL, or_zero, total
 from tallyhouse.operators.history import END, START
 from tallyhouse.operators.joins import lookup
@@ -105,16 +105,17 @@ def sales_by_calendar_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every calendar day of every province, with running totals and the same weekday a year ago."""
-    lines = calendar_lines(Models.open(spark, data_dir), "province", "net_amount")
+    models = Models.open(spark, data_dir)
+    lines = calendar_lines(models, "province", "net_amount")
     sold = materialize(
         lines.where(is_filled(F.col("province")))
         .groupBy("province", F.col("order_date").alias("date_key"))
         .agg(F.count("*").alias("line_count"), F.sum("net_amount").alias("net_amount"))
     )
-    days = sold.select("province").distinct().withColumn("date_key", calendar_days())
+    days = sold.select("province").distinct().withColumn("date_key", models.calendar.days())
     net = or_zero("net_amount").cast(TOTAL)
     by_day = Window.partitionBy("province").orderBy("date_key")
-    by_fiscal_year = by_day.partitionBy("province", fiscal_year(F.col("date_key")))
+    by_fiscal_year = by_day.partitionBy("province", models.calendar.fiscal_year(F.col("date_key")))
     return days.join(sold, ["province", "date_key"], "left").select(
         "province",
         "date_key",

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.casts import is_filled
-from tallyhouse.functions.dates import fiscal_year_of_month, year_and_month
+from tallyhouse.functions.dates import year_and_month
 from tallyhouse.functions.money import TOTAL, achievement_pct, or_zero, total
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.latest import deciding_order
 from tallyhouse.operators.numbering import rank_descending
 from tallyhouse.plans.marts import by_employee_month, monthly_sales
 from tallyhouse.plans.models import Models
-from tallyhouse.plans.silver import TARGET_KEY, VERSION_ORDER, deciding_order
+from tallyhouse.plans.silver import TARGET_KEY, VERSION_ORDER
 from tallyhouse.sources.specs import RETURNS, SALES, TARGETS
 
 # Only returns of this status reduce sales.
@@ -93,11 +94,12 @@ def full_target_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def fiscal_ytd_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each salesperson's sales and target since the fiscal year began, ranked within each month."""
     models = Models.open(spark, data_dir)
+    fiscal_year = models.calendar.fiscal_year_of_month(F.col("year"), F.col("month"))
     months = (
         _monthly_sales(models)
         .join(models.latest_targets("target_revenue"), _KEY, "full")
         .where(F.col("month").between(1, 12))
-        .withColumn("fiscal_year", fiscal_year_of_month(F.col("year"), F.col("month")))
+        .withColumn("fiscal_year", fiscal_year)
     )
     to_date = Window.partitionBy("employee_id", "fiscal_year").orderBy("year", "month")
     attainment = months.select(

@@ -1,4 +1,4 @@
-"""Bytes of one CSV file to records. Runs inside the tasks of `decode_files`.
+"""One CSV file as a stream of records. Runs inside the tasks of `decode_files`.
 
 Spark's CSV source takes one encoding per scan, binds columns by position and cannot tell which
 file was cut off, and extracts differ in all three from file to file.
@@ -11,38 +11,50 @@ import re
 import sys
 import unicodedata
 from collections.abc import Iterator
-from itertools import chain
+from contextlib import suppress
+from typing import BinaryIO
 
 # A carriage return outside CRLF is text, but the csv module takes it for a line end. It is parked
 # as a lone surrogate, which no decoded text can contain.
 _LONE_RETURN = re.compile(r"\r(?!\n)")
 _PARKED_RETURN = "\ud800"
 
+_CHUNK_BYTES = 2**20
+
 
 class UnclosedQuote(ValueError):
     """The file ends inside a quoted field."""
 
 
-def decode_text(content: bytes) -> tuple[str, str]:
-    """The text, and the first of UTF-8, Vietnamese cp1258 and Latin-1 that fits all of it."""
-    utf8 = "utf-8-sig" if content.startswith(codecs.BOM_UTF8) else "utf-8"
-    try:
-        return content.decode(utf8), utf8
-    except UnicodeDecodeError:
-        pass
-    try:
-        # This code page writes tones as combining marks, where UTF-8 extracts compose them.
-        return unicodedata.normalize("NFC", content.decode("cp1258")), "cp1258"
-    except UnicodeDecodeError:
-        return content.decode("latin-1"), "latin-1"
+def find_encoding(stream: BinaryIO) -> str:
+    """The first of UTF-8, Vietnamese cp1258 and Latin-1 that fits the whole file."""
+    utf8 = "utf-8-sig" if stream.read(3) == codecs.BOM_UTF8 else "utf-8"
+    for encoding in (utf8, "cp1258"):
+        with suppress(UnicodeDecodeError):
+            for _ in _chunks(stream, encoding):
+                pass
+            return encoding
+    return "latin-1"
 
 
-def read_records(text: str) -> Iterator[list[str]]:
-    """The RFC 4180 records of the text, header first. Empty lines are skipped."""
+def read_records(stream: BinaryIO, encoding: str) -> Iterator[list[str]]:
+    """The RFC 4180 records of the file, header first. Empty lines are skipped."""
     csv.field_size_limit(sys.maxsize)
-    text, parked = _LONE_RETURN.subn(_PARKED_RETURN, text)
+    parked = 0
+
+    def lines() -> Iterator[str]:
+        nonlocal parked
+        for text in _chunks(stream, encoding):
+            if encoding == "cp1258":
+                # This code page writes tones as combining marks, where UTF-8 extracts compose them.
+                text = unicodedata.normalize("NFC", text)
+            text, returns = _LONE_RETURN.subn(_PARKED_RETURN, text)
+            parked += returns
+            yield from io.StringIO(text)
+        yield "\n"
+
     record = []
-    for record in csv.reader(chain(io.StringIO(text), ["\n"])):
+    for record in csv.reader(lines()):
         if parked:
             record = [field.replace(_PARKED_RETURN, "\r") for field in record]
         if record:
@@ -50,3 +62,10 @@ def read_records(text: str) -> Iterator[list[str]]:
     # The empty line added at the end is an empty record unless a quoted field swallowed it.
     if record:
         raise UnclosedQuote("the file ends inside a quoted field")
+
+
+def _chunks(stream: BinaryIO, encoding: str) -> Iterator[str]:
+    """The text from its start, in pieces that end with a line."""
+    stream.seek(len(codecs.BOM_UTF8) if encoding == "utf-8-sig" else 0)
+    while chunk := stream.read(_CHUNK_BYTES) + stream.readline():
+        yield chunk.decode(encoding.removesuffix("-sig"))

@@ -1,14 +1,17 @@
-"""The one Python stage of ingestion: file bytes in, blocks of text cells out.
+"""The Python stage of ingestion: files in, blocks of text cells out.
 
-Everything that gives the cells meaning, such as choosing sheets, checking headers, binding columns
-and reshaping, happens afterwards in Spark.
+A file is read as a stream and its blocks leave the task as they come, so it may be of any size.
+Everything that gives the cells meaning, such as checking headers, binding columns and reshaping,
+happens afterwards in Spark.
 """
 
+import io
 import sys
 import time
 from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate, islice
+from itertools import batched
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.sources import csv_text, workbook_cells
+from tallyhouse.sources import cell_numbers, csv_text, landing_tree, legacy_workbook, workbook_cells
 
 CSV_SUFFIXES = ("csv",)
 XML_WORKBOOK_SUFFIXES = ("xlsx", "xlsm")
@@ -24,6 +27,8 @@ BINARY_WORKBOOK_SUFFIXES = ("xlsb", "xls")
 
 BLOCK_ROWS = 2000
 
+_CONTENT_COLUMNS = ["file_bytes", "location"]
+
 _TEXTS = pa.list_(pa.string())
 _SHEET = pa.struct(
     {
@@ -36,91 +41,116 @@ _SHEET = pa.struct(
 )
 _DECODED = pa.schema(
     {
+        "sheet_index": pa.int32(),
+        "sheet_name": pa.string(),
+        "sheet_count": pa.int32(),
+        "header": _TEXTS,
+        "first_row": pa.int64(),
+        "rows": pa.list_(_TEXTS),
         "encoding": pa.string(),
         "read_error": pa.string(),
         "seconds": pa.float64(),
         "sheets": pa.list_(_SHEET),
-        "sheet_index": pa.int32(),
-        "first_row": pa.int64(),
-        "rows": pa.list_(_TEXTS),
     }
 )
 
 # Tasks carry this code with them, so executors need not have the package installed.
-for _module in (csv_text, workbook_cells, sys.modules[__name__]):
+for _module in (cell_numbers, csv_text, landing_tree, legacy_workbook, workbook_cells):
     cloudpickle.register_pickle_by_value(_module)
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def decode_files(files: DataFrame, tasks: int) -> DataFrame:
-    """Decode ``file_bytes`` as the column ``format`` says: a suffix, or null if unsupported.
+    """Decode files of the landing area as their ``format`` says: a suffix, or null if unsupported.
+
+    Optional columns choose what is read: the sheet called ``wanted_name``, else the one at
+    ``wanted_index``, or all sheets if both are null; and the ``header_row``, from 0, in place of
+    the first row with a value. A CSV file has one sheet without a name.
 
-    The files are spread over `tasks` by ``file_path``. Each gives one summary row, in which
-    ``sheet_index`` is null, and one row per block of a sheet's data ``rows``. All of them keep the
-    input's other columns and tell what is known of the whole file, so that a block can be checked
-    without a join:
+    The files are spread over `tasks`. Each gives a row per block of a sheet's data ``rows`` and
+    then one summary row, in which ``sheet_index`` is null. All keep the input's other columns. The
+    summary has:
 
     * ``encoding`` of a CSV file, and the ``seconds`` that decoding took;
-    * ``read_error``, as ``type: message``, if the file is unreadable; it then has no blocks;
-    * ``sheets``: the name, header and numbers of rows of each sheet, where short and long rows have
-      fewer or more cells than the header. A CSV file has one sheet without a name.
+    * ``read_error``, as ``type: message``, if the file is unreadable, which voids its blocks;
+    * ``sheets``: the name, header and numbers of rows of each sheet that was read, where short and
+      long rows have fewer or more cells than the header.
     """
-    schema = StructType([*files.drop("file_bytes").schema, *from_arrow_schema(_DECODED)])
+    schema = StructType([*files.drop(*_CONTENT_COLUMNS).schema, *from_arrow_schema(_DECODED)])
     return files.repartition(tasks, "file_path").mapInArrow(_decode_batches, schema)
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        carried = batch.drop_columns(["file_bytes"])
-        for index, (content, format_) in enumerate(zip(batch["file_bytes"], batch["format"])):
-            decoded = _decode_file(content.as_py(), format_.as_py())
-            repeated = carried.take([index] * len(decoded[0]))
-            yield pa.record_batch(repeated.columns + decoded, carried.schema.names + _DECODED.names)
+        carried = batch.drop_columns(_CONTENT_COLUMNS)
+        names = carried.schema.names + _DECODED.names
+        for index in range(batch.num_rows):
+            (file,) = batch.slice(index, 1).to_pylist()
+            for rows in batched(_decode_file(file), 2):
+                decoded = pa.RecordBatch.from_pylist(rows, _DECODED)
+                repeated = carried.take([index] * len(rows))
+                yield pa.record_batch(repeated.columns + decoded.columns, names)
 
 
-def _decode_file(content: bytes | None, format_: str | None) -> list[pa.Array]:
+def _decode_file(file: dict) -> Iterator[dict]:
     started = time.perf_counter()
-    encoding = error = None
-    summary = (None, None, pa.array([], _TEXTS))
-    outlines, blocks = [], [summary]
+    summary = {"sheets": []}
     try:
-        if format_ is None:
+        if file["format"] is None:
             raise ValueError("unsupported file type")
-        if content is None:
-            raise ValueError("the file is too large; deliver it in parts")
-        if format_ in CSV_SUFFIXES:
-            text, encoding = csv_text.decode_text(content)
-            sheets = [(None, csv_text.read_records(text))]
-        else:
-            cells = workbook_cells.read_sheets(content, format_)
-            sheets = [(name, _under_header(rows)) for name, rows in cells]
-        for index, (name, records) in enumerate(sheets):
-            header, widths = next(records, []), Counter()
-            while rows := list(islice(records, BLOCK_ROWS)):
-                blocks.append((index, widths.total(), pa.array(rows, _TEXTS)))
-                widths.update(map(len, rows))
-            outlines.append(_outline(name, header, widths))
+        location = file["location"]
+        stream = landing_tree.open_file(location) if location else io.BytesIO(file["file_bytes"])
+        with stream:
+            yield from _blocks(stream, file, summary)
     except MemoryError:
         raise
     except Exception as problem:
         # Damaged bytes surface as many kinds of error, and none may stop the other files.
-        outlines, blocks, error = [], [summary], f"{type(problem).__name__}: {problem}"
-
-    about_file = (encoding, error, time.perf_counter() - started, outlines)
-    indexes, first_rows, rows = zip(*blocks)
-    columns = [*([value] * len(blocks) for value in about_file), indexes, first_rows]
-    return [
-        *(pa.array(values, field.type) for values, field in zip(columns, _DECODED)),
-        pa.ListArray.from_arrays([0, *accumulate(map(len, rows))], pa.concat_arrays(rows)),
-    ]
-
-
-def _under_header(rows: Iterator[workbook_cells.Cells]) -> Iterator[list[str | None]]:
-    """Line a sheet's cells up under the first row with a value; stray cells make a row long."""
-    named = None
-    for row in rows:
+        summary.update(sheets=[], read_error=f"{type(problem).__name__}: {problem}")
+    yield {**summary, "seconds": time.perf_counter() - started}
+
+
+def _blocks(stream: BinaryIO, file: dict, summary: dict) -> Iterator[dict]:
+    """The blocks of the chosen sheets. What is learned on the way goes into `summary`."""
+    if file["format"] in CSV_SUFFIXES:
+        summary["encoding"] = csv_text.find_encoding(stream)
+        sheets = [(None, csv_text.read_records(stream, summary["encoding"]))]
+    else:
+        cells = workbook_cells.read_sheets(stream, file["format"])
+        sheets = [(name, _under_header(rows, file.get("header_row"))) for name, rows in cells]
+    names = [name for name, _ in sheets]
+    for index in _chosen(names, file.get("wanted_name"), file.get("wanted_index")):
+        name, records = sheets[index]
+        header, widths = next(records, []), Counter()
+        sheet = {"sheet_index": index, "sheet_name": name, "sheet_count": len(sheets)}
+        for rows in batched(records, BLOCK_ROWS):
+            yield {**sheet, "header": header, "first_row": widths.total(), "rows": rows}
+            widths.update(map(len, rows))
+        summary["sheets"].append(_outline(name, header, widths))
+
+
+def _chosen(names: list[str | None], name: str | None, index: int | None) -> list[int]:
+    if name is None and index is None:
+        return list(range(len(names)))
+    if name is not None and name in names:
+        return [names.index(name)]
+    if index not in range(len(names)):
+        raise ValueError(f"there is no sheet {name or index!r}")
+    return [index]
+
+
+def _under_header(rows: workbook_cells.Rows, header_row: int | None) -> Iterator[list[str | None]]:
+    """Line a sheet's cells up under its header; stray cells make a row long."""
+    named, has_values = None, False
+    for number, row in rows:
         if cells := {column: text for column, text in row.items() if text}:
-            named = named or sorted(cells)
-            yield [*(cells.pop(column, None) for column in named), *cells.values()]
+            has_values = True
+            if not named and header_row in (None, number):
+                named = sorted(cells)
+            if named:
+                yield [*(cells.pop(column, None) for column in named), *cells.values()]
+    if has_values and not named:
+        raise ValueError("the header row is empty")
 
 
 def _outline(name: str | None, header: list[str], widths: Counter) -> dict:

@@ -1,15 +1,16 @@
 """Which waiting files belong to which table, and whether each is fit to load."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.casts import blank_to_null
 from tallyhouse.functions.logic import any_of
 from tallyhouse.functions.text import file_name_of, folder_of, prefix_of, suffix_of
-from tallyhouse.operators.frames import small_frame
+from tallyhouse.operators.frames import small_frame, union_all
+from tallyhouse.operators.joins import fits_broadcast
 from tallyhouse.sources import specs
 from tallyhouse.sources.decode import (
     BINARY_WORKBOOK_SUFFIXES,
@@ -17,7 +18,15 @@ from tallyhouse.sources.decode import (
     XML_WORKBOOK_SUFFIXES,
     decode_files,
 )
-from tallyhouse.sources.landing import decoding_tasks, newest_files
+from tallyhouse.sources.landing import (
+    LANDING_FILES,
+    LANDING_WORKBOOKS,
+    decoding_tasks,
+    list_tree,
+    newest_files,
+    read_table,
+    table_path,
+)
 
 # The log's name for the wide target workbooks, which have no Bronze schema.
 TARGET_PLAN = "sales_target_plan"
@@ -40,7 +49,10 @@ class Feed:
         prefix: If given, files are taken by the part of their name before the first underscore,
             and those of another format fail. Otherwise they are taken by suffix.
         newest_only: The files are snapshots, of which only the newest is loaded.
-        sheet: The sheet to read if the workbook has it; otherwise the first is read.
+        sheet: The sheet to read if the workbook has it.
+        sheet_index: The sheet to read otherwise, from 0. A workbook with neither fails.
+        header_row: The row of the header, from 0 at the top. By default the first with a value.
+        table: Where the files are if the landing area is kept as tables.
     """
 
     source: specs.Source | None
@@ -49,6 +61,9 @@ class Feed:
     prefix: str | None = None
     newest_only: bool = False
     sheet: str | None = None
+    sheet_index: int | None = 0
+    header_row: int | None = None
+    table: str = LANDING_FILES
 
     @property
     def source_name(self) -> str:
@@ -60,7 +75,13 @@ RETURNS = Feed(specs.RETURNS, "google_drive/returns", CSV_SUFFIXES)
 CUSTOMERS = Feed(specs.CUSTOMERS, "google_drive/customers", CSV_SUFFIXES, newest_only=True)
 DISTRIBUTORS = Feed(specs.DISTRIBUTORS, "google_drive/distributors", CSV_SUFFIXES, newest_only=True)
 ORDERS = Feed(specs.DISTRIBUTOR_ORDERS, "google_drive/distributor_orders", XML_WORKBOOK_SUFFIXES)
-BINARY_ORDERS = Feed(specs.DISTRIBUTOR_ORDERS, ORDERS.folder, BINARY_WORKBOOK_SUFFIXES)
+BINARY_ORDERS = replace(ORDERS, suffixes=BINARY_WORKBOOK_SUFFIXES, table=LANDING_WORKBOOKS)
+ORDER_REPORTS = Feed(
+    specs.DISTRIBUTOR_ORDERS,
+    "google_drive/order_reports",
+    XML_WORKBOOK_SUFFIXES + BINARY_WORKBOOK_SUFFIXES,
+    table=LANDING_WORKBOOKS,
+)
 PRODUCTS = Feed(specs.PRODUCTS, "onedrive/products", ("xlsm",), newest_only=True, sheet=DATA_SHEET)
 EMPLOYEES = Feed(specs.EMPLOYEES, "onedrive/employees", ("xlsx",), newest_only=True)
 TERRITORIES = Feed(specs.TERRITORIES, "onedrive/territories", ("xlsx",), newest_only=True)
@@ -73,6 +94,7 @@ DRIVE_FEEDS = (
     CUSTOMERS,
     DISTRIBUTORS,
     ORDERS,
+    BINARY_ORDERS,
     PRODUCTS,
     EMPLOYEES,
     TERRITORIES,
@@ -80,25 +102,59 @@ DRIVE_FEEDS = (
     TARGET_PLANS,
 )
 
-# In the drop folder SRC01 to SRC10 stand for the ten sources. A CSV file has no sheet name to give.
+# The source that each file name prefix stands for in the drop folder.
+DROP_FOLDER_PREFIXES = {
+    "SRC01": specs.SALES,
+    "SRC02": specs.TARGETS,
+    "SRC03": specs.CUSTOMERS,
+    "SRC04": specs.PRODUCTS,
+    "SRC05": specs.DISTRIBUTOR_ORDERS,
+    "SRC06": specs.DISTRIBUTORS,
+    "SRC07": specs.EMPLOYEES,
+    "SRC08": specs.TERRITORIES,
+    "SRC09": specs.RETURNS,
+    "SRC10": specs.PROMOTIONS,
+}
+
+# A CSV file has no sheet name to give.
 DROP_FOLDER_FEEDS = tuple(
     Feed(
         source,
         "local",
         XML_WORKBOOK_SUFFIXES + (() if source in SHEET_NAME_COLUMNS else CSV_SUFFIXES),
-        prefix=f"SRC{number:02d}",
+        prefix,
     )
-    for number, source in enumerate(specs.SOURCES, start=1)
+    for prefix, source in DROP_FOLDER_PREFIXES.items()
 )
 
-ALL_FEEDS = DRIVE_FEEDS + DROP_FOLDER_FEEDS
+# What a refresh loads unless it is asked for the binary order workbooks as well.
+REFRESH_FEEDS = tuple(feed for feed in DRIVE_FEEDS + DROP_FOLDER_FEEDS if feed != BINARY_ORDERS)
 
 _ROUTE_SCHEMA = (
     "feed int, folder string, prefix string, suffixes array<string>, newest_only boolean, "
-    "source_name string, known_columns array<string>, sheet string, all_sheets boolean"
+    "source_name string, known_columns array<string>, wanted_name string, wanted_index int, "
+    "header_row int"
 )
 
 
+def waiting_files(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> DataFrame:
+    """The part of the landing area in `data_dir` that these feeds draw on."""
+    path = F.col("file_path")
+
+    def may_take(feed: Feed) -> Column:
+        in_folder = path.startswith(f"{feed.folder}/")
+        return in_folder if feed.prefix else in_folder & suffix_of(path).isin(*feed.suffixes)
+
+    def files_in(table: str | None) -> DataFrame:
+        own = [feed for feed in feeds if tables[feed.table] == table]
+        if table is None:
+            return list_tree(spark, data_dir, {feed.folder for feed in own})
+        return read_table(spark, table).where(any_of(map(may_take, own)))
+
+    tables = {name: table_path(spark, data_dir, name) for name in {feed.table for feed in feeds}}
+    return union_all(map(files_in, set(tables.values())))
+
+
 def route_files(landing: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The files that belong to one of the feeds, older snapshots included, with its rules."""
     path = F.col("file_path")
@@ -125,48 +181,43 @@ def route_files(landing: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 def read_feeds(landing: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Decode the files that the feeds take, as `decode_files` does, and check each as a whole.
 
-    Adds ``chosen``, the indexes of the sheets to load; ``error_message``, null if the file is fit
-    to load; and ``data_rows``, the rows of the chosen sheets.
+    A summary row gets ``error_message``, null if the file is fit to load, and ``data_rows``.
     """
     files = route_files(landing, feeds)
     if any(feed.newest_only for feed in feeds):
         one_per_feed = newest_files(files.where("newest_only"), ["feed"]).collect()
         newest = F.col("file_path").isin([row.file_path for row in one_per_feed])
         files = files.where(~F.col("newest_only") | newest)
-    sheets = F.transform("chosen", lambda index: F.get("sheets", index))
-    problem = F.get(F.array_compact(F.transform(sheets, _sheet_problem)), 0)
-    row_total = F.aggregate(sheets, F.lit(0).cast("bigint"), lambda n, sheet: n + sheet.row_count)
+    problem = F.get(F.array_compact(F.transform("sheets", _sheet_problem)), 0)
+    row_total = F.aggregate("sheets", F.lit(0).cast("bigint"), lambda n, sheet: n + sheet.row_count)
+    wanted = files.drop("feed", "newest_only", "modified_at", "size_bytes")
     return (
-        decode_files(files.drop("feed", "newest_only", "modified_at"), decoding_tasks(landing))
-        .withColumn("chosen", _chosen_sheets())
+        decode_files(wanted, decoding_tasks(landing))
         .withColumns({"error_message": F.coalesce("read_error", problem), "data_rows": row_total})
-        .drop("known_columns", "sheet", "all_sheets", "read_error", "encoding", "format")
+        .drop("known_columns", "read_error")
     )
 
 
+def fit_blocks(decoded: DataFrame) -> DataFrame:
+    """The blocks of those files of `read_feeds` that proved fit to load once read to their end."""
+    failed = decoded.where(F.col("error_message").isNotNull()).select("file_path")
+    if fits_broadcast(failed):
+        failed = F.broadcast(failed)
+    return decoded.where(F.col("sheet_index").isNotNull()).join(failed, "file_path", "left_anti")
+
+
 def data_rows(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per data row in the chosen sheets of the fit files among `blocks`.
+    """One row per data row in the blocks.
 
     `columns` are found by name in each sheet's own header, and are null where absent or empty. A
     row also carries its file, its sheet, its ``row_index``, and all ``cells`` under the ``header``.
     """
     about_file = ["file_path", "source_file", "source_platform"]
-    sheet = F.get("sheets", "sheet_index")
+    about_sheet = ["sheet_index", "sheet_name", "sheet_count", "header"]
     places = {f"_place_{c}": F.array_position("header", c).cast("int") - 1 for c in columns}
-    fit = blocks.where(
-        F.col("error_message").isNull() & F.array_contains("chosen", F.col("sheet_index"))
-    ).select(
-        *about_file,
-        "sheet_index",
-        sheet["name"].alias("sheet_name"),
-        F.size("sheets").alias("sheet_count"),
-        sheet["header"].alias("header"),
-        "first_row",
-        "rows",
-    )
     cells = [blank_to_null(F.get("cells", place)) for place in places]
     return (
-        _spread_long_sheets(fit)
+        _spread_long_sheets(blocks.select(*about_file, *about_sheet, "first_row", "rows"))
         .withColumns(places)
         .select("*", F.posexplode("rows").alias("row_index", "cells"))
         .withColumn("row_index", F.col("first_row") + F.col("row_index"))
@@ -175,11 +226,6 @@ def data_rows(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def preferred_sheet(names: Column, wanted: Column | str) -> Column:
-    """The index of the sheet with the wanted name, or else of the first."""
-    return F.greatest(F.array_position(names, wanted) - 1, F.lit(0)).cast("int")
-
-
 def _spread_long_sheets(blocks: DataFrame) -> DataFrame:
     """Most files stay where they were decoded, but a large one is shared out among the tasks."""
     stays = F.col("first_row") < SPREAD_AFTER_ROWS
@@ -188,6 +234,7 @@ def _spread_long_sheets(blocks: DataFrame) -> DataFrame:
 
 
 def _route(number: int, feed: Feed) -> dict:
+    all_sheets = feed.source is None or feed.source in SHEET_NAME_COLUMNS
     return {
         "feed": number,
         "folder": feed.folder,
@@ -196,17 +243,12 @@ def _route(number: int, feed: Feed) -> dict:
         "newest_only": feed.newest_only,
         "source_name": feed.source_name,
         "known_columns": list(feed.source.columns) if feed.source else None,
-        "sheet": feed.sheet,
-        "all_sheets": feed.source is None or feed.source in SHEET_NAME_COLUMNS,
+        "wanted_name": None if all_sheets else feed.sheet,
+        "wanted_index": None if all_sheets else feed.sheet_index,
+        "header_row": feed.header_row,
     }
 
 
-def _chosen_sheets() -> Column:
-    preferred = preferred_sheet(F.col("sheets.name"), F.col("sheet"))
-    indexes = F.transform("sheets", lambda _, index: index)
-    return F.filter(indexes, lambda index: F.col("all_sheets") | (index == preferred))
-
-
 def _sheet_problem(sheet: Column) -> Column:
     unknown = F.array_except(sheet.header, F.col("known_columns"))
     return (

@@ -1,51 +1,83 @@
-"""The landing area: files that wait to be loaded, one row each."""
+"""The landing area: files that wait to be loaded, one row each.
 
+It is the folder tree ``landing``, or tables that stand for such a tree and suit millions of small
+files. A row has the relative ``file_path``, ``modified_at`` and ``size_bytes``, and then either the
+``file_bytes`` from a table or the ``location`` in the tree.
+"""
+
+from collections.abc import Iterable
+from functools import partial
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import small_frame, union_all
 from tallyhouse.operators.latest import latest_per_key
+from tallyhouse.sources import landing_tree
 from tallyhouse.storage.paths import StoragePath
+from tallyhouse.storage.scratch import materialize
 
-LANDING_SCHEMA = "file_path string, modified_at timestamp_ntz, file_bytes binary"
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+TABLE_SCHEMA = "file_path string, modified_at timestamp_ntz, file_bytes binary"
+LANDING_SCHEMA = f"{TABLE_SCHEMA}, size_bytes bigint, location string"
 
-LANDING_TABLE = "landing_files.parquet"
+LANDING_FILES, LANDING_WORKBOOKS = "landing_files", "landing_workbooks"
 LANDING_FOLDER = "landing"
 
-# A file is decoded in one task, which needs several times its size in memory.
-MAX_FILE_BYTES = 512 * 2**20
+cloudpickle.register_pickle_by_value(landing_tree)
 
 
 def read_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The waiting files as ``file_path`` (relative), ``modified_at`` and ``file_bytes``.
-
-    They come from the table ``landing_files.parquet`` in `data_dir`, which suits millions of small
-    files, or else from the folder tree ``landing`` there.
-    """
-    table = f"{data_dir}/{LANDING_TABLE}"
-    if StoragePath(spark, table).exists():
-        return spark.read.schema(LANDING_SCHEMA).parquet(table)
-    folder = f"{data_dir}/{LANDING_FOLDER}"
-    return as_landing(spark.read.load(folder, "binaryFile", recursiveFileLookup=True), folder)
-
-
-def as_landing(binary_files: DataFrame, folder: str) -> DataFrame:
-    """Give a ``binaryFile`` scan or stream of `folder` the columns of the landing area.
-
-    The path is taken from the file metadata, so that filters on it skip files unread. A file that
-    is too large has null bytes, so that it fails alone and does not take its task down.
-    """
-    root = StoragePath(binary_files.sparkSession, folder).absolute()
-    encoded = F.regexp_replace("_metadata.file_path", r"^[^:]+:(//[^/]*)?", "")
-    absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    listing = [
-        F.substr(absolute, F.lit(len(root.rstrip("/")) + 2)).alias("file_path"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-    ]
-    fits = F.col("length") <= MAX_FILE_BYTES
-    readable = binary_files.where(fits).select(*listing, F.col("content").alias("file_bytes"))
-    return union_all([readable, binary_files.where(~fits).select(*listing)])
+    """All files of the table ``landing_files`` in `data_dir`, or else of the folder tree."""
+    if path := table_path(spark, data_dir, LANDING_FILES):
+        return read_table(spark, path)
+    return list_tree(spark, data_dir, [""], with_subfolders=True)
+
+
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The landing table of this name, else ``landing_files``, else None for the folder tree."""
+    paths = (f"{data_dir}/{table}.parquet" for table in (name, LANDING_FILES))
+    return next((path for path in paths if StoragePath(spark, path).exists()), None)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The files of a landing table."""
+    return as_landing(spark.read.schema(TABLE_SCHEMA).parquet(path))
+
+
+def as_landing(table: DataFrame) -> DataFrame:
+    """Give a scan or stream of a landing table all columns of the landing area."""
+    size = F.octet_length("file_bytes").cast("bigint")
+    return table.withColumns({"size_bytes": size, "location": F.lit(None).cast("string")})
+
+
+def list_tree(
+    spark: SparkSession, data_dir: str, folders: Iterable[str], with_subfolders: bool = False
+) -> DataFrame:
+    """The files in these folders of the tree as of now, listed by tasks and without being read."""
+    tree = StoragePath(spark, f"{data_dir}/{LANDING_FOLDER}")
+    if not tree.exists():
+        raise FileNotFoundError(f"{data_dir} has no landing area")
+    list_folders = partial(landing_tree.list_folders, tree.uri())
+    schema = from_arrow_schema(landing_tree.ENTRIES, prefer_timestamp_ntz=True)
+    unlisted = small_frame(spark, [{"folder": folder} for folder in folders], "folder string")
+    levels = []
+    while not levels or with_subfolders and not unlisted.isEmpty():
+        levels.append(materialize(unlisted.mapInArrow(list_folders, schema)))
+        subfolders = levels[-1].where("NOT is_file").select(F.col("file_path").alias("folder"))
+        unlisted = subfolders.repartition(spark.sparkContext.defaultParallelism, "folder")
+    return (
+        union_all(levels)
+        .where("is_file")
+        .select(
+            "file_path",
+            "modified_at",
+            F.lit(None).cast("binary").alias("file_bytes"),
+            "size_bytes",
+            F.concat(F.lit(f"{tree.uri()}/"), "file_path").alias("location"),
+        )
+    )
 
 
 def newest_files(files: DataFrame, group: list[str]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Bytes of one workbook to cell texts. Runs inside the tasks of `decode_files`.
+"""One workbook as streams of cell texts. Runs inside the tasks of `decode_files`.
 
 Spark has no spreadsheet source. Only stored values are read: strings verbatim, numbers as stored,
 date-formatted numbers as ``YYYY-MM-DD``, Booleans as ``True`` or ``False`` and formulas as their
@@ -6,25 +6,19 @@ last result. Empty cells and error cells have no value, and macros are ignored.
 """
 
 import io
-import math
 import posixpath
-import re
-import struct
 import zipfile
 from collections.abc import Iterator
-from datetime import date, timedelta
 from functools import reduce
+from typing import BinaryIO
 from xml.etree import ElementTree
 
-import pandas as pd
+from tallyhouse.sources.cell_numbers import Numbers
+from tallyhouse.sources.legacy_workbook import LegacyWorkbook
 
-# The texts of a row's cells by column number.
-Cells = dict[int, str | None]
-Sheet = tuple[str, Iterator[Cells]]
-
-# The built-in number formats of ECMA-376 that show a date.
-_BUILT_IN_DATE_FORMATS = {14, 15, 16, 17, 22, 27, 28, 29, 30, 31, 36, 50, 51, 54, 57, 58}
-_FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
+# Each stored row's number, from 0, and the texts of its cells by column number.
+Rows = Iterator[tuple[int, dict[int, str | None]]]
+Sheet = tuple[str, Rows]
 
 # Record types of the binary workbook format [MS-XLSB].
 _ROW, _RK, _BOOL, _REAL, _STRING, _SHARED = 0, 2, 4, 5, 6, 7
@@ -33,22 +27,20 @@ _SHARED_ITEM, _FORMAT, _STYLE, _RICH_STRING = 19, 44, 47, 62
 _PROPERTIES, _SHEET, _BEGIN_CELL_STYLES = 153, 156, 617
 
 
-def read_sheets(content: bytes, suffix: str) -> list[Sheet]:
-    """The name and rows of every sheet, in workbook order."""
+def read_sheets(stream: BinaryIO, suffix: str) -> list[Sheet]:
+    """The name and rows of every sheet, in workbook order. Rows are read on demand."""
     if suffix == "xls":
-        return _legacy_sheets(content)
-    return (_BinaryWorkbook if suffix == "xlsb" else _XmlWorkbook)(content).sheets()
+        return LegacyWorkbook(stream.read()).sheets()
+    return (_BinaryWorkbook if suffix == "xlsb" else _XmlWorkbook)(stream).sheets()
 
 
 class _Package:
-    """What the XML and the binary format share: a zip of related parts, and date styles."""
+    """What the XML and the binary format share: a zip of related parts."""
 
-    def __init__(self, content: bytes):
-        self.archive = zipfile.ZipFile(io.BytesIO(content))
+    def __init__(self, stream: BinaryIO):
+        self.archive = zipfile.ZipFile(stream)
         self.main = self.links("")["officeDocument"]
         self.parts = self.links(self.main)
-        self.date_styles: set[int] = set()
-        self.counts_from_1904 = False
 
     def links(self, part: str) -> dict[str, str]:
         """The parts that a part refers to, by link id and by kind of link."""
@@ -60,27 +52,9 @@ class _Package:
             found[link.get("Id")] = found[posixpath.basename(link.get("Type"))] = target
         return found
 
-    def optional_part(self, kind: str, default: bytes) -> bytes:
+    def optional_part(self, kind: str, default: bytes) -> BinaryIO:
         present = self.parts.get(kind) in self.archive.namelist()
-        return self.archive.read(self.parts[kind]) if present else default
-
-    def learn_styles(self, format_ids: list[int], codes: dict[int, str]) -> None:
-        def shows_date(format_id: int) -> bool:
-            if format_id not in codes:
-                return format_id in _BUILT_IN_DATE_FORMATS
-            letters = set(_FORMAT_LITERALS.sub("", codes[format_id]).lower())
-            return bool(letters & set("dy")) or ("m" in letters and not letters & set("hs"))
-
-        self.date_styles = {style for style, id_ in enumerate(format_ids) if shows_date(id_)}
-
-    def number(self, text: str, style: int) -> str:
-        if style not in self.date_styles:
-            return text
-        epoch = date(1904, 1, 1) if self.counts_from_1904 else date(1899, 12, 30)
-        try:
-            return (epoch + timedelta(days=math.floor(float(text)))).isoformat()
-        except (OverflowError, ValueError):
-            return text
+        return self.archive.open(self.parts[kind]) if present else io.BytesIO(default)
 
 
 class _XmlWorkbook(_Package):
@@ -90,13 +64,13 @@ class _XmlWorkbook(_Package):
         book = ElementTree.fromstring(self.archive.read(self.main))
         self.namespace = book.tag.removesuffix("workbook")
         systems = [settings.get("date1904") for settings in book.iterfind("{*}workbookPr")]
-        self.counts_from_1904 = systems in (["1"], ["true"])
-        shared = ElementTree.fromstring(self.optional_part("sharedStrings", b"<none/>"))
+        shared = ElementTree.parse(self.optional_part("sharedStrings", b"<none/>"))
         self.strings = [self.string(item) for item in shared.iterfind("{*}si")]
-        styles = ElementTree.fromstring(self.optional_part("styles", b"<none/>"))
-        self.learn_styles(
+        styles = ElementTree.parse(self.optional_part("styles", b"<none/>"))
+        self.numbers = Numbers(
             [int(style.get("numFmtId", 0)) for style in styles.iterfind("{*}cellXfs/*")],
             {int(f.get("numFmtId")): f.get("formatCode") for f in styles.iterfind("{*}numFmts/*")},
+            counts_from_1904=systems in (["1"], ["true"]),
         )
         return [
             (sheet.get("name"), self.rows(self.parts[link]))
@@ -105,15 +79,16 @@ class _XmlWorkbook(_Package):
             if attribute.endswith("}id")
         ]
 
-    def rows(self, part: str) -> Iterator[Cells]:
-        row_tag = f"{self.namespace}row"
+    def rows(self, part: str) -> Rows:
+        row_tag, number = f"{self.namespace}row", 0
         for _, element in ElementTree.iterparse(self.archive.open(part)):
             if element.tag == row_tag:
                 cells, column = {}, 0
                 for cell in element:
                     column = _column_number(cell.get("r", "")) or column + 1
                     cells[column] = self.value(cell)
-                yield cells
+                number = int(element.get("r", number + 1))
+                yield number - 1, cells
                 element.clear()
 
     def value(self, cell: ElementTree.Element) -> str | None:
@@ -125,7 +100,7 @@ class _XmlWorkbook(_Package):
         if kind == "s":
             return self.strings[int(text)]
         if kind == "n":
-            return self.number(text, int(cell.get("s", 0)))
+            return self.numbers.written(text, int(cell.get("s", 0)))
         if kind == "b":
             return str(text in ("1", "true"))
         return text.partition("T")[0] if kind == "d" else text
@@ -149,25 +124,25 @@ class _BinaryWorkbook(_Package):
                 format_ids.clear()
             elif kind == _STYLE:
                 format_ids.append(_unsigned(body[2:4]))
-        self.learn_styles(format_ids, codes)
-        sheets = []
-        for kind, body in _records(self.archive.read(self.main)):
+        sheets, counts_from_1904 = [], False
+        for kind, body in _records(self.archive.open(self.main)):
             if kind == _PROPERTIES:
-                self.counts_from_1904 = bool(body[0] & 1)
+                counts_from_1904 = bool(body[0] & 1)
             elif kind == _SHEET:
                 link = _wide_string(body, 8)
                 sheets.append((_wide_string(body, 12 + 2 * len(link)), self.rows(self.parts[link])))
+        self.numbers = Numbers(format_ids, codes, counts_from_1904)
         return sheets
 
-    def rows(self, part: str) -> Iterator[Cells]:
-        cells: Cells = {}
-        for kind, body in _records(self.archive.read(part)):
+    def rows(self, part: str) -> Rows:
+        number, cells = 0, {}
+        for kind, body in _records(self.archive.open(part)):
             if kind == _ROW:
-                yield cells
-                cells = {}
+                yield number, cells
+                number, cells = _unsigned(body[:4]), {}
             elif kind <= _FORMULA_BOOL or kind == _RICH_STRING:
                 cells[_unsigned(body[:4])] = self.value(kind, _unsigned(body[4:7]), body[8:])
-        yield cells
+        yield number, cells
 
     def value(self, kind: int, style: int, data: bytes) -> str | None:
         if kind == _SHARED:
@@ -177,31 +152,8 @@ class _BinaryWorkbook(_Package):
         if kind in (_BOOL, _FORMULA_BOOL):
             return str(bool(data[0]))
         if kind in (_REAL, _FORMULA_REAL):
-            return self.number(_as_text(struct.unpack_from("<d", data)[0]), style)
-        if kind == _RK:
-            # Thirty bits of an integer (bit 1) or of a double, in hundredths if bit 0 is set.
-            (bits,) = struct.unpack_from("<i", data)
-            (real,) = struct.unpack("<d", struct.pack("<ii", 0, bits & ~3))
-            number = bits >> 2 if bits & 2 else real
-            return self.number(_as_text(number / 100 if bits & 1 else number), style)
-        return None
-
-
-def _legacy_sheets(content: bytes) -> list[Sheet]:
-    """``.xls`` needs the optional package xlrd on the executors; without it the file fails."""
-    frames = pd.read_excel(
-        io.BytesIO(content), None, header=None, dtype=object, na_filter=False, engine="xlrd"
-    )
-    return [
-        (name, (dict(enumerate(map(_as_text, row))) for row in frame.itertuples(index=False)))
-        for name, frame in frames.items()
-    ]
-
-
-def _as_text(value: object) -> str | None:
-    if isinstance(value, float):
-        return None if math.isnan(value) else repr(value).removesuffix(".0")
-    return value.isoformat()[:10] if isinstance(value, date) else str(value)
+            return self.numbers.double(data, style)
+        return self.numbers.packed(data, style) if kind == _RK else None
 
 
 def _column_number(address: str) -> int:
@@ -209,15 +161,15 @@ def _column_number(address: str) -> int:
     return reduce(lambda number, letter: number * 26 + letter - ord("A") + 1, letters, 0)
 
 
-def _records(part: bytes) -> Iterator[tuple[int, bytes]]:
-    stream = io.BytesIO(part)
+def _records(part: BinaryIO) -> Iterator[tuple[int, bytes]]:
+    stream = io.BufferedReader(part)
 
-    def varint() -> int:
-        (byte,) = stream.read(1)
-        return byte if byte < 0x80 else byte & 0x7F | varint() << 7
+    def varint(first: bytes) -> int:
+        (byte,) = first
+        return byte if byte < 0x80 else byte & 0x7F | varint(stream.read(1)) << 7
 
-    while stream.tell() < len(part):
-        kind, size = varint(), varint()
+    while first := stream.read(1):
+        kind, size = varint(first), varint(stream.read(1))
         if len(body := stream.read(size)) < size:
             raise ValueError("a record is cut off")
         yield kind, body

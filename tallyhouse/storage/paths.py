@@ -1,5 +1,8 @@
 """Look at folders through Hadoop, so that local, HDFS and object-store paths all work."""
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +10,8 @@ class StoragePath:
     """A file or folder as the cluster sees it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -20,25 +24,39 @@ class StoragePath:
         """One spelling for all ways to write this path."""
         return self._files.makeQualified(self._path).toString()
 
-    def absolute(self) -> str:
-        """The path from the root of its file system, without scheme and host."""
-        return self._files.makeQualified(self._path).toUri().getPath()
-
     def names(self) -> list[str]:
         """The names directly in this folder; none if it is absent."""
         if not self.exists():
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def names_holding(self, marker: str) -> list[str]:
+        """The names of the subfolders that hold a file called `marker`."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self._path.toString())
+        found = self._files.globStatus(self._new_path(f"{literal}/*/{marker}")) or ()
+        return [entry.getPath().getParent().getName() for entry in found]
+
+    def has_visible_entries(self) -> bool:
+        return any(not name.startswith(("_", ".")) for name in self.names())
+
     def size_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and remove it when the application ends."""
+    def make_temporary_folder(self) -> Callable[[], None]:
+        """Create this folder, which must be new, and remove it when the application ends.
+
+        Returns a function that removes it sooner.
+        """
         if self.exists():
             raise FileExistsError(self._path.toString())
         self.make_folder()
         self._files.deleteOnExit(self._path)
+
+        def remove() -> None:
+            self._files.delete(self._path, True)
+            self._files.cancelDeleteOnExit(self._path)
+
+        return remove

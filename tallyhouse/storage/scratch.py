@@ -2,19 +2,37 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.storage.paths import StoragePath
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder that all executors can reach. It lasts until the application ends."""
+    """A new folder that all executors can reach.
+
+    It lasts until the enclosing `temporary_scratch` ends, or else until the application does.
+    """
     folder = f"{_shared_folder(spark).rstrip('/')}/tallyhouse-{uuid.uuid4().hex}"
-    StoragePath(spark, folder).make_temporary_folder()
+    remove = StoragePath(spark, folder).make_temporary_folder()
+    if cleanup := _cleanup.get():
+        cleanup.callback(remove)
     return folder
 
 
+@contextmanager
+def temporary_scratch() -> Iterator[None]:
+    """Remove the scratch folders made inside on leaving. No frame that reads them may be kept."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as read back from a scratch table.
 
@@ -32,6 +50,6 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.startswith("local"):
+    if context.master.partition("[")[0] == "local":
         return tempfile.gettempdir()
     raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")

@@ -17,28 +17,32 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from tallyhouse.operators.frames import small_frame, union_all
-from tallyhouse.operators.latest import latest_per_key
+from tallyhouse.operators.latest import deciding_order, latest_per_key
+from tallyhouse.storage.buckets import as_buckets, bucket_of, only_buckets, write_buckets
 from tallyhouse.storage.paths import StoragePath
 
 _FULL, _ADDED, _CHANGED = "full", "added", "changed"
-_FOLDER_NAME = re.compile(rf"(\d+)-({_FULL}|{_ADDED}|{_CHANGED})-(.+)")
+_FOLDER_NAME = re.compile(rf"(\d+)-({_FULL}|{_ADDED}|{_CHANGED})-(.+?)(?:\.(\d+)-buckets)?")
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 _CHANGE_COLUMNS = [StructField("_deleted", BooleanType()), StructField("_revision", IntegerType())]
+_MONTH = "year_month"
 
-# Changes are folded into a new full copy once they are this many and half the size of the rest,
-# which bounds both the work of a read and how often a row is rewritten.
+# Changes are folded into a new full copy once they are this many and a tenth the size of the rest,
+# or else once they are very many. That bounds the work of a read and how often a row is rewritten.
 _COMPACT_AFTER_CHANGES = 8
+_MOST_CHANGES = 32
 
 
 class _Write(NamedTuple):
     number: int
     kind: str
     label: str
+    buckets: int
     folder: str
 
 
@@ -50,6 +54,8 @@ class Table:
         key: Non-null columns that identify a row. Needed for upserts.
         order: Of several rows with one key the greatest by these columns counts. Without them,
             and among equals, the one written last counts.
+        bucketed: Full copies are bucketed by the key, so that only changes are shuffled on reading.
+        by_month_of: Full copies are instead partitioned by the month of this date column.
     """
 
     def __init__(
@@ -59,11 +65,15 @@ class Table:
         schema: str | None = None,
         key: Sequence[str] = (),
         order: Sequence[str] = (),
+        bucketed: bool = False,
+        by_month_of: str | None = None,
     ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.order = list(order)
+        self.bucketed = bucketed
+        self.by_month_of = by_month_of
         self._schema = StructType.fromDDL(schema) if schema else None
 
     def create(self) -> None:
@@ -73,35 +83,49 @@ class Table:
     def is_written(self) -> bool:
         return bool(self._live_writes())
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not affect the returned frame."""
-        settled, changes = self._live_rows()
-        if changes is None:
-            return settled
-        if settled is None:
-            return self._resolve(changes)
-        keys = changes.select(*self.key)
-        rivals = [settled.join(keys, self.key, "left_semi")] if self.order else []
-        contested = self._resolve(union_all([changes, *rivals]))
-        return contested.unionByName(settled.join(keys, self.key, "left_anti"))
+    def read(self, columns: Sequence[str] = (), months: tuple[int, int] | None = None) -> DataFrame:
+        """The current rows. Later writes do not affect the returned frame.
+
+        Args:
+            columns: Naming those needed spares reading others to compare rows with their changes.
+            months: Only from the first to the last of these, as in ``(202401, 202403)``.
+        """
+        settled, changed = _split(self._live_writes())
+        rows = self._scan(settled or changed, months)
+        if settled and changed:
+            if len(settled) == 1 and settled[0].buckets:
+                rows = as_buckets(rows, settled[0].folder, self.key, settled[0].buckets)
+            rows = self._apply(rows, self._scan(changed), columns or rows.columns)
+        elif changed:
+            rows = self._resolve(rows, columns or rows.columns)
+        if months:
+            rows = rows.where(self._month().between(*months))
+        return rows.select(*columns) if columns else rows
 
     def read_matching(self, wanted: DataFrame, ignoring: str | None = None) -> DataFrame:
         """The current rows that agree with a row of `wanted` in all of its columns.
 
         Those must be columns that never change for a key. Given the label of the last upsert as
-        `ignoring`, the rows are those from before it.
+        `ignoring`, the rows are those from before it. Only the buckets of wanted keys are opened,
+        and within files only the range of the first column is read.
         """
-        settled, changes = self._live_rows(ignoring)
-        rows = union_all([part for part in (changes, settled) if part is not None])
-        # Unlike the join, a range reaches the scan. If ids grow with time, it skips the history.
+        settled, changed = _split([w for w in self._live_writes() if w.label != ignoring])
+        count = settled[0].buckets if len(settled) == 1 and wanted.columns == self.key else 0
         leading = F.col(wanted.columns[0])
-        nearby = rows.where(leading.between(*wanted.agg(F.min(leading), F.max(leading)).first()))
-        matching = nearby.join(wanted, wanted.columns, "left_semi").select(*rows.columns)
-        return matching if changes is None else self._resolve(matching)
-
-    def replace(self, rows: DataFrame, **writer_options) -> DataFrame:
+        touched = F.collect_set(bucket_of(wanted.columns, count or 1))
+        least, greatest, buckets = wanted.agg(F.min(leading), F.max(leading), touched).first()
+
+        parts = [self._scan(changed)] if changed else []
+        if settled or not changed:
+            scan = self._scan(settled)
+            parts.append(only_buckets(scan, buckets) if count else scan)
+        nearby = union_all(parts).where(leading.between(least, greatest))
+        matching = nearby.join(wanted, wanted.columns, "left_semi").select(*nearby.columns)
+        return self._resolve(matching, matching.columns) if changed else matching
+
+    def replace(self, rows: DataFrame, label: str | None = None, **writer_options) -> DataFrame:
         """Make these rows the whole table, and return them as stored."""
-        return self._write(rows, _FULL, None, **writer_options)
+        return self._write(rows, _FULL, label, **writer_options)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows and return them as stored. A label that was already written is skipped."""
@@ -127,9 +151,16 @@ class Table:
         """Fold all changes into one full copy."""
         self.replace(self.read())
 
+    def live_folders(self) -> list[str]:
+        """Where the finished writes that still count went, the last one first."""
+        return [write.folder for write in self._live_writes()]
+
     def newest_folder(self) -> str:
-        """Where the last finished write went."""
-        return self._live_writes()[0].folder
+        return self.live_folders()[0]
+
+    def newest_label(self) -> str:
+        """The label of the last finished write; empty if there is none."""
+        return next((write.label for write in self._live_writes()), "")
 
     def obsolete_folders(self) -> list[str]:
         """Folders that no new reader needs: replaced content and abandoned writes."""
@@ -139,65 +170,108 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str, label: str | None, **options) -> DataFrame:
         self._schema = rows.drop("_deleted").schema
-        if earlier := self._finished_write(label):
-            folder = earlier.folder
+        write = self._finished_write(label)
+        if not write:
+            has_layout = kind == _FULL and bool(self.bucketed or self.by_month_of)
+            write = self._save(rows, kind, label, has_layout, options)
+            if has_layout and not StoragePath(self.spark, write.folder).has_visible_entries():
+                # No rows make no bucket and no partition, and so no file that tells the columns.
+                write = self._save(rows.limit(0), kind, label, False, options)
+        return self._scan([write]).drop("_deleted", "_revision")
+
+    def _save(
+        self, rows: DataFrame, kind: str, label: str | None, has_layout: bool, options: dict
+    ) -> _Write:
+        number = 1 + max((write.number for write in self._all_writes()), default=0)
+        name = f"{number:06d}-{kind}-{label or uuid.uuid4()}"
+        options = {**options, **_MARK_SUCCESS}
+        if kind == _CHANGED:
+            rows = rows.withColumn("_revision", F.lit(number))
+        if not has_layout:
+            rows.write.options(**options).parquet(f"{self.path}/{name}")
+        elif self.by_month_of:
+            months = rows.withColumn(_MONTH, self._month()).hint("rebalance", _MONTH)
+            writer = months.sortWithinPartitions(_MONTH, self.by_month_of).write.options(**options)
+            writer.partitionBy(_MONTH).parquet(f"{self.path}/{name}")
         else:
-            number = 1 + max((write.number for write in self._all_writes()), default=0)
-            folder = f"{self.path}/{number:06d}-{kind}-{label or uuid.uuid4()}"
-            if kind == _CHANGED:
-                rows = rows.withColumn("_revision", F.lit(number))
-            rows.write.options(**options, **_MARK_SUCCESS).parquet(folder)
-        return self.spark.read.schema(self._schema).parquet(folder)
-
-    def _resolve(self, candidates: DataFrame) -> DataFrame:
-        winners = latest_per_key(candidates, self.key, [*self.order, "_revision"])
+            # As many buckets as shuffle partitions: rows that were deduplicated already lie so.
+            count = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            name += f".{count}-buckets"
+            writer = rows.repartition(count, *self.key).write.options(**options)
+            write_buckets(self.spark, writer, f"{self.path}/{name}", self.key, count)
+        return self._named([name])[0]
+
+    def _month(self) -> Column:
+        return F.year(self.by_month_of) * 100 + F.month(self.by_month_of)
+
+    def _apply(self, settled: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """One pass over the settled rows, each meeting the best change of its key."""
+        order = deciding_order(self.order, columns)
+        needed = {*columns, *order, self.by_month_of} - set(self.key)
+        values = [name for name in settled.columns if name in needed]
+        best = latest_per_key(changes, self.key, [*order, "_revision"])
+        old = F.struct(F.lit(False).alias("_deleted"), *values).alias("old")
+        new = F.struct("_deleted", *values).alias("new")
+        both = settled.select(*self.key, old).join(best.select(*self.key, new), self.key, "full")
+        old_stays = F.col("new").isNull()
+        if order:
+            ranks = [F.struct(*[f"{side}.{name}" for name in order]) for side in ("old", "new")]
+            old_stays |= ranks[0] > ranks[1]
+        winner = F.when(old_stays, F.col("old")).otherwise(F.col("new"))
+        picked = [winner[name].alias(name) for name in values]
+        rows = both.where(~winner["_deleted"]).select(*self.key, *picked)
+        return rows.select(*[name for name in settled.columns if name in rows.columns])
+
+    def _resolve(self, candidates: DataFrame, columns: Sequence[str]) -> DataFrame:
+        order = [*deciding_order(self.order, columns), "_revision"]
+        winners = latest_per_key(candidates, self.key, order)
         return winners.where(~F.col("_deleted").eqNullSafe(True)).drop("_revision", "_deleted")
 
-    def _live_rows(self, ignoring: str | None = None) -> tuple[DataFrame | None, DataFrame | None]:
-        """The settled rows and the changes on top of them; at least one is not None."""
-        settled, changes = _split([w for w in self._live_writes() if w.label != ignoring])
-        if settled or changes:
-            return self._scan(settled), self._scan(changes)
-        if self._schema is None:
+    def _scan(self, writes: list[_Write], months: tuple[int, int] | None = None) -> DataFrame:
+        if not writes and self._schema is None:
             raise FileNotFoundError(f"{self.path} has not been written yet")
-        return small_frame(self.spark, [], self._schema), None
-
-    def _scan(self, writes: list[_Write]) -> DataFrame | None:
         if not writes:
-            return None
+            return small_frame(self.spark, [], self._schema)
         reader = self.spark.read
         if self._schema is not None:
             extra = _CHANGE_COLUMNS if writes[0].kind == _CHANGED else []
             reader = reader.schema(StructType([*self._schema, *extra]))
-        return reader.parquet(*[write.folder for write in writes])
+        rows = reader.parquet(*[write.folder for write in writes])
+        if _MONTH not in rows.columns:
+            return rows
+        return (rows.where(F.col(_MONTH).between(*months)) if months else rows).drop(_MONTH)
 
     def _needs_compaction(self) -> bool:
         settled, changes = _split(self._live_writes())
-        if len(changes) < _COMPACT_AFTER_CHANGES:
-            return False
-        return 2 * self._size_bytes(changes) >= self._size_bytes(settled)
+        if not _COMPACT_AFTER_CHANGES <= len(changes) < _MOST_CHANGES:
+            return len(changes) >= _MOST_CHANGES
+        return 10 * self._size_bytes(changes) >= self._size_bytes(settled)
 
     def _size_bytes(self, writes: list[_Write]) -> int:
         return sum(StoragePath(self.spark, write.folder).size_bytes() for write in writes)
 
     def _live_writes(self) -> list[_Write]:
         live = []
-        for write in filter(self._is_finished, reversed(self._all_writes())):
+        for write in self._finished_writes():
             live.append(write)
             if write.kind == _FULL:
                 break
         return live
 
-    def _all_writes(self) -> list[_Write]:
-        names = map(_FOLDER_NAME.fullmatch, StoragePath(self.spark, self.path).names())
-        return sorted(_Write(int(n[1]), n[2], n[3], f"{self.path}/{n[0]}") for n in names if n)
-
     def _finished_write(self, label: str | None) -> _Write | None:
-        labelled = [write for write in self._all_writes() if write.label == label] if label else []
-        return next(filter(self._is_finished, labelled), None)
+        return label and next((w for w in self._finished_writes() if w.label == label), None)
+
+    def _finished_writes(self) -> list[_Write]:
+        return self._named(StoragePath(self.spark, self.path).names_holding("_SUCCESS"))[::-1]
+
+    def _all_writes(self) -> list[_Write]:
+        return self._named(StoragePath(self.spark, self.path).names())
 
-    def _is_finished(self, write: _Write) -> bool:
-        return StoragePath(self.spark, f"{write.folder}/_SUCCESS").exists()
+    def _named(self, names: list[str]) -> list[_Write]:
+        return sorted(
+            _Write(int(found[1]), found[2], found[3], int(found[4] or 0), f"{self.path}/{found[0]}")
+            for found in filter(None, map(_FOLDER_NAME.fullmatch, names))
+        )
 
 
 def _split(writes: list[_Write]) -> tuple[list[_Write], list[_Write]]:

@@ -1,6 +1,6 @@
 """The folder that holds the three layers and the control tables."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,10 +63,9 @@ class Warehouse:
         for name in CONTROL_SCHEMAS:
             self.control_table(name).create()
 
-    def table(
-        self, layer: str, name: str, key: Sequence[str] = (), order: Sequence[str] = ()
-    ) -> Table:
-        return Table(self.spark, f"{self.root}/{layer}/{name}", key=key, order=order)
+    def table(self, layer: str, name: str, **layout) -> Table:
+        """A table of this warehouse, with the options of `Table`."""
+        return Table(self.spark, f"{self.root}/{layer}/{name}", **layout)
 
     def all_tables(self) -> list[Table]:
         """Every table folder under `root`, the streams' own included."""

@@ -12,15 +12,18 @@ from tallyhouse.plans.silver import typed_rows
 from tallyhouse.sources import feeds
 from tallyhouse.sources.specs import RETURNS, SALES
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.runner import StreamJob
+from tallyhouse.streaming.runner import BATCH_BYTES, StreamJob
 
 
 def stream_load_sales_files(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Load and log the sales files that are new since the last run; return all rows loaded."""
     warehouse = Warehouse(spark, warehouse_dir, data_dir)
-    job = StreamJob(warehouse, "load_sales_files")
+    job = StreamJob(warehouse, "load_sales_files", batch_bytes)
 
     def take_in(files: DataFrame, batch_id: str) -> None:
         load_feeds(warehouse, files, [feeds.SALES], Batch(batch_id))
@@ -30,7 +33,10 @@ def stream_load_sales_files(
 
 
 def stream_returns_to_fact(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Carry new return files through Bronze into the returns fact, and return the fact.
 
@@ -39,7 +45,7 @@ def stream_returns_to_fact(
     from Bronze gives the same fact.
     """
     models = Models.for_update(spark, data_dir, warehouse_dir)
-    job = StreamJob(models.warehouse, "returns_to_fact")
+    job = StreamJob(models.warehouse, "returns_to_fact", batch_bytes)
     if not models.is_stored("fact_returns"):
         models.build("fact_returns")
     load_time = job.state("load_time")

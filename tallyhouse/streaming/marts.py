@@ -2,32 +2,39 @@
 
 A streaming aggregate cannot take back a row that a correction replaces. Each stream therefore keeps
 the latest row per key and running sums per mart row. A batch adds its winners to the sums,
-subtracts the rows they displace, and rewrites only the mart rows that this touches.
+subtracts the rows they displace, and rewrites only the mart rows that this touches. A mart that
+another job wrote last is first replaced from the sums, so the two are never mixed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero, ratio, total
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.latest import latest_per_key
+from tallyhouse.operators.latest import deciding_order, latest_per_key
 from tallyhouse.plans import marts
 from tallyhouse.plans.models import Models
-from tallyhouse.plans.silver import TARGET_KEY, VERSION_ORDER, deciding_order, typed_rows
+from tallyhouse.plans.silver import TARGET_KEY, VERSION_ORDER, typed_rows
 from tallyhouse.sources.specs import DISTRIBUTOR_ORDERS, DISTRIBUTORS, SALES, TARGETS, Source
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.table import Table
-from tallyhouse.streaming.runner import StreamJob
+from tallyhouse.streaming.runner import BATCH_BYTES, StreamJob
+
+# Starts the label of every write that a stream makes to a mart.
+_STREAMED = "streamed-"
 
 
 def stream_sales_vs_target(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Apply new sales lines, corrections and plan revisions to the sales mart, and return it."""
     models = Models.for_update(spark, data_dir, warehouse_dir)
-    job = StreamJob(models.warehouse, "sales_vs_target")
+    job = StreamJob(models.warehouse, "sales_vs_target", batch_bytes)
     lines = _latest_rows(job, SALES, ["employee_id", "order_date", "net_amount"])
     months = job.state("months", TARGET_KEY)
     mart = models.table("mart_sales_vs_target")
@@ -46,13 +53,14 @@ def stream_sales_vs_target(
             ]
         )
         sums = [*_sums("net_amount"), F.max("plan").alias("plan")]
-        touched = _accumulate(months, changes, sums, batch_id).withColumns(
-            {
-                "actual_sales": _sum_or_null("net_amount"),
-                "target_revenue": F.col("plan.target_revenue"),
-            }
-        )
-        mart.upsert(touched.select(*marts.target_comparison(), "is_empty"), batch_id, "is_empty")
+        _update_mart(mart, months, _accumulate(months, changes, sums, batch_id), compare, batch_id)
+
+    def compare(sums: DataFrame) -> DataFrame:
+        amounts = {
+            "actual_sales": _sum_or_null("net_amount"),
+            "target_revenue": F.col("plan.target_revenue"),
+        }
+        return sums.withColumns(amounts).select(*marts.target_comparison(), "row_count")
 
     # One query reads both tables, so the mart has a single writer and a single checkpoint.
     both = union_all(
@@ -64,14 +72,17 @@ def stream_sales_vs_target(
 
 
 def stream_distributor_performance(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Apply new orders and delivery updates to the distributor mart, and return it.
 
     A row shows its distributor as of the last run that touched it; a rebuild refreshes them all.
     """
     models = Models.for_update(spark, data_dir, warehouse_dir)
-    job = StreamJob(models.warehouse, "distributor_performance")
+    job = StreamJob(models.warehouse, "distributor_performance", batch_bytes)
     amounts = ["gross_amount", "delivered_amount", "fill_rate_pct"]
     orders = _latest_rows(job, DISTRIBUTOR_ORDERS, ["distributor_id", "ontime_delivery", *amounts])
     totals = job.state("totals", DISTRIBUTORS.key)
@@ -83,17 +94,18 @@ def stream_distributor_performance(
         on_time = F.when(marts.is_on_time(), F.col("row_count")).otherwise(0).alias("on_time")
         changes = moves.select("distributor_id", "row_count", on_time, *_signed(*amounts))
         sums = [*_sums(*amounts), F.sum("on_time").alias("on_time")]
-        touched = _accumulate(totals, changes, sums, batch_id).join(distributors, "distributor_id")
-        rows = touched.select(
+        _update_mart(mart, totals, _accumulate(totals, changes, sums, batch_id), rate, batch_id)
+
+    def rate(sums: DataFrame) -> DataFrame:
+        return sums.join(distributors, "distributor_id").select(
             *marts.DISTRIBUTOR_COLUMNS,
             F.col("row_count").alias("order_count"),
             _sum_or_null("gross_amount").alias("total_gross_amount"),
             _sum_or_null("delivered_amount").alias("total_delivered_amount"),
             ratio(F.col("fill_rate_pct"), F.col("fill_rate_pct_count")).alias("avg_fill_rate_pct"),
             ratio(F.col("on_time"), F.col("row_count")).alias("ontime_rate"),
-            "is_empty",
+            "row_count",
         )
-        mart.upsert(rows, batch_id, "is_empty")
 
     job.run(job.bronze_rows(DISTRIBUTOR_ORDERS), take_in)
     return mart.read()
@@ -120,13 +132,29 @@ def _net_changes(latest: Table, loads: DataFrame, batch_id: str) -> DataFrame:
 
 
 def _accumulate(totals: Table, changes: DataFrame, sums: list[Column], batch_id: str) -> DataFrame:
-    """Fold changes into the running sums, and return the touched sums with ``is_empty``."""
+    """Fold changes into the running sums, and return the touched sums."""
     touched = changes.groupBy(*totals.key).agg(*sums)
     if totals.is_written():
         touched = materialize(touched)
         stored = totals.read_matching(touched.select(*totals.key))
         touched = touched.unionByName(stored).groupBy(*totals.key).agg(*sums)
-    return totals.upsert(touched, batch_id).withColumn("is_empty", or_zero("row_count") == 0)
+    return totals.upsert(touched, batch_id)
+
+
+def _update_mart(
+    mart: Table,
+    totals: Table,
+    touched: DataFrame,
+    mart_rows: Callable[[DataFrame], DataFrame],
+    batch_id: str,
+) -> None:
+    """Bring the mart in line with the sums. `mart_rows` makes its rows, plus ``row_count``."""
+    label, is_empty = _STREAMED + batch_id, or_zero("row_count") == 0
+    if mart.newest_label().startswith(_STREAMED):
+        rows = mart_rows(touched).withColumn("is_empty", is_empty).drop("row_count")
+        mart.upsert(rows, label, "is_empty")
+    else:
+        mart.replace(mart_rows(totals.read()).where(~is_empty).drop("row_count"), label)
 
 
 def _signed(*amounts: str) -> list[Column]:

@@ -1,6 +1,7 @@
 """What all streaming jobs share: their sources, their checkpoint and their micro-batches."""
 
 import math
+import posixpath
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -8,14 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import small_frame, union_all
+from tallyhouse.operators.numbering import total_before
 from tallyhouse.sources import landing
 from tallyhouse.sources.feeds import Feed
 from tallyhouse.sources.specs import Source
 from tallyhouse.storage.paths import StoragePath
+from tallyhouse.storage.scratch import temporary_scratch
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import STREAMS, Warehouse
 
-# A micro-batch takes at most this share of its source, so a stop repeats only part of a backlog.
+# By default a micro-batch takes at most this much of each of its sources, or else one file.
+BATCH_BYTES = 64 * 2**30
+
+# It also takes at most this share of a table, so a stop repeats only part of a small backlog too.
 BATCH_SHARE = 0.4
 
 
@@ -25,34 +31,37 @@ class StreamJob:
     Each run takes in what has arrived since the last one and then ends.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str):
+    def __init__(self, warehouse: Warehouse, name: str, batch_bytes: int):
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.name = name
+        self.batch_bytes = batch_bytes
 
     def state(self, name: str, key: Sequence[str] = (), order: Sequence[str] = ()) -> Table:
         """A table that only this stream uses."""
-        return self.warehouse.table(f"{STREAMS}/{self.name}", name, key, order)
+        layer = f"{STREAMS}/{self.name}"
+        return self.warehouse.table(layer, name, key=key, order=order, bucketed=bool(key))
 
     def bronze_rows(self, source: Source) -> DataFrame:
-        """The rows of a Bronze table as they are appended, starting with its history."""
+        """The rows of a Bronze table as their writes are finished, starting with its history."""
+        name, schema = source.name, source.bronze_schema
         self.warehouse.bronze_table(source).create()
-        tables = self.warehouse.raw_tables(source.name, source.bronze_schema)
-        paths = [self.warehouse.export_path(source.name), *(table.path for table in tables)]
-        return union_all(
-            self._parquet(source.name, path, source.bronze_schema, wanted=F.lit(True))
-            for path in filter(None, paths)
-        )
+        export = self.warehouse.export_path(name)
+        history = [self._export(name, export, schema, F.lit(True))] if export else []
+        loads = [
+            self._files(_finished_folders(table), schema, **self._limit(table.path))
+            for table in self.warehouse.raw_tables(name, schema)
+        ]
+        return union_all([*history, *loads])
 
     def landing_files(self, feed: Feed) -> DataFrame:
         """The files of a feed's folder as they arrive. A changed file needs a new name."""
+        table = landing.table_path(self.spark, self.warehouse.data_dir, feed.table)
+        if table is None:
+            arrivals = _finished_folders(self._note_arrivals(feed))
+            return self._files(arrivals, landing.LANDING_SCHEMA, maxFilesPerTrigger=1)
         in_folder = F.col("file_path").startswith(f"{feed.folder}/")
-        table = f"{self.warehouse.data_dir}/{landing.LANDING_TABLE}"
-        if StoragePath(self.spark, table).exists():
-            return self._parquet("landing_files", table, landing.LANDING_SCHEMA, in_folder)
-        folder = f"{self.warehouse.data_dir}/{landing.LANDING_FOLDER}"
-        files = self._files(folder, "binaryFile", landing.BINARY_FILE_SCHEMA)
-        return landing.as_landing(files, folder).where(in_folder)
+        return landing.as_landing(self._export(feed.table, table, landing.TABLE_SCHEMA, in_folder))
 
     def run(self, rows: DataFrame, take_in: Callable[[DataFrame, str], None]) -> None:
         """Call `take_in` with each micro-batch and its id.
@@ -63,7 +72,8 @@ class StreamJob:
 
         def identified(batch: DataFrame, number: int) -> None:
             stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            take_in(batch, str(uuid.uuid5(uuid.UUID(stream_id), str(number))))
+            with temporary_scratch():
+                take_in(batch, str(uuid.uuid5(uuid.UUID(stream_id), str(number))))
 
         checkpoint = f"{self.warehouse.root}/{STREAMS}/{self.name}/checkpoint"
         writer = rows.writeStream.foreachBatch(identified).option("checkpointLocation", checkpoint)
@@ -72,21 +82,44 @@ class StreamJob:
             # Nothing has ever arrived. An empty batch creates the tables, so they can be read.
             take_in(small_frame(self.spark, [], rows.schema), "empty")
 
-    def _parquet(self, name: str, path: str, schema: str, wanted: Column) -> DataFrame:
+    def _note_arrivals(self, feed: Feed) -> Table:
+        """List the feed's new files in the table ``arrivals``, one part for each micro-batch."""
+        arrivals = self.state("arrivals")
+        files = landing.list_tree(self.spark, self.warehouse.data_dir, [feed.folder])
+        if arrivals.is_written():
+            files = files.join(arrivals.read(), "file_path", "left_anti")
+        queued = total_before(files, ["modified_at", "file_path"], "size_bytes", "before")
+        batch = F.expr(f"int(before div {self.batch_bytes})")
+        if (last := queued.agg(F.max(batch)).first()[0]) is not None:
+            arrivals.append(queued.repartitionById(last + 1, batch).drop("before"))
+        return arrivals
+
+    def _export(self, name: str, path: str, schema: str, wanted: Column) -> DataFrame:
         if StoragePath(self.spark, path).is_file():
-            path = self._cut_up(name, self.spark.read.schema(schema).parquet(path).where(wanted))
-        return self._files(path, "parquet", schema).where(wanted)
+            rows = self.spark.read.schema(schema).parquet(path).where(wanted)
+            path = self._cut_up(name, rows, StoragePath(self.spark, path).size_bytes())
+        return self._files(path, schema, **self._limit(path)).where(wanted)
 
-    def _cut_up(self, name: str, export: DataFrame) -> str:
+    def _cut_up(self, name: str, export: DataFrame, size_bytes: int) -> str:
         """Spark streams whole files, so an export that is a single file is cut into pieces once."""
         pieces = self.state(f"{name}_pieces")
         if not pieces.is_written():
-            wanted = self.spark.sparkContext.defaultParallelism / BATCH_SHARE
+            batches = max(1 / BATCH_SHARE, size_bytes / self.batch_bytes)
+            wanted = batches * self.spark.sparkContext.defaultParallelism
             pieces.replace(export, maxRecordsPerFile=math.ceil(export.count() / wanted))
         return pieces.newest_folder()
 
-    def _files(self, folder: str, format_: str, schema: str) -> DataFrame:
-        per_batch = max(1, int(StoragePath(self.spark, folder).size_bytes() * BATCH_SHARE))
+    def _limit(self, folder: str) -> dict[str, int]:
+        share = int(StoragePath(self.spark, folder).size_bytes() * BATCH_SHARE)
+        return {"maxBytesPerTrigger": max(1, min(self.batch_bytes, share))}
+
+    def _files(self, path: str, schema: str, **limit: int) -> DataFrame:
         # By default Spark passes over files dated a week before the newest one it has seen.
-        reader = self.spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=per_batch)
-        return reader.load(folder, format_, schema, recursiveFileLookup=True)
+        reader = self.spark.readStream.options(maxFileAge="36500d", **limit)
+        return reader.load(path, "parquet", schema, recursiveFileLookup=True)
+
+
+def _finished_folders(table: Table) -> str:
+    """A pattern for the writes finished by now. One that finishes later is new to the next run."""
+    names = ",".join(map(posixpath.basename, table.live_folders()))
+    return f"{table.path}/{{{names or 'none'}}}"

@@ -13,11 +13,14 @@ from tallyhouse.plans.models import Models
 from tallyhouse.plans.silver import silver_table
 from tallyhouse.sources.specs import EMPLOYEES, SALES
 from tallyhouse.storage.warehouse import GOLD, Warehouse
-from tallyhouse.streaming.runner import StreamJob
+from tallyhouse.streaming.runner import BATCH_BYTES, StreamJob
 
 
 def stream_upsert_sales(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Upsert new Bronze sales into Silver, and return Silver.
 
@@ -25,7 +28,7 @@ def stream_upsert_sales(
     load that arrives late replaces nothing.
     """
     models = Models.for_update(spark, data_dir, warehouse_dir)
-    job = StreamJob(models.warehouse, "upsert_sales")
+    job = StreamJob(models.warehouse, "upsert_sales", batch_bytes)
     lines = models.table(SALES.silver_name)
 
     def take_in(bronze: DataFrame, batch_id: str) -> None:
@@ -36,15 +39,18 @@ def stream_upsert_sales(
 
 
 def stream_employee_history(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Fit new employee versions into ``dwh/employee_history``, and return the history.
 
     A batch writes its own versions and those stored ones whose period it changes.
     """
     warehouse = Warehouse(spark, warehouse_dir, data_dir)
-    job = StreamJob(warehouse, "employee_history")
-    history = warehouse.table(GOLD, "employee_history", key=["row_id"])
+    job = StreamJob(warehouse, "employee_history", batch_bytes)
+    history = warehouse.table(GOLD, "employee_history", key=["row_id"], bucketed=True)
 
     def take_in(bronze: DataFrame, batch_id: str) -> None:
         arrived = dated_versions(silver_table(bronze, EMPLOYEES)).withColumns(

@@ -28,14 +28,17 @@ class RawCell(str):
 
 
 def add_landing_files(
-    data_dir: str | Path, files: Mapping[str, bytes], modified: str = "2026-01-01"
+    data_dir: str | Path,
+    files: Mapping[str, bytes],
+    modified: str = "2026-01-01",
+    table: str = "landing_files",
 ) -> None:
     rows = {
         "file_path": pa.array(files.keys(), pa.string()),
         "modified_at": pa.repeat(datetime.fromisoformat(modified), len(files)),
         "file_bytes": pa.array(files.values(), pa.binary()),
     }
-    add_part(data_dir, "landing_files", pa.table(rows))
+    add_part(data_dir, table, pa.table(rows))
 
 
 def xlsx(sheets: Sheets, properties: str = "") -> bytes:

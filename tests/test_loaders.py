@@ -7,12 +7,14 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.plans import loaders
-from tallyhouse.sources import landing, specs
+from tallyhouse.quality.files import file_manifest
+from tallyhouse.sources import specs
 from tallyhouse.sources.decode import BLOCK_ROWS
 from tallyhouse.sources.feeds import SPREAD_AFTER_ROWS
 from tallyhouse.storage.warehouse import LONG_TARGETS, Warehouse
 from tests.support.compare import assert_same_rows
 from tests.support.files import add_landing_files, xlsb, xlsx
+from tests.support.legacy_files import xls
 
 
 @pytest.fixture
@@ -101,6 +103,7 @@ def test_only_the_newest_snapshot_counts_even_if_it_fails(spark, data_dir, wareh
     [
         (loaders.load_distributor_order_workbooks, xlsx, "xlsm"),
         (loaders.load_binary_workbooks, xlsb, "xlsb"),
+        (loaders.load_binary_workbooks, xls, "xls"),
     ],
 )
 def test_order_workbooks_load_their_first_sheet(spark, data_dir, warehouse, load, write, suffix):
@@ -211,14 +214,38 @@ def test_a_real_folder_tree_serves_as_the_landing_area(spark, tmp_path):
     assert outcomes(log) == dict.fromkeys(["Tổng 100%+.csv", "b.csv", "new.csv"], ("SUCCESS", 1))
 
 
-def test_a_file_too_large_for_a_task_fails_alone(spark, data_dir, monkeypatch):
-    monkeypatch.setattr(landing, "MAX_FILE_BYTES", 20)
+def test_no_file_of_a_real_folder_goes_unseen(spark, data_dir):
     folder = Path(data_dir, "landing/google_drive/sales")
-    folder.mkdir(parents=True)
-    for name, rows in {"small.csv": 1, "large.csv": 20}.items():
-        (folder / name).write_text("order_id\n" + "1\n" * rows)
+    (folder / "_archive").mkdir(parents=True)
+    files = {"_late.csv": "order_id\n1\n", ".odd.csv": "order_id\n", "empty.csv": ""}
+    for name, text in {**files, "_archive/old.csv": "x"}.items():
+        (folder / name).write_text(text)
     log = loaders.ingest_all_sources(spark, data_dir, source="sales_transactions")
-    assert outcomes(log) == {"small.csv": ("SUCCESS", 1), "large.csv": ("FAILED", 0)}
+    assert outcomes(log) == dict(zip(files, [("SUCCESS", 1), ("SUCCESS", 0), ("FAILED", 0)]))
+    sizes = [*((name, len(text)) for name, text in files.items()), ("old.csv", 1)]
+    assert_same_rows(file_manifest(spark, data_dir).select("file_name", "size_bytes"), sizes)
+
+
+def test_reports_are_read_by_sheet_and_header_row(spark, data_dir, warehouse):
+    orders = [["Orders of the month"], [], [None, None, "page 1"], ["order_id"], [], [7]]
+    report = {"Cover": [], "Orders": orders, "Notes": [["order_id"], [8]]}
+    good = {f"a.{write.__name__}": write(report) for write in (xlsx, xlsb, xls)}
+    bad = {
+        "one_sheet.xlsx": xlsx({"Orders": orders}),
+        "too_high.xlsx": xlsx({"Cover": [], "Orders": orders[3:]}),
+        "too_low.xlsx": xlsx({"Cover": [], "Orders": [[], [], *orders]}),
+    }
+    empty = {"empty.xlsx": xlsx({"Cover": [["Title"]], "Orders": []})}
+    files = in_folder("google_drive/order_reports", good | bad | empty)
+    add_landing_files(data_dir, files, table="landing_workbooks")
+
+    loaded = loaders.load_titled_workbooks(spark, data_dir, warehouse.root)
+
+    assert_same_rows(loaded.select("order_id", "_source_file"), [("7", name) for name in good])
+    expected = [*[("SUCCESS", 1)] * 3, *[("FAILED", 0)] * 3, ("SUCCESS", 0)]
+    assert outcomes(warehouse.ingest_log()) == dict(zip(good | bad | empty, expected))
+    by_name = loaders.load_titled_workbooks(spark, data_dir, sheet="Notes", header_row=0)
+    assert_same_rows(by_name.select("order_id"), ["8"] * 3)
 
 
 def test_one_source_can_be_chosen(spark, data_dir):

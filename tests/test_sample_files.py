@@ -78,7 +78,7 @@ def expected_loads(feed: feeds.Feed, waiting: dict) -> dict[PurePosixPath, list[
 @pytest.mark.parametrize(
     ("job", "job_feeds"),
     [
-        (loaders.ingest_all_sources, feeds.DRIVE_FEEDS),
+        (loaders.ingest_all_sources, set(feeds.DRIVE_FEEDS) - {feeds.BINARY_ORDERS}),
         (loaders.load_local_folder, feeds.DROP_FOLDER_FEEDS),
     ],
 )
@@ -92,6 +92,12 @@ def test_every_stored_row_and_log_entry(
             entries.append((feed.source_name, path.name, path.parts[0], status, len(rows or [])))
             stored[feed.source] += [(*row, path.name) for row in rows or []]
 
+    if job is loaders.ingest_all_sources:
+        binary = Warehouse(spark)
+        loaded = loaders.load_binary_workbooks(spark, large_sample_dir, binary.root)
+        stored[specs.DISTRIBUTOR_ORDERS] += loaded.drop("_source_platform").collect()
+        entries += binary.ingest_log().select(*loaders.OUTCOME_COLUMNS[:-1]).collect()
+
     log = job(spark, large_sample_dir, warehouse_dir)
 
     assert {entry[3] for entry in entries} == {"SUCCESS", "FAILED"}
@@ -117,6 +123,24 @@ def test_snapshot_loaders_return_their_rows(spark, large_sample_dir, waiting, jo
     assert_same_rows(job(spark, large_sample_dir), expected)
 
 
+def test_binary_workbooks_give_orders_whose_amounts_add_up(spark, large_sample_dir):
+    number = "try_cast({} AS double)".format
+    product = f"{number('qty_ordered')} * {number('distributor_price')}"
+    shares = (
+        loaders.load_binary_workbooks(spark, large_sample_dir)
+        .selectExpr(
+            "lower(substring_index(_source_file, '.', -1)) AS format",
+            f"int(abs({product} - {number('gross_amount')}) < 1) AS adds_up",
+            "int(order_date LIKE '20__-__-__') AS is_dated",
+        )
+        .groupBy("format")
+        .avg()
+        .collect()
+    )
+    assert sorted(row.format for row in shares) == ["xls", "xlsb"]
+    assert all(min(row[1:]) > 0.9 for row in shares)
+
+
 def test_csv_format_audit(spark, large_sample_dir, waiting):
     def audit(content: bytes) -> tuple:
         text, encoding = slow_readers.decode(content)

@@ -5,7 +5,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyhouse.storage.scratch import materialize, scratch_folder
+from tallyhouse.session import in_parallel
+from tallyhouse.storage.paths import StoragePath
+from tallyhouse.storage.scratch import materialize, scratch_folder, temporary_scratch
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import CONTROL_SCHEMAS, Warehouse
 from tests.support.compare import assert_same_rows
@@ -18,10 +20,11 @@ def rows(spark):
     return lambda *values: spark.createDataFrame(values, SCHEMA)
 
 
-@pytest.fixture
-def table(spark, tmp_path):
+@pytest.fixture(params=[False, True], ids=["plain", "bucketed"])
+def table(spark, tmp_path, request):
     """Opens the same table afresh on each call, as a later run would."""
-    return lambda **options: Table(spark, str(tmp_path / "table"), key=["key"], **options)
+    path = str(tmp_path / "a table's 100%")
+    return lambda **options: Table(spark, path, key=["key"], bucketed=request.param, **options)
 
 
 def test_replace_leaves_earlier_readers_their_rows(table, rows):
@@ -89,6 +92,21 @@ def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(table):
         table().read()
 
 
+def test_a_table_without_rows_keeps_its_columns(spark, table, rows):
+    table().replace(rows())
+    table().upsert(rows((1, "a")))
+    assert_same_rows(table().read(), [(1, "a")])
+    assert all(entry.isTemporary for entry in spark.catalog.listTables())
+
+
+def test_temporary_scratch_is_removed_and_other_scratch_is_not(spark):
+    lasting = scratch_folder(spark)
+    with temporary_scratch():
+        passing = [scratch_folder(spark), *in_parallel(spark, scratch_folder, [spark])]
+    folders = [lasting, *passing, scratch_folder(spark)]
+    assert [StoragePath(spark, folder).exists() for folder in folders] == [True, False, False, True]
+
+
 def test_set_up_creates_layers_and_empty_control_tables(spark, warehouse_dir):
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.set_up()

@@ -55,6 +55,17 @@ def test_a_file_that_arrives_with_an_old_date_is_still_loaded(run, data_dir):
     assert_same_rows(loaded.select("order_id"), ["a", "b"])
 
 
+def test_a_real_folder_is_streamed_whole_in_batches_of_bounded_size(spark, data_dir, warehouse_dir):
+    folder = Path(data_dir, "landing/google_drive/sales")
+    folder.mkdir(parents=True)
+    for name, text in {"_late": "order_id\n1", "b": "order_id\n2", "empty": ""}.items():
+        (folder / f"{name}.csv").write_text(text)
+    assert stream_load_sales_files(spark, data_dir, warehouse_dir, batch_bytes=10).count() == 2
+    log = Warehouse(spark, warehouse_dir).ingest_log()
+    assert log.count() == 3
+    assert log.where("status = 'SUCCESS'").select("batch_id").distinct().count() == 2
+
+
 def test_a_stream_without_input_yet_gives_an_empty_table(run):
     assert run(stream_upsert_sales).isEmpty()
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyhouse.cli import JOBS, main
-from tallyhouse.plans import rebuild, silver_sql, tables, upkeep
+from tallyhouse.plans import calendar, rebuild, silver_sql, tables, upkeep
 from tallyhouse.plans.merge import merge_customer_dimension, merge_sales_increment
 from tallyhouse.plans.models import Models
 from tallyhouse.plans.publish import DISTRIBUTOR_MART, publish
@@ -60,7 +60,7 @@ def test_only_replaced_content_is_listed_as_obsolete(spark, built_dir):
 
 
 def test_the_calendar(spark, data_dir):
-    days = {row.date_key: row for row in tables.dim_date(spark, data_dir).collect()}
+    days = {row.date_key: row for row in calendar.dim_date(spark, data_dir).collect()}
     assert len(days) == 1826
     assert days[date(2022, 1, 1)][1:] == (2022, 1, 1, "January  ", 52, 1, 6, "Saturday ", 2021)
     assert [days[date(2023, *day)].fiscal_year for day in [(8, 31), (9, 1)]] == [2022, 2023]
@@ -85,7 +85,10 @@ def test_a_sale_gets_the_employee_version_of_its_day(spark, run, data_dir, wareh
     recorded = Warehouse(spark, warehouse_dir).table(AUDIT, "check_results").read()
     assert_same_rows(
         recorded.select("check_name", "violations"),
-        [("orphan_customer", 5), ("orphan_product", 5), ("orphan_employee", 2), ("row_count", 0)],
+        [
+            *[("orphan_customer", 5), ("orphan_product", 5), ("orphan_employee", 2)],
+            *[("misdirected_key", 0), ("row_count", 0)],
+        ],
     )
 
 

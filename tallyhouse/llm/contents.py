@@ -12,16 +12,19 @@ def digest_of(content: Column) -> Column:
     return F.unhex(F.sha2(content, 256))
 
 
-def with_contents(wanted: DataFrame, docs: DataFrame, text: str) -> DataFrame:
+def with_contents(
+    wanted: DataFrame, docs: DataFrame, text: str, all_wanted: bool = False
+) -> DataFrame:
     """Add to each row of `wanted` the ``content`` in `docs` that has its ``digest``.
 
     A text is shuffled at most once from each input partition, however many copies there are. If
-    the wanted digests measure small enough to broadcast, other texts are not shuffled at all.
+    the wanted digests measure small enough to broadcast, other texts are not shuffled at all;
+    `all_wanted` says that there are no others to leave out.
     """
     content = whole_text(text)
     contents = docs.select(digest_of(content).alias("digest"), content.alias("content"))
     marks = wanted.select(F.xxhash64("digest").alias("mark"))
-    if fits_broadcast(marks):
+    if not all_wanted and fits_broadcast(marks):
         is_marked = F.xxhash64("digest") == F.col("mark")
         contents = contents.join(F.broadcast(marks), is_marked, "left_semi")
     return contents.dropDuplicates(["digest"]).join(wanted, "digest")

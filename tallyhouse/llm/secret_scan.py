@@ -56,7 +56,8 @@ def scan_secrets(
     )
     unseen = materialize(_unseen(paths, ledger.read(), rules))
     if not unseen.isEmpty():
-        ledger.append(_scan(with_contents(unseen, versions, text), rules))
+        blobs = with_contents(unseen, versions, text, all_wanted=not ledger.is_written())
+        ledger.append(_scan(blobs, rules))
     spans = materialize(_spans(ledger.read(), rules))
     return lookup(paths, spans, ["digest"]).select(
         "path.*", F.coalesce("spans", F.array()).alias("spans")

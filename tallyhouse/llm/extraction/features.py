@@ -3,8 +3,8 @@
 import numpy as np
 import pandas as pd
 
-from tallyhouse.llm.html.markup import HINTS
-from tallyhouse.llm.html.tree import KINDS, Forest
+from tallyhouse.llm.extraction.markup import HINTS
+from tallyhouse.llm.extraction.tree import KINDS, Forest
 
 _SENTENCE_ENDS = tuple(".!?…。\"”")
 

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import map_texts, slices, valid_text
-from tallyhouse.llm.html.boosting import BoostedTrees, fit_trees
-from tallyhouse.llm.html.features import node_features
-from tallyhouse.llm.html.layouts import composed_page
-from tallyhouse.llm.html.tree import Forest, parse_pages
+from tallyhouse.llm.extraction.boosting import BoostedTrees, fit_trees
+from tallyhouse.llm.extraction.features import node_features
+from tallyhouse.llm.extraction.layouts import composed_page
+from tallyhouse.llm.extraction.tree import Forest, parse_pages
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees, html: str = "html") -> DataFrame:

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tallyhouse.llm.html import markup
+from tallyhouse.llm.extraction import markup
 
 KINDS = ("run", *markup.BLOCK_KINDS)
 

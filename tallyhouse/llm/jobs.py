@@ -16,7 +16,7 @@ from tallyhouse.llm import bpe
 from tallyhouse.llm.bpe_vocabulary import load_vocabulary
 from tallyhouse.llm.columns import whole_text
 from tallyhouse.llm.exact_dedup import copy_groups
-from tallyhouse.llm.html.main_text import composed_pages, extract_main_text, fit_extractor
+from tallyhouse.llm.extraction.main_text import composed_pages, extract_main_text, fit_extractor
 from tallyhouse.llm.jaccard_join import similarity_classes
 from tallyhouse.llm.license_scan import scan_licenses
 from tallyhouse.llm.mixing import Recipe, mix_report

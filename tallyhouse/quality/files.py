@@ -12,7 +12,7 @@ from tallyhouse.sources.decode import (
     decode_files,
 )
 from tallyhouse.sources.feeds import DATA_SHEET, REFRESH_FEEDS, route_files
-from tallyhouse.sources.landing import decoding_tasks, newest_files, read_landing
+from tallyhouse.sources.landing import newest_files, read_landing, spread_out
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,5 +96,5 @@ def _summaries(spark: SparkSession, data_dir: str, suffixes: tuple[str, ...]) ->
     landing = read_landing(spark, data_dir)
     format_ = suffix_of(F.col("file_path")).alias("format")
     files = landing.select("file_path", "file_bytes", "location", format_)
-    decoded = decode_files(files.where(F.col("format").isin(*suffixes)), decoding_tasks(landing))
+    decoded = decode_files(spread_out(files.where(F.col("format").isin(*suffixes)), landing))
     return decoded.where(F.col("sheet_index").isNull())

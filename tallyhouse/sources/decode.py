@@ -60,16 +60,15 @@ for _module in (cell_numbers, csv_text, landing_tree, legacy_workbook, workbook_
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def decode_files(files: DataFrame, tasks: int) -> DataFrame:
+def decode_files(files: DataFrame) -> DataFrame:
     """Decode files of the landing area as their ``format`` says: a suffix, or null if unsupported.
 
     Optional columns choose what is read: the sheet called ``wanted_name``, else the one at
     ``wanted_index``, or all sheets if both are null; and the ``header_row``, from 0, in place of
     the first row with a value. A CSV file has one sheet without a name.
 
-    The files are spread over `tasks`. Each gives a row per block of a sheet's data ``rows`` and
-    then one summary row, in which ``sheet_index`` is null. All keep the input's other columns. The
-    summary has:
+    Each file gives a row per block of a sheet's data ``rows`` and then one summary row, in which
+    ``sheet_index`` is null. All keep the input's other columns. The summary has:
 
     * ``encoding`` of a CSV file, and the ``seconds`` that decoding took;
     * ``read_error``, as ``type: message``, if the file is unreadable, which voids its blocks;
@@ -77,7 +76,7 @@ def decode_files(files: DataFrame, tasks: int) -> DataFrame:
       long rows have fewer or more cells than the header.
     """
     schema = StructType([*files.drop(*_CONTENT_COLUMNS).schema, *from_arrow_schema(_DECODED)])
-    return files.repartition(tasks, "file_path").mapInArrow(_decode_batches, schema)
+    return files.mapInArrow(_decode_batches, schema)
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

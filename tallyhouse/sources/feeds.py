@@ -21,10 +21,10 @@ from tallyhouse.sources.decode import (
 from tallyhouse.sources.landing import (
     LANDING_FILES,
     LANDING_WORKBOOKS,
-    decoding_tasks,
     list_tree,
     newest_files,
     read_table,
+    spread_out,
     table_path,
 )
 
@@ -192,9 +192,9 @@ def read_feeds(landing: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     row_total = F.aggregate("sheets", F.lit(0).cast("bigint"), lambda n, sheet: n + sheet.row_count)
     wanted = files.drop("feed", "newest_only", "modified_at", "size_bytes")
     return (
-        decode_files(wanted, decoding_tasks(landing))
+        decode_files(spread_out(wanted, landing))
         .withColumns({"error_message": F.coalesce("read_error", problem), "data_rows": row_total})
-        .drop("known_columns", "read_error")
+        .drop("known_columns", "wanted_name", "wanted_index", "header_row", "format", "read_error")
     )
 
 

@@ -86,6 +86,8 @@ def newest_files(files: DataFrame, group: list[str]) -> DataFrame:
     return latest_per_key(first_by_time, group, ["modified_at"]).select("file_path")
 
 
-def decoding_tasks(landing: DataFrame) -> int:
-    """A task per split of the landing area, but no fewer than there are cores."""
-    return max(landing.rdd.getNumPartitions(), landing.sparkSession.sparkContext.defaultParallelism)
+def spread_out(files: DataFrame, landing: DataFrame) -> DataFrame:
+    """Deal files of the landing area to all cores, unless its splits already keep them busy."""
+    cores = landing.sparkSession.sparkContext.defaultParallelism
+    splits = landing.rdd.getNumPartitions()
+    return files if splits >= 4 * cores else files.repartition(max(cores, splits), "file_path")

@@ -111,8 +111,9 @@ def _salt(facts: DataFrame, hot: DataFrame) -> DataFrame:
     key = hot.columns[:-1]
     matches_nothing = any_of(F.col(name).isNull() for name in key)
     anywhere = F.when(matches_nothing, _shuffle_partitions(facts) * _PIECES_PER_SHARE)
+    hashable = [name for name, data_type in facts.dtypes if "map<" not in data_type]
     # Unlike a random salt this one survives a retried task; the partition separates exact copies.
-    row_hash = F.xxhash64(*facts.columns, F.spark_partition_id())
+    row_hash = F.xxhash64(*hashable, F.spark_partition_id())
     salt = F.pmod(row_hash, F.coalesce("_pieces", anywhere, F.lit(1)))
     return facts.join(hot, key, "left").select(*facts.columns, salt.alias("_salt"))
 

@@ -8,17 +8,20 @@ Both sorts are of hashes only and run over ranges, so a large source is split li
 documents themselves are shuffled once, to meet their places. All of it is Spark's own functions.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
 from tallyhouse.llm.columns import named, spare_name
+from tallyhouse.llm.draws import draw_again, shared_draws
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.storage.scratch import materialize
 
 _PHASES = 2**20
 
+# What tells one row from all others.
+_TICKET = ["draw", "turn"]
+
 
 def assign_shards(
     docs: DataFrame, shards: int, seed: int = 0, key: str = "doc_id", source: str = "source"
@@ -27,29 +30,23 @@ def assign_shards(
 
     The row counts of shards are at most one apart, so with fewer rows than shards some stay empty.
     The result depends on the rows and the seed, not on their order or partitioning. Null is a
-    source like any other. Rows that share an id, null included, each get a place of their own, and
-    texts of any length pass through unread.
+    source like any other. Rows that share an id, null included, are scattered like any others, and
+    texts of any length pass through unchanged.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
     stratum = F.xxhash64(F.lit(seed), named(source))
     draw = F.xxhash64(stratum, named(key))
-    order = _interleave(docs.select(stratum.alias("stratum"), draw.alias("draw")))
+    drawn = docs.select(F.struct("*").alias("row"), stratum.alias("stratum"), draw.alias("draw"))
+    rows = draw_again(drawn, shared_draws(drawn))
+    order = _interleave(rows.drop("row"))
     total = max(1, order.count())
 
-    ticket, turn, places = (spare_name(docs, name) for name in ("ticket", "turn", "places"))
-    by_ticket = order.groupBy(F.col("draw").alias(ticket)).agg(
-        F.sort_array(F.collect_list("place")).alias(places)
-    )
-    values = [named(field.name) for field in docs.schema if isinstance(field.dataType, AtomicType)]
-    among_repeats = F.row_number().over(Window.partitionBy(ticket).orderBy(ticket, *values))
-    placed = docs.withColumn(ticket, draw).withColumn(turn, among_repeats).join(by_ticket, ticket)
-
-    place = F.element_at(places, F.col(turn))
-    shard = _quotient(place * shards, total)
-    first_place = _quotient(shard * total + shards - 1, shards)
-    cut = placed.withColumns({"shard": shard.cast("int"), "slot": place - first_place})
-    return cut.drop(ticket, turn, places)
+    place = spare_name(docs, "place")
+    placed = rows.join(order, _TICKET).select("row.*", F.col("place").alias(place))
+    shard = _quotient(F.col(place) * shards, total)
+    slot = F.col(place) - _quotient(shard * total + shards - 1, shards)
+    return placed.withColumns({"shard": shard.cast("int"), "slot": slot}).drop(place)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -62,15 +59,15 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 
 def _interleave(draws: DataFrame) -> DataFrame:
     """Add ``place``, from 0: the position in the order of fractional ranks."""
-    ranked = number_rows(draws, ["stratum", "draw"], "number")
+    ranked = number_rows(draws, ["stratum", *_TICKET], "number")
     strata = materialize(
         ranked.groupBy("stratum").agg(F.min("number").alias("first"), F.count("*").alias("rows"))
     )
     # Each source has its own phase, or all the small ones would crowd the middle shards.
     phase = F.pmod("stratum", F.lit(_PHASES)) / _PHASES
     fraction = (F.col("number") - F.col("first") + phase) / F.col("rows")
-    fractions = lookup(ranked, strata, ["stratum"]).select(fraction.alias("fraction"), "draw")
-    return number_rows(fractions, ["fraction", "draw"], "place", after=-1)
+    fractions = lookup(ranked, strata, ["stratum"]).select(fraction.alias("fraction"), *_TICKET)
+    return number_rows(fractions, ["fraction", *_TICKET], "place", after=-1)
 
 
 def _quotient(dividend: Column, divisor: int) -> Column:

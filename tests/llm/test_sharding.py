@@ -2,6 +2,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import jobs
 from tallyhouse.llm.sharding import assign_shards, write_shards
@@ -37,6 +38,18 @@ def test_every_shard_has_the_mixture(spark, as_on_a_cluster):
     assert (bag(assign_shards(docs, 7, seed=1)) & bag(rows)).total() < 20
 
 
+def test_rows_of_one_id_are_spread_over_tasks_and_shards(spark, as_on_a_cluster):
+    rows = [(i, "", "a") for i in range(400)] + [(None, str(i), "a") for i in range(400)]
+    docs = frame(spark, rows + [(-1, "again", "a")] * 400)
+    sharded = assign_shards(docs.withColumn("tags", F.create_map("source", "text")), 4).drop("tags")
+    placed = sharded.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:3] for row in placed], docs)
+    assert_even_and_gapless(placed, 4)
+    assert max(Counter(row.task for row in placed).values()) < 300
+    for doc_id in (None, -1):
+        assert max(Counter(row.shard for row in placed if row.doc_id == doc_id).values()) < 150
+
+
 def test_odd_rows_each_get_a_place(odd_docs, no_docs):
     sharded = assign_shards(odd_docs, 15)
     assert_same_rows(sharded.drop("shard", "slot"), odd_docs)

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tallyhouse.llm.columns import named, spare_name, whole_text
+from tallyhouse.llm.columns import named, whole_text
+from tallyhouse.llm.draws import draw_again, shared_draws
 from tallyhouse.llm.quota_flow import capped_targets, min_cost_flow
 from tallyhouse.operators.frames import small_frame
 from tallyhouse.operators.numbering import total_before
@@ -72,9 +73,9 @@ def mix_report(
 
     The column `sources` holds one source or a list of them. Null is a source of its own, and a row
     with an empty list is not taken. A null or blank text has size 0 and is taken as often as its
-    neighbours in the seeded order. Rows with equal id, text and sources are taken equally often.
+    neighbours in the seeded order. Each of several equal rows is a document of its own.
     """
-    profile = _profile(docs, recipe, key, text, sources)
+    profile, _ = _profile(docs, recipe, key, text, sources)
     quotas = _quotas(F.col("segments"), F.col("draw"))
     return profile.join(_cut_offs(profile, recipe), "pattern", "left").select(
         F.col("id").alias(key),
@@ -92,13 +93,17 @@ def mix_documents(
     sources: str = "source",
 ) -> DataFrame:
     """The mix itself: each row, unchanged, as many times as `mix_report` gives it copies."""
-    pattern, segments, copy = (spare_name(docs, name) for name in ("pattern", "segments", "copy"))
-    cut_offs = _cut_offs(_profile(docs, recipe, key, text, sources), recipe).toDF(pattern, segments)
-    copies = _copies(F.col(segments), _draw(recipe, key, text))
+    profile, shared = _profile(docs, recipe, key, text, sources)
+    pattern = _pattern(docs, sources)
+    rows = docs.select(
+        F.struct("*").alias("row"), pattern.alias("pattern"), _draw(recipe, key, text, pattern)
+    )
+    copies = _copies(F.col("segments"), F.col("draw"))
     return (
-        docs.join(cut_offs, _pattern(docs, sources) == F.col(pattern))
-        .withColumn(copy, F.explode(F.array_repeat(F.lit(0), copies)))
-        .drop(pattern, segments, copy)
+        draw_again(rows, shared)
+        .join(_cut_offs(profile, recipe), "pattern")
+        .withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies)))
+        .select("row.*")
     )
 
 
@@ -110,19 +115,25 @@ def _pattern(docs: DataFrame, sources: str) -> Column:
     return F.coalesce(listed, F.lit("[null]"))
 
 
-def _draw(recipe: Recipe, key: str, text: str) -> Column:
-    return F.xxhash64(F.lit(recipe.seed), named(key), whole_text(text))
+def _draw(recipe: Recipe, key: str, text: str, pattern: Column) -> Column:
+    return F.xxhash64(F.lit(recipe.seed), named(key), whole_text(text), pattern).alias("draw")
 
 
-def _profile(docs: DataFrame, recipe: Recipe, key: str, text: str, sources: str) -> DataFrame:
-    return materialize(
+def _profile(
+    docs: DataFrame, recipe: Recipe, key: str, text: str, sources: str
+) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``id``, ``pattern``, ``size`` and final ``draw``, and the draws of equal rows."""
+    pattern = _pattern(docs, sources)
+    rows = materialize(
         docs.select(
             named(key).alias("id"),
-            _pattern(docs, sources).alias("pattern"),
+            pattern.alias("pattern"),
             F.regexp_count(whole_text(text), F.lit(WORD)).cast("bigint").alias("size"),
-            _draw(recipe, key, text).alias("draw"),
+            _draw(recipe, key, text, pattern),
         )
     )
+    shared = shared_draws(rows)
+    return draw_again(rows, shared), shared
 
 
 def _cut_offs(profile: DataFrame, recipe: Recipe) -> DataFrame:

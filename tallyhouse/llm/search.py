@@ -84,8 +84,8 @@ def top_matches(
     if k < 1:
         raise ValueError("k must be at least 1")
     columns = ["id", "terms", "weights"]
-    queries = materialize(latest_per_key(queries.select(*columns), ["id"], ["terms", "weights"]))
-    candidates = materialize(candidates.select(*columns))
+    queries = _with_lots(latest_per_key(queries.select(*columns), ["id"], ["terms", "weights"]))
+    candidates = _with_lots(candidates.select(*columns))
     blocks, shards = _part_count(queries, block_rows), _part_count(candidates, shard_rows)
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
@@ -101,6 +101,11 @@ def top_matches(
     return hits.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
 
 
+def _with_lots(vectors: DataFrame) -> DataFrame:
+    """Store the rows with a ``lot`` to deal them by. Their ids would do only if none were hot."""
+    return materialize(vectors.withColumn("lot", F.xxhash64(F.monotonically_increasing_id())))
+
+
 def _part_count(vectors: DataFrame, part_rows: int) -> int:
     rows, terms = vectors.agg(F.count("*"), F.sum(F.size("terms"))).first()
     return math.ceil(max(1, rows, (terms or 0) / _TERMS_PER_ROW) / part_rows)
@@ -110,9 +115,9 @@ def _deal(vectors: DataFrame, own: str, own_parts: int, other: str, other_parts:
     """Put each row into one part of its own side, and copy it for each part of the other."""
     return vectors.select(
         "*",
-        F.pmod(F.xxhash64("id"), F.lit(own_parts)).cast("int").alias(own),
+        F.pmod("lot", F.lit(own_parts)).cast("int").alias(own),
         F.explode(F.sequence(F.lit(0), F.lit(other_parts - 1))).alias(other),
-    )
+    ).drop("lot")
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> Iterator[pa.RecordBatch]:

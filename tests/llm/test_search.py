@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import jobs, jobs_sql
+from tallyhouse.llm import jobs, jobs_sql, search
 from tallyhouse.llm.search import quantize, top_matches
 from tests.llm.corpora import frame
 from tests.support.compare import assert_matches_sql, assert_same_rows
@@ -35,6 +35,21 @@ def test_blocks_and_shards_give_the_brute_force_result(spark, chance, density, s
     assert_same_rows(found, expected)
 
 
+def test_candidates_of_one_id_do_not_swell_a_shard(spark, monkeypatch):
+    search_shard = search._search_shard
+
+    def within_bounds(block, shard, k):
+        if shard.num_rows > 100:
+            raise MemoryError(f"A shard of {shard.num_rows} rows")
+        return search_shard(block, shard, k)
+
+    monkeypatch.setattr(search, "_search_shard", within_bounds)
+    rows = [(0, [1.0]), *((1, [float(x)]) for x in range(400))]
+    vectors = quantize(frame(spark, rows, VECTORS), 1)
+    found = top_matches(vectors.where("id = 0"), vectors, 2, shard_rows=50)
+    assert_same_rows(found, [(0, 1, 1, 399), (0, 2, 1, 398)])
+
+
 def test_odd_vectors(spark):
     unusable = [(8, None), (None, [1.0]), *((9, [1.0, x]) for x in (None, math.nan, -math.inf))]
     usable = [(1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, []), (3, [-1.5]), (3, [-1.5]), (4, [1e30])]

@@ -157,7 +157,10 @@ def _sketches(docs: DataFrame, similarity: Similarity, key: str, text: str) -> D
 
 
 def _tile_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each candidate ``node`` and its ``block``, once per ``tile`` that it takes part in."""
+    """Each candidate ``node`` and its ``block``, once per ``tile`` that it takes part in.
+
+    One bucket may hold much of the corpus, so both joins by bucket are lookups, which split it.
+    """
     band_bytes = 2 * similarity.band_values
     buckets = [
         F.xxhash64(F.lit(band), F.substring("signature", 1 + band * band_bytes, band_bytes))
@@ -165,7 +168,7 @@ def _tile_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     ]
     postings = nodes.select("node", "weight", F.explode(F.array(*buckets)).alias("bucket"))
     sizes = postings.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    shared = materialize(postings.join(sizes, "bucket"))
+    shared = materialize(lookup(postings, materialize(sizes), ["bucket"], "inner"))
 
     home = F.max(F.struct("size", "bucket")).alias("home")
     candidates = shared.groupBy("node", "weight").agg(home)
@@ -178,7 +181,8 @@ def _tile_members(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     tile = F.struct(
         F.least("block", "neighbour").alias("low"), F.greatest("block", "neighbour").alias("high")
     )
-    return placed.join(neighbours, "bucket").select("node", "block", tile.alias("tile")).distinct()
+    meetings = lookup(placed, materialize(neighbours), ["bucket"], "inner")
+    return meetings.select("node", "block", tile.alias("tile")).distinct()
 
 
 def _per_tile(members: DataFrame, work: Callable[[pa.Table], pa.Table], columns: str) -> DataFrame:

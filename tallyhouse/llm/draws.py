@@ -13,22 +13,22 @@ from tallyhouse.operators.numbering import number_rows
 from tallyhouse.storage.scratch import materialize
 
 
-def shared_draws(rows: DataFrame) -> DataFrame:
-    """Each ``draw`` that several of the rows have, and the number of these ``sharers``."""
-    return materialize(rows.groupBy("draw").agg(F.count("*").alias("sharers")).where("sharers > 1"))
+def shared_draws(rows: DataFrame, more_than: int = 1) -> DataFrame:
+    """Each ``draw`` that more than so many of the rows have, and the number of its ``sharers``."""
+    counts = rows.groupBy("draw").agg(F.count("*").alias("sharers"))
+    return materialize(counts.where(F.col("sharers") > more_than))
 
 
 def draw_again(rows: DataFrame, shared: DataFrame) -> DataFrame:
-    """Replace the rows' `shared` draws, and add a ``turn`` that is unique together with ``draw``.
+    """The rows, with a new ``draw`` for each that had one of the `shared`.
 
     The result depends on the rows alone, not on their order or partitioning.
     """
-    no_turn = F.lit(0).cast("bigint")
     if shared.isEmpty():
-        return rows.withColumn("turn", no_turn)
+        return rows
     marked = lookup(rows, shared, ["draw"])
-    alone = marked.where("sharers IS NULL").drop("sharers").withColumn("turn", no_turn)
     content = F.xxhash64(F.to_json(F.struct(*rows.columns))).alias("content")
     sharers = marked.where("sharers IS NOT NULL").select(*rows.columns, content)
-    numbered = number_rows(sharers, ["draw", "content"], "turn").drop("content")
-    return alone.unionByName(numbered.withColumn("draw", F.xxhash64("draw", "turn")))
+    numbered = number_rows(sharers, ["draw", "content"], "turn")
+    redrawn = numbered.withColumn("draw", F.xxhash64("draw", "turn")).select(*rows.columns)
+    return marked.where("sharers IS NULL").drop("sharers").unionByName(redrawn)

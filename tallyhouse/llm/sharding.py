@@ -5,11 +5,13 @@ a fraction of their source's size interleaves the sources evenly, so that any st
 has the corpus's mixture, and so has every shard and every batch read from a shard.
 
 Both sorts are of hashes only and run over ranges, so a large source is split like any other. The
-documents themselves are shuffled once, to meet their places. All of it is Spark's own functions.
+documents themselves are shuffled once, to meet their places; those of a crowded id are sorted
+before that. All of it is Spark's own functions.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tallyhouse.llm.columns import named, spare_name
 from tallyhouse.llm.draws import draw_again, shared_draws
@@ -19,8 +21,8 @@ from tallyhouse.storage.scratch import materialize
 
 _PHASES = 2**20
 
-# What tells one row from all others.
-_TICKET = ["draw", "turn"]
+# Up to so many rows of one id, such as the repeats in a mix, meet their places in one task.
+_MOST_TOGETHER = 64
 
 
 def assign_shards(
@@ -30,7 +32,7 @@ def assign_shards(
 
     The row counts of shards are at most one apart, so with fewer rows than shards some stay empty.
     The result depends on the rows and the seed, not on their order or partitioning. Null is a
-    source like any other. Rows that share an id, null included, are scattered like any others, and
+    source like any other. Rows that share an id, null included, each get a place of their own, and
     texts of any length pass through unchanged.
     """
     if shards < 1:
@@ -38,12 +40,19 @@ def assign_shards(
     stratum = F.xxhash64(F.lit(seed), named(source))
     draw = F.xxhash64(stratum, named(key))
     drawn = docs.select(F.struct("*").alias("row"), stratum.alias("stratum"), draw.alias("draw"))
-    rows = draw_again(drawn, shared_draws(drawn))
+    rows = draw_again(drawn, shared_draws(drawn, more_than=_MOST_TOGETHER))
     order = _interleave(rows.drop("row"))
     total = max(1, order.count())
 
+    places = order.groupBy("draw").agg(F.sort_array(F.collect_list("place")).alias("places"))
+    values = [F.col("row")[f.name] for f in docs.schema if isinstance(f.dataType, AtomicType)]
+    turn = F.row_number().over(Window.partitionBy("draw").orderBy("draw", *values))
     place = spare_name(docs, "place")
-    placed = rows.join(order, _TICKET).select("row.*", F.col("place").alias(place))
+    placed = (
+        rows.withColumn("turn", turn)
+        .join(places, "draw")
+        .select("row.*", F.element_at("places", F.col("turn")).alias(place))
+    )
     shard = _quotient(F.col(place) * shards, total)
     slot = F.col(place) - _quotient(shard * total + shards - 1, shards)
     return placed.withColumns({"shard": shard.cast("int"), "slot": slot}).drop(place)
@@ -59,15 +68,15 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
 
 def _interleave(draws: DataFrame) -> DataFrame:
     """Add ``place``, from 0: the position in the order of fractional ranks."""
-    ranked = number_rows(draws, ["stratum", *_TICKET], "number")
+    ranked = number_rows(draws, ["stratum", "draw"], "number")
     strata = materialize(
         ranked.groupBy("stratum").agg(F.min("number").alias("first"), F.count("*").alias("rows"))
     )
     # Each source has its own phase, or all the small ones would crowd the middle shards.
     phase = F.pmod("stratum", F.lit(_PHASES)) / _PHASES
     fraction = (F.col("number") - F.col("first") + phase) / F.col("rows")
-    fractions = lookup(ranked, strata, ["stratum"]).select(fraction.alias("fraction"), *_TICKET)
-    return number_rows(fractions, ["fraction", *_TICKET], "place", after=-1)
+    fractions = lookup(ranked, strata, ["stratum"]).select(fraction.alias("fraction"), "draw")
+    return number_rows(fractions, ["fraction", "draw"], "place", after=-1)
 
 
 def _quotient(dividend: Column, divisor: int) -> Column:

@@ -46,7 +46,7 @@ def assign_shards(
 
     places = order.groupBy("draw").agg(F.sort_array(F.collect_list("place")).alias("places"))
     values = [F.col("row")[f.name] for f in docs.schema if isinstance(f.dataType, AtomicType)]
-    turn = F.row_number().over(Window.partitionBy("draw").orderBy("draw", *values))
+    turn = F.row_number().over(Window.partitionBy("draw").orderBy(F.xxhash64("draw", *values)))
     place = spare_name(docs, "place")
     placed = (
         rows.withColumn("turn", turn)

@@ -29,11 +29,15 @@ _PARTS = {
     "form": ("form", "newsletter search-form login subscribe"),
 }
 
+# One page in so many has no site around its text.
+_FRAGMENT_EVERY = 25
+
 
 def composed_page(seed: int) -> tuple[str, str]:
     """The HTML of a page, and its main text."""
     composer = _Composer(seed)
-    return composer.page(), "\n".join(composer.main_text)
+    html = composer.page() if seed % _FRAGMENT_EVERY else composer.fragment()
+    return html, "\n".join(composer.main_text)
 
 
 class _Composer(random.Random):
@@ -63,9 +67,16 @@ class _Composer(random.Random):
         page = self.wrapped(0.2, "wrapper", self.wrapped(0.3, "wrapper", page))
         return self.wrapped(0.04, "form", page)
 
+    def fragment(self) -> str:
+        """An article alone, or a text without any markup."""
+        if self.chance(0.5):
+            return self.article()
+        self.main_text.append(self.prose(self.wordiness))
+        return self.choice(["{}", "{}", "<p>{}</p>"]).format(self.main_text[0])
+
     def article(self) -> str:
         tag = self.choice(["h1"] * 8 + ["h2", None])
-        title = self.block(tag, self.words(1, 12)) if tag else ""
+        title = self.block(tag, self.words(1, 12), linked=self.chance(0.15)) if tag else ""
         title = self.wrapped(0.2, "title", title + self.maybe(self.clutter, self.byline))
         sections = []
         for _ in range(self.choice([1, 1, 1, 2, 4])):
@@ -88,6 +99,8 @@ class _Composer(random.Random):
         self.main_text.append(" ".join(words))
         if self.chance(self.richness):
             linked = self.randint(1, max(1, len(words) * 2 // 3))
+            if self.paragraph_tag == "p" and len(words) < 20 and self.chance(0.4):
+                linked = len(words)
             words[:linked] = [self.link(" ".join(words[:linked]))]
         tag, inner = self.paragraph_tag, " ".join(words)
         return f"{inner}<br><br>" if tag == "br" else f"<{tag}>{inner}</{tag}>"
@@ -96,7 +109,8 @@ class _Composer(random.Random):
         count = self.randint(2, 6)
         match self.choice(["h2", "h2", "ul", "table", "blockquote", "pre", "figure", "div"]):
             case "h2":
-                return self.block("h2", self.words(1, 7)) + self.paragraph()
+                heading = self.block("h2", self.words(1, 7), linked=self.chance(0.2))
+                return heading + self.paragraph()
             case "ul":
                 return f"<ul>{''.join(self.block('li', self.prose(7)) for _ in range(count))}</ul>"
             case "table":
@@ -188,9 +202,9 @@ class _Composer(random.Random):
         frame = self.box(part, "<>")
         return "".join(frame.replace("<>", item) for item in items)
 
-    def block(self, tag: str, text: str) -> str:
+    def block(self, tag: str, text: str, linked: bool = False) -> str:
         self.main_text.append(text)
-        return f"<{tag}>{text}</{tag}>"
+        return f"<{tag}>{self.link(text) if linked else text}</{tag}>"
 
     def links(self, most_words: int) -> str:
         links = [self.link(self.words(1, most_words)) for _ in range(self.randint(2, 8))]

@@ -43,7 +43,14 @@ IMPLIED_ENDS = {
     "tfoot": "td th tr thead tbody",
 }
 
-NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
+# Attributes whose values name an element.
+NAMING_ATTRIBUTES = "class id role itemprop aria-label data-testid data-component data-role".split()
+
+# Attributes that mark the place of an advert, whatever their values.
+ADVERT_ATTRIBUTES = ("data-ad", "data-ad-client", "data-ad-slot", "data-ad-unit")
+
+# Names of style sheet helpers, whose "top" or "bottom" is a side of a box and not of the page.
+STYLING_NAMES = r"(?:margin|padding|border|align|rounded|space|spacing)[-_]{1,2}(?:top|bottom)"
 
 # Tokens of tag and attribute names, grouped by the part of a page that they suggest.
 HINTS = {

@@ -26,6 +26,7 @@ _BREAKS = frozenset(markup.BREAK_TAGS.split())
 _SILENT = frozenset(markup.SILENT_TAGS.split())
 _CONTROLS = frozenset(markup.CONTROL_TAGS.split())
 _FORMATTING = frozenset(markup.FORMATTING_TAGS.split())
+_HEADINGS = frozenset({"h1", *markup.BLOCK_KINDS["heading"].split()})
 _ENDS = {tag: {"p", *ended.split()} for tag, ended in markup.IMPLIED_ENDS.items()}
 
 # The root of a page stands for these.
@@ -33,7 +34,8 @@ _PAGE_TAGS = frozenset({"html", "head", "body"})
 
 _MARKUP = re.compile(
     r"""<(?: !-- (?: -?> | .*? (?: --!?> | \Z ) )
-           | (?P<raw> script|style|title|textarea ) (?=[\s>]) [^>]*+ (?<!/)>
+           | (?P<raw> script|style|title|textarea|iframe|noembed|noframes )
+             (?=[\s>]) [^>]*+ (?<!["'\s]/)>
              .*? (?: </ (?P=raw) \b [^>]*+ >? | \Z )
            | (?P<slash> /? ) (?P<tag> [a-z] [^\s/>]*+ )
              (?P<attributes> (?: [^>=]++ | = \s*+ (?: "[^"]*+" | '[^']*+' )? )*+ ) >?
@@ -43,6 +45,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 _NAME_TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_STYLING = re.compile(markup.STYLING_NAMES)
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -78,6 +81,14 @@ def parse_pages(pages: Iterable[str]) -> Forest:
     return Forest(np.array(roots), *np.ascontiguousarray(columns), builder.texts)
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a start tag ends in a slash that is not part of a value, as in ``src=/news/``."""
+    if not attributes.endswith("/"):
+        return False
+    last = attributes.rsplit(None, 1)[-1]
+    return "=" not in last or last[-2] in "\"'"
+
+
 class _Open(NamedTuple):
     """An element that has not ended, and what holds for the text inside it."""
 
@@ -112,7 +123,7 @@ class _ForestBuilder:
                 tag, attributes = found["tag"].lower(), found["attributes"]
                 if not found["slash"]:
                     self._start(tag, attributes)
-                if found["slash"] or attributes.endswith("/") and tag not in ("a", "br"):
+                if found["slash"] or _closes_itself(attributes) and tag not in ("a", "br"):
                     self._end(tag)
         self._add_text(html[done:])
         self._end_from(0)
@@ -161,14 +172,26 @@ class _ForestBuilder:
         names, is_hidden = tag, False
         if attributes:
             values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
-            names = " ".join([tag, *filter(None, map(values.get, markup.NAMING_ATTRIBUTES))])
+            names = " ".join([tag, *self._part_names(tag, values)])
             is_hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
         if names not in self.known_hints:
-            tokens = " ".join(_NAME_TOKEN.findall(names)).lower()
+            tokens = " ".join(_NAME_TOKEN.findall(_STYLING.sub(" ", names))).lower()
             found = [re.search(pattern, tokens) for pattern in markup.HINTS.values()]
             self.known_hints[names] = sum(1 << bit for bit, match in enumerate(found) if match)
         return self.known_hints[names], is_hidden
 
+    def _part_names(self, tag: str, values: dict[str, str]) -> list[str]:
+        """The names that tell which part of the page an element is, not what its text is about.
+
+        The id of a heading repeats its words, and the classes within code are syntax colours.
+        """
+        if tag not in _KIND_OF and (self.levels.get("pre") or self.levels.get("code")):
+            return []
+        block = tag if tag in _KIND_OF else self.stack[self.stack[-1].block_level].tag
+        anchor = "id" if block in _HEADINGS else None
+        naming = [name for name in markup.NAMING_ATTRIBUTES if name in values and name != anchor]
+        return [*map(values.get, naming), *(n for n in markup.ADVERT_ATTRIBUTES if n in values)]
+
     def _push(self, element: _Open) -> None:
         self.levels[element.tag].append(len(self.stack))
         self.stack.append(element)

@@ -21,6 +21,14 @@ LINKS = "".join(f'<li><a href="/{name}">{name}</a></li>' for name in ("Home", "N
 OPINION = "I crossed on that boat as a child, and I must say that it was never once on time. " * 4
 COOKIES = "We use cookies to measure our audience and to show you offers. Carry on to agree."
 
+
+def amid_paragraphs(part: str, *blocks: str) -> tuple[str, list[str]]:
+    """A plain page with `part` in the middle of its article, to which that adds these blocks."""
+    article = f"<article><h1>{TITLE}</h1><p>{FIRST}</p>{part}<p>{SECOND}</p></article>"
+    page = f"<nav><ul>{LINKS}</ul></nav>{article}<footer>&copy; Island Post</footer>"
+    return page, [TITLE, FIRST, *blocks, SECOND]
+
+
 PAGES = {
     "semantic tags": (
         f"<header><h1>Island Post</h1><nav><ul>{LINKS}</ul></nav></header><main><article>{STORY}"
@@ -78,6 +86,33 @@ PAGES = {
             *["Return", "5", THIRD, "a = 1", SECOND],
         ],
     ),
+    "a headline that links to its page": (
+        f'<nav><ul>{LINKS}</ul></nav><article><h1><a href="/ferry">{TITLE}</a></h1>{PARAGRAPHS}',
+        ARTICLE,
+    ),
+    "a paragraph that is one link": amid_paragraphs(f'<p><a href="/t">{THIRD}</a></p>', THIRD),
+    "headings with their words as anchors": amid_paragraphs(
+        f'<h2 id="related-work">Related work</h2><p>{THIRD}</p>'
+        '<h2><span id="Legal_status">Legal status</span></h2>',
+        *["Related work", THIRD, "Legal status"],
+    ),
+    "a coloured comment in code": amid_paragraphs(
+        '<pre><code><span class="token comment"># set sail</span></code></pre>', "# set sail"
+    ),
+    "style sheet helpers": amid_paragraphs(
+        f'<p class="margin-bottom-2">{THIRD}</p><p class="border-top">{THIRD}</p>', THIRD, THIRD
+    ),
+    "unquoted values that end in a slash": amid_paragraphs(
+        f"<aside data-src=/more/><p>{COOKIES}</p></aside><script src=/js/>var a = 1;</script>"
+    ),
+    "tags that close themselves": amid_paragraphs(
+        '<script src="a.js"/><iframe src="b" /><svg/><div class="ad"/>'
+    ),
+    "broken markup in a frame": amid_paragraphs("<iframe src=map><!-- </iframe>"),
+    "parts named by data attributes": amid_paragraphs(
+        '<div data-ad-slot="12">Buy rope, the best on the coast.</div>'
+        f'<div data-testid="comments"><p>{OPINION}</p></div>'
+    ),
     "plain text": (FIRST, [FIRST]),
     "only furniture": (
         f'<nav><ul>{LINKS}</ul></nav><div class="ad">{COOKIES}</div><article></article>'

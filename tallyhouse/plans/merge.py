@@ -15,6 +15,7 @@ from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.history import CURRENT, END, START
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import last_number, number_rows
+from tallyhouse.operators.sieve import KeySieve
 from tallyhouse.plans import dimensions
 from tallyhouse.plans.facts import SALES_DIMENSIONS, as_lines, sales_fact
 from tallyhouse.plans.models import Models
@@ -34,6 +35,9 @@ _DIMENSIONS = {
     "dim_employees": (EMPLOYEES, dimensions.employee_dimension),
 }
 
+# What a merge of the star reports of each line, besides its key and its employee version.
+_REPORTED = ("customer_id", "employee_id", "date_key", "net_amount", "customer_sk", "product_sk")
+
 
 class _Increment:
     """The Bronze rows that one merge job has yet to take in."""
@@ -150,7 +154,7 @@ def merge_star_increment(
     if not fact.is_written():
         stored = [table.read() for table in tables]
         fact.replace(sales_fact(increment.earlier(SALES), *stored, models.bronze(SALES)))
-    before = _line_outlines(models).withColumnRenamed("line", "old")
+    old_lines, old_versions = _stored_lines(models), _stored_versions(models)
 
     def merge(name: str) -> DataFrame:
         source, table = _DIMENSIONS[name][0], models.table(name)
@@ -163,17 +167,17 @@ def merge_star_increment(
 
     members = dict(zip(SALES_DIMENSIONS, in_parallel(spark, merge, SALES_DIMENSIONS)))
     lines = materialize(increment.rows(SALES))
-    _upsert_lines(models, lines, members["dim_employees"])
-    record_checks(models, "fact_sales", SALES_KEY_CHECKS)
+    written = _upsert_lines(models, lines, members["dim_employees"])
+    links = [name for pair in SALES_DIMENSIONS.values() for name in pair]
+    record_checks(models, "fact_sales", SALES_KEY_CHECKS, links)
     increment.finish(lines, *members.values())
 
+    pairs = _beside_old_lines(_stored_lines(models), old_lines, written)
+    pairs = _with_version(pairs, "old", old_versions)
+    pairs = _with_version(pairs, "line", _stored_versions(models))
     old = F.col("old")
     action = F.when(old.isNull(), "inserted").when(old == F.col("line"), "unchanged")
-    return (
-        _line_outlines(models)
-        .join(before, list(SALES.key), "left")
-        .select(*SALES.key, "line.*", action.otherwise("updated").alias("action"))
-    )
+    return pairs.select(*SALES.key, "line.*", action.otherwise("updated").alias("action"))
 
 
 def _stored_dimension(increment: _Increment, name: str) -> Table:
@@ -226,7 +230,7 @@ def _upsert_versions(table: Table, bronze: DataFrame, arrived: DataFrame) -> Non
     _upsert_members(table, in_turn(history), stored, ("employee_id", START, "turn"))
 
 
-def _upsert_lines(models: Models, arrived: DataFrame, employees: DataFrame) -> None:
+def _upsert_lines(models: Models, arrived: DataFrame, employees: DataFrame) -> DataFrame:
     """Key the new lines and the old ones whose keys may have changed; write those that differ."""
     fact, key = models.table("fact_sales"), list(SALES.key)
     moved = employees.select("employee_id", F.lit(True).alias("moved")).distinct()
@@ -240,14 +244,33 @@ def _upsert_lines(models: Models, arrived: DataFrame, employees: DataFrame) -> N
     keyed = sales_fact(lines, *map(models.read, SALES_DIMENSIONS))
     keys = F.struct(*[surrogate for _, surrogate in SALES_DIMENSIONS.values()])
     compared = keyed.join(doubtful.select(*key, keys.alias("stored")), key, "left")
-    fact.upsert(compared.where(~keys.eqNullSafe(F.col("stored"))).select(*keyed.columns))
+    return fact.upsert(compared.where(~keys.eqNullSafe(F.col("stored"))).select(*keyed.columns))
+
+
+def _stored_lines(models: Models) -> DataFrame:
+    """Each stored line's key, and as ``line`` what a merge compares of it."""
+    values = [*_REPORTED, "employee_sk"]
+    fact = models.read("fact_sales", *SALES.key, *values)
+    return fact.select(*SALES.key, F.struct(*values).alias("line"))
 
 
-def _line_outlines(models: Models) -> DataFrame:
-    """Each stored line's key, and as ``line`` what a merge reports of it."""
+def _stored_versions(models: Models) -> DataFrame:
     versions = models.read("dim_employees", "employee_sk", "version", START)
-    versions = versions.toDF("employee_sk", "employee_version", "employee_from")
-    own = ["customer_id", "employee_id", "date_key", "net_amount", "customer_sk", "product_sk"]
-    fact = models.read("fact_sales", *SALES.key, *own, "employee_sk")
-    lines = lookup(fact, versions, ["employee_sk"])
-    return lines.select(*SALES.key, F.struct(*own, *versions.columns[1:]).alias("line"))
+    return versions.toDF("employee_sk", "employee_version", "employee_from")
+
+
+def _beside_old_lines(lines: DataFrame, old_lines: DataFrame, written: DataFrame) -> DataFrame:
+    """Add each line's ``old`` state. One that was not written is as it was, and needs no join."""
+    sieve = KeySieve(written.select(*SALES.key))
+    touched, untouched = sieve.split(lines)
+    displaced = sieve.split(old_lines).caught.withColumnRenamed("line", "old")
+    joined = touched.join(displaced, list(SALES.key), "left")
+    return joined.unionByName(untouched.withColumn("old", F.col("line")))
+
+
+def _with_version(lines: DataFrame, name: str, versions: DataFrame) -> DataFrame:
+    """In the struct `name`, put the employee version in place of the key that points to it."""
+    line = F.col(name)
+    found = lookup(lines.withColumn("employee_sk", line["employee_sk"]), versions, ["employee_sk"])
+    outline = F.struct(*[line[own].alias(own) for own in _REPORTED], *versions.columns[1:])
+    return found.withColumn(name, F.when(line.isNotNull(), outline)).select(*lines.columns)

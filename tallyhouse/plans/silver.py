@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import casts
 from tallyhouse.functions.logic import all_of
 from tallyhouse.operators.latest import deciding_order, flag_latest, latest_per_key
+from tallyhouse.operators.sieve import sift_repeats
 from tallyhouse.sources.specs import TARGETS, Kind, Source
 
 Readers = Mapping[Kind, Callable[[Column], Column]]
@@ -51,14 +52,18 @@ _TARGET_COLUMNS = (
 
 def silver_table(bronze: DataFrame, source: Source, columns: Sequence[str] = ()) -> DataFrame:
     """The Silver table of a source, or just these columns of it."""
-    rows = typed_rows(bronze, source)
     if source is TARGETS:
-        flagged = flag_latest(rows, TARGET_KEY, VERSION_ORDER, "is_latest")
+        flagged = flag_latest(typed_rows(bronze, source), TARGET_KEY, VERSION_ORDER, "is_latest")
         return flagged.select(*(columns or _TARGET_COLUMNS))
     columns = columns or [*source.columns, *source.lineage]
-    if source.key:
-        rows = latest_per_key(rows, source.key, deciding_order(source.load_order, columns))
-    return rows.select(*columns)
+    if not source.key:
+        return typed_rows(bronze, source).select(*columns)
+    # A key that was loaded once needs no sort. Only key columns that stay text can tell that before
+    # typing, since different texts can read as the same number or date.
+    text_key = [name for name in source.key if name not in source.typed_columns]
+    reloaded, single = (typed_rows(part, source) for part in sift_repeats(bronze, text_key))
+    latest = latest_per_key(reloaded, source.key, deciding_order(source.load_order, columns))
+    return latest.unionByName(single).select(*columns)
 
 
 def latest_targets(bronze: DataFrame, columns: Sequence[str]) -> DataFrame:

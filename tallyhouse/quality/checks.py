@@ -162,12 +162,15 @@ CHECKS: dict[str, list[Check]] = {
 }
 
 
-def record_checks(models: Models, table_name: str, checks: Sequence[Check] = ()) -> DataFrame:
+def record_checks(
+    models: Models, table_name: str, checks: Sequence[Check] = (), columns: Sequence[str] = ()
+) -> DataFrame:
     """Check a table, append one verdict per check to ``audit/check_results`` and return them.
 
-    By default these are all the checks that the table has.
+    By default these are all the checks that the table has. Naming the `columns` that they need
+    makes a table with changes cheaper to read.
     """
-    rows = models.read(table_name)
+    rows = models.read(table_name, *columns)
     verdicts = union_all(
         check.violations(rows, models)
         .toDF("violations")

@@ -23,6 +23,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from tallyhouse.operators.frames import small_frame, union_all
 from tallyhouse.operators.latest import deciding_order, latest_per_key
+from tallyhouse.operators.sieve import sift
 from tallyhouse.storage.buckets import as_buckets, bucket_of, only_buckets, write_buckets
 from tallyhouse.storage.paths import StoragePath
 
@@ -93,9 +94,14 @@ class Table:
         settled, changed = _split(self._live_writes())
         rows = self._scan(settled or changed, months)
         if settled and changed:
+            changes = self._scan(changed)
             if len(settled) == 1 and settled[0].buckets:
                 rows = as_buckets(rows, settled[0].folder, self.key, settled[0].buckets)
-            rows = self._apply(rows, self._scan(changed), columns or rows.columns)
+                rows = self._apply(rows, changes, columns or rows.columns)
+            else:
+                touched, untouched = sift(rows, changes.select(*self.key))
+                rows = self._apply(touched, changes, columns or rows.columns)
+                rows = rows.unionByName(untouched.select(*rows.columns))
         elif changed:
             rows = self._resolve(rows, columns or rows.columns)
         if months:

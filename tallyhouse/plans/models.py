@@ -95,7 +95,10 @@ class Models:
 
     def build(self, name: str) -> DataFrame:
         """Derive a table, replace the stored one with it and return it as stored."""
-        self._built[name] = self.table(name).replace(MODELS[name].derive(self))
+        # Deriving Silver leaves most rows where they were read, and buckets would move them all.
+        in_buckets = MODELS[name].layer != SILVER
+        rows = MODELS[name].derive(self)
+        self._built[name] = self.table(name).replace(rows, in_buckets=in_buckets)
         return self._built[name]
 
     def is_stored(self, name: str) -> bool:

@@ -129,9 +129,15 @@ class Table:
         matching = nearby.join(wanted, wanted.columns, "left_semi").select(*nearby.columns)
         return self._resolve(matching, matching.columns) if changed else matching
 
-    def replace(self, rows: DataFrame, label: str | None = None, **writer_options) -> DataFrame:
-        """Make these rows the whole table, and return them as stored."""
-        return self._write(rows, _FULL, label, **writer_options)
+    def replace(
+        self, rows: DataFrame, label: str | None = None, in_buckets: bool = True, **writer_options
+    ) -> DataFrame:
+        """Make these rows the whole table, and return them as stored.
+
+        Without `in_buckets`, a bucketed table is spared that shuffle until it is next compacted.
+        """
+        has_layout = bool(self.by_month_of) or (self.bucketed and in_buckets)
+        return self._write(rows, _FULL, label, has_layout, **writer_options)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows and return them as stored. A label that was already written is skipped."""
@@ -174,11 +180,12 @@ class Table:
         newest = max((write.number for write in live), default=0)
         return [w.folder for w in self._all_writes() if w.number < newest and w not in live]
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None, **options) -> DataFrame:
+    def _write(
+        self, rows: DataFrame, kind: str, label: str | None, has_layout: bool = False, **options
+    ) -> DataFrame:
         self._schema = rows.drop("_deleted").schema
         write = self._finished_write(label)
         if not write:
-            has_layout = kind == _FULL and bool(self.bucketed or self.by_month_of)
             write = self._save(rows, kind, label, has_layout, options)
             if has_layout and not StoragePath(self.spark, write.folder).has_visible_entries():
                 # No rows make no bucket and no partition, and so no file that tells the columns.

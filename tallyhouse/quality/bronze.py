@@ -11,13 +11,11 @@ from tallyhouse.functions.dates import timestamp_literal
 from tallyhouse.functions.logic import all_of, any_of
 from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.sketches import distinct_sketch
-from tallyhouse.operators.checks import repeated_keys
 from tallyhouse.operators.frames import small_frame, union_all
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.sieve import KeySieve
 from tallyhouse.plans.models import Models
 from tallyhouse.plans.silver import TARGET_KEY, is_unreadable, typed_rows
 from tallyhouse.sources.specs import EMPLOYEES, SALES, SOURCES, TARGETS, Source
-from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import AUDIT, Warehouse
 
 # The grains worth testing: each table's first column, and three wider keys.
@@ -140,8 +138,8 @@ def sales_reload_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     bronze = Models.open(spark, data_dir).bronze(SALES)
     # Few lines are ever reloaded, and the ids alone tell which; only those are compared in full.
-    reloaded = materialize(repeated_keys(bronze, SALES.key).select(*SALES.key))
-    loads = typed_rows(lookup(bronze, reloaded, SALES.key, "inner"), SALES)
+    reloaded = KeySieve(bronze.select(*SALES.key), only_repeated=True)
+    loads = typed_rows(reloaded.split(bronze).caught, SALES)
 
     load = F.struct("_ingested_at", "_source_file")
     variants = loads.groupBy(*SALES.key, F.struct(*SALES.columns).alias("payload")).agg(

@@ -14,6 +14,7 @@ LINES, WIDTH = 1000, 2000
 # For each job, a column to make wide, and how often laying out a table has to move all its values.
 LAYOUT_SHUFFLES = {
     "merge_star_increment": ("region", 1),
+    "sales_reload_conflicts": ("product_category", 0),
 }
 
 

@@ -23,7 +23,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from tallyhouse.operators.frames import small_frame, union_all
 from tallyhouse.operators.latest import deciding_order, latest_per_key
-from tallyhouse.operators.sieve import sift
+from tallyhouse.operators.sieve import sift, sift_repeats
 from tallyhouse.storage.buckets import as_buckets, bucket_of, only_buckets, write_buckets
 from tallyhouse.storage.paths import StoragePath
 
@@ -103,7 +103,8 @@ class Table:
                 rows = self._apply(touched, changes, columns or rows.columns)
                 rows = rows.unionByName(untouched.select(*rows.columns))
         elif changed:
-            rows = self._resolve(rows, columns or rows.columns)
+            rewritten, single = sift_repeats(rows, self.key)
+            rows = self._resolve(rewritten, columns or rows.columns).unionByName(_undeleted(single))
         if months:
             rows = rows.where(self._month().between(*months))
         return rows.select(*columns) if columns else rows
@@ -237,8 +238,7 @@ class Table:
 
     def _resolve(self, candidates: DataFrame, columns: Sequence[str]) -> DataFrame:
         order = [*deciding_order(self.order, columns), "_revision"]
-        winners = latest_per_key(candidates, self.key, order)
-        return winners.where(~F.col("_deleted").eqNullSafe(True)).drop("_revision", "_deleted")
+        return _undeleted(latest_per_key(candidates, self.key, order))
 
     def _scan(self, writes: list[_Write], months: tuple[int, int] | None = None) -> DataFrame:
         if not writes and self._schema is None:
@@ -287,5 +287,9 @@ class Table:
         )
 
 
+def _undeleted(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col("_deleted").eqNullSafe(True)).drop("_revision", "_deleted")
+
+
 def _split(writes: list[_Write]) -> tuple[list[_Write], list[_Write]]:
     return [w for w in writes if w.kind != _CHANGED], [w for w in writes if w.kind == _CHANGED]

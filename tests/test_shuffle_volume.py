@@ -15,6 +15,7 @@ LINES, WIDTH = 1000, 2000
 LAYOUT_SHUFFLES = {
     "merge_star_increment": ("region", 1),
     "sales_reload_conflicts": ("product_category", 0),
+    "stream_upsert_sales": ("product_category", 0),
 }
 
 

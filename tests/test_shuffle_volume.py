@@ -16,6 +16,7 @@ LAYOUT_SHUFFLES = {
     "merge_star_increment": ("region", 1),
     "sales_reload_conflicts": ("product_category", 0),
     "stream_upsert_sales": ("product_category", 0),
+    "rebuild_fiscal_calendar": ("product_category", 0),
 }
 
 

@@ -17,6 +17,7 @@ LAYOUT_SHUFFLES = {
     "sales_reload_conflicts": ("product_category", 0),
     "stream_upsert_sales": ("product_category", 0),
     "rebuild_fiscal_calendar": ("product_category", 0),
+    "sales_by_calendar_day": ("product_category", 0),
 }
 
 

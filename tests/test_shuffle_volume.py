@@ -18,6 +18,7 @@ LAYOUT_SHUFFLES = {
     "stream_upsert_sales": ("product_category", 0),
     "rebuild_fiscal_calendar": ("product_category", 0),
     "sales_by_calendar_day": ("product_category", 0),
+    "daily_sales_series": ("product_category", 0),
 }
 
 

@@ -50,7 +50,9 @@ def sales_fact(
     product_keys = products.select("product_id", "product_sk")
     customer_keys = customers.select("customer_id", "customer_sk")
     versions = employees.select("employee_id", "employee_sk", START, END)
-    keyed = lookup(lines, product_keys, ["product_id"], traffic=hot)
+    # A salted lookup hashes every column, which would drag unused ones through earlier shuffles.
+    needed = lines.select(*_SALES_IDS, "order_date", *_SALES_VALUES)
+    keyed = lookup(needed, product_keys, ["product_id"], traffic=hot)
     keyed = lookup(keyed, customer_keys, ["customer_id"], traffic=hot)
     keyed = point_in_time_join(keyed, versions, "employee_id", "order_date", traffic=hot)
     date_key = F.col("order_date").alias("date_key")

@@ -19,6 +19,7 @@ LAYOUT_SHUFFLES = {
     "rebuild_fiscal_calendar": ("product_category", 0),
     "sales_by_calendar_day": ("product_category", 0),
     "daily_sales_series": ("product_category", 0),
+    "run_warehouse_checks": ("product_category", 0),
 }
 
 

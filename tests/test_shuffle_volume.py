@@ -20,6 +20,7 @@ LAYOUT_SHUFFLES = {
     "sales_by_calendar_day": ("product_category", 0),
     "daily_sales_series": ("product_category", 0),
     "run_warehouse_checks": ("product_category", 0),
+    "rebuild_warehouse": ("product_category", 0),
 }
 
 

@@ -21,6 +21,7 @@ LAYOUT_SHUFFLES = {
     "daily_sales_series": ("product_category", 0),
     "run_warehouse_checks": ("product_category", 0),
     "rebuild_warehouse": ("product_category", 0),
+    "monthly_sales_forecast": ("product_category", 0),
 }
 
 

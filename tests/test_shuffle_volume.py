@@ -22,6 +22,7 @@ LAYOUT_SHUFFLES = {
     "run_warehouse_checks": ("product_category", 0),
     "rebuild_warehouse": ("product_category", 0),
     "monthly_sales_forecast": ("product_category", 0),
+    "approx_order_value_quantiles": ("product_category", 0),
 }
 
 

@@ -23,6 +23,7 @@ LAYOUT_SHUFFLES = {
     "rebuild_warehouse": ("product_category", 0),
     "monthly_sales_forecast": ("product_category", 0),
     "approx_order_value_quantiles": ("product_category", 0),
+    "customer_segments": ("product_category", 0),
 }
 
 

@@ -126,7 +126,7 @@ class Table:
         if settled or not changed:
             scan = self._scan(settled)
             parts.append(only_buckets(scan, buckets) if count else scan)
-        nearby = union_all(parts).where(leading.between(least, greatest))
+        nearby = sift(union_all(parts).where(leading.between(least, greatest)), wanted).caught
         matching = nearby.join(wanted, wanted.columns, "left_semi").select(*nearby.columns)
         return self._resolve(matching, matching.columns) if changed else matching
 

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero, ratio, total
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.latest import deciding_order, latest_per_key
+from tallyhouse.operators.latest import deciding_order
+from tallyhouse.operators.sieve import sift
 from tallyhouse.plans import marts
 from tallyhouse.plans.models import Models
-from tallyhouse.plans.silver import TARGET_KEY, VERSION_ORDER, typed_rows
+from tallyhouse.plans.silver import TARGET_KEY, VERSION_ORDER, silver_table, typed_rows
 from tallyhouse.sources.specs import DISTRIBUTOR_ORDERS, DISTRIBUTORS, SALES, TARGETS, Source
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.table import Table
@@ -42,14 +43,13 @@ def stream_sales_vs_target(
 
     def take_in(bronze: DataFrame, batch_id: str) -> None:
         sales, targets = (
-            typed_rows(bronze.where(F.col("table_name") == source.name), source)
-            for source in (SALES, TARGETS)
+            bronze.where(F.col("table_name") == source.name) for source in (SALES, TARGETS)
         )
-        moves = marts.by_employee_month(_net_changes(lines, sales, batch_id), "order_date")
+        moves = marts.by_employee_month(_net_changes(lines, sales, SALES, batch_id), "order_date")
         changes = union_all(
             [
                 moves.select(*TARGET_KEY, "row_count", *_signed("net_amount")),
-                targets.select(*TARGET_KEY, plan),
+                typed_rows(targets, TARGETS).select(*TARGET_KEY, plan),
             ]
         )
         sums = [*_sums("net_amount"), F.max("plan").alias("plan")]
@@ -90,7 +90,7 @@ def stream_distributor_performance(
     distributors = materialize(models.silver(DISTRIBUTORS, *marts.DISTRIBUTOR_COLUMNS))
 
     def take_in(bronze: DataFrame, batch_id: str) -> None:
-        moves = _net_changes(orders, typed_rows(bronze, DISTRIBUTOR_ORDERS), batch_id)
+        moves = _net_changes(orders, bronze, DISTRIBUTOR_ORDERS, batch_id)
         on_time = F.when(marts.is_on_time(), F.col("row_count")).otherwise(0).alias("on_time")
         changes = moves.select("distributor_id", "row_count", on_time, *_signed(*amounts))
         sums = [*_sums(*amounts), F.sum("on_time").alias("on_time")]
@@ -115,15 +115,15 @@ def _latest_rows(job: StreamJob, source: Source, columns: Sequence[str]) -> Tabl
     return job.state(source.name, source.key, deciding_order(source.load_order, columns))
 
 
-def _net_changes(latest: Table, loads: DataFrame, batch_id: str) -> DataFrame:
+def _net_changes(latest: Table, bronze: DataFrame, source: Source, batch_id: str) -> DataFrame:
     """Upsert loads; return the new winners with ``row_count`` 1, and the displaced with -1."""
-    candidates = latest_per_key(loads.select(*latest.key, *latest.order), latest.key, latest.order)
-    arrived = latest.upsert(candidates, batch_id)
-    before = latest.read_matching(arrived.select(*latest.key), ignoring=batch_id)
+    arrived = latest.upsert(silver_table(bronze, source, [*latest.key, *latest.order]), batch_id)
+    before = materialize(latest.read_matching(arrived.select(*latest.key), ignoring=batch_id))
     row = F.struct(*latest.order)
+    known, fresh = sift(arrived.select(*latest.key, row.alias("new")), before.select(*latest.key))
     return (
-        arrived.select(*latest.key, row.alias("new"))
-        .join(before.select(*latest.key, row.alias("old")), latest.key, "left")
+        known.join(before.select(*latest.key, row.alias("old")), latest.key, "left")
+        .unionByName(fresh, allowMissingColumns=True)
         .where("old IS NULL OR new > old")
         .select(F.stack(F.lit(2), F.lit(1), "new", F.lit(-1), "old").alias("row_count", "row"))
         .where("row IS NOT NULL")

@@ -24,6 +24,7 @@ LAYOUT_SHUFFLES = {
     "monthly_sales_forecast": ("product_category", 0),
     "approx_order_value_quantiles": ("product_category", 0),
     "customer_segments": ("product_category", 0),
+    "stream_sales_vs_target": ("product_category", 0),
 }
 
 

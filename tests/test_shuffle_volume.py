@@ -25,6 +25,7 @@ LAYOUT_SHUFFLES = {
     "approx_order_value_quantiles": ("product_category", 0),
     "customer_segments": ("product_category", 0),
     "stream_sales_vs_target": ("product_category", 0),
+    "fact_sales": ("region", 1),
 }
 
 

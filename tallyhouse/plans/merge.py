@@ -15,7 +15,7 @@ from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.history import CURRENT, END, START
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.numbering import last_number, number_rows
-from tallyhouse.operators.sieve import KeySieve
+from tallyhouse.operators.sieve import KeySieve, sift
 from tallyhouse.plans import dimensions
 from tallyhouse.plans.facts import SALES_DIMENSIONS, as_lines, sales_fact
 from tallyhouse.plans.models import Models
@@ -93,9 +93,10 @@ def merge_sales_increment(
         .when(new["payload"] == old["payload"], "reloaded")
         .otherwise("updated")
     )
+    stored = sift(before.select(*SALES.key, line.alias("old")), arrived.select(*SALES.key))
     return (
-        before.select(*SALES.key, line.alias("old"))
-        .join(arrived.select(*SALES.key, line.alias("new")), list(SALES.key), "full")
+        stored.caught.join(arrived.select(*SALES.key, line.alias("new")), list(SALES.key), "full")
+        .unionByName(stored.passed, allowMissingColumns=True)
         .withColumn("merged", F.greatest(old, new))
         .select(
             *SALES.key,

@@ -12,6 +12,7 @@ deleted here; `Table.obsolete_folders` tells a retention job what may go. A tabl
 from one application at a time.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Sequence
@@ -38,6 +39,9 @@ _MONTH = "year_month"
 _COMPACT_AFTER_CHANGES = 8
 _MOST_CHANGES = 32
 
+# One task sorts each bucket, so a table gets more buckets once they would hold more rows than this.
+BUCKET_ROWS = 500_000
+
 
 class _Write(NamedTuple):
     number: int
@@ -208,13 +212,17 @@ class Table:
             writer = months.sortWithinPartitions(_MONTH, self.by_month_of).write.options(**options)
             writer.partitionBy(_MONTH).parquet(f"{self.path}/{name}")
         else:
-            # As many buckets as shuffle partitions: rows that were deduplicated already lie so.
-            count = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            count = self._bucket_count(rows)
             name += f".{count}-buckets"
             writer = rows.repartition(count, *self.key).write.options(**options)
             write_buckets(self.spark, writer, f"{self.path}/{name}", self.key, count)
         return self._named([name])[0]
 
+    def _bucket_count(self, rows: DataFrame) -> int:
+        least = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        return min(most, max(least, math.ceil(rows.count() / BUCKET_ROWS)))
+
     def _month(self) -> Column:
         return F.year(self.by_month_of) * 100 + F.month(self.by_month_of)
 

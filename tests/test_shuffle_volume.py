@@ -1,12 +1,14 @@
 """Jobs on sales lines shuffle in full only those that are reloaded or changed."""
 
 import random
+from pathlib import Path
 
 import pytest
 
 from tallyhouse.cli import JOBS
 from tallyhouse.operators import sieve
 from tallyhouse.sources.specs import CUSTOMERS, PROMOTIONS, SALES
+from tallyhouse.storage import table
 from tests.support.tables import add_bronze, sale
 
 LINES, WIDTH = 1000, 2000
@@ -26,6 +28,7 @@ LAYOUT_SHUFFLES = {
     "customer_segments": ("product_category", 0),
     "stream_sales_vs_target": ("product_category", 0),
     "fact_sales": ("region", 1),
+    "merge_sales_increment": ("product_category", 1),
 }
 
 
@@ -67,3 +70,12 @@ def test_lines_loaded_once_are_shuffled_only_to_lay_out_a_table(
     before = shuffled_bytes(spark)
     JOBS[job](spark, data_dir).collect()
     assert shuffled_bytes(spark) - before < (layouts + 0.5) * LINES * WIDTH
+
+
+def test_a_large_table_gets_more_buckets(spark, warehouse_dir, monkeypatch):
+    monkeypatch.setattr(table, "BUCKET_ROWS", 50)
+    stored = table.Table(spark, warehouse_dir, key=["id"], bucketed=True)
+    stored.replace(spark.range(1000))
+    assert len(list(Path(stored.newest_folder()).glob("part-*"))) == 20
+    stored.upsert(spark.range(990, 1010))
+    assert sorted(row.id for row in stored.read().collect()) == list(range(1010))

@@ -29,6 +29,7 @@ LAYOUT_SHUFFLES = {
     "stream_sales_vs_target": ("product_category", 0),
     "fact_sales": ("region", 1),
     "merge_sales_increment": ("product_category", 1),
+    "stg_sales_transactions": ("product_category", 0),
 }
 
 

@@ -30,6 +30,7 @@ LAYOUT_SHUFFLES = {
     "fact_sales": ("region", 1),
     "merge_sales_increment": ("product_category", 1),
     "stg_sales_transactions": ("product_category", 0),
+    "sales_by_team_as_of": ("product_category", 0),
 }
 
 

@@ -31,6 +31,7 @@ LAYOUT_SHUFFLES = {
     "merge_sales_increment": ("product_category", 1),
     "stg_sales_transactions": ("product_category", 0),
     "sales_by_team_as_of": ("product_category", 0),
+    "promotion_sales": ("product_category", 0),
 }
 
 

@@ -32,6 +32,7 @@ LAYOUT_SHUFFLES = {
     "stg_sales_transactions": ("product_category", 0),
     "sales_by_team_as_of": ("product_category", 0),
     "promotion_sales": ("product_category", 0),
+    "sales_fiscal_rollup": ("product_category", 0),
 }
 
 

@@ -33,6 +33,7 @@ LAYOUT_SHUFFLES = {
     "sales_by_team_as_of": ("product_category", 0),
     "promotion_sales": ("product_category", 0),
     "sales_fiscal_rollup": ("product_category", 0),
+    "fact_sales_orphans": ("product_category", 0),
 }
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import all_of
 from tallyhouse.operators.checks import repeated_keys
+from tallyhouse.operators.spread import spread, tasks_for
 from tallyhouse.storage.scratch import materialize
 
 # Fewer rows than this are shuffled faster than a sieve is made for them.
@@ -38,14 +39,14 @@ class KeySieve:
     """Catches the rows that agree with a row of `keys` in all of its columns.
 
     With `only_repeated`, just the keys that occur there more than once count. The keys and the rows
-    to be split are each read twice, so they must be repeatable and should be cheap to read.
+    to be split are read several times, so they must be repeatable and should be cheap to read.
     """
 
     def __init__(self, keys: DataFrame, only_repeated: bool = False):
         self._key, self._types = keys.columns, keys.dtypes
         hashes = keys.select(F.xxhash64(*self._key).alias("_hash"))
         if only_repeated:
-            hashes = materialize(repeated_keys(hashes, ["_hash"]).select("_hash"))
+            hashes = materialize(_repeated(hashes).select("_hash"))
         count = min(MOST_BLOCKS, 1 + hashes.count() // KEYS_PER_BLOCK)
         self._address = {"_block": F.pmod("_hash", F.lit(count)), "_bits": F.xxhash64("_hash")}
         one = F.lit(1).cast("bigint")
@@ -79,5 +80,19 @@ def sift_repeats(rows: DataFrame, key: Sequence[str]) -> Sifted:
     return KeySieve(rows.select(*key), only_repeated=True).split(rows)
 
 
+def _repeated(hashes: DataFrame) -> DataFrame:
+    """All hashes that occur more than once, without a task holding more than its share of them.
+
+    Most are unique, so combining them before the shuffle would fill memory and save nothing. Hot
+    ones already repeat within a sample, which settles them and keeps them out of the shuffle.
+    """
+    key, size = hashes.columns, hashes.count()
+    if tasks_for(size) == 1:
+        return repeated_keys(hashes, key)
+    hot = materialize(repeated_keys(hashes.sample(1 / tasks_for(size), seed=0), key))
+    others = hashes.join(F.broadcast(hot), key, "left_anti")
+    return repeated_keys(spread(others, key, size), key).unionByName(hot)
+
+
 def _bit(word: str) -> Column:
     return F.shiftright("_bits", 6 * _WORDS.index(word)).bitwiseAND(63).cast("int")

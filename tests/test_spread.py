@@ -10,6 +10,7 @@ from tallyhouse.cli import JOBS
 from tallyhouse.operators import sieve, spread
 from tallyhouse.plans import calendar_sql
 from tallyhouse.plans.models import Models
+from tallyhouse.reports import sales_sql
 from tallyhouse.sources.specs import SALES
 from tests.support.compare import assert_matches_sql, assert_same_rows
 
@@ -18,6 +19,7 @@ TASKS = 10
 # For each job, the first column of a shuffle that has to grow with the sales, and its statement.
 GROWING_SHUFFLES = {
     "rebuild_fiscal_calendar": ("_hash", calendar_sql.FISCAL_YEAR_TOTALS),
+    "sales_by_calendar_day": ("_hash", sales_sql.SALES_BY_CALENDAR_DAY),
 }
 
 # What the models learn has no SQL.

@@ -20,6 +20,7 @@ TASKS = 10
 GROWING_SHUFFLES = {
     "rebuild_fiscal_calendar": ("_hash", calendar_sql.FISCAL_YEAR_TOTALS),
     "sales_by_calendar_day": ("_hash", sales_sql.SALES_BY_CALENDAR_DAY),
+    "daily_sales_series": ("_hash", sales_sql.DAILY_SALES_SERIES),
 }
 
 # What the models learn has no SQL.

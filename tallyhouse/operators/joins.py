@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.logic import all_of, any_of
+from tallyhouse.operators.spread import spread, tasks_for
 from tallyhouse.storage.scratch import materialize
 
 # The most that is broadcast, measured on the rows themselves and not on their compressed files.
@@ -31,10 +32,15 @@ class HotIds:
         own = self._found.where(F.col("column") == column)
         return F.broadcast(own.select(F.col("id").alias(column), "_pieces"))
 
+    @cached_property
+    def size(self) -> int:
+        """The number of rows."""
+        return self._ids.count()
+
     @cached_property
     def _found(self) -> DataFrame:
         values = self._ids.unpivot([], self._ids.columns, "column", "id")
-        return materialize(_over_one_piece(values, self._ids.count()))
+        return materialize(_over_one_piece(values, self.size))
 
 
 def lookup(
@@ -48,8 +54,8 @@ def lookup(
     """Add the dimension's other columns to the facts that equal it in the columns `on`.
 
     The dimension is measured, and broadcast if it is small. Otherwise, or if the session has
-    broadcasts turned off, both sides are shuffled and hot keys are salted. Measuring computes the
-    dimension an extra time, so store one that is expensive.
+    broadcasts turned off, hot keys are salted and both sides are shuffled, to as many tasks as the
+    facts need. Measuring computes the dimension an extra time, so store one that is expensive.
 
     Args:
         how: ``left`` or ``inner``.
@@ -61,11 +67,16 @@ def lookup(
         return _join(facts, F.broadcast(dimension), on, how, condition)
     traffic = facts if traffic is None else traffic
     if isinstance(traffic, HotIds):
-        hot = traffic.of(on)
+        size, hot = traffic.size, traffic.of(on)
     else:
-        hot = hot_keys(traffic.select(*[name for name in on if name in traffic.columns]))
+        size = traffic.count()
+        hot = hot_keys(traffic.select(*[name for name in on if name in traffic.columns]), size)
+    key = [*on, "_salt"]
     salted_facts, copies = _salt(facts, hot), _copy_per_salt(dimension, hot)
-    return _join(salted_facts, copies, [*on, "_salt"], how, condition).drop("_salt")
+    # As long as the session's partitions are enough, Spark stays free to merge and split them.
+    if tasks_for(size) > _shuffle_partitions(facts):
+        salted_facts, copies = spread(salted_facts, key, size), spread(copies, key, size)
+    return _join(salted_facts, copies, key, how, condition).drop("_salt")
 
 
 def _join(
@@ -93,12 +104,13 @@ def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(keys: DataFrame) -> DataFrame:
+def hot_keys(keys: DataFrame, size: int | None = None) -> DataFrame:
     """The keys that hold more than one piece of the rows, with their number of ``_pieces``.
 
-    There are fewer of them than there are pieces, so they are safe to broadcast.
+    There are fewer of them than there are pieces, so they are safe to broadcast. Giving the number
+    of rows as `size` spares counting them.
     """
-    return F.broadcast(_over_one_piece(keys, keys.count()))
+    return F.broadcast(_over_one_piece(keys, keys.count() if size is None else size))
 
 
 def _over_one_piece(keys: DataFrame, rows: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cli import JOBS
 from tallyhouse.operators import sieve, spread
-from tallyhouse.plans import calendar_sql
+from tallyhouse.plans import calendar_sql, rebuild_sql
 from tallyhouse.plans.models import Models
 from tallyhouse.reports import sales_sql
 from tallyhouse.sources.specs import SALES
@@ -21,6 +21,7 @@ GROWING_SHUFFLES = {
     "rebuild_fiscal_calendar": ("_hash", calendar_sql.FISCAL_YEAR_TOTALS),
     "sales_by_calendar_day": ("_hash", sales_sql.SALES_BY_CALENDAR_DAY),
     "daily_sales_series": ("_hash", sales_sql.DAILY_SALES_SERIES),
+    "rebuild_warehouse": ("customer_id", rebuild_sql.CONTROL_TOTALS),
 }
 
 # What the models learn has no SQL.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.cli import JOBS
+from tallyhouse.learning import inputs_sql
 from tallyhouse.operators import sieve, spread
 from tallyhouse.plans import calendar_sql, rebuild_sql
 from tallyhouse.plans.models import Models
@@ -16,12 +17,15 @@ from tests.support.compare import assert_matches_sql, assert_same_rows
 
 TASKS = 10
 
+FORECAST_ACTUALS = f"SELECT * EXCLUDE (sales_year_ago) FROM ({inputs_sql.FORECAST_MONTHS})"
+
 # For each job, the first column of a shuffle that has to grow with the sales, and its statement.
 GROWING_SHUFFLES = {
     "rebuild_fiscal_calendar": ("_hash", calendar_sql.FISCAL_YEAR_TOTALS),
     "sales_by_calendar_day": ("_hash", sales_sql.SALES_BY_CALENDAR_DAY),
     "daily_sales_series": ("_hash", sales_sql.DAILY_SALES_SERIES),
     "rebuild_warehouse": ("customer_id", rebuild_sql.CONTROL_TOTALS),
+    "monthly_sales_forecast": ("_hash", FORECAST_ACTUALS),
 }
 
 # What the models learn has no SQL.

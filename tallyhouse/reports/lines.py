@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.spread import spread
 from tallyhouse.plans.models import Models
 from tallyhouse.sources.specs import SALES
 
@@ -12,3 +13,11 @@ def calendar_lines(models: Models, *columns: str) -> DataFrame:
     day, calendar = F.col("order_date"), models.calendar
     lines = models.silver(SALES, "order_date", *columns)
     return lines.where(calendar.holds(day)).withColumn("fiscal_year", calendar.fiscal_year(day))
+
+
+def by_order(models: Models, lines: DataFrame) -> DataFrame:
+    """Sales lines dealt out for grouping by order, to more tasks the more sales there are.
+
+    An order has at most one line per product, so none is hot.
+    """
+    return spread(lines, ["order_id"], models.traffic(SALES).count())

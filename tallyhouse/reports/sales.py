@@ -11,7 +11,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.periods import point_in_time_join, resolve_overlaps
 from tallyhouse.plans.dimensions import employee_periods
 from tallyhouse.plans.models import Models
-from tallyhouse.reports.lines import calendar_lines
+from tallyhouse.reports.lines import by_order, calendar_lines
 from tallyhouse.sources.specs import EMPLOYEES, SALES, TERRITORIES
 from tallyhouse.storage.scratch import materialize
 
@@ -130,7 +130,8 @@ def daily_sales_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of order value per channel and fiscal year, each a real value."""
     group = ["channel", "fiscal_year"]
-    lines = calendar_lines(Models.open(spark, data_dir), "channel", "order_id", "net_amount")
+    models = Models.open(spark, data_dir)
+    lines = by_order(models, calendar_lines(models, "channel", "order_id", "net_amount"))
     orders = materialize(
         lines.where(is_filled(F.col("channel")) & F.col("net_amount").isNotNull())
         .groupBy(*group, "order_id")

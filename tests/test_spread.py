@@ -90,3 +90,14 @@ def test_all_repeats_are_found_without_a_hot_key_filling_a_task(spark, monkeypat
     assert 0 < max(loads, default=0) <= 1000
     assert caught.where("id < 500").count() == 11_000
     assert passed.count() == 30_500 - caught.count() > 19_000
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_order_values_get_tasks_for_their_lines(
+    spark, awkward_dir, plans_until, monkeypatch, line_count
+):
+    expected = JOBS["approx_order_value_quantiles"](spark, awkward_dir).collect()
+    monkeypatch.setattr(spread, "TASK_ROWS", line_count // TASKS)
+    result = JOBS["approx_order_value_quantiles"](spark, awkward_dir)
+    assert most_tasks(plans_until(result), "order_id") >= TASKS
+    assert_same_rows(result, expected)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import date_literal
 from tallyhouse.functions.money import or_zero, total
 from tallyhouse.plans.models import Models
+from tallyhouse.reports.lines import by_order
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.specs import CUSTOMERS, SALES
 from tallyhouse.storage.scratch import materialize
@@ -49,8 +50,9 @@ def customer_segments(
 
 def _purchases(models: Models, start: date, cutoff: date) -> DataFrame:
     day = F.col("order_date")
+    lines = models.silver(SALES, "customer_id", "order_id", "order_date", "net_amount")
     return (
-        models.silver(SALES, "customer_id", "order_id", "order_date", "net_amount")
+        by_order(models, lines)
         .where((day >= date_literal(start)) & (day < date_literal(cutoff)))
         .groupBy("customer_id")
         .agg(

@@ -26,6 +26,7 @@ GROWING_SHUFFLES = {
     "daily_sales_series": ("_hash", sales_sql.DAILY_SALES_SERIES),
     "rebuild_warehouse": ("customer_id", rebuild_sql.CONTROL_TOTALS),
     "monthly_sales_forecast": ("_hash", FORECAST_ACTUALS),
+    "customer_segments": ("order_id", inputs_sql.CUSTOMER_PURCHASES),
 }
 
 # What the models learn has no SQL.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import date_literal
 from tallyhouse.operators.checks import keys_without_one_flag, null_rows, repeated_keys
 from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.spread import spread
 from tallyhouse.plans.facts import SALES_DIMENSIONS
 from tallyhouse.plans.models import Models
 from tallyhouse.plans.silver import TARGET_KEY
@@ -63,6 +64,12 @@ def _repeats_listed_in(audit_table: str, *key: str) -> Check:
     return Check("repeated_key", violations)
 
 
+def _repeated_sales_keys(rows: DataFrame, models: Models) -> DataFrame:
+    """Every line should be a group of its own, so there have to be tasks enough to hold them."""
+    keys = spread(rows.select(*SALES.key), ["order_id"], models.bronze(SALES).count())
+    return repeated_keys(keys, SALES.key).agg(F.count("*"))
+
+
 def _gap_to_bronze_sales(rows: DataFrame, models: Models) -> DataFrame:
     return _row_count_gap(rows, models.bronze(SALES))
 
@@ -123,7 +130,7 @@ CHECKS: dict[str, list[Check]] = {
     "stg_sales_transactions": [
         _filled("order_id"),
         _filled("product_id", name="null_product", acceptance=False),
-        _unique("order_id", "product_id"),
+        Check("repeated_key", _repeated_sales_keys),
         Check("fewer_than_bronze", _gap_to_bronze_sales, acceptance=False),
     ],
     "stg_sales_targets_versioned": [

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.cli import JOBS
 from tallyhouse.learning import inputs_sql
 from tallyhouse.operators import sieve, spread
-from tallyhouse.plans import calendar_sql, facts_sql, rebuild_sql
+from tallyhouse.plans import calendar_sql, facts_sql, rebuild_sql, silver_sql
 from tallyhouse.plans.models import Models
 from tallyhouse.reports import sales_sql
 from tallyhouse.sources.specs import SALES
@@ -28,6 +28,7 @@ GROWING_SHUFFLES = {
     "monthly_sales_forecast": ("_hash", FORECAST_ACTUALS),
     "customer_segments": ("order_id", inputs_sql.CUSTOMER_PURCHASES),
     "fact_sales": ("customer_id", facts_sql.FACT_SALES),
+    "stg_sales_transactions": ("order_id", silver_sql.STG_SALES_TRANSACTIONS),
 }
 
 # What the models learn has no SQL.

@@ -29,6 +29,7 @@ GROWING_SHUFFLES = {
     "customer_segments": ("order_id", inputs_sql.CUSTOMER_PURCHASES),
     "fact_sales": ("customer_id", facts_sql.FACT_SALES),
     "stg_sales_transactions": ("order_id", silver_sql.STG_SALES_TRANSACTIONS),
+    "sales_by_team_as_of": ("employee_id", sales_sql.SALES_BY_TEAM_AS_OF),
 }
 
 # What the models learn has no SQL.

@@ -9,7 +9,7 @@ from tallyhouse.operators.history import END, START
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.periods import point_in_time_join
 from tallyhouse.plans.models import Models
-from tallyhouse.reports.lines import calendar_lines
+from tallyhouse.reports.lines import by_order, calendar_lines
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.specs import CUSTOMERS, PRODUCTS, PROMOTIONS, RETURNS, SALES
 from tallyhouse.storage.scratch import materialize
@@ -111,11 +111,11 @@ def promotion_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = with_wildcards(models.silver(SALES, *SALES.key, *terms, *amounts))
     traffic = with_wildcards(models.traffic(SALES))
     minimum = F.col("min_order_quantity")
+    qualified = point_in_time_join(
+        lines, offers, list(scope), "order_date", "inner", traffic, all_crowded=True
+    ).where(minimum.isNull() | (minimum <= F.col("quantity")))
     sales = (
-        point_in_time_join(
-            lines, offers, list(scope), "order_date", "inner", traffic, all_crowded=True
-        )
-        .where(minimum.isNull() | (minimum <= F.col("quantity")))
+        by_order(models, qualified)
         .groupBy("promotion_id")
         .agg(
             F.count("*").alias("line_count"),

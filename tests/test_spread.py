@@ -11,7 +11,7 @@ from tallyhouse.learning import inputs_sql
 from tallyhouse.operators import sieve, spread
 from tallyhouse.plans import calendar_sql, facts_sql, rebuild_sql, silver_sql
 from tallyhouse.plans.models import Models
-from tallyhouse.reports import sales_sql
+from tallyhouse.reports import products_sql, sales_sql
 from tallyhouse.sources.specs import SALES
 from tests.support.compare import assert_matches_sql, assert_same_rows
 
@@ -30,6 +30,7 @@ GROWING_SHUFFLES = {
     "fact_sales": ("customer_id", facts_sql.FACT_SALES),
     "stg_sales_transactions": ("order_id", silver_sql.STG_SALES_TRANSACTIONS),
     "sales_by_team_as_of": ("employee_id", sales_sql.SALES_BY_TEAM_AS_OF),
+    "promotion_sales": ("order_id", products_sql.PROMOTION_SALES),
 }
 
 # What the models learn has no SQL.

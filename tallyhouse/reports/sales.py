@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.casts import is_filled
 from tallyhouse.functions.dates import year_and_month
+from tallyhouse.functions.logic import any_of
 from tallyhouse.functions.money import TOTAL, or_zero, total
 from tallyhouse.operators.history import END, START
 from tallyhouse.operators.joins import lookup
@@ -76,19 +77,30 @@ def sales_fiscal_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     levels = ["fiscal_year", "region", "channel"]
     amounts = ["gross_amount", "discount_amount", "net_amount"]
-    lines = calendar_lines(Models.open(spark, data_dir), "order_id", "region", "channel", *amounts)
-    # The rollup copies its input once per depth, so it starts from orders and not from lines.
-    orders = lines.groupBy(*levels, "order_id").agg(
-        F.count("*").alias("lines"), *[F.sum(name).alias(name) for name in amounts]
+    models = Models.open(spark, data_dir)
+    lines = by_order(models, calendar_lines(models, "order_id", "region", "channel", *amounts))
+    # The rollup copies its input once per depth, so it starts from the finest groups. Counts of
+    # orders add up from there because, at each depth, only an order's first line in a group counts.
+    in_order = Window.partitionBy("order_id").orderBy(*levels)
+    changes = [~F.lag(n).over(in_order).eqNullSafe(F.col(n)) for n in ["order_id", *levels]]
+    firsts = {f"firsts_{depth}": any_of(changes[: depth + 1]) for depth in range(len(changes))}
+    finest = (
+        lines.withColumns(firsts)
+        .groupBy(*levels)
+        .agg(
+            F.count("*").alias("lines"),
+            *[F.count_if(name).alias(name) for name in firsts],
+            *[F.sum(name).alias(name) for name in amounts],
+        )
+    )
+    groups = finest.rollup(*levels).agg(
+        (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
+        F.sum("lines").alias("line_count"),
+        F.array(*map(F.sum, firsts)).alias("orders"),
+        *[total(name).alias(name) for name in amounts],
     )
-    measures = {
-        "line_count": F.sum("lines"),
-        "order_count": F.count_distinct("order_id"),
-        **{name: total(name) for name in amounts},
-    }
-    depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
-    groups = orders.rollup(*levels).agg(depth, *[m.alias(name) for name, m in measures.items()])
-    return groups.select("depth", *levels, *measures)
+    order_count = or_zero(F.get("orders", "depth")).alias("order_count")
+    return groups.select("depth", *levels, "line_count", order_count, *amounts)
 
 
 def sales_by_calendar_day(spark: SparkSession, data_dir: str) -> DataFrame:

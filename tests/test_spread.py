@@ -31,6 +31,7 @@ GROWING_SHUFFLES = {
     "stg_sales_transactions": ("order_id", silver_sql.STG_SALES_TRANSACTIONS),
     "sales_by_team_as_of": ("employee_id", sales_sql.SALES_BY_TEAM_AS_OF),
     "promotion_sales": ("order_id", products_sql.PROMOTION_SALES),
+    "sales_fiscal_rollup": ("order_id", sales_sql.SALES_FISCAL_ROLLUP),
 }
 
 # What the models learn has no SQL.
@@ -106,3 +107,9 @@ def test_order_values_get_tasks_for_their_lines(
     result = JOBS["approx_order_value_quantiles"](spark, awkward_dir)
     assert most_tasks(plans_until(result), "order_id") >= TASKS
     assert_same_rows(result, expected)
+
+
+def test_the_rollup_copies_groups_and_not_orders(spark, awkward_dir, plans_until):
+    plan = plans_until(JOBS["sales_fiscal_rollup"](spark, awkward_dir))
+    (copied,) = re.findall(r"\) Expand\nInput .*", plan)
+    assert "order_id" not in copied

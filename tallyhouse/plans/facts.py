@@ -1,5 +1,7 @@
 """Gold facts. Each has exactly the rows of its Silver table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,24 +41,26 @@ def sales_fact(
     products: DataFrame,
     employees: DataFrame,
     traffic: DataFrame | None = None,
+    values: Sequence[str] = (),
 ) -> DataFrame:
     """Order lines with their customer, product and the employee version of the order date.
 
     A line without a match stays, with a null key. Hot ids are looked for in `traffic`, or else in
-    the lines themselves.
+    the lines themselves. Given `values`, only those columns follow the ids, the date and the keys.
     """
+    values = values or _SALES_VALUES
     ids = [natural for natural, _ in SALES_DIMENSIONS.values()]
     hot = HotIds(lines if traffic is None else traffic, ids)
     product_keys = products.select("product_id", "product_sk")
     customer_keys = customers.select("customer_id", "customer_sk")
     versions = employees.select("employee_id", "employee_sk", START, END)
     # A salted lookup hashes every column, which would drag unused ones through earlier shuffles.
-    needed = lines.select(*_SALES_IDS, "order_date", *_SALES_VALUES)
+    needed = lines.select(*_SALES_IDS, "order_date", *values)
     keyed = lookup(needed, product_keys, ["product_id"], traffic=hot)
     keyed = lookup(keyed, customer_keys, ["customer_id"], traffic=hot)
     keyed = point_in_time_join(keyed, versions, "employee_id", "order_date", traffic=hot)
     date_key = F.col("order_date").alias("date_key")
-    return keyed.select(*_SALES_IDS, date_key, *_SALES_KEYS, *_SALES_VALUES)
+    return keyed.select(*_SALES_IDS, date_key, *_SALES_KEYS, *values)
 
 
 def as_lines(fact: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from functools import cached_property
 
@@ -86,6 +86,12 @@ class Models:
             return latest.select(*silver.TARGET_KEY, *columns)
         return silver.latest_targets(self.bronze(specs.TARGETS), columns)
 
+    def sales_fact(self, *values: str) -> DataFrame:
+        """The sales fact with at least its ids, date and keys and these values."""
+        if self.is_stored("fact_sales"):
+            return self.read("fact_sales")
+        return _fact_sales(self, values)
+
     def read(self, name: str, *columns: str) -> DataFrame:
         """A table, or just these columns of it."""
         if name not in self._built and self.is_stored(name):
@@ -146,9 +152,10 @@ def _silver_model(source: specs.Source) -> Model:
     return Model(SILVER, derive, source.key, order, bucketed=bool(order))
 
 
-def _fact_sales(models: Models) -> DataFrame:
+def _fact_sales(models: Models, values: Sequence[str] = ()) -> DataFrame:
     members = in_parallel(models.spark, models.read, facts.SALES_DIMENSIONS)
-    return facts.sales_fact(models.silver(specs.SALES), *members, models.traffic(specs.SALES))
+    lines, traffic = models.silver(specs.SALES), models.traffic(specs.SALES)
+    return facts.sales_fact(lines, *members, traffic, values)
 
 
 def _mart_sales_vs_target(models: Models) -> DataFrame:

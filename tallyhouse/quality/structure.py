@@ -33,7 +33,8 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_sales_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that sales lines fail to match, with the reason and the sales at stake."""
     models = Models.open(spark, data_dir)
-    orphans = null_rows(models.read("fact_sales"), [f"{name}_sk" for name in _SALES_DIMENSIONS])
+    lines = models.sales_fact("net_amount")
+    orphans = null_rows(lines, [f"{name}_sk" for name in _SALES_DIMENSIONS])
     links = [
         F.struct(
             F.lit(name).alias("dimension"),

@@ -11,6 +11,7 @@ from tallyhouse.learning import inputs_sql
 from tallyhouse.operators import sieve, spread
 from tallyhouse.plans import calendar_sql, facts_sql, rebuild_sql, silver_sql
 from tallyhouse.plans.models import Models
+from tallyhouse.quality import structure_sql
 from tallyhouse.reports import products_sql, sales_sql
 from tallyhouse.sources.specs import SALES
 from tests.support.compare import assert_matches_sql, assert_same_rows
@@ -32,6 +33,7 @@ GROWING_SHUFFLES = {
     "sales_by_team_as_of": ("employee_id", sales_sql.SALES_BY_TEAM_AS_OF),
     "promotion_sales": ("order_id", products_sql.PROMOTION_SALES),
     "sales_fiscal_rollup": ("order_id", sales_sql.SALES_FISCAL_ROLLUP),
+    "fact_sales_orphans": ("customer_id", structure_sql.FACT_SALES_ORPHANS),
 }
 
 # What the models learn has no SQL.
@@ -113,3 +115,10 @@ def test_the_rollup_copies_groups_and_not_orders(spark, awkward_dir, plans_until
     plan = plans_until(JOBS["sales_fiscal_rollup"](spark, awkward_dir))
     (copied,) = re.findall(r"\) Expand\nInput .*", plan)
     assert "order_id" not in copied
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_orphans_carry_no_unused_values_through_their_lookups(spark, awkward_dir, plans_until):
+    plans = plans_until(JOBS["fact_sales_orphans"](spark, awkward_dir))
+    salted = "".join(re.findall(r"\) Exchange\nInput .*_salt.*", plans))
+    assert "net_amount" in salted and "payment_method" not in salted

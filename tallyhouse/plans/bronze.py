@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import timestamp_literal
 from tallyhouse.functions.money import AMOUNT, or_zero
-from tallyhouse.operators.numbering import last_number, number_rows
+from tallyhouse.operators.numbering import last_number, number_rows, total_before
 from tallyhouse.operators.reshape import drop_total_rows, unpivot_present
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.feeds import (
@@ -24,8 +24,10 @@ from tallyhouse.sources.feeds import (
     data_rows,
     fit_blocks,
     read_feeds,
+    sources_with_long_sheets,
 )
 from tallyhouse.sources.specs import Source
+from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import INGEST_LOG, LONG_TARGETS, PLAN_REGISTRY, Warehouse
 
 SUCCESS, FAILED = "SUCCESS", "FAILED"
@@ -58,7 +60,8 @@ def load_feeds(
     decoded = read_feeds(landing, feeds).persist()
     try:
         files = decoded.where(F.col("sheet_index").isNull())
-        load = _Load(warehouse, files, fit_blocks(decoded), batch or Batch())
+        blocks, long_sources = fit_blocks(decoded), sources_with_long_sheets(decoded)
+        load = _Load(warehouse, files, blocks, long_sources, batch or Batch())
         appended = {}
         sources = dict.fromkeys(feed.source for feed in feeds)
         for tables in in_parallel(warehouse.spark, load.append_source, sources):
@@ -75,6 +78,12 @@ def version_label(file_name: Column, sheet_name: Column, sheet_count: Column) ->
     return F.when(sheet_count > 1, sheet_name).otherwise(from_file)
 
 
+def _last_id(table: Table) -> int:
+    """The greatest id in the first column of a control table, 0 if it has none."""
+    stored = table.read()
+    return last_number(stored, stored.columns[0]) if table.is_written() else 0
+
+
 @dataclass(frozen=True)
 class _Load:
     """The appends of one batch, all made from the same file summaries and blocks."""
@@ -82,6 +91,7 @@ class _Load:
     warehouse: Warehouse
     files: DataFrame
     blocks: DataFrame
+    long_sources: set[str]
     batch: Batch
 
     def append_source(self, source: Source | None) -> dict[str, DataFrame]:
@@ -108,7 +118,7 @@ class _Load:
         return self._append_numbered(INGEST_LOG, entries, ["source_name", "source_file"])
 
     def _append_bronze(self, source: Source) -> dict[str, DataFrame]:
-        rows = data_rows(self._blocks_of(source.name), list(source.columns))
+        rows = self._rows_of(source.name, list(source.columns))
         if source in SHEET_NAME_COLUMNS:
             rows = rows.withColumn(SHEET_NAME_COLUMNS[source], F.col("sheet_name"))
         with_lineage = rows.select(
@@ -124,17 +134,20 @@ class _Load:
         """Append the long rows of every plan version, and register each sheet, even if empty."""
         label = version_label(F.col("source_file"), F.col("sheet_name"), F.col("sheet_count"))
         sheet_key = ["source_file", "sheet_index"]
-        rows = data_rows(self._blocks_of(TARGET_PLAN), ["employee_code", *MONTH_COLUMNS])
+        rows = self._rows_of(TARGET_PLAN, ["employee_code", *MONTH_COLUMNS])
+        months = F.sort_array(F.array_intersect(F.lit(list(MONTH_COLUMNS)), "header"))
         wide = drop_total_rows(rows, "cells", TOTAL_MARKERS).select(
             *sheet_key,
             "row_index",
             label.alias("version_label"),
             "employee_code",
-            *self._stamp("_ingested_at", "_batch_id"),
-            "header",
+            months.alias("months"),
+            F.size(months).alias("long_rows"),
             *MONTH_COLUMNS,
         )
-        long = unpivot_present(wide, MONTH_COLUMNS, "header", "month_col", "target_value")
+        # Rows are sorted and stored while they are wide and few. Both tables are made from those.
+        wide = total_before(wide, [*sheet_key, "row_index"], "long_rows", "long_rows_before")
+        per_sheet = wide.groupBy(*sheet_key).agg(F.sum("long_rows").alias("long_rows"))
         sheets = (
             self.files.where(F.col("source_name") == TARGET_PLAN)
             .select(
@@ -142,30 +155,39 @@ class _Load:
                 F.size("sheets").alias("sheet_count"),
                 F.posexplode("sheets.name").alias("sheet_index", "sheet_name"),
             )
-            .join(long.groupBy(*sheet_key).count(), sheet_key, "left")
+            .join(per_sheet, sheet_key, "left")
             .select(
                 *sheet_key,
                 "sheet_name",
                 label.alias("version_label"),
-                or_zero("count").alias("long_rows"),
+                or_zero("long_rows").alias("long_rows"),
                 *self._stamp("ingested_at", "batch_id"),
             )
         )
-        appends = [
-            (LONG_TARGETS, long, [*sheet_key, "row_index", "month_col"]),
-            (PLAN_REGISTRY, sheets, sheet_key),
-        ]
-        stored = in_parallel(self.warehouse.spark, lambda a: self._append_numbered(*a), appends)
-        return dict(zip((LONG_TARGETS, PLAN_REGISTRY), stored))
+        return {
+            LONG_TARGETS: self._append_long_targets(wide),
+            PLAN_REGISTRY: self._append_numbered(PLAN_REGISTRY, sheets, sheet_key),
+        }
+
+    def _append_long_targets(self, wide: DataFrame) -> DataFrame:
+        """Append a row per wide row and month, continuing the ids by row and then by month name."""
+        table = self.warehouse.control_table(LONG_TARGETS)
+        headed = wide.withColumn("header", F.col("months"))
+        long = unpivot_present(headed, MONTH_COLUMNS, "header", "month_col", "target_value")
+        place = F.col("long_rows_before") + F.array_position("months", F.col("month_col"))
+        stamp = self._stamp("_ingested_at", "_batch_id")
+        numbered = long.select("*", (place + _last_id(table)).alias("id"), *stamp)
+        return table.append(numbered.select(*table.read().columns), self.batch.id)
 
     def _append_numbered(self, name: str, rows: DataFrame, order: list[str]) -> DataFrame:
         """Append to a control table, continuing the ids in its first column."""
         table = self.warehouse.control_table(name)
-        stored = table.read()
-        id_column = stored.columns[0]
-        after = last_number(stored, id_column) if table.is_written() else 0
-        numbered = number_rows(rows, order, id_column, after)
-        return table.append(numbered.select(*stored.columns), self.batch.id)
+        columns = table.read().columns
+        numbered = number_rows(rows, order, columns[0], _last_id(table))
+        return table.append(numbered.select(*columns), self.batch.id)
+
+    def _rows_of(self, source_name: str, columns: list[str]) -> DataFrame:
+        return data_rows(self._blocks_of(source_name), columns, source_name in self.long_sources)
 
     def _blocks_of(self, source_name: str) -> DataFrame:
         return self.blocks.where(F.col("source_name") == source_name)

@@ -27,6 +27,7 @@ from tallyhouse.sources.landing import (
     spread_out,
     table_path,
 )
+from tallyhouse.storage.scratch import materialize
 
 # The log's name for the wide target workbooks, which have no Bronze schema.
 TARGET_PLAN = "sales_target_plan"
@@ -200,24 +201,33 @@ def read_feeds(landing: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
 
 def fit_blocks(decoded: DataFrame) -> DataFrame:
     """The blocks of those files of `read_feeds` that proved fit to load once read to their end."""
-    failed = decoded.where(F.col("error_message").isNotNull()).select("file_path")
+    # Stored, or each use of the blocks would search all decoded files for the failed ones again.
+    failed = materialize(decoded.where(F.col("error_message").isNotNull()).select("file_path"))
     if fits_broadcast(failed):
         failed = F.broadcast(failed)
     return decoded.where(F.col("sheet_index").isNotNull()).join(failed, "file_path", "left_anti")
 
 
-def data_rows(blocks: DataFrame, columns: Sequence[str]) -> DataFrame:
+def sources_with_long_sheets(decoded: DataFrame) -> set[str]:
+    """The names of the sources of `read_feeds` that have a sheet too long to leave to one task."""
+    late_blocks = decoded.where(F.col("first_row") >= SPREAD_AFTER_ROWS)
+    return {row.source_name for row in late_blocks.select("source_name").distinct().collect()}
+
+
+def data_rows(blocks: DataFrame, columns: Sequence[str], long_sheets: bool = True) -> DataFrame:
     """One row per data row in the blocks.
 
     `columns` are found by name in each sheet's own header, and are null where absent or empty. A
     row also carries its file, its sheet, its ``row_index``, and all ``cells`` under the ``header``.
+    Saying that there are no `long_sheets` spares the second scan that shares those out.
     """
     about_file = ["file_path", "source_file", "source_platform"]
     about_sheet = ["sheet_index", "sheet_name", "sheet_count", "header"]
     places = {f"_place_{c}": F.array_position("header", c).cast("int") - 1 for c in columns}
     cells = [blank_to_null(F.get("cells", place)) for place in places]
+    needed = blocks.select(*about_file, *about_sheet, "first_row", "rows")
     return (
-        _spread_long_sheets(blocks.select(*about_file, *about_sheet, "first_row", "rows"))
+        (_spread_long_sheets(needed) if long_sheets else needed)
         .withColumns(places)
         .select("*", F.posexplode("rows").alias("row_index", "cells"))
         .withColumn("row_index", F.col("first_row") + F.col("row_index"))

@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tallyhouse.plans.facts import SALES_DIMENSIONS
 from tallyhouse.plans.models import Models
 from tallyhouse.plans.silver import TARGET_KEY
 from tallyhouse.sources.specs import SALES
+from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.warehouse import AUDIT
 
 _log = logging.getLogger(__name__)
@@ -35,11 +37,19 @@ class Check:
     Attributes:
         violations: Takes the table and all models, and gives one row with one number.
         acceptance: Whether the check is part of the acceptance report, or only recorded.
+        basis: Takes the table and all models, and gives what `violations` gets in place of the
+            table. It runs once for all checks of a table that name it.
     """
 
     name: str
-    violations: Callable[[DataFrame, Models], DataFrame]
+    violations: Callable[[Any, Models], DataFrame]
     acceptance: bool = True
+    basis: Callable[[DataFrame, Models], Any] | None = None
+
+
+class _CountedSales(NamedTuple):
+    lines: DataFrame
+    bronze_rows: int
 
 
 def _counting(offenders: Callable[..., DataFrame], *arguments) -> Callable:
@@ -64,14 +74,18 @@ def _repeats_listed_in(audit_table: str, *key: str) -> Check:
     return Check("repeated_key", violations)
 
 
-def _repeated_sales_keys(rows: DataFrame, models: Models) -> DataFrame:
+def _counted_sales(lines: DataFrame, models: Models) -> _CountedSales:
+    return _CountedSales(lines, models.bronze(SALES).count())
+
+
+def _repeated_sales_keys(sales: _CountedSales, _: Models) -> DataFrame:
     """Every line should be a group of its own, so there have to be tasks enough to hold them."""
-    keys = spread(rows.select(*SALES.key), ["order_id"], models.bronze(SALES).count())
+    keys = spread(sales.lines.select(*SALES.key), ["order_id"], sales.bronze_rows)
     return repeated_keys(keys, SALES.key).agg(F.count("*"))
 
 
-def _gap_to_bronze_sales(rows: DataFrame, models: Models) -> DataFrame:
-    return _row_count_gap(rows, models.bronze(SALES))
+def _gap_to_bronze_sales(sales: _CountedSales, _: Models) -> DataFrame:
+    return sales.lines.agg(F.abs(F.count("*") - sales.bronze_rows))
 
 
 def _gap_to_silver_sales(rows: DataFrame, models: Models) -> DataFrame:
@@ -106,32 +120,51 @@ def covers_days(business: DataFrame) -> Check:
     return Check("uncovered_days", violations, acceptance=False)
 
 
-def _misdirected_keys(fact: DataFrame, models: Models) -> DataFrame:
-    """Surrogate keys on lines that do not lead to the line's own id in the stored dimension."""
+def _links(rows: DataFrame, *dimensions: str) -> DataFrame:
+    """A row per row and ``dimension``, with the natural ``id`` and the surrogate ``key``."""
+    values = [value for name in dimensions for value in (F.lit(name), *SALES_DIMENSIONS[name])]
+    return rows.select(F.stack(F.lit(len(dimensions)), *values).alias("dimension", "id", "key"))
+
+
+def _used_links(fact: DataFrame, _: Models) -> DataFrame:
+    """The ``count`` of lines per link, in one pass. The orphans of a dimension make one row."""
+    id_if_keyed = F.when(F.col("key").isNotNull(), F.col("id"))
+    used = _links(fact, *SALES_DIMENSIONS).withColumn("id", id_if_keyed)
+    return materialize(used.groupBy(*used.columns).count())
 
-    def links(rows: DataFrame, *dimensions: str) -> DataFrame:
-        values = [value for name in dimensions for value in (F.lit(name), *SALES_DIMENSIONS[name])]
-        return rows.select(F.stack(F.lit(len(dimensions)), *values).alias("dimension", "id", "key"))
 
-    used = links(fact, *SALES_DIMENSIONS).where("key IS NOT NULL")
-    known = union_all(links(models.read(name), name) for name in SALES_DIMENSIONS)
-    wrong = used.groupBy(*used.columns).count().join(known, used.columns, "left_anti")
-    return wrong.agg(F.coalesce(F.sum("count"), F.lit(0)))
+def _line_count(used: DataFrame) -> DataFrame:
+    return used.agg(F.coalesce(F.sum("count"), F.lit(0)))
+
+
+def _no_orphans(dimension: str, name: str) -> Check:
+    def violations(used: DataFrame, _: Models) -> DataFrame:
+        return _line_count(null_rows(used.where(F.col("dimension") == dimension), ["key"]))
+
+    return Check(name, violations, basis=_used_links)
+
+
+def _misdirected_keys(used: DataFrame, models: Models) -> DataFrame:
+    """Surrogate keys on lines that do not lead to the line's own id in the stored dimension."""
+    known = union_all(
+        _links(models.read(name, *keys), name) for name, keys in SALES_DIMENSIONS.items()
+    )
+    return _line_count(used.where("key IS NOT NULL").join(known, known.columns, "left_anti"))
 
 
 SALES_KEY_CHECKS = [
-    _filled("customer_sk", name="orphan_customer"),
-    _filled("product_sk", name="orphan_product"),
-    _filled("employee_sk", name="orphan_employee"),
-    Check("misdirected_key", _misdirected_keys, acceptance=False),
+    _no_orphans("dim_customers", "orphan_customer"),
+    _no_orphans("dim_products", "orphan_product"),
+    _no_orphans("dim_employees", "orphan_employee"),
+    Check("misdirected_key", _misdirected_keys, acceptance=False, basis=_used_links),
 ]
 
 CHECKS: dict[str, list[Check]] = {
     "stg_sales_transactions": [
         _filled("order_id"),
         _filled("product_id", name="null_product", acceptance=False),
-        Check("repeated_key", _repeated_sales_keys),
-        Check("fewer_than_bronze", _gap_to_bronze_sales, acceptance=False),
+        Check("repeated_key", _repeated_sales_keys, basis=_counted_sales),
+        Check("fewer_than_bronze", _gap_to_bronze_sales, acceptance=False, basis=_counted_sales),
     ],
     "stg_sales_targets_versioned": [
         Check("one_latest", _counting(keys_without_one_flag, TARGET_KEY, "is_latest"))
@@ -178,8 +211,10 @@ def record_checks(
     makes a table with changes cheaper to read.
     """
     rows = models.read(table_name, *columns)
+    checks = checks or CHECKS[table_name]
+    bases = {basis: basis(rows, models) for basis in {check.basis for check in checks} - {None}}
     verdicts = union_all(
-        check.violations(rows, models)
+        check.violations(bases.get(check.basis, rows), models)
         .toDF("violations")
         .select(
             F.lit(table_name).alias("table_name"),
@@ -189,7 +224,7 @@ def record_checks(
             F.lit(check.acceptance).alias("acceptance"),
             F.localtimestamp().alias("checked_at"),
         )
-        for check in checks or CHECKS[table_name]
+        for check in checks
     )
     recorded = models.warehouse.table(AUDIT, "check_results").append(verdicts)
     if _log.isEnabledFor(logging.INFO):

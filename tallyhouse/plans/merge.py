@@ -37,6 +37,7 @@ _DIMENSIONS = {
 
 # What a merge of the star reports of each line, besides its key and its employee version.
 _REPORTED = ("customer_id", "employee_id", "date_key", "net_amount", "customer_sk", "product_sk")
+_COMPARED = (*_REPORTED, "employee_sk")
 
 
 class _Increment:
@@ -173,7 +174,7 @@ def merge_star_increment(
     record_checks(models, "fact_sales", SALES_KEY_CHECKS, links)
     increment.finish(lines, *members.values())
 
-    pairs = _beside_old_lines(_stored_lines(models), old_lines, written)
+    pairs = _beside_old_lines(_outlines(written), old_lines)
     pairs = _with_version(pairs, "old", old_versions)
     pairs = _with_version(pairs, "line", _stored_versions(models))
     old = F.col("old")
@@ -242,17 +243,24 @@ def _upsert_lines(models: Models, arrived: DataFrame, employees: DataFrame) -> D
         .join(arrived, key, "left_anti")
     )
     lines = union_all([arrived, as_lines(doubtful)])
-    keyed = sales_fact(lines, *map(models.read, SALES_DIMENSIONS))
+    keyed = sales_fact(
+        lines,
+        models.read("dim_customers", "customer_id", "customer_sk"),
+        models.read("dim_products", "product_id", "product_sk"),
+        models.read("dim_employees", "employee_id", "employee_sk", START, END),
+    )
     keys = F.struct(*[surrogate for _, surrogate in SALES_DIMENSIONS.values()])
     compared = keyed.join(doubtful.select(*key, keys.alias("stored")), key, "left")
     return fact.upsert(compared.where(~keys.eqNullSafe(F.col("stored"))).select(*keyed.columns))
 
 
 def _stored_lines(models: Models) -> DataFrame:
-    """Each stored line's key, and as ``line`` what a merge compares of it."""
-    values = [*_REPORTED, "employee_sk"]
-    fact = models.read("fact_sales", *SALES.key, *values)
-    return fact.select(*SALES.key, F.struct(*values).alias("line"))
+    return _outlines(models.read("fact_sales", *SALES.key, *_COMPARED))
+
+
+def _outlines(fact: DataFrame) -> DataFrame:
+    """Each line's key, and as ``line`` what a merge compares of it."""
+    return fact.select(*SALES.key, F.struct(*_COMPARED).alias("line"))
 
 
 def _stored_versions(models: Models) -> DataFrame:
@@ -260,13 +268,15 @@ def _stored_versions(models: Models) -> DataFrame:
     return versions.toDF("employee_sk", "employee_version", "employee_from")
 
 
-def _beside_old_lines(lines: DataFrame, old_lines: DataFrame, written: DataFrame) -> DataFrame:
-    """Add each line's ``old`` state. One that was not written is as it was, and needs no join."""
-    sieve = KeySieve(written.select(*SALES.key))
-    touched, untouched = sieve.split(lines)
-    displaced = sieve.split(old_lines).caught.withColumnRenamed("line", "old")
-    joined = touched.join(displaced, list(SALES.key), "left")
-    return joined.unionByName(untouched.withColumn("old", F.col("line")))
+def _beside_old_lines(written: DataFrame, old_lines: DataFrame) -> DataFrame:
+    """Every ``line`` as it is stored after the upsert of `written`, beside its ``old`` state.
+
+    One join gives both. A line that was not written is as it was, and needs no join.
+    """
+    displaced, untouched = KeySieve(written.select(*SALES.key)).split(old_lines)
+    joined = displaced.withColumnRenamed("line", "old").join(written, list(SALES.key), "full")
+    merged = joined.withColumn("line", F.coalesce("line", "old"))
+    return merged.unionByName(untouched.withColumn("old", F.col("line")))
 
 
 def _with_version(lines: DataFrame, name: str, versions: DataFrame) -> DataFrame:
